@@ -1,0 +1,33 @@
+"""Simulated load profiles, published as one Parquet file per archetype."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcelwatt.functions.text import quoted
+from parcelwatt.storage.folders import exists
+from parcelwatt.storage.parquet import read_table, table_path
+
+# A published file is named after its archetype and has these two among its many columns.
+FILE_SUFFIX = "-0.parquet"
+TIME_COLUMN = "timestamp"
+ENERGY_COLUMN = "out.electricity.total.energy_consumption"
+
+
+def profile_file_name(bldg_id: str) -> Column:
+    return F.concat(F.col(bldg_id).cast("string"), F.lit(FILE_SUFFIX))
+
+
+def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``bldg_id``, ``ts`` and ``kwh``, from the stored table or else from ``profile_files/``."""
+    if exists(spark, table_path(data_dir, "load_profiles")):
+        return read_table(spark, data_dir, "load_profiles")
+    return read_profile_files(spark, f"{data_dir}/profile_files")
+
+
+def read_profile_files(spark: SparkSession, folder: str, energy: str = ENERGY_COLUMN) -> DataFrame:
+    """A folder of published files as one long table; only two of their columns are read."""
+    return spark.read.parquet(folder, pathGlobFilter=f"*{FILE_SUFFIX}").select(
+        F.substring_index("_metadata.file_name", "-", 1).cast("bigint").alias("bldg_id"),
+        F.col(TIME_COLUMN).cast("timestamp_ntz").alias("ts"),
+        F.col(quoted(energy)).cast("double").alias("kwh"),
+    )
