@@ -1,17 +1,14 @@
 """A seasonal forecast of each meter group's daily load.
 
-For each group and month the model has a level, a trend through the month and a weekend effect.
-Trend and effect are shrunk towards zero unless the history clearly supports them, so that a short
-or spiky history falls back to the month's mean.
+The model holds each month's median day, which a spike or an outage cannot move, and how weekends
+and workdays differ from the average. A forecast runs in a straight line from the middle of one
+month to the middle of the next.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# An effect is dropped below this t statistic, and counts ever more fully above it.
-MIN_T = 2
-
-_DAY, _WEEKEND = "day(load_date)", "int(weekday(load_date) >= 5)"
+_IS_WEEKEND = "weekday(load_date) >= 5"
 
 
 def daily_loads(readings: DataFrame) -> DataFrame:
@@ -23,38 +20,40 @@ def daily_loads(readings: DataFrame) -> DataFrame:
     )
 
 
-def _shrunk_slope(x: str) -> str:
-    r2 = f"regr_r2(kwh, {x})"
-    doubt = f"try_divide({MIN_T**2} * (1 - {r2}), {r2} * (count(*) - 2))"
-    return f"coalesce(regr_slope(kwh, {x}) * greatest(0, 1 - {doubt}), 0)"
-
-
 def fit(loads: DataFrame) -> DataFrame:
-    """One row per group: its ``months`` by number, and an ``overall_kwh`` for months it lacks."""
-    month = f"""named_struct(
-        'level', avg(kwh),
-        'trend', {_shrunk_slope(_DAY)},
-        'first_day', min({_DAY}), 'mean_day', avg({_DAY}), 'last_day', max({_DAY}),
-        'weekend_effect', {_shrunk_slope(_WEEKEND)},
-        'weekend_share', avg({_WEEKEND}))"""
+    """One row per group: its ``monthly_kwh``, an ``overall_kwh`` for unseen months, day effects."""
+    overall = "sum(kwh) / sum(days)"
+    weekend = "try_divide(sum(weekend_kwh), sum(weekend_days))"
+    workday = "try_divide(sum(kwh - weekend_kwh), sum(days - weekend_days))"
     return (
         loads.groupBy("spid", F.month("load_date").alias("month_no"))
-        .agg(F.expr(month).alias("terms"), F.count("*").alias("n_days"))
+        .agg(
+            F.median("kwh").alias("median_kwh"),
+            F.sum("kwh").alias("kwh"),
+            F.count("*").alias("days"),
+            F.expr(f"sum(IF({_IS_WEEKEND}, kwh, 0)) AS weekend_kwh"),
+            F.expr(f"count_if({_IS_WEEKEND}) AS weekend_days"),
+        )
         .groupBy("spid")
         .agg(
-            F.expr("sum(terms.level * n_days) / sum(n_days) AS overall_kwh"),
-            F.expr("map_from_entries(collect_list(struct(month_no, terms))) AS months"),
+            F.expr("map_from_entries(collect_list(struct(month_no, median_kwh))) AS monthly_kwh"),
+            F.expr(f"{overall} AS overall_kwh"),
+            F.expr(f"coalesce({weekend} - {overall}, 0) AS weekend_effect"),
+            F.expr(f"coalesce({workday} - {overall}, 0) AS workday_effect"),
         )
     )
 
 
 def predict(model: DataFrame, days: DataFrame) -> DataFrame:
     """Add ``predicted_kwh`` to those rows of ``spid`` and ``load_date`` whose group has a model."""
-    seasonal = f"""m.level
-        + m.trend * (least(greatest({_DAY}, m.first_day), m.last_day) - m.mean_day)
-        + m.weekend_effect * ({_WEEKEND} - m.weekend_share)"""
-    return (
-        days.join(model, "spid")
-        .withColumn("m", F.expr("months[month(load_date)]"))
-        .selectExpr(*days.columns, f"coalesce({seasonal}, overall_kwh) AS predicted_kwh")
+    placed = days.join(model, "spid").selectExpr(
+        "*",
+        "coalesce(monthly_kwh[month(load_date)], overall_kwh) AS level",
+        "(day(load_date) - 0.5D) / day(last_day(load_date)) - 0.5D AS from_middle",
+    )
+    nearer_month = "monthly_kwh[month(add_months(load_date, int(sign(from_middle))))]"
+    return placed.selectExpr(
+        *days.columns,
+        f"""level + coalesce({nearer_month} - level, 0) * abs(from_middle)
+            + IF({_IS_WEEKEND}, weekend_effect, workday_effect) AS predicted_kwh""",
     )
