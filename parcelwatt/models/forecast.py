@@ -1,13 +1,17 @@
 """A seasonal forecast of each meter group's daily load.
 
-The model holds each month's median day, which a spike or an outage cannot move, and how weekends
-and workdays differ from the average. A forecast runs in a straight line from the middle of one
-month to the middle of the next.
+A forecast is the group's mean day of that month, times a factor for weekends or workdays, times
+the growth since the years that the mean comes from. Two years cannot tell growth from weather, so
+the fitted growth counts only from the third year on, and more with each further one.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Bounds that keep a spike, or a mean near zero, from making the factors absurd.
+MAX_DAY_EFFECT = 0.5
+MAX_YEARLY_GROWTH = 0.1
+
 _IS_WEEKEND = "weekday(load_date) >= 5"
 
 
@@ -21,39 +25,45 @@ def daily_loads(readings: DataFrame) -> DataFrame:
 
 
 def fit(loads: DataFrame) -> DataFrame:
-    """One row per group: its ``monthly_kwh``, an ``overall_kwh`` for unseen months, day effects."""
-    overall = "sum(kwh) / sum(days)"
-    weekend = "try_divide(sum(weekend_kwh), sum(weekend_days))"
-    workday = "try_divide(sum(kwh - weekend_kwh), sum(days - weekend_days))"
+    """One row per group: its ``months``, an ``overall_kwh`` for unseen months, and the effects."""
+    overall = "(sum(kwh) / sum(days))"
+
+    def relative(change: str, bound: float) -> str:
+        return f"least(greatest(coalesce(try_divide({change}, {overall}), 0), -{bound}), {bound})"
+
+    weekend = f"try_divide(sum(weekend_kwh), sum(weekend_days)) - {overall}"
+    workday = f"try_divide(sum(kwh - weekend_kwh), sum(days - weekend_days)) - {overall}"
+    growth = "try_divide(sum(sxy), sum(sxx)) * greatest(0, 1 - 2 / max(years))"
     return (
-        loads.groupBy("spid", F.month("load_date").alias("month_no"))
+        loads.selectExpr("*", "month(load_date) AS month_no", "year(load_date) AS year")
+        .groupBy("spid", "month_no")
         .agg(
-            F.median("kwh").alias("median_kwh"),
-            F.sum("kwh").alias("kwh"),
-            F.count("*").alias("days"),
+            F.expr("struct(avg(kwh) AS kwh, avg(year) AS year) AS mean"),
+            F.expr("sum(kwh) AS kwh"),
+            F.expr("count(*) AS days"),
             F.expr(f"sum(IF({_IS_WEEKEND}, kwh, 0)) AS weekend_kwh"),
             F.expr(f"count_if({_IS_WEEKEND}) AS weekend_days"),
+            F.expr("regr_sxy(kwh, year) AS sxy"),
+            F.expr("regr_sxx(kwh, year) AS sxx"),
+            F.expr("max(year) - min(year) + 1 AS years"),
         )
         .groupBy("spid")
         .agg(
-            F.expr("map_from_entries(collect_list(struct(month_no, median_kwh))) AS monthly_kwh"),
+            F.expr("map_from_entries(collect_list(struct(month_no, mean))) AS months"),
             F.expr(f"{overall} AS overall_kwh"),
-            F.expr(f"coalesce({weekend} - {overall}, 0) AS weekend_effect"),
-            F.expr(f"coalesce({workday} - {overall}, 0) AS workday_effect"),
+            F.expr(f"{relative(weekend, MAX_DAY_EFFECT)} AS weekend_effect"),
+            F.expr(f"{relative(workday, MAX_DAY_EFFECT)} AS workday_effect"),
+            F.expr(f"{relative(growth, MAX_YEARLY_GROWTH)} AS yearly_growth"),
         )
     )
 
 
 def predict(model: DataFrame, days: DataFrame) -> DataFrame:
     """Add ``predicted_kwh`` to those rows of ``spid`` and ``load_date`` whose group has a model."""
-    placed = days.join(model, "spid").selectExpr(
-        "*",
-        "coalesce(monthly_kwh[month(load_date)], overall_kwh) AS level",
-        "(day(load_date) - 0.5D) / day(last_day(load_date)) - 0.5D AS from_middle",
-    )
-    nearer_month = "monthly_kwh[month(add_months(load_date, int(sign(from_middle))))]"
-    return placed.selectExpr(
-        *days.columns,
-        f"""level + coalesce({nearer_month} - level, 0) * abs(from_middle)
-            + IF({_IS_WEEKEND}, weekend_effect, workday_effect) AS predicted_kwh""",
+    forecast = f"""coalesce(mean.kwh * (1 + yearly_growth * (year(load_date) - mean.year)), overall_kwh)
+        * (1 + IF({_IS_WEEKEND}, weekend_effect, workday_effect))"""
+    return (
+        days.join(model, "spid")
+        .withColumn("mean", F.expr("months[month(load_date)]"))
+        .selectExpr(*days.columns, f"{forecast} AS predicted_kwh")
     )

@@ -124,16 +124,17 @@ def test_forecast_ignores_the_year_that_it_predicts(spark, small_data, tmp_path)
     assert_same_rows(*[rows.drop("actual_kwh").collect() for rows in forecasts])
 
 
-def test_forecast_interpolates_months_and_falls_back_to_the_overall_mean(spark):
+def test_forecast_damps_growth_and_falls_back_to_the_overall_mean(spark):
+    mondays = {"2017-01-02": 97.0, "2018-01-01": 99.0, "2019-01-07": 101.0, "2020-01-06": 103.0}
     history = frame(
         spark,
         "spid bigint, load_date date, kwh double",
-        [(1, at("2020-01-06"), 4.0), (1, at("2020-02-03"), 35.0)],
+        [(1, at(day), kwh) for day, kwh in mondays.items()] + [(2, at("2020-01-06"), 0.0)],
     )
-    wanted = [(1, "2021-01-16"), (1, "2021-01-26"), (1, "2021-07-01"), (2, "2021-07-01")]
+    wanted = [(1, "2021-01-16"), (1, "2021-07-01"), (2, "2021-01-01"), (3, "2021-07-01")]
     days = frame(spark, "spid bigint, load_date date", [(spid, at(day)) for spid, day in wanted])
     predicted = forecast.predict(forecast.fit(history), days)
-    assert_same_rows(tuples(predicted, "predicted_kwh"), [(4.0,), (14.0,), (19.5,)])
+    assert_same_rows(tuples(predicted, "spid", "predicted_kwh"), [(1, 102.5), (1, 100.0), (2, 0.0)])
 
 
 def test_foundation_model_is_as_good_as_the_vintage_majority(spark, data_dir, tmp_path):
