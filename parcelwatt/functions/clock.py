@@ -1,35 +1,48 @@
-"""Calendar arithmetic on local clock times. None of it depends on the session's time zone."""
+"""Calendar arithmetic on local clock times. None of it depends on the session's time zone.
+
+Building or subtracting timestamps costs Spark ten times as much as reading their fields. Large
+tables are therefore grouped by the plain numbers below, and only the groups get a timestamp again.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Years are compared on the calendar of one leap year, so that 29 February has a place.
 COMMON_YEAR = 1904
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def time_of_year(ts: str) -> Column:
+    """Month, day, hour and minute as the number MMDDhhmm."""
+    return F.expr(f"month({ts}) * 1000000 + day({ts}) * 10000 + hour({ts}) * 100 + minute({ts})")
+
+
+def in_common_year(number: str, year: int = COMMON_YEAR) -> Column:
+    """The timestamp in ``year`` for a ``time_of_year``."""
+    fields = ", ".join(f"int({number} DIV {100**power} % 100)" for power in (3, 2, 1, 0))
+    return F.expr(f"make_timestamp_ntz({year}, {fields}, 0)")
 
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
-MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+def minute_number(ts: str) -> Column:
+    """Whole minutes that the clock has advanced since 1970-01-01 00:00."""
+    return F.expr(f"unix_date(date({ts})) * 1440L + hour({ts}) * 60 + minute({ts})")
 
 
-def to_common_year(ts: str, year: int = COMMON_YEAR) -> Column:
-    """The same month, day, hour and minute in ``year``; seconds are dropped."""
-    return F.expr(
-        f"make_timestamp_ntz({year}, month({ts}), day({ts}), hour({ts}), minute({ts}), 0)"
-    )
+def from_minute_number(number: str) -> Column:
+    return F.expr(f"{EPOCH} + {number} * INTERVAL 1 MINUTE")
 
 
-def to_minute(ts: str) -> Column:
-    """The time without its seconds."""
-    return F.expr(
-        f"make_timestamp_ntz(year({ts}), month({ts}), day({ts}), hour({ts}), minute({ts}), 0)"
-    )
+def slot_number(ts: str, hours: int) -> Column:
+    """The running number of the slot of ``ts``, for days that are cut into slots of ``hours``."""
+    if 24 % hours:
+        raise ValueError(f"A day cannot be cut into slots of {hours} hours")
+    return F.expr(f"unix_date(date({ts})) * {24 // hours}L + hour({ts}) DIV {hours}")
 
 
-def clock_micros(ts: str) -> Column:
-    """Microseconds that the clock has advanced since 1970-01-01 00:00."""
-    return F.expr(f"({ts} - {_EPOCH}) DIV INTERVAL '0.000001' SECOND")
+def micros_into_slot(ts: str, hours: int) -> Column:
+    """Microseconds from the start of the slot of ``ts`` to ``ts``."""
+    minutes = f"(hour({ts}) % {hours} * 60 + minute({ts}))"
+    return F.expr(f"{minutes} * 60000000L + bigint(rint(double(extract(SECOND FROM {ts})) * 1e6))")
 
 
 def parse_clock_time(text: Column) -> Column:

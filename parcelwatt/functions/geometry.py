@@ -52,10 +52,10 @@ def strips(geom: Column | str, on: Grid) -> Column:
     return F.arrow_udf(lambda batch: _strips_batch(batch, on), f"array<struct<{fields}>>")(geom)
 
 
-def common_area(a: Column, b: Column) -> Column:
-    """The area that two strips share: 0 for mere contact, null if they do not meet."""
+def compare_strips(a: Column, b: Column) -> Column:
+    """Whether two strips prove that their shapes ``meet``, and the ``area`` that they share."""
     lo, hi = F.greatest(a["xmin"], b["xmin"]), F.least(a["xmax"], b["xmax"])
-    compare = _evaluated_once(_common_area_batch, "double")
+    compare = _evaluated_once(_compare_batch, "meet boolean, area double")
     return compare(a["edges"], a["area"] > 0, b["edges"], b["area"] > 0, lo, hi)
 
 
@@ -99,13 +99,13 @@ def _strips_batch(geom: pa.Array, on: Grid) -> pa.Array:
     return pa.ListArray.from_arrays(_offsets(shape, len(geom)), members)
 
 
-def _common_area_batch(
+def _compare_batch(
     a: pa.Array, a_solid: pa.Array, b: pa.Array, b_solid: pa.Array, lo: pa.Array, hi: pa.Array
 ) -> pa.Array:
     meet, area = planar.overlap(
         _unpack(a), np.asarray(a_solid), _unpack(b), np.asarray(b_solid), *map(np.asarray, (lo, hi))
     )
-    return pa.array(area, mask=~meet)
+    return pa.StructArray.from_arrays([meet, area], ["meet", "area"])
 
 
 def _offsets(owner: np.ndarray, n_owners: int) -> np.ndarray:

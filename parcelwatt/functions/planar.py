@@ -64,11 +64,12 @@ def outline(shapes: Shapes) -> tuple[Edges, np.ndarray]:
 def cut_into_strips(edges: Edges, width: np.ndarray) -> tuple[Edges, np.ndarray, np.ndarray]:
     """Cut each shape at the multiples of its ``width``, which must be a power of two.
 
-    Returns the edges by strip, and for each strip its shape and the bounds of that shape's part.
+    A strip has every edge that reaches into it, even if only to its border. Returns the edges by
+    strip, and for each strip its shape and the bounds of that shape's part.
     """
     step = width[edges.owner]
     x_low, x_high = _x_range(edges.ends)
-    first = np.floor(x_low / step)
+    first = np.ceil(x_low / step) - 1
     edge, offset = _repeat((np.floor(x_high / step) - first).astype(np.int64) + 1)
     column = first[edge] + offset
     by_strip = np.lexsort((column, edges.owner[edge]))
@@ -93,10 +94,11 @@ def cut_into_strips(edges: Edges, width: np.ndarray) -> tuple[Edges, np.ndarray,
 def overlap(
     a: Edges, a_solid: np.ndarray, b: Edges, b_solid: np.ndarray, lo: np.ndarray, hi: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each pair of strips, whether the shapes meet and their common area from x = lo to hi.
+    """For each pair of strips, whether they prove that their shapes meet, and the common area.
 
-    Shapes meet if two edges touch, or if a corner of one lies below an odd number of edges of the
-    other and that other is solid, not a point or line.
+    Only x from ``lo`` to ``hi`` is looked at. Shapes meet if two edges touch, or if a corner of one
+    lies below an odd number of edges of the other and that other is solid, not a point or line.
+    Strips through the middle of nested shapes show neither, yet share area.
     """
     a, b = _between(a, lo, hi), _between(b, lo, hi)
     meet, area = np.zeros(len(lo), bool), np.zeros(len(lo))
@@ -111,7 +113,7 @@ def overlap(
     for (owner, ends), above, solid in ((a, edges_above_a, b_solid), (b, edges_above_b, a_solid)):
         in_range = (lo[owner] <= ends[:, 0]) & (ends[:, 0] <= hi[owner])
         meet[owner[in_range & solid[owner] & (above % 2 == 1)]] = True
-    return meet, area
+    return meet, np.where(a_solid & b_solid, area, 0)
 
 
 def _cross(ux, uy, vx, vy):

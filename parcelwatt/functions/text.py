@@ -7,9 +7,9 @@ one ``selectExpr`` is far quicker to build than thousands of ``Column`` calls.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign, digits, and optionally a point with more digits. Group 1 is the whole part.
-# More than 308 significant digits would overflow a double.
-_NUMBER = r"^([+-]?(?=[0-9])0*+[0-9]{0,308}+)(?:\.[0-9]+)?\z"
+# An optional sign, digits, and optionally a point with more digits. More than 308 significant
+# digits before the point would overflow a double.
+_NUMBER = r"^[+-]?(?=[0-9])0*+[0-9]{0,308}+(\.[0-9]+)?\z"
 
 
 def quoted(name: str) -> str:
@@ -23,14 +23,14 @@ def literal(text: str) -> str:
 
 
 def unpadded_sql(text: str) -> str:
-    """``text`` without the spaces and tabs around it."""
-    return f"btrim({text}, ' \\t')"
+    """``text`` without the spaces and tabs around it. Plain trim is much faster, so it goes first."""
+    return f"btrim(trim({text}), ' \\t')"
 
 
 def number_sql(text: str, sql_type: str) -> str:
     """``text`` as a number; null for junk and overflow. Integer types drop the fraction."""
-    group = 0 if sql_type == "double" else 1
-    return f"try_cast(regexp_extract({text}, {literal(_NUMBER)}, {group}) AS {sql_type})"
+    digits = text if sql_type == "double" else f"substring_index({text}, '.', 1)"
+    return f"IF({text} RLIKE {literal(_NUMBER)}, try_cast({digits} AS {sql_type}), NULL)"
 
 
 def repaired_amount_sql(text: str) -> str:
@@ -40,7 +40,7 @@ def repaired_amount_sql(text: str) -> str:
 
 def is_blank(column: str) -> Column:
     """Whether the text holds nothing but spaces and tabs."""
-    return F.expr(f"{unpadded_sql(quoted(column))} = ''")
+    return F.ltrim(column, F.lit(" \t")) == ""
 
 
 def list_text(column: str) -> Column:

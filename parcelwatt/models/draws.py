@@ -14,6 +14,7 @@ from parcelwatt.defaults import SEED
 from parcelwatt.operators.archetypes import candidate_groups, number_candidates
 from parcelwatt.operators.joins import broadcast_if_small, keep_keys
 from parcelwatt.operators.profiles import annual_energy
+from parcelwatt.session import full_parallelism
 from parcelwatt.storage.checkpoints import materialize, materialize_counted
 
 # With 500 redraws, a quantile is off by 0.1 in probability less than once in 100,000 times.
@@ -92,10 +93,13 @@ def _zone_moments(homes: DataFrame) -> DataFrame:
 
 
 def _redrawn_totals(homes: DataFrame, usable: DataFrame, seed: int, redraws: int) -> DataFrame:
-    candidates, n_candidates = materialize_counted(number_candidates(usable))
-    pick = f"pmod(xxhash64({int(seed)}L, prop_id, redraw), n_usable) + 1 AS candidate_no"
+    candidates, n_candidates = materialize_counted(
+        number_candidates(usable).selectExpr("group_id", "int(candidate_no) AS candidate_no", "energy")
+    )
+    pick = f"int(pmod(xxhash64({int(seed)}L, prop_id, redraw), n_usable)) + 1 AS candidate_no"
     return (
         homes.where("n_usable IS NOT NULL")
+        .repartitionByRange(full_parallelism(homes.sparkSession), "zip", "prop_id")
         .selectExpr("*", f"explode(sequence(1, {redraws})) AS redraw")
         .selectExpr("zip", "redraw", "group_id", pick)
         .join(broadcast_if_small(candidates, n_candidates), ["group_id", "candidate_no"])

@@ -82,8 +82,13 @@ def _merged_roof() -> Column:
 
 
 def with_match_keys(homes: DataFrame) -> DataFrame:
-    """The homes with a known year, with their ``zip`` and their labels in archetype terms."""
-    return homes.where("yr_built != 0").withColumns(
+    """The homes that can be matched, labelled. A year of 0 means that it is unknown."""
+    return with_labels(homes.where("yr_built != 0"))
+
+
+def with_labels(homes: DataFrame) -> DataFrame:
+    """Add each home's ``zip``, and its vintage, size, foundation and roof in archetype terms."""
+    return homes.withColumns(
         {
             "zip": F.col("situs_zip"),
             VINTAGE.home: vocabulary.bin_label("yr_built", vocabulary.VINTAGES),
@@ -161,6 +166,20 @@ def assign(homes: DataFrame, pool: DataFrame, seed: int = defaults.SEED) -> Data
     )
 
 
+def candidate_sets(matched: DataFrame, pool: DataFrame) -> DataFrame:
+    """The members of each set of candidates that is in use, with the number of homes sharing it.
+
+    A set is named by its tier and labels; labels that the tier ignores are null.
+    """
+    labels = []
+    for key in MATCH_KEYS:
+        tiers = [number for number, tier in enumerate(TIERS, 1) if key in tier]
+        labels.append(F.when(F.col("tier").isin(tiers), F.col(key.home)).alias(key.home))
+    in_use = matched.groupBy("group_id", "tier", *labels).agg(F.count("*").alias("n_homes"))
+    members = candidate_groups(pool).join(F.broadcast(in_use), "group_id")
+    return members.select(*in_use.drop("group_id").columns, "bldg_id")
+
+
 def homes_per_archetype(assignment: DataFrame, *keys: str) -> DataFrame:
     """``n_homes`` for each drawn ``bldg_id``, separately for each non-null value of ``keys``."""
     drawn = assignment.selectExpr(*keys, "selected_bldg_id AS bldg_id").dropna()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwatt.functions.clock import to_common_year
+from parcelwatt.functions.clock import in_common_year, time_of_year
 from parcelwatt.operators.profiles import MODEL_COLUMNS, without_last_reading
 
 BOTH_KNOWN = "model_kwh IS NOT NULL AND baseline_kwh IS NOT NULL"
@@ -15,9 +15,9 @@ def compare(metered: DataFrame, model: DataFrame) -> DataFrame:
     """Add the modelled load to each row of a year pivot; times that the meters lack are dropped."""
     moved = (
         without_last_reading(model)
-        .withColumnRenamed("ts", "original_ts")
-        .groupBy("zip", to_common_year("original_ts").alias("ts"))
-        .agg(*[F.min_by(column, "original_ts").alias(column) for column in MODEL_COLUMNS])
+        .groupBy("zip", time_of_year("ts").alias("time_of_year"))
+        .agg(*[F.min_by(column, "ts").alias(column) for column in MODEL_COLUMNS])
+        .select("zip", in_common_year("time_of_year").alias("ts"), *MODEL_COLUMNS)
     )
     return metered.join(moved, ["zip", "ts"], "left")
 

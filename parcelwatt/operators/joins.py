@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# With rows of a few numbers and short codes, a hash table of this size takes about 200 MB.
-MAX_BROADCAST_ROWS = 2_000_000
+# With rows of a few numbers and short codes, a hash table of this size takes about 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def join_lookup(
@@ -34,13 +34,9 @@ def common_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.select(key).distinct().join(right.select(key).distinct(), key, "left_semi")
 
 
-def fits_broadcast(n_rows: int) -> bool:
-    return n_rows <= MAX_BROADCAST_ROWS
-
-
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark a counted table of narrow rows for broadcast, or leave it to a shuffled join."""
-    return F.broadcast(rows) if fits_broadcast(n_rows) else rows
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelwatt import defaults
-from parcelwatt.functions.clock import MICROS_PER_HOUR, clock_micros, to_common_year, to_minute
+from parcelwatt.functions import clock
 from parcelwatt.operators.joins import union_all
 from parcelwatt.operators.ranking import top_per_key
 
@@ -36,12 +36,16 @@ def year_pivot(
     """
     years = sorted({*years, *baseline_years})
     pivot = (
-        readings.select("zip", "kwh", F.year("ts").alias("year"), to_common_year("ts").alias("ts"))
-        .where(F.col("zip").isNotNull() & F.col("year").isin(years))
-        .groupBy("zip", "ts")
-        .agg(*[F.expr(f"sum(IF(year = {y}, kwh, NULL)) AS {year_column(y)}") for y in years])
+        readings.where(F.col("zip").isNotNull() & F.year("ts").isin(years))
+        .groupBy("zip", clock.time_of_year("ts").alias("time_of_year"))
+        .agg(*[F.expr(f"sum(IF(year(ts) = {y}, kwh, NULL)) AS {year_column(y)}") for y in years])
+    )
+    return pivot.select(
+        "zip",
+        clock.in_common_year("time_of_year").alias("ts"),
+        *map(year_column, years),
+        row_mean([year_column(year) for year in baseline_years]).alias("baseline_kwh"),
     )
-    return pivot.withColumn("baseline_kwh", row_mean([year_column(y) for y in baseline_years]))
 
 
 def row_mean(columns: Sequence[str]) -> Column:
@@ -57,34 +61,37 @@ def _rounded_sum(column: str) -> Column:
 
 
 def zone_loads(readings: DataFrame) -> DataFrame:
-    """Each ZIP's ``kwh`` at each minute that has readings."""
+    """Each ZIP's ``kwh`` at each ``minute`` that has readings, given as a ``minute_number``."""
     return (
         readings.where("zip IS NOT NULL AND ts IS NOT NULL AND kwh IS NOT NULL")
-        .groupBy("zip", to_minute("ts").alias("ts"))
+        .groupBy("zip", clock.minute_number("ts").alias("minute"))
         .agg(_rounded_sum("kwh").alias("kwh"))
     )
 
 
 def yearly_peaks(loads: DataFrame) -> DataFrame:
     """Each ZIP's peak and load factor per year, and its load when the whole system peaked."""
-    earliest_peak = F.expr("min(struct(-kwh, ts)).ts")
-    loads = loads.withColumn("reading_year", F.year("ts"))
+    earliest_peak = F.expr("min(struct(-kwh, minute)).minute")
+    # With no null to filter on the join key, both uses of the loads share one shuffle.
+    year = "coalesce(year(date_from_unix_date(int(floor(minute / 1440)))), 0)"
+    loads = loads.withColumn("reading_year", F.expr(year))
     one_row_per_year = (
-        loads.groupBy("reading_year", "ts")
+        loads.groupBy("reading_year", "minute")
         .agg(_rounded_sum("kwh").alias("kwh"))
         .groupBy("reading_year")
-        .agg(earliest_peak.alias("system_peak_ts"))
+        .agg(earliest_peak.alias("system_peak"))
     )
     return (
-        loads.join(F.broadcast(one_row_per_year), "reading_year", "left")
+        loads.join(F.broadcast(one_row_per_year), "reading_year")
         .groupBy("zip", "reading_year")
         .agg(
             F.max("kwh").alias("peak_kwh"),
             earliest_peak.alias("peak_ts"),
             F.expr("avg(kwh) / IF(max(kwh) > 0, max(kwh), NULL) AS load_factor"),
-            F.max("system_peak_ts").alias("system_peak_ts"),
-            F.expr("max(IF(ts = system_peak_ts, kwh, NULL)) AS coincident_kwh"),
+            F.max("system_peak").alias("system_peak_ts"),
+            F.expr("max(IF(minute = system_peak, kwh, NULL)) AS coincident_kwh"),
         )
+        .withColumns({c: clock.from_minute_number(c) for c in ("peak_ts", "system_peak_ts")})
     )
 
 
@@ -116,13 +123,11 @@ def quality_report(readings: DataFrame) -> DataFrame:
     Distinct times and filled slots are counted exactly with bit sets of 64 slots. A regular series
     thus shrinks 64-fold before the first shuffle, where ``count(DISTINCT ts)`` would move it whole.
     """
-    slot_micros = READING_HOURS * MICROS_PER_HOUR
-    slotted = (
-        readings.withColumn("micros", clock_micros("ts"))
-        .withColumn("offset", F.expr(f"pmod(micros, {slot_micros})"))
-        .withColumn("slot", F.expr(f"(micros - offset) DIV {slot_micros}"))
-        .selectExpr("*", "shiftright(slot, 6) AS word", "shiftleft(1L, int(slot & 63)) AS bit")
-    )
+    slotted = readings.select(
+        "*",
+        clock.slot_number("ts", READING_HOURS).alias("slot"),
+        clock.micros_into_slot("ts", READING_HOURS).alias("offset"),
+    ).selectExpr("*", "shiftright(slot, 6) AS word", "shiftleft(1L, int(slot & 63)) AS bit")
     counts = {
         "n_rows": "true",
         "n_incomplete": "zip IS NULL OR ts IS NULL OR kwh IS NULL",
@@ -179,12 +184,10 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
 def runs(readings: DataFrame) -> DataFrame:
     """Each meter group's stretches of readings that no gap of over ``OUTAGE_HOURS`` interrupts."""
-    micros = clock_micros("ts")
     # No outage fits between two readings of one slot, so a slot is a small run in itself.
-    slot = micros - F.pmod(micros, F.lit(OUTAGE_HOURS * MICROS_PER_HOUR))
     slots = (
         readings.where("ts IS NOT NULL AND kwh IS NOT NULL")
-        .groupBy("spid", slot.alias("slot"))
+        .groupBy("spid", clock.slot_number("ts", OUTAGE_HOURS).alias("slot"))
         .agg(
             F.min("ts").alias("run_start"),
             F.max("ts").alias("run_end"),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from parcelwatt.functions.vocabulary import OVERSIZED
 from parcelwatt.operators.filters import lookup_by_key
-from parcelwatt.operators.joins import broadcast_if_small, fits_broadcast
+from parcelwatt.operators.joins import broadcast_if_small
+from parcelwatt.operators.weighted_sums import weighted_sums
 from parcelwatt.storage.checkpoints import materialize_counted
 
 MODEL_COLUMNS = ("model_kwh", "clean_kwh")
@@ -26,35 +27,20 @@ def zone_load(assignment: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy("zip", F.col("selected_bldg_id").alias("bldg_id"))
         .agg(
             F.count("*").alias("homes"),
-            F.count_if(F.col("area_bin") != OVERSIZED).alias("clean_homes"),
-        )
-    )
-    drawn = broadcast_if_small(weights.select("bldg_id").distinct(), n_weights)
-    readings = profiles.join(drawn, "bldg_id", "left_semi")
-    if fits_broadcast(n_weights):
-        # The join multiplies each reading by the ZIPs that use it. With the readings arranged by
-        # time beforehand, that product is summed where it arises and is never shuffled.
-        readings = readings.repartition("ts").sortWithinPartitions("ts")
-    sums = (
-        readings.join(broadcast_if_small(weights, n_weights), "bldg_id")
-        .groupBy("ts", "zip")
-        .agg(
-            F.expr("sum(IF(kwh IS NULL, 0, homes)) AS n_covered"),
-            F.expr("sum(IF(kwh IS NULL, 0, clean_homes)) AS n_clean_covered"),
-            F.expr("sum(kwh * homes) AS kwh"),
-            F.expr("sum(kwh * clean_homes) AS clean_kwh"),
+            F.count_if(F.col("area_bin") != OVERSIZED).alias("clean"),
         )
     )
     sizes = weights.groupBy("zip").agg(
-        F.sum("homes").alias("n_homes"), F.sum("clean_homes").alias("n_clean")
+        F.sum("homes").alias("n_homes"), F.sum("clean").alias("n_clean")
     )
+    sums = weighted_sums(weights, n_weights, profiles.where("ts IS NOT NULL"))
     return sums.join(broadcast_if_small(sizes, n_weights), "zip").selectExpr(
         "zip",
         "ts",
         "n_homes",
-        "n_covered",
-        "IF(n_covered = n_homes, kwh, NULL) AS model_kwh",
-        "IF(n_clean > 0 AND n_clean_covered = n_clean, clean_kwh, NULL) AS clean_kwh",
+        "homes_covered AS n_covered",
+        "IF(homes_covered = n_homes, homes_kwh, NULL) AS model_kwh",
+        "IF(n_clean > 0 AND clean_covered = n_clean, clean_kwh, NULL) AS clean_kwh",
     )
 
 

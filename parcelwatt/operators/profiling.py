@@ -114,9 +114,8 @@ def key_repeats(table: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def domains(columns: Mapping[str, DataFrame]) -> DataFrame:
-    """The sorted and counted distinct values of named one-column tables; null is the last."""
-    values = stack_named({n: c.toDF("domain_value") for n, c in columns.items()}, "domain_name")
+def domains(values: DataFrame) -> DataFrame:
+    """For each ``domain_name``, the distinct ``domain_value``, counted and sorted with null last."""
     counted = values.groupBy("domain_name", "domain_value").agg(F.count("*").alias("n_rows"))
     numbered = number_rows(counted, ["domain_name"], [F.asc_nulls_last("domain_value")], "sort_pos")
     return numbered.select("domain_name", "sort_pos", "domain_value", "n_rows")

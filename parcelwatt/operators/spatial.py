@@ -6,9 +6,9 @@ many cells, each with only its local edges, so a ZIP area that holds a third of
 neither a hot key nor carried along whole with each of them.
 """
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatt.functions import geometry
@@ -23,16 +23,22 @@ MAX_BROADCAST_BYTES = 64 << 20
 _STRIP_OVERHEAD_BYTES = 160
 
 
-@dataclass(frozen=True)
-class _Side:
+class _Side(NamedTuple):
     """One input of the join, cut into strips, with the grid levels that it occupies."""
 
     strips: DataFrame
-    ids: list[str]
     levels: list[int]
     n_bytes: float
 
 
+class _Venue(NamedTuple):
+    """A grid level on which strips are paired, and the levels of each side that take part."""
+
+    level: int
+    a: list[int]
+    b: list[int]
+
+
 def overlap_join(left: DataFrame, right: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """One row per pair of shapes that share at least one point.
 
@@ -41,14 +47,8 @@ def overlap_join(left: DataFrame, right: DataFrame, grid: Grid = DEFAULT_GRID) -
     the whole left shape. Unreadable shapes meet nothing.
     """
     a, b = side_by_side(left.sparkSession, lambda table: _cut(table, grid), (left, right))
-    # A pair meets on the level of its larger shape, which hosts the other. Hosts of the two sides
-    # use separate cells, or the small shapes visiting one coarse cell would all be compared.
-    a_hosts = [level for level in a.levels if any(other <= level for other in b.levels)] or [0]
-    b_hosts = [level for level in b.levels if any(other < level for other in a.levels)]
-    venues = [(level, "=", "<=") for level in a_hosts] + [(level, "<", "=") for level in b_hosts]
-    a_cells = _in_cells(a, "a", [(level, test) for level, test, _ in venues], grid)
-    b_cells = _in_cells(b, "b", [(level, test) for level, _, test in venues], grid)
-
+    venues = _venues(a.levels, b.levels)
+    a_cells, b_cells = _in_cells(a, "a", venues, grid), _in_cells(b, "b", venues, grid)
     if min(a.n_bytes, b.n_bytes) * len(venues) > MAX_BROADCAST_BYTES:
         b_cells = b_cells.hint("merge")
     elif a.n_bytes < b.n_bytes:
@@ -61,19 +61,18 @@ def overlap_join(left: DataFrame, right: DataFrame, grid: Grid = DEFAULT_GRID) -
         """grid_y = greatest(a_lowest, b_lowest)
         AND a.xmin <= b.xmax AND b.xmin <= a.xmax AND a.ymin <= b.ymax AND b.ymin <= a.ymax"""
     )
-    compared = candidates.select(
-        *a.ids,
-        *b.ids,
-        F.col("a.area").alias("left_area"),
-        geometry.common_area(F.col("a"), F.col("b")).alias("common_area"),
-    )
     return (
-        compared.where("common_area IS NOT NULL")
-        .groupBy(*a.ids, *b.ids)
+        candidates.withColumn("_pair", geometry.compare_strips(F.col("a"), F.col("b")))
+        .where("_pair.meet OR _pair.area > 0")
+        .selectExpr("a_ids.*", "b_ids.*", "a.area AS _left_area", "_pair")
+        .groupBy(*left.drop("geom").columns, *right.drop("geom").columns)
         .agg(
-            F.expr("greatest(sum(common_area), 0D) AS common_area"),
-            F.max("left_area").alias("left_area"),
+            F.expr("bool_or(_pair.meet) AS _meet"),
+            F.expr("greatest(sum(_pair.area), 0D) AS common_area"),
+            F.expr("max(_left_area) AS left_area"),
         )
+        .where("_meet")
+        .drop("_meet")
     )
 
 
@@ -90,28 +89,40 @@ def envelopes(shapes: DataFrame) -> DataFrame:
 
 
 def _cut(shapes: DataFrame, grid: Grid) -> _Side:
-    ids = [column for column in shapes.columns if column != "geom"]
+    ids = F.struct(*shapes.drop("geom").columns).alias("ids")
     cell = f"pow(2, {grid.exponent} + {LEVEL_STEP} * strip.level)"
     n_cells = f"floor(strip.ymax / {cell}) - floor(strip.ymin / {cell}) + 1"
     strips, measured = materialize_measured(
-        shapes.select(*ids, F.explode(geometry.strips("geom", grid)).alias("strip")),
+        shapes.select(ids, F.explode(geometry.strips("geom", grid)).alias("strip")),
         levels=F.collect_set("strip.level"),
         n_bytes=F.expr(f"sum((length(strip.edges) + {_STRIP_OVERHEAD_BYTES}) * ({n_cells}))"),
     )
-    return _Side(strips, ids, sorted(measured["levels"]), measured["n_bytes"] or 0)
+    return _Side(strips, sorted(measured["levels"]) or [0], measured["n_bytes"] or 0)
+
 
+def _venues(a_levels: list[int], b_levels: list[int]) -> list[_Venue]:
+    """A pair meets on the level of its larger shape, which the smaller one visits.
 
-def _in_cells(side: _Side, name: str, venues: list[tuple[int, str]], grid: Grid) -> DataFrame:
-    """List each strip under its cells at every venue whose level test it passes."""
-    attended = [
-        _venue(number, grid.cell_size(level), f"strip.level {test} {level}")
-        for number, (level, test) in enumerate(venues)
+    The two sides receive their visitors at separate venues. Otherwise the small shapes of both
+    sides would come together in one coarse cell and all be compared with each other.
+    """
+    hosted_by_a = [_Venue(n, [n], [m for m in b_levels if m <= n]) for n in a_levels]
+    hosted_by_b = [_Venue(n, [m for m in a_levels if m < n], [n]) for n in b_levels]
+    return [venue for venue in hosted_by_a + hosted_by_b if venue.a and venue.b]
+
+
+def _in_cells(side: _Side, name: str, venues: list[_Venue], grid: Grid) -> DataFrame:
+    """List each strip of side ``name`` under its cells at every venue in which it takes part."""
+    options = [
+        f"""struct({number} AS venue, {grid.cell_size(venue.level)!r}D AS cell,
+                   strip.level IN ({", ".join(map(str, getattr(venue, name)))}) AS takes_part)"""
+        for number, venue in enumerate(venues)
     ]
     return (
-        side.strips.select("*", F.inline(F.array(*attended)))
-        .where("attends")
+        side.strips.selectExpr("*", f"inline(array({', '.join(options)}))")
+        .where("takes_part")
         .selectExpr(
-            *side.ids,
+            f"ids AS {name}_ids",
             f"strip AS {name}",
             f"floor(strip.ymin / cell) AS {name}_lowest",
             "venue",
@@ -119,7 +130,3 @@ def _in_cells(side: _Side, name: str, venues: list[tuple[int, str]], grid: Grid)
             "explode(sequence(floor(strip.ymin / cell), floor(strip.ymax / cell))) AS grid_y",
         )
     )
-
-
-def _venue(number: int, cell_size: float, attends: str) -> Column:
-    return F.expr(f"named_struct('venue', {number}, 'cell', {cell_size!r}D, 'attends', {attends})")

@@ -44,6 +44,7 @@ EXTENDED_COLUMNS = (
     "market_value", "ten_percent_cap", "assessed_val", "imprv_homesite", "imprv_homesite_pct",
     "en_exempt", "pc_exempt", "so_exempt", "eco_exempt",
 )
+_DETAIL_KEYS = ("imprv_det_id", "imprv_id", "prop_id", "imprv_det_area")
 _IMPROVEMENT_COLUMNS = (
     "imprv_id", "prop_id", "imprv_val", "imprv_state_cd", "imprv_homesite", "imprv_homesite_pct",
 )
@@ -83,13 +84,15 @@ def detail_attributes(roll: Roll, names: Mapping[str, str]) -> DataFrame:
     The roll lists every possible value when it does not know the true one, so an attribute that is
     given more than once is left out, even if the entries agree.
     """
+    # Names are numbered once per row, which spares every aggregate a comparison of strings.
+    numbers = " ".join(f"WHEN {literal(name)} THEN {n}" for n, name in enumerate(names))
     unambiguous = [
-        f"IF(count_if(imprv_attr_desc = {literal(name)}) = 1,"
-        f" max(IF(imprv_attr_desc = {literal(name)}, imprv_attr_cd, NULL)), NULL) AS {column}"
-        for name, column in names.items()
+        f"IF(sum(int(n = {n})) = 1, max(imprv_attr_cd) FILTER (WHERE n = {n}), NULL) AS {column}"
+        for n, column in enumerate(names.values())
     ]
     per_owner = (
         roll.sources.attributes.where(F.col("imprv_attr_desc").isin(*names))
+        .selectExpr(*ATTRIBUTE_OWNER, "imprv_attr_cd", f"CASE imprv_attr_desc {numbers} END AS n")
         .groupBy(*ATTRIBUTE_OWNER)
         .agg(*map(F.expr, unambiguous))
     )
@@ -100,6 +103,14 @@ def detail_attributes(roll: Roll, names: Mapping[str, str]) -> DataFrame:
     )
 
 
+def described_details(roll: Roll) -> DataFrame:
+    """The details that have attributes, with these and, if the roll knows it, owner and area."""
+    known = roll.details.select(*_DETAIL_KEYS).dropDuplicates(["imprv_det_id"])
+    names = {**FLOOR_ATTRIBUTE, **BUILDING_ATTRIBUTES}
+    described = detail_attributes(roll, names).join(known, "imprv_det_id", "left")
+    return described.select(*_DETAIL_KEYS, *names.values())
+
+
 def attribute_summary(roll: Roll, names: Mapping[str, str] = BUILDING_ATTRIBUTES) -> DataFrame:
     """One row per building, each attribute taken from the lowest floor that states it.
 
@@ -109,9 +120,7 @@ def attribute_summary(roll: Roll, names: Mapping[str, str] = BUILDING_ATTRIBUTES
 
 
 def _attributes_by_building(roll: Roll, names: Mapping[str, str]) -> DataFrame:
-    details = roll.of_properties(
-        roll.sources.details.select("imprv_det_id", "imprv_id", "prop_id", "imprv_det_area")
-    )
+    details = roll.of_properties(roll.sources.details.select(*_DETAIL_KEYS))
     floors = (
         detail_attributes(roll, {**FLOOR_ATTRIBUTE, **names})
         .where(F.col("floor_factor").isin(*NUMBERED_FLOORS))

@@ -40,8 +40,8 @@ def line_problems(export: Export, year: int = ROLL_YEAR) -> DataFrame:
     for feed in FEEDS:
         fields = {field.name: field for field in export.layouts[feed.name]}
         width[feed.name] = str(max(field.end for field in export.layouts[feed.name]))
-        lacks_id[feed.name] = " OR ".join(f"{fields[name].sql()} IS NULL" for name in feed.ids)
-        valuation_year[feed.name] = fields["prop_val_yr"].sql()
+        lacks_id[feed.name] = " OR ".join(f"{fields[name].value_sql()} IS NULL" for name in feed.ids)
+        valuation_year[feed.name] = fields["prop_val_yr"].value_sql()
     faults = {
         "short": f"length(line_text) < {_by_feed(width)}",
         "long": f"length(line_text) > {_by_feed(width)}",

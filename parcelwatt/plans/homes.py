@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from parcelwatt.defaults import SINGLE_FAMILY, STUDY_ZIPS
 from parcelwatt.operators import summaries
 from parcelwatt.operators.filters import Labels, lookup_by_key, tag_matches
+from parcelwatt.operators.profiling import stack_named
 from parcelwatt.operators.ranking import number_rows
 from parcelwatt.operators.roll import records_per_property
 from parcelwatt.operators.validation import require_unique
-from parcelwatt.sources.catalog import open_catalog
+from parcelwatt.sources.catalog import ROLL_TABLES, open_catalog, write_catalog
 from parcelwatt.storage.folders import output_folder
 from parcelwatt.storage.parquet import read_table, write_table
 
@@ -36,11 +37,35 @@ def cascade_select(
     return records_per_property(open_catalog(spark, data_dir).select(zips, building_types))
 
 
+def store_selection(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    zips: Labels = None,
+    building_types: Labels = SINGLE_FAMILY,
+) -> DataFrame:
+    """Store a selection as a catalog of its own, and report the size of each of its tables."""
+    selection = open_catalog(spark, data_dir).select(zips, building_types)
+    stored = write_catalog(selection, f"{output_folder(spark, output_dir)}/selection")
+    return stack_named(
+        {
+            name: table.selectExpr("count(*) AS n_rows", "count(DISTINCT prop_id) AS n_properties")
+            for name, table in zip(ROLL_TABLES, stored.tables, strict=True)
+        }
+    )
+
+
 def building_floor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each building's floor areas, number of floors, top floor and year built."""
     return summaries.floor_summary(read_table(spark, data_dir, "roll_details"))
 
 
+def detail_attribute_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn attribute rows into one row per floor or feature, to trace a building's attributes."""
+    return summaries.described_details(open_catalog(spark, data_dir))
+
+
 def building_attribute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each building's foundation, roof and grading, ignoring ambiguous entries."""
     return summaries.attribute_summary(open_catalog(spark, data_dir))

@@ -110,6 +110,24 @@ SELECT prop_id,
 FROM kept_ids k
 """
 
+STORE_SELECTION = f"""
+WITH {_selection("roll", "kept")}
+SELECT 'roll_properties' AS table_name, count(*) AS n_rows, count(DISTINCT prop_id) AS n_properties
+FROM kept_properties
+UNION ALL SELECT 'roll_improvements', count(*), count(DISTINCT prop_id) FROM kept_improvements
+UNION ALL SELECT 'roll_details', count(*), count(DISTINCT prop_id) FROM kept_details
+UNION ALL SELECT 'roll_attributes', count(*), count(DISTINCT prop_id) FROM kept_attributes
+"""
+
+DETAIL_ATTRIBUTE_TABLE = f"""
+SELECT DISTINCT imprv_det_id, imprv_id, prop_id, imprv_det_area, a.* EXCLUDE (imprv_det_id)
+FROM ({_detail_attributes_of("roll")}) a LEFT JOIN roll_details USING (imprv_det_id)
+WHERE imprv_det_id IN (
+    SELECT imprv_det_id FROM roll_attributes
+    WHERE imprv_attr_desc IN ('Floor Factor', 'Foundation', 'Grade Factor', 'Roof Covering',
+                              'Roof Style', 'Shape Factor', 'Ceiling Factor'))
+"""
+
 BUILDING_FLOOR_SUMMARY = floors_of("roll")
 BUILDING_ATTRIBUTE_SUMMARY = _attributes_of("roll")
 SINGLE_FAMILY_SUMMARY = summary_of("roll")

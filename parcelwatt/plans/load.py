@@ -15,7 +15,7 @@ from parcelwatt.operators.filters import filter_labels
 from parcelwatt.operators.resampling import period_means, period_totals
 from parcelwatt.sources.landing import read_lines
 from parcelwatt.sources.meter_files import parse_meter_groups
-from parcelwatt.sources.profile_files import profile_file_name
+from parcelwatt.sources.simulations import profile_file_name
 from parcelwatt.storage.folders import output_folder
 from parcelwatt.storage.ledger import LedgerTable
 from parcelwatt.storage.parquet import table_path, write_table

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from parcelwatt.functions.vocabulary import OVERSIZED
 from parcelwatt.operators import archetypes
+from parcelwatt.operators.archetypes import INPUT_PREFIX
 from parcelwatt.operators.histograms import fitted_histogram, fixed_histogram
 from parcelwatt.operators.joins import union_all
+from parcelwatt.operators.profiling import domains
 from parcelwatt.storage.folders import output_folder
 from parcelwatt.storage.parquet import stored_stage, write_table
 from parcelwatt.study import Study
@@ -53,12 +55,35 @@ def assign_archetypes(
     return stored.select("prop_id", "zip", "area_bin", "tier", "n_candidates", "selected_bldg_id")
 
 
+def unmatched_homes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """List the homes that the load estimate leaves out, because they lack a year or a candidate."""
+    study = Study(spark, data_dir, **settings)
+    matched = archetypes.match_tiers(archetypes.with_labels(study.homes), study.pool)
+    reason = """CASE WHEN coalesce(yr_built, 0) = 0 THEN 'no_year'
+                     WHEN n_candidates = 0 THEN 'no_candidate' END AS reason"""
+    explained = matched.selectExpr("prop_id", "zip", "yr_built", "main_area", reason)
+    return explained.where("reason IS NOT NULL")
+
+
+def candidate_sets(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """List the archetypes that homes choose from, once per distinct set instead of once per home."""
+    study = Study(spark, data_dir, **settings)
+    return archetypes.candidate_sets(study.matches, study.pool)
+
+
 def nearest_archetypes(spark: SparkSession, data_dir: str, *, n: int = 3, **settings) -> DataFrame:
     """Offer each home the archetypes of its vintage that are closest in floor area."""
     study = Study(spark, data_dir, **settings)
     return archetypes.nearest_by_area(study.keyed_homes, study.pool, n)
 
 
+def archetype_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the labels that each text input of the archetypes takes, sorted and counted."""
+    table = Study(spark, data_dir).archetypes
+    inputs = [c for c, kind in table.dtypes if c.startswith(INPUT_PREFIX) and kind == "string"]
+    return domains(table.unpivot([], inputs, "domain_name", "domain_value"))
+
+
 def archetype_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each city's archetypes by building type, and those whose type schemes disagree."""
     return archetypes.type_counts(Study(spark, data_dir).archetypes)

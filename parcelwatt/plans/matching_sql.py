@@ -54,6 +54,30 @@ SELECT prop_id, zip, area_bin, tier, count(bldg_id) AS n_candidates,
 FROM ({CANDIDATES}) GROUP BY prop_id, zip, area_bin, tier
 """
 
+UNMATCHED_HOMES = f"""
+SELECT prop_id, situs_zip AS zip, yr_built, main_area,
+       if(n_candidates IS NULL, 'no_year', 'no_candidate') AS reason
+FROM ({SINGLE_FAMILY_SUMMARY}) LEFT JOIN ({ASSIGN_ARCHETYPES}) USING (prop_id)
+WHERE selected_bldg_id IS NULL
+"""
+
+CANDIDATE_SETS = f"""
+SELECT tier, vintage, if(tier <= 4, num_floors, NULL) AS num_floors,
+       if(tier <= 5, area_bin, NULL) AS area_bin,
+       if(tier IN (1, 3), foundation_type, NULL) AS foundation_type,
+       if(tier <= 2, roof_material, NULL) AS roof_material, count(*) AS n_homes, bldg_id
+FROM ({CANDIDATES}) WHERE bldg_id IS NOT NULL GROUP BY ALL
+"""
+
+ARCHETYPE_DOMAINS = """
+SELECT domain_name,
+       row_number() OVER (PARTITION BY domain_name ORDER BY domain_value NULLS LAST) AS sort_pos,
+       domain_value, count(*) AS n_rows
+FROM (SELECT * EXCLUDE (in_sqft) FROM archetypes)
+UNPIVOT INCLUDE NULLS (domain_value FOR domain_name IN (COLUMNS('^in_')))
+GROUP BY domain_name, domain_value
+"""
+
 NEAREST_ARCHETYPES = f"""
 SELECT prop_id,
        (row_number() OVER (PARTITION BY prop_id ORDER BY abs(in_sqft - main_area), bldg_id))::INT

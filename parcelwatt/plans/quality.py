@@ -58,15 +58,15 @@ def catalog_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     def codes(attribute: str) -> DataFrame:
         return roll.attributes.where(F.col("imprv_attr_desc") == attribute).select("imprv_attr_cd")
 
-    return profiling.domains(
-        {
-            "zip": roll.properties.select("situs_zip"),
-            "building_type": roll.improvements.select("imprv_type_desc"),
-            "detail_type": roll.details.select("imprv_det_type_desc"),
-            "foundation": codes("Foundation"),
-            "roof": codes("Roof Covering"),
-        }
-    )
+    columns = {
+        "zip": roll.properties.select("situs_zip"),
+        "building_type": roll.improvements.select("imprv_type_desc"),
+        "detail_type": roll.details.select("imprv_det_type_desc"),
+        "foundation": codes("Foundation"),
+        "roof": codes("Roof Covering"),
+    }
+    values = {name: column.toDF("domain_value") for name, column in columns.items()}
+    return profiling.domains(profiling.stack_named(values, "domain_name"))
 
 
 def narrow_numeric_types(

@@ -14,7 +14,7 @@ from parcelwatt.storage.folders import output_folder
 from parcelwatt.storage.parquet import read_tables, stored_stage
 from parcelwatt.study import Study
 
-_INPUTS = (*ROLL_TABLES, "archetypes", "meter_readings", "parcels", "footprints", "zip_zones")
+_INPUTS = (*ROLL_TABLES, "meter_readings", "parcels", "footprints", "zip_zones")
 
 
 def load_study_report(
@@ -27,7 +27,7 @@ def load_study_report(
     """
     study, folder = Study(spark, data_dir, **settings), output_folder(spark, output_dir)
     tables = read_tables(spark, data_dir, _INPUTS)
-    require_columns({**tables, "load_profiles": study.profiles})
+    require_columns({**tables, "archetypes": study.archetypes, "load_profiles": study.profiles})
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return stored_stage(spark, folder, name, build)

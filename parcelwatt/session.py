@@ -35,6 +35,15 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def full_parallelism(spark: SparkSession) -> int:
+    """A number of partitions that occupies every core.
+
+    Adaptive execution sizes partitions by their input, which is too few for a step that does a
+    great deal of work per row.
+    """
+    return spark.sparkContext.defaultParallelism
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

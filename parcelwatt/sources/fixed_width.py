@@ -28,13 +28,23 @@ class Field:
     sql_type: str
     repair_amount: bool = False
 
-    def sql(self, line: str = "line_text") -> str:
-        """The field's value: null if it is empty, beyond the line's end, or not a valid number."""
-        text = unpadded_sql(f"substring({line}, {self.start}, {self.end - self.start + 1})")
-        if self.repair_amount:
-            text = repaired_amount_sql(text)
+    def text_sql(self, ascii_bytes: str = "binary(NULL)") -> str:
+        """The field's part of ``line_text``, unpadded and repaired.
+
+        Finding a character means walking the line from its start, for every field anew. Where the
+        line is ASCII and its bytes are given, the field is taken from them directly.
+        """
+        span = f"{self.start}, {self.end - self.start + 1}"
+        text = unpadded_sql(
+            f"coalesce(string(substring({ascii_bytes}, {span})), substring(line_text, {span}))"
+        )
+        return repaired_amount_sql(text) if self.repair_amount else text
+
+    def value_sql(self, text: str | None = None) -> str:
+        """The typed value of the field's ``text``: null if it is empty or not a valid number."""
+        text = text or self.text_sql()
         if self.sql_type == "string":
-            return f"nullif({text}, '')"
+            return f"IF({text} = '', NULL, {text})"
         return number_sql(text, self.sql_type)
 
 
@@ -73,5 +83,11 @@ def parse_fixed_width(
     lines: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()
 ) -> DataFrame:
     """One typed row per line that is not blank, followed by the ``keep`` columns of the line."""
-    columns = [f"{field.sql()} AS {quoted(field.name)}" for field in fields]
-    return lines.where(~is_blank("line_text")).selectExpr(*columns, *keep)
+    if_ascii = "IF(length(line_text) = octet_length(line_text), binary(line_text), NULL)"
+    named = {quoted(field.name): field for field in fields}
+    return (
+        lines.where(~is_blank("line_text"))
+        .selectExpr("*", f"{if_ascii} AS _bytes")
+        .selectExpr(*[f"{f.text_sql('_bytes')} AS {name}" for name, f in named.items()], *keep)
+        .selectExpr(*[f"{f.value_sql(name)} AS {name}" for name, f in named.items()], *keep)
+    )

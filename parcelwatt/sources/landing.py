@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelwatt.functions.clock import EPOCH
 from parcelwatt.operators.joins import union_all
 from parcelwatt.operators.ranking import number_rows
 from parcelwatt.sources.schemas import SCHEMAS
@@ -18,6 +19,8 @@ from parcelwatt.storage.parquet import read_table, table_path
 
 # Of two lines about the same record, the one that is greater in these columns is the newer.
 PROVENANCE = ("delivered_at", "file_name", "line_no")
+# A file of these feeds is one document, and counts as one line however it is laid out.
+DOCUMENT_FEEDS = ("PARCEL_PAGE",)
 
 
 def read_lines(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
@@ -53,11 +56,12 @@ def _read_text(spark: SparkSession, path: str, feed: str, encoding: str) -> Data
     text = F.col("value")
     if encoding.upper() != "UTF-8":
         text = F.decode(text.cast("binary"), encoding)
-    return spark.read.text(path, recursiveFileLookup=True).select(
+    files = spark.read.text(path, wholetext=feed in DOCUMENT_FEEDS, recursiveFileLookup=True)
+    return files.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("place"),
         F.lit(feed).alias("feed"),
-        F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {modified}").alias("delivered_at"),
+        F.expr(f"{EPOCH} + {modified}").alias("delivered_at"),
         F.make_valid_utf8(text).alias("line_text"),
     )

@@ -1,4 +1,4 @@
-"""Simulated load profiles, published as one Parquet file per archetype."""
+"""A building simulator's published output: the archetypes and their load profiles."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,12 +7,24 @@ from parcelwatt.functions.text import quoted
 from parcelwatt.storage.folders import exists
 from parcelwatt.storage.parquet import read_table, table_path
 
-# A published file is named after its archetype and has these two among its many columns.
+# A published profile file is named after its archetype and has these two among its many columns.
 FILE_SUFFIX = "-0.parquet"
 TIME_COLUMN = "timestamp"
 ENERGY_COLUMN = "out.electricity.total.energy_consumption"
 
 
+def read_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archetype table. Published names such as ``in.sqft`` become ``in_sqft``.
+
+    If the table is partitioned by ``state``, a filter on ``in_state`` reads only that partition.
+    """
+    table = read_table(spark, data_dir, "archetypes")
+    table = table.toDF(*[column.replace(".", "_") for column in table.columns])
+    if "state" in table.columns:
+        return table.drop("in_state").withColumnRenamed("state", "in_state")
+    return table
+
+
 def profile_file_name(bldg_id: str) -> Column:
     return F.concat(F.col(bldg_id).cast("string"), F.lit(FILE_SUFFIX))
 

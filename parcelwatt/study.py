@@ -10,7 +10,7 @@ from parcelwatt import defaults
 from parcelwatt.operators import archetypes, comparison, meters, profiles, summaries
 from parcelwatt.operators.filters import Labels, filter_labels
 from parcelwatt.sources.catalog import open_catalog
-from parcelwatt.sources.profile_files import read_profiles
+from parcelwatt.sources.simulations import read_archetypes, read_profiles
 from parcelwatt.storage.parquet import read_table
 
 
@@ -46,7 +46,7 @@ class Study:
 
     @cached_property
     def archetypes(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "archetypes")
+        return read_archetypes(self.spark, self.data_dir)
 
     @cached_property
     def pool_members(self) -> DataFrame:
