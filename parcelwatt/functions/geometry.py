@@ -35,7 +35,7 @@ def polygons_to_wkb(polygons: Column, is_multi: Column) -> Column:
     return F.arrow_udf(wkb.encode_polygons, "binary")(polygons, is_multi)
 
 
-def rectangle(xmin: Column | str, ymin: Column | str, xmax: Column | str, ymax: Column | str):
+def rectangle(xmin: str, ymin: str, xmax: str, ymax: str) -> Column:
     """WKB of an axis-parallel rectangle; null if a bound is null."""
     corners = [(xmin, ymin), (xmax, ymin), (xmax, ymax), (xmin, ymax), (xmin, ymin)]
     ring = F.array(*[F.array(x, y) for x, y in corners]).cast("array<array<double>>")

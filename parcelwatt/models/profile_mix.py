@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelwatt.functions.text import literal
 from parcelwatt.operators.joins import broadcast_if_small
+from parcelwatt.session import on_all_cores
 from parcelwatt.storage.checkpoints import materialize_measured
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,6 +55,7 @@ def fit_mix(readings: DataFrame, pool: DataFrame, profiles: DataFrame) -> DataFr
         loads.join(typical, "ts")
         .groupBy("zip")
         .agg(F.count("*").alias("n_periods"), F.expr(f"array({products}) AS products"))
+        .transform(on_all_cores, "zip")
         .withColumn("fit", solve("products"))
         .selectExpr("*", f"posexplode(CAST(array({', '.join(vintages)}) AS array<string>))")
         .selectExpr(

@@ -1,10 +1,13 @@
 """Iterative proportional fitting of the archetype pool to each ZIP's vintages and sizes."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatt.functions.text import literal
 from parcelwatt.operators.archetypes import AREA, VINTAGE, MatchKey
+from parcelwatt.session import on_all_cores
 
 SWEEPS = 20
 
@@ -40,6 +43,7 @@ def rake(homes: DataFrame, pool: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
         homes.where("zip IS NOT NULL")
         .groupBy("zip")
         .agg(_targets(VINTAGE).alias("per_vintage"), _targets(AREA).alias("per_area"))
+        .transform(on_all_cores, "zip")
         .selectExpr("zip", f"posexplode({raked}) AS (a, weights)")
         .selectExpr("zip", "a", "posexplode(weights) AS (v, cell_weight)")
         .where("cell_weight > 0")
@@ -53,9 +57,9 @@ def rake(homes: DataFrame, pool: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     )
 
 
-def _targets(key: MatchKey):
+def _targets(key: MatchKey) -> Column:
     return F.expr(_array(f"count_if({key.home} = {literal(label)})" for label in key.labels))
 
 
-def _array(members) -> str:
+def _array(members: Iterable[str]) -> str:
     return f"array({', '.join(members)})"

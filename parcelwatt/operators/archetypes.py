@@ -1,6 +1,8 @@
 """Matching of real homes to simulated buildings, the archetypes."""
 
 from collections.abc import Sequence
+from itertools import accumulate
+from operator import mul
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +46,8 @@ FOUNDATION = MatchKey(
 )
 ROOF = MatchKey("roof_material", "in_roof_material", list(vocabulary.ROOF_MATERIALS.values()))
 MATCH_KEYS = (VINTAGE, STORIES, AREA, FOUNDATION, ROOF)
+# The place value of each key's digit in a code, and the number of codes: 12,000.
+*_PLACES, _N_CODES = accumulate((len(key.labels) + 1 for key in MATCH_KEYS), mul, initial=1)
 
 # The keys on which home and archetype must agree, from the closest match to the last resort.
 TIERS = (
@@ -99,49 +103,63 @@ def with_labels(homes: DataFrame) -> DataFrame:
     )
 
 
-def _group_id_sql(tier: Sequence[MatchKey], side: str) -> str:
-    """One number for a tier and its labels: a digit per key, and 0 for keys that the tier ignores.
+def _code_sql(side: str) -> str:
+    """All five labels of a home or an archetype as one number, with a digit for each key.
 
-    A label that is null, or that no home can have, makes the id null. There are therefore fewer
-    than 10,000 ids however large the pool is, and tables with one row per id can be broadcast.
+    The digit is 0 for a label that is null or that no home can have. There are thus only
+    ``_N_CODES`` codes however large the tables are, and anything keyed by code can be broadcast.
     """
-    base = 1 + max(len(key.labels) for key in MATCH_KEYS)
     digits = []
-    for key in tier:
-        weight = base ** MATCH_KEYS.index(key)
-        cases = (f"WHEN {literal(x)} THEN {n * weight}" for n, x in enumerate(key.labels, 1))
-        digits.append(f"CASE string({getattr(key, side)}) {' '.join(cases)} END")
+    for key, place in zip(MATCH_KEYS, _PLACES, strict=True):
+        cases = (f"WHEN {literal(label)} THEN {n * place}" for n, label in enumerate(key.labels, 1))
+        digits.append(f"CASE string({getattr(key, side)}) {' '.join(cases)} ELSE 0 END")
     return " + ".join(digits)
 
 
+def _by_tier(coded: DataFrame) -> DataFrame:
+    """One row per ``tier`` whose labels are all known; ``group_id`` is the code of just those."""
+    digits = {
+        key.home: f"nullif(int(_code DIV {place}) % {len(key.labels) + 1}, 0) * {place}"
+        for key, place in zip(MATCH_KEYS, _PLACES, strict=True)
+    }
+    ids = (f"{n}, " + " + ".join(digits[key.home] for key in keys) for n, keys in enumerate(TIERS, 1))
+    stacked = coded.selectExpr("*", f"stack({len(TIERS)}, {', '.join(ids)}) AS (tier, group_id)")
+    return stacked.where("group_id IS NOT NULL")
+
+
 def candidate_groups(pool: DataFrame) -> DataFrame:
     """``group_id`` and ``bldg_id``: each archetype under the group it belongs to in each tier."""
-    ids = ", ".join(_group_id_sql(tier, "archetype") for tier in TIERS)
-    return pool.selectExpr(f"explode(array({ids})) AS group_id", "bldg_id").dropna()
+    coded = pool.selectExpr("bldg_id", f"{_code_sql('archetype')} AS _code")
+    return _by_tier(coded).select("group_id", "bldg_id")
 
 
 def match_tiers(homes: DataFrame, pool: DataFrame) -> DataFrame:
     """Add to each keyed home its first ``tier`` with candidates, ``n_candidates`` and ``group_id``.
 
-    Homes are joined to the sizes of the groups, never to their members, so they do not multiply.
+    The fallback is worked out once for every possible combination of labels. Homes then only look
+    up theirs: they are neither shuffled nor multiplied by their candidates.
     """
-    sizes = F.broadcast(candidate_groups(pool).groupBy("group_id").count())
-    numbers = range(1, len(TIERS) + 1)
-    matched = homes.selectExpr(
-        "*", *[f"{_group_id_sql(TIERS[n - 1], 'home')} AS _group_{n}" for n in numbers]
+    sizes = candidate_groups(pool).groupBy("group_id").agg(F.count("*").alias("n_candidates"))
+    codes = homes.sparkSession.range(_N_CODES, numPartitions=1).selectExpr("int(id) AS _code")
+    first_tiers = (
+        _by_tier(codes)
+        .join(F.broadcast(sizes), "group_id")
+        .groupBy("_code")
+        .agg(
+            F.min("tier").alias("tier"),
+            F.min_by("n_candidates", "tier").alias("n_candidates"),
+            F.min_by("group_id", "tier").alias("group_id"),
+        )
     )
-    for n in numbers:
-        matched = matched.join(sizes.toDF(f"_group_{n}", f"_size_{n}"), f"_group_{n}", "left")
-
-    def of_first_tier(value: str) -> str:
-        cases = (f"WHEN _size_{n} IS NOT NULL THEN {value.format(n=n)}" for n in numbers)
-        return f"CASE {' '.join(cases)} END"
-
-    return matched.selectExpr(
-        *map(quoted, homes.columns),
-        f"{of_first_tier('{n}')} AS tier",
-        f"coalesce({of_first_tier('_size_{n}')}, 0) AS n_candidates",
-        f"{of_first_tier('_group_{n}')} AS group_id",
+    return (
+        homes.withColumn("_code", F.expr(_code_sql("home")))
+        .join(F.broadcast(first_tiers), "_code", "left")
+        .selectExpr(
+            *map(quoted, homes.columns),
+            "tier",
+            "coalesce(n_candidates, 0) AS n_candidates",
+            "group_id",
+        )
     )
 
 

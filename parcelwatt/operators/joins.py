@@ -6,8 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelwatt.storage.checkpoints import materialize_counted
+
 # With rows of a few numbers and short codes, a hash table of this size takes about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
+ROWS_PER_SALT = 10_000
 
 
 def join_lookup(
@@ -24,6 +27,38 @@ def join_lookup(
     return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_SALT
+) -> DataFrame:
+    """A shuffled inner join in which no task gets many more than ``rows_per_task`` rows of one key.
+
+    Spark judges skew by compressed bytes, and so overlooks a mass of near-identical rows that are
+    costly to process. Here keys are counted first. A crowded key's rows are dealt out over several
+    salts, and the other side's rows of that key are repeated for each of them.
+    """
+    keys = list(keys)
+    sides = union_all([left.selectExpr(*keys, "1 AS a"), right.selectExpr(*keys, "1 AS b")])
+    crowded, n_crowded = materialize_counted(
+        sides.groupBy(keys)
+        .agg(*[F.expr(f"int(ceil(count({s}) / {rows_per_task})) AS _{s}_salts") for s in "ab"])
+        .where("greatest(_a_salts, _b_salts) > 1")
+    )
+    if not n_crowded:
+        return left.join(right.hint("merge"), keys)
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        marked = rows.join(broadcast_if_small(crowded, n_crowded), keys, "left")
+        return marked.selectExpr(
+            "*",
+            f"pmod(hash(*), greatest(_{own}_salts, 1)) AS _{own}_salt",
+            f"explode(sequence(0, greatest(_{other}_salts, 1) - 1)) AS _{other}_salt",
+        ).drop("_a_salts", "_b_salts")
+
+    salts = ["_a_salt", "_b_salt"]
+    joined = salted(left, "a", "b").join(salted(right, "b", "a").hint("merge"), keys + salts)
+    return joined.drop(*salts)
+
+
 def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` whose key occurs in ``keys``, a table of distinct key columns."""
     return join_lookup(rows, keys, keys.columns, "left_semi").select(rows.columns)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from parcelwatt.functions import geometry
 from parcelwatt.functions.geometry import BOUNDS
 from parcelwatt.functions.grid import LEVEL_STEP, Grid
+from parcelwatt.operators.joins import salted_join
 from parcelwatt.session import side_by_side
 from parcelwatt.storage.checkpoints import materialize_measured
 
@@ -21,6 +22,7 @@ DEFAULT_GRID = Grid()
 MAX_BROADCAST_BYTES = 64 << 20
 # What a strip takes in a join besides its edges: ids, bounds and cell.
 _STRIP_OVERHEAD_BYTES = 160
+_CELL = ["venue", "grid_x", "grid_y"]
 
 
 class _Side(NamedTuple):
@@ -50,14 +52,14 @@ def overlap_join(left: DataFrame, right: DataFrame, grid: Grid = DEFAULT_GRID) -
     venues = _venues(a.levels, b.levels)
     a_cells, b_cells = _in_cells(a, "a", venues, grid), _in_cells(b, "b", venues, grid)
     if min(a.n_bytes, b.n_bytes) * len(venues) > MAX_BROADCAST_BYTES:
-        b_cells = b_cells.hint("merge")
+        neighbours = salted_join(a_cells, b_cells, _CELL)
     elif a.n_bytes < b.n_bytes:
-        a_cells = F.broadcast(a_cells)
+        neighbours = F.broadcast(a_cells).join(b_cells, _CELL)
     else:
-        b_cells = F.broadcast(b_cells)
+        neighbours = a_cells.join(F.broadcast(b_cells), _CELL)
 
     # Strips can share several cells of a column; they are compared only in the lowest.
-    candidates = a_cells.join(b_cells, ["venue", "grid_x", "grid_y"]).where(
+    candidates = neighbours.where(
         """grid_y = greatest(a_lowest, b_lowest)
         AND a.xmin <= b.xmax AND b.xmin <= a.xmax AND a.ymin <= b.ymax AND b.ymin <= a.ymax"""
     )

@@ -13,14 +13,20 @@ from parcelwatt.operators.ranking import number_rows
 from parcelwatt.operators.roll import Roll
 from parcelwatt.operators.summaries import ATTRIBUTE_OWNER, FLOOR_CODES
 from parcelwatt.sources.exports import FEEDS, Export
-from parcelwatt.storage.checkpoints import materialize_counted
+from parcelwatt.storage.checkpoints import materialize, materialize_counted
 
 
-def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
-    """Raise a ValueError, with an example, if ``key`` occurs in more than one row."""
-    repeated = rows.groupBy(*key).count().where("count > 1").first()
-    if repeated is not None:
-        raise ValueError(f"Expected one row per {', '.join(key)}, but found {repeated.asDict()}")
+def require_unique(rows: DataFrame, *keys: Sequence[str]) -> DataFrame:
+    """``rows``, materialized, once it is certain that none of ``keys`` occurs in two of them.
+
+    Otherwise raises a ValueError with an example.
+    """
+    rows = materialize(rows)
+    for key in keys:
+        repeated = rows.groupBy(*key).count().where("count > 1").first()
+        if repeated is not None:
+            raise ValueError(f"Expected one row per {', '.join(key)}, but found {repeated.asDict()}")
+    return rows
 
 
 def line_problems(export: Export, year: int = ROLL_YEAR) -> DataFrame:

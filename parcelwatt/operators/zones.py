@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcelwatt.operators.footprints import SHARE_DECIMALS, parcel_pieces
 from parcelwatt.operators.roll import first_records
 from parcelwatt.operators.spatial import overlap_join, with_measures
+from parcelwatt.session import on_all_cores
 
 
 def zones_in_county(zones: DataFrame, zone_counties: DataFrame, county: str) -> DataFrame:
@@ -19,7 +20,7 @@ def zones_in_county(zones: DataFrame, zone_counties: DataFrame, county: str) ->
 def zone_members(features: DataFrame, key: Sequence[str], zones: DataFrame) -> DataFrame:
     """``zip`` and ``key`` of each zone and feature that meet; a border feature is in both zones."""
     shapes = features.select(*key, "geom").distinct()
-    return overlap_join(shapes, zones.select("zip", "geom")).select("zip", *key)
+    return overlap_join(shapes, _outlines(zones)).select("zip", *key)
 
 
 def features_by_zone(features: DataFrame, key: Sequence[str], zones: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def main_zones(parcels: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(F.sum("area").alias("area"))
         .where("area > 0")
     )
-    shares = areas.join(overlap_join(pieces, zones.select("zip", "geom")), "prop_id", "left")
+    shares = areas.join(overlap_join(pieces, _outlines(zones)), "prop_id", "left")
     share = F.round(F.col("common_area") / F.col("area"), SHARE_DECIMALS)
     ranked = F.when(share > 0, F.struct(-share, "zip", share.alias("share")))
     return (
@@ -58,3 +59,7 @@ def check_address_zips(properties: DataFrame, parcels: DataFrame, zones: DataFra
         .join(main_zones(parcels, zones), "prop_id")
         .selectExpr("prop_id", "situs_zip", "map_zip", "map_share", f"{verdict} AS verdict")
     )
+
+
+def _outlines(zones: DataFrame) -> DataFrame:
+    return on_all_cores(zones.select("zip", "geom"), "zip")

@@ -79,12 +79,10 @@ def single_family_summary(spark: SparkSession, data_dir: str, *, extended: bool
 def zip_home_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, zips: Labels = STUDY_ZIPS
 ) -> DataFrame:
-    """Store the home summary of chosen ZIPs, and check that it has one row per property."""
+    """Store the home summary of chosen ZIPs, after checking that it has one row per property."""
     selection = open_catalog(spark, data_dir).select(zips, SINGLE_FAMILY)
-    homes = summaries.home_summary(selection, extended=False)
-    stored = write_table(homes, output_folder(spark, output_dir), "home_summary")
-    require_unique(stored, ["prop_id"])
-    return stored
+    homes = require_unique(summaries.home_summary(selection, extended=False), ["prop_id"])
+    return write_table(homes, output_folder(spark, output_dir), "home_summary")
 
 
 def building_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:

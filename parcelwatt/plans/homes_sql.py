@@ -121,11 +121,11 @@ UNION ALL SELECT 'roll_attributes', count(*), count(DISTINCT prop_id) FROM kept_
 
 DETAIL_ATTRIBUTE_TABLE = f"""
 SELECT DISTINCT imprv_det_id, imprv_id, prop_id, imprv_det_area, a.* EXCLUDE (imprv_det_id)
-FROM ({_detail_attributes_of("roll")}) a LEFT JOIN roll_details USING (imprv_det_id)
-WHERE imprv_det_id IN (
-    SELECT imprv_det_id FROM roll_attributes
-    WHERE imprv_attr_desc IN ('Floor Factor', 'Foundation', 'Grade Factor', 'Roof Covering',
-                              'Roof Style', 'Shape Factor', 'Ceiling Factor'))
+FROM (SELECT imprv_det_id FROM roll_attributes
+      WHERE imprv_attr_desc IN ('Floor Factor', 'Foundation', 'Grade Factor', 'Roof Covering',
+                                'Roof Style', 'Shape Factor', 'Ceiling Factor'))
+LEFT JOIN ({_detail_attributes_of("roll")}) a USING (imprv_det_id)
+LEFT JOIN roll_details USING (imprv_det_id)
 """
 
 BUILDING_FLOOR_SUMMARY = floors_of("roll")

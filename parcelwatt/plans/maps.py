@@ -13,7 +13,6 @@ from parcelwatt.operators.profiling import stack_named
 from parcelwatt.operators.ranking import number_rows
 from parcelwatt.operators.validation import require_unique
 from parcelwatt.plans.homes import single_family_summary
-from parcelwatt.session import side_by_side
 from parcelwatt.sources.delimited import parse_zone_counties
 from parcelwatt.sources.landing import read_lines
 from parcelwatt.storage.folders import output_folder
@@ -105,8 +104,8 @@ def match_footprints(spark: SparkSession, data_dir: str, output_dir: str | None
     """Link homes one-to-one with footprints by overlap, and store the links with both shapes."""
     footprints, parcels, *roll = _read(spark, data_dir, *_MATCH_INPUTS)
     links = matching.links_with_shapes(footprints, parcels, matching.home_ids(*roll))
-    stored = write_table(links, output_folder(spark, output_dir), "footprint_links")
-    side_by_side(spark, lambda key: require_unique(stored, key), (["prop_id"], BUILDING_KEY))
+    one_to_one = require_unique(links, ["prop_id"], BUILDING_KEY)
+    stored = write_table(one_to_one, output_folder(spark, output_dir), "footprint_links")
     return stored.select(LINK_COLUMNS)
 
 

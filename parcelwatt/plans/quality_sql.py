@@ -92,10 +92,13 @@ FROM (SELECT 'zip' AS domain_name, situs_zip AS domain_value FROM roll_propertie
 GROUP BY domain_name, domain_value
 """
 
+# With this row of nulls, an empty table still shows its columns when it is unpivoted.
+_NEVER_EMPTY = "UNION ALL BY NAME SELECT NULL AS prop_id"
+
 
 def _numbers(table: str, pattern: str) -> str:
     return f"""SELECT '{table}' AS table_name, *
-               FROM (SELECT COLUMNS('{pattern}')::DOUBLE FROM {table})
+               FROM (SELECT COLUMNS('{pattern}')::DOUBLE FROM {table} {_NEVER_EMPTY})
                UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))"""
 
 
@@ -118,7 +121,7 @@ GROUP BY table_name, column_name
 SUMMARY_CONSTANT_COLUMNS = f"""
 SELECT column_name, count(x) AS n_filled, count(DISTINCT x) > 1 AS varies,
        count(DISTINCT x) > 1 OR column_name = 'prop_val_yr' AS kept
-FROM (SELECT COLUMNS(*)::TEXT FROM ({SINGLE_FAMILY_SUMMARY}))
+FROM (SELECT COLUMNS(*)::TEXT FROM ({SINGLE_FAMILY_SUMMARY}) {_NEVER_EMPTY})
 UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))
 GROUP BY column_name
 """

@@ -32,23 +32,23 @@ def load_study_report(
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return stored_stage(spark, folder, name, build)
 
+    homes = stage("home_summary", lambda: study.homes)
+
     def locate() -> DataFrame:
-        homes = footprints.home_ids(tables["roll_properties"], tables["roll_improvements"])
-        maps = tables["footprints"], tables["parcels"]
-        return stage("footprint_links", lambda: footprints.links_with_shapes(*maps, homes))
+        inputs = tables["footprints"], tables["parcels"], homes.select("prop_id")
+        return stage("footprint_links", lambda: footprints.links_with_shapes(*inputs))
 
-    def estimate() -> tuple[DataFrame, DataFrame, DataFrame]:
-        homes = stage("home_summary", lambda: study.homes)
+    def estimate() -> tuple[DataFrame, DataFrame]:
         keyed = archetypes.with_match_keys(homes)
         assignment = stage("assignment", lambda: archetypes.assign(keyed, study.pool, study.seed))
-        loads = stage(
-            "load_comparison",
-            lambda: comparison.compare(study.metered, profiles.zone_load(assignment, study.profiles)),
-        )
-        return homes, assignment, loads
+
+        def compare() -> DataFrame:
+            return comparison.compare(study.metered, profiles.zone_load(assignment, study.profiles))
+
+        return assignment, stage("load_comparison", compare)
 
     # Footprint links do not limit the estimate, so the two branches run at the same time.
-    links, (homes, assignment, loads) = side_by_side(spark, lambda run: run(), (locate, estimate))
+    links, (assignment, loads) = side_by_side(spark, lambda branch: branch(), (locate, estimate))
     zones = filter_labels(tables["zip_zones"], "zip", study.zips)
     return stage("study_report", lambda: _report(zones, homes, links, assignment, loads))
 

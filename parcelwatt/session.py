@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -23,6 +23,18 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# On one machine tables are small, and Spark's defaults would leave most cores idle.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.buffer.pageSize": "4m",
+}
+
+
+def is_local(master: str) -> bool:
+    """Whether all of Spark runs in one process."""
+    return master.partition("[")[0] == "local"
 
 
 def build_session(
@@ -31,17 +43,21 @@ def build_session(
     """Start a session with the recommended settings; ``master`` defaults to spark-submit's."""
     builder = SparkSession.builder.appName("parcelwatt")
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def full_parallelism(spark: SparkSession) -> int:
-    """A number of partitions that occupies every core.
+    """A number of partitions that occupies every core."""
+    return spark.sparkContext.defaultParallelism
 
-    Adaptive execution sizes partitions by their input, which is too few for a step that does a
-    great deal of work per row.
+
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a table with one row per ``key`` ahead of a step that does much work for each row.
+
+    Spark sizes partitions by their bytes, and would give such a small table to a single task.
     """
-    return spark.sparkContext.defaultParallelism
+    return rows.repartition(full_parallelism(rows.sparkSession), key)
 
 
 def side_by_side(

@@ -7,6 +7,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from parcelwatt.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_lock = threading.Lock()
@@ -52,13 +54,14 @@ def scratch_root(spark: SparkSession) -> str:
     with _scratch_lock:
         in_use = context.getCheckpointDir()
         root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or _local_scratch(spark)
-        if in_use is None:
+        file_system, location = _resolve(spark, root)
+        if not (in_use or "").startswith(file_system.makeQualified(location).toString()):
             context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def _local_scratch(spark: SparkSession) -> str:
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark.sparkContext.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     created = Path(tempfile.mkdtemp(prefix="parcelwatt-")).as_uri()
     file_system, location = _resolve(spark, created)

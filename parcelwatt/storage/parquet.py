@@ -47,7 +47,11 @@ def write_table(
     """Store ``rows`` as a table of ``folder`` and return them as they were written."""
     path = table_path(folder, name)
     write_parquet(rows, path, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    reader = rows.sparkSession.read.schema(rows.schema)
+    if partition_by and not reader.parquet(path).inputFiles():
+        # Without rows there are no partitions, and no file from which readers could get a schema.
+        write_parquet(rows.where("false"), path)
+    return reader.parquet(path)
 
 
 def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:

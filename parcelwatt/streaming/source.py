@@ -10,6 +10,7 @@ from parcelwatt.storage.parquet import is_complete, table_path, write_parquet
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
+MAX_ROWS_PER_REPLAY_FILE = 500_000
 
 
 def stream_table(
@@ -24,7 +25,8 @@ def stream_table(
     if not is_folder(spark, path):
         rows, path = spark.read.schema(schema).parquet(path), table_path(work_dir, "replay")
         if not is_complete(spark, path):
-            write_parquet(rows, path, rows_per_file=math.ceil(rows.count() / batches))
+            rows_per_file = min(MAX_ROWS_PER_REPLAY_FILE, math.ceil(rows.count() / batches))
+            write_parquet(rows, path, rows_per_file=rows_per_file)
     n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
     files_per_batch = min(MAX_FILES_PER_BATCH, max(1, round(n_files / batches)))
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -1,9 +1,29 @@
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 
 from parcelwatt.session import build_session
+from tests.scrambled import write_empty, write_scrambled
+
+MAKERS = {"scrambled": write_scrambled, "empty": write_empty}
+
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--tables",
+        default="sf0.01",
+        help="comma-separated folders of TEST_DATA_DIR, or 'scrambled' or 'empty', to run whole jobs on",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    chosen = metafunc.config.getoption("--tables").split(",")
+    realistic = [name for name in chosen if name not in MAKERS]
+    for fixture, names in (("any_data", chosen), ("data_dir", realistic)):
+        if fixture in metafunc.fixturenames:
+            metafunc.parametrize(fixture, names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
@@ -11,6 +31,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tests run many tiny queries once each, so quick compilation beats thorough compilation.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        "spark.sql.ui.explainMode": "simple",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving exposes any clock time that is mistaken for an instant.
         "spark.sql.session.timeZone": "America/Chicago",
@@ -31,13 +56,31 @@ def small_data(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    """Ordinary tables and, where they are at hand, tables full of nulls and repeats."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("no odd tables in TEST_DATA_DIR")
-    return str(folder)
+@pytest.fixture(scope="session")
+def tables(data_root, tmp_path_factory):
+    """Find a folder of tables by name. 'scrambled' and 'empty' are made from the smallest tables."""
+
+    @cache
+    def folder(name: str) -> str:
+        if name in MAKERS:
+            made = tmp_path_factory.mktemp(name)
+            MAKERS[name](data_root / "sf0.001", made)
+            return str(made)
+        return str(data_root / name)
+
+    return folder
+
+
+@pytest.fixture(scope="session")
+def data_dir(request, tables) -> str:
+    """Each chosen folder whose tables are realistic enough to learn from."""
+    return tables(request.param)
+
+
+@pytest.fixture(scope="session")
+def any_data(request, tables) -> str:
+    """Each chosen folder."""
+    return tables(request.param)
 
 
 @pytest.fixture

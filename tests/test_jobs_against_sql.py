@@ -20,6 +20,6 @@ RESTATED = {name: job for name, job in jobs().items() if _sql_of(job)}
 
 
 @pytest.mark.parametrize("name", RESTATED)
-def test_job_matches_its_sql(spark, data_dir, name):
+def test_job_matches_its_sql(spark, any_data, name):
     job = RESTATED[name]
-    assert_matches_sql(job(spark, data_dir), data_dir, _sql_of(job))
+    assert_matches_sql(job(spark, any_data), any_data, _sql_of(job))

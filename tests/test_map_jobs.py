@@ -15,7 +15,9 @@ from parcelwatt.storage.parquet import read_table
 from tests.exact_geometry import box, common_area, meet, parse
 from tests.support import assert_same_rows, fetch, tuples
 
-NO_BOUNDS = (None,) * 4
+
+def bounds_of(geom):
+    return parse(geom).bounds if parse(geom) else (None,) * 4
 
 
 class World:
@@ -23,7 +25,8 @@ class World:
 
     def __init__(self, folder):
         self.folder = folder
-        self.zones = {z: parse(geom) for z, geom in self.sql("SELECT zip, geom FROM zip_zones")}
+        self.all_zones = dict(self.sql("SELECT zip, geom FROM zip_zones"))
+        self.zones = {code: parse(geom) for code, geom in self.all_zones.items() if parse(geom)}
         self.parcels = self.sql("SELECT DISTINCT objectid, prop_id, situs_zip, geom FROM parcels")
         self.buildings = {
             (kind, osmid): parse(geom)
@@ -97,8 +100,8 @@ _world_of = cache(World)
 
 
 @pytest.fixture
-def world(data_dir) -> World:
-    return _world_of(data_dir)
+def world(any_data) -> World:
+    return _world_of(any_data)
 
 
 def test_geometry_measures(spark, world, tmp_path):
@@ -137,11 +140,10 @@ def test_county_zones(spark, world):
         for record in records
         if record.get("NAMELSAD_COUNTY_20") == "Larkmoor County" and record["GEOID_ZCTA5_20"]
     }
-    kept = sorted(listed & world.zones.keys())
-    assert kept
+    kept = sorted(listed & world.all_zones.keys())
     assert_same_rows(
         maps.county_zones(spark, world.folder).collect(),
-        [(code, place, *world.zones[code].bounds) for place, code in enumerate(kept, 1)],
+        [(code, place, *bounds_of(world.all_zones[code])) for place, code in enumerate(kept, 1)],
     )
 
 
@@ -318,7 +320,7 @@ def test_overlap_clusters(spark, world):
 
 def test_merge_parcel_pages(spark, world):
     merged = {
-        objectid: (objectid, *values, *(parse(geom).bounds if parse(geom) else NO_BOUNDS), "kept")
+        objectid: (objectid, *values, *bounds_of(geom), "kept")
         for objectid, *values, geom in world.sql(
             "SELECT objectid, prop_id, situs_zip, situs_address, geom FROM parcels"
         )

@@ -296,3 +296,21 @@ def test_archetype_mix_is_the_best_non_negative_fit(spark, data_dir):
 def test_calibration_refuses_to_test_on_a_training_year(spark, small_data):
     with pytest.raises(ValueError, match="baseline"):
         learning.calibrate_zone_load(spark, small_data, holdout_year=2020)
+
+
+@pytest.mark.parametrize("data", ["scrambled", "empty"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        load.approx_load_quantiles,
+        quality.approx_column_cardinality,
+        learning.draw_uncertainty_bands,
+        learning.fit_archetype_mix,
+        learning.forecast_daily_load,
+        learning.impute_foundation,
+        learning.archetype_energy_model,
+        learning.cluster_load_shapes,
+    ],
+)
+def test_estimates_are_finite_on_hostile_tables(spark, tables, job, data):
+    assert all(np.isfinite(row[-1]) for row in job(spark, tables(data)).collect())

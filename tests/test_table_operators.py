@@ -56,6 +56,15 @@ def test_a_hot_key_is_split_when_joined_to_a_grouped_lookup(spark, like_a_cluste
     assert kept.count() == 20_002
 
 
+def test_salting_spreads_crowded_keys_and_changes_no_row(spark, skewed, like_a_cluster):
+    other = spark.range(500).selectExpr("CASE WHEN id < 3 THEN 7 WHEN id < 450 THEN 8 END AS k", "id")
+    numbered = skewed.withColumn("n", F.monotonically_increasing_id())
+    salted = joins.salted_join(numbered, other, ["k"], rows_per_task=50)
+    assert tuples(salted) == tuples(numbered.join(other, "k"))
+    tasks = salted.select("k", F.spark_partition_id()).collect()
+    assert len({task for key, task in tasks if key == 7}) > 4
+
+
 def test_only_counted_small_tables_are_broadcast(spark, like_a_cluster):
     for n_rows, expected in ((joins.MAX_BROADCAST_ROWS, True), (joins.MAX_BROADCAST_ROWS + 1, False)):
         joined = spark.range(9).join(joins.broadcast_if_small(spark.range(5), n_rows), "id")
