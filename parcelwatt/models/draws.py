@@ -57,11 +57,13 @@ def energy_bands(
         .groupBy("zip")
         .agg(F.expr("sort_array(collect_list(total)) AS totals"))
     )
-    quantiles = [
-        f"""coalesce(totals[{int(level * redraws)}],
-                     expected_kwh + stddev_kwh * {NormalDist().inv_cdf(level)!r}D) AS {name}"""
-        for name, level in levels.items()
-    ]
+
+    def quantile(level: float) -> str:
+        normal = f"expected_kwh + stddev_kwh * {NormalDist().inv_cdf(level)!r}D"
+        # Rounding hides the order in which the totals were added up.
+        return f"round(coalesce(totals[{int(level * redraws)}], {normal}), 6)"
+
+    quantiles = [f"{quantile(level)} AS {name}" for name, level in levels.items()]
     return zones.join(simulated, "zip", "left").selectExpr("zip", "n_homes", *quantiles)
 
 

@@ -29,7 +29,7 @@ def fit(homes: DataFrame) -> LogisticRegressionModel:
     """Learn from homes with a ``foundation_type``.
 
     Homes with equal answers are first counted into one weighted row. The solver's passes then
-    cover a table whose size is set by the questions, not by the number of homes.
+    cover at most a few thousand rows, however many homes there are, and always in the same order.
     """
     cases = homes.selectExpr(
         f"array({', '.join(_ANSWERS)}) AS answers", f"double(foundation_type = '{SLAB}') AS label"
@@ -38,7 +38,8 @@ def fit(homes: DataFrame) -> LogisticRegressionModel:
     prior = homes.sparkSession.range(2, numPartitions=1).selectExpr(
         f"array_repeat(0D, {len(QUESTIONS)}) AS answers", "double(id) AS label"
     )
-    counted = materialize(cases.unionByName(prior).groupBy("answers", "label").count())
+    counted = cases.unionByName(prior).groupBy("answers", "label").count()
+    counted = materialize(counted.repartition(1).sortWithinPartitions("answers", "label"))
     regression = LogisticRegression(
         weightCol="count", regParam=PENALTY, elasticNetParam=1.0, maxIter=50, tol=1e-5
     )

@@ -15,9 +15,10 @@ def compare(metered: DataFrame, model: DataFrame) -> DataFrame:
     """Add the modelled load to each row of a year pivot; times that the meters lack are dropped."""
     moved = (
         without_last_reading(model)
-        .groupBy("zip", time_of_year("ts").alias("time_of_year"))
+        .withColumn("time_of_year", time_of_year("ts"))
+        .groupBy("zip", in_common_year("time_of_year").alias("moved_ts"))
         .agg(*[F.min_by(column, "ts").alias(column) for column in MODEL_COLUMNS])
-        .select("zip", in_common_year("time_of_year").alias("ts"), *MODEL_COLUMNS)
+        .withColumnRenamed("moved_ts", "ts")
     )
     return metered.join(moved, ["zip", "ts"], "left")
 

@@ -113,12 +113,12 @@ def links_with_shapes(footprints: DataFrame, parcels: DataFrame, homes: DataFram
     Of a parcel in several pieces, that is the piece ``objectid`` on which the building stands.
     Shapes are attached last, so that ranking moves only ids.
     """
-    pieces = parcels.selectExpr("objectid", "geom AS parcel_geom").distinct()
-    buildings = building_shapes(footprints).withColumnRenamed("geom", "footprint_geom")
+    pieces = parcels.selectExpr("objectid", "geom AS parcel_geom")
+    buildings = footprints.selectExpr(*BUILDING_KEY, "geom AS footprint_geom")
     return (
         link_homes(overlaps(footprints, parcels), homes)
-        .join(pieces, "objectid", "left")
-        .join(buildings, BUILDING_KEY, "left")
+        .join(pieces.dropDuplicates(["objectid"]), "objectid", "left")
+        .join(buildings.dropDuplicates(BUILDING_KEY), BUILDING_KEY, "left")
         .select(*LINK_COLUMNS, "objectid", "parcel_geom", "footprint_geom")
     )
 

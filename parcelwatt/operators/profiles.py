@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatt.functions.vocabulary import OVERSIZED
@@ -20,7 +20,8 @@ def zone_load(assignment: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each ZIP's modelled load at each time: the sum of the profiles that its homes drew.
 
     ``clean_kwh`` leaves out oversized homes, whose archetypes match poorly. A total is null unless
-    every home in it has a reading, so a gap never passes for low demand.
+    every home in it has a reading, so a gap never passes for low demand. ``is_last`` marks the
+    ZIP's latest time.
     """
     weights, n_weights = materialize_counted(
         assignment.dropna(subset=["zip", "selected_bldg_id"])
@@ -30,8 +31,15 @@ def zone_load(assignment: DataFrame, profiles: DataFrame) -> DataFrame:
             F.count_if(F.col("area_bin") != OVERSIZED).alias("clean"),
         )
     )
-    sizes = weights.groupBy("zip").agg(
-        F.sum("homes").alias("n_homes"), F.sum("clean").alias("n_clean")
+    last_times = profiles.groupBy("bldg_id").agg(F.max("ts").alias("last_ts"))
+    sizes = (
+        weights.join(last_times, "bldg_id", "left")
+        .groupBy("zip")
+        .agg(
+            F.sum("homes").alias("n_homes"),
+            F.sum("clean").alias("n_clean"),
+            F.max("last_ts").alias("last_ts"),
+        )
     )
     sums = weighted_sums(weights, n_weights, profiles.where("ts IS NOT NULL"))
     return sums.join(broadcast_if_small(sizes, n_weights), "zip").selectExpr(
@@ -41,13 +49,13 @@ def zone_load(assignment: DataFrame, profiles: DataFrame) -> DataFrame:
         "homes_covered AS n_covered",
         "IF(homes_covered = n_homes, homes_kwh, NULL) AS model_kwh",
         "IF(n_clean > 0 AND clean_covered = n_clean, clean_kwh, NULL) AS clean_kwh",
+        "ts = last_ts AS is_last",
     )
 
 
 def without_last_reading(model: DataFrame) -> DataFrame:
     """Drop each ZIP's latest time. Times end their period, so that one lies in the next year."""
-    latest = F.max("ts").over(Window.partitionBy("zip"))
-    return model.withColumn("_latest", latest).where("ts < _latest").drop("_latest")
+    return model.where("NOT is_last")
 
 
 def daily_model(model: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from parcelwatt.functions import geometry
 from parcelwatt.functions.geometry import BOUNDS
 from parcelwatt.functions.grid import LEVEL_STEP, Grid
 from parcelwatt.operators.joins import salted_join
-from parcelwatt.session import side_by_side
+from parcelwatt.session import concurrently
 from parcelwatt.storage.checkpoints import materialize_measured
 
 DEFAULT_GRID = Grid()
@@ -48,7 +48,7 @@ def overlap_join(left: DataFrame, right: DataFrame, grid: Grid = DEFAULT_GRID) -
     other table. The result has these columns, the pair's ``common_area`` and the ``left_area`` of
     the whole left shape. Unreadable shapes meet nothing.
     """
-    a, b = side_by_side(left.sparkSession, lambda table: _cut(table, grid), (left, right))
+    a, b = concurrently(left.sparkSession, lambda table: _cut(table, grid), (left, right))
     venues = _venues(a.levels, b.levels)
     a_cells, b_cells = _in_cells(a, "a", venues, grid), _in_cells(b, "b", venues, grid)
     if min(a.n_bytes, b.n_bytes) * len(venues) > MAX_BROADCAST_BYTES:

@@ -26,7 +26,7 @@ def zone_members(features: DataFrame, key: Sequence[str], zones: DataFrame) -> D
 def features_by_zone(features: DataFrame, key: Sequence[str], zones: DataFrame) -> DataFrame:
     """Each zone's features with all their columns. Shapes are not clipped to the zone."""
     members = zone_members(features, key, zones)
-    return members.join(features.distinct(), list(key)).select("zip", *features.columns)
+    return members.join(features.dropDuplicates(list(key)), list(key)).select("zip", *features.columns)
 
 
 def main_zones(parcels: DataFrame, zones: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from parcelwatt.operators.profiling import fill_profile, stack_named
 from parcelwatt.operators.spatial import with_measures
 from parcelwatt.operators.summaries import home_summary
 from parcelwatt.operators.supplements import restated_roll
-from parcelwatt.session import side_by_side
+from parcelwatt.session import concurrently
 from parcelwatt.sources import exports
 from parcelwatt.sources.catalog import write_catalog
 from parcelwatt.sources.exports import Export, Feed
@@ -87,7 +87,7 @@ def ingest_export_resumable(
         )
         return table.finished_units().join(counts, "file_name", "left").fillna(0)
 
-    reports = side_by_side(spark, load, exports.FEEDS)
+    reports = concurrently(spark, load, exports.FEEDS)
     by_feed = {feed.name: report for feed, report in zip(exports.FEEDS, reports, strict=True)}
     return stack_named(by_feed, "feed").select(
         "file_name", "feed", "n_rows", "n_properties", "n_without_id"

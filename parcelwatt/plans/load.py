@@ -98,7 +98,7 @@ def load_duration_curve(spark: SparkSession, data_dir: str, *, step: int = 5, **
 
 def zone_model_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Estimate each ZIP's load from its homes' profiles, with and without oversized homes."""
-    return Study(spark, data_dir, **settings).model
+    return Study(spark, data_dir, **settings).model.drop("is_last")
 
 
 def zone_load_comparison(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -16,6 +16,7 @@ from parcelwatt.plans.homes import single_family_summary
 from parcelwatt.sources.delimited import parse_zone_counties
 from parcelwatt.sources.landing import read_lines
 from parcelwatt.storage.folders import output_folder
+from parcelwatt.storage.geoparquet import write_geoparquet
 from parcelwatt.storage.parquet import read_table, read_tables, write_clustered, write_table
 
 # How a feature of each map table is named in reports.
@@ -109,6 +110,16 @@ def match_footprints(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.select(LINK_COLUMNS)
 
 
+def export_footprint_links(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the links of ``match_footprints`` as GeoParquet, for opening in GIS tools."""
+    footprints, parcels, *roll = _read(spark, data_dir, *_MATCH_INPUTS)
+    links = matching.links_with_shapes(footprints, parcels, matching.home_ids(*roll))
+    path = f"{output_folder(spark, output_dir)}/footprint_links.geoparquet"
+    return write_geoparquet(links, path, ["footprint_geom", "parcel_geom"]).select(LINK_COLUMNS)
+
+
 def match_largest_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each home with its largest building, so that a shed cannot beat the house."""
     footprints, parcels, *roll = _read(spark, data_dir, *_MATCH_INPUTS)

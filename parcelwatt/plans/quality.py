@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelwatt.defaults import ROLL_YEAR
 from parcelwatt.operators import meters, profiling, validation
 from parcelwatt.plans.homes import single_family_summary
-from parcelwatt.session import side_by_side
+from parcelwatt.session import concurrently
 from parcelwatt.sources.catalog import ROLL_TABLES, open_catalog
 from parcelwatt.sources.exports import Export
 from parcelwatt.storage.checkpoints import materialize
@@ -81,7 +81,7 @@ def narrow_numeric_types(
         write_table(profiling.narrow_types(table, profile), folder, name)
         return name, profile
 
-    return profiling.stack_named(dict(side_by_side(spark, narrow, ROLL_TABLES)))
+    return profiling.stack_named(dict(concurrently(spark, narrow, ROLL_TABLES)))
 
 
 def summary_constant_columns(

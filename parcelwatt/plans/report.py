@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelwatt.operators import archetypes, comparison, footprints, profiles
 from parcelwatt.operators.filters import filter_labels
-from parcelwatt.session import side_by_side
+from parcelwatt.session import concurrently
 from parcelwatt.sources.catalog import ROLL_TABLES
 from parcelwatt.sources.schemas import require_columns
 from parcelwatt.storage.folders import output_folder
@@ -48,7 +48,7 @@ def load_study_report(
         return assignment, stage("load_comparison", compare)
 
     # Footprint links do not limit the estimate, so the two branches run at the same time.
-    links, (assignment, loads) = side_by_side(spark, lambda branch: branch(), (locate, estimate))
+    links, (assignment, loads) = concurrently(spark, lambda branch: branch(), (locate, estimate))
     zones = filter_labels(tables["zip_zones"], "zip", study.zips)
     return stage("study_report", lambda: _report(zones, homes, links, assignment, loads))
 

@@ -60,7 +60,7 @@ def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(full_parallelism(rows.sparkSession), key)
 
 
-def side_by_side(
+def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run a Spark action for each of a few items at once, so that none waits on idle executors."""

@@ -34,6 +34,17 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
 def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """The numbers ``n``, ascending, for which ``path`` holds an entry named ``<prefix><n>``."""
     file_system, location = _resolve(spark, path)
@@ -54,8 +65,7 @@ def scratch_root(spark: SparkSession) -> str:
     with _scratch_lock:
         in_use = context.getCheckpointDir()
         root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or _local_scratch(spark)
-        file_system, location = _resolve(spark, root)
-        if not (in_use or "").startswith(file_system.makeQualified(location).toString()):
+        if in_use is None or not qualified(spark, in_use).startswith(qualified(spark, root)):
             context.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelwatt.session import side_by_side
+from parcelwatt.session import concurrently
 from parcelwatt.storage.folders import exists
 
 
@@ -18,7 +18,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, names: Collection[str]) -> dict[str, DataFrame]:
     """Open several tables at once; each has to list its files and read a footer."""
-    tables = side_by_side(spark, lambda name: read_table(spark, folder, name), names)
+    tables = concurrently(spark, lambda name: read_table(spark, folder, name), names)
     return dict(zip(names, tables, strict=True))
 
 
@@ -57,7 +57,7 @@ def write_table(
 def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
     """Store several tables at once, and return them in the order given."""
     spark = next(iter(tables.values())).sparkSession
-    return side_by_side(spark, lambda name: write_table(tables[name], folder, name), tables)
+    return concurrently(spark, lambda name: write_table(tables[name], folder, name), tables)
 
 
 def write_clustered(rows: DataFrame, folder: str, name: str, key: str) -> DataFrame:

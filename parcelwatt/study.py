@@ -7,8 +7,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelwatt import defaults
-from parcelwatt.operators import archetypes, comparison, meters, profiles, summaries
+from parcelwatt.operators.archetypes import assign, match_tiers, pool_members, prepare_pool, with_match_keys
+from parcelwatt.operators.comparison import compare
 from parcelwatt.operators.filters import Labels, filter_labels
+from parcelwatt.operators.meters import year_pivot
+from parcelwatt.operators.profiles import zone_load
+from parcelwatt.operators.summaries import home_summary
 from parcelwatt.sources.catalog import open_catalog
 from parcelwatt.sources.simulations import read_archetypes, read_profiles
 from parcelwatt.storage.parquet import read_table
@@ -36,13 +40,13 @@ class Study:
     @cached_property
     def homes(self) -> DataFrame:
         """One row per single-family property."""
-        summary = summaries.home_summary(open_catalog(self.spark, self.data_dir))
+        summary = home_summary(open_catalog(self.spark, self.data_dir))
         return filter_labels(summary, "situs_zip", self.zips)
 
     @cached_property
     def keyed_homes(self) -> DataFrame:
         """The homes whose year is known, with their match keys."""
-        return archetypes.with_match_keys(self.homes)
+        return with_match_keys(self.homes)
 
     @cached_property
     def archetypes(self) -> DataFrame:
@@ -51,21 +55,21 @@ class Study:
     @cached_property
     def pool_members(self) -> DataFrame:
         """The unchanged rows of the archetypes that homes may draw."""
-        return archetypes.pool_members(self.archetypes, self.state, self.city, self.building_type)
+        return pool_members(self.archetypes, self.state, self.city, self.building_type)
 
     @cached_property
     def pool(self) -> DataFrame:
-        return archetypes.prepare_pool(self.pool_members)
+        return prepare_pool(self.pool_members)
 
     @cached_property
     def matches(self) -> DataFrame:
         """The keyed homes with their tier and number of candidates."""
-        return archetypes.match_tiers(self.keyed_homes, self.pool)
+        return match_tiers(self.keyed_homes, self.pool)
 
     @cached_property
     def assignment(self) -> DataFrame:
         """The keyed homes with the archetype that each drew."""
-        return archetypes.assign(self.keyed_homes, self.pool, self.seed)
+        return assign(self.keyed_homes, self.pool, self.seed)
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -74,7 +78,7 @@ class Study:
     @cached_property
     def model(self) -> DataFrame:
         """The modelled load of each ZIP."""
-        return profiles.zone_load(self.assignment, self.profiles)
+        return zone_load(self.assignment, self.profiles)
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -84,9 +88,9 @@ class Study:
     @cached_property
     def metered(self) -> DataFrame:
         """The metered load of each ZIP, a column per year."""
-        return meters.year_pivot(self.readings, self.years, self.baseline_years)
+        return year_pivot(self.readings, self.years, self.baseline_years)
 
     @cached_property
     def comparison(self) -> DataFrame:
         """Metered and modelled load side by side."""
-        return comparison.compare(self.metered, self.model)
+        return compare(self.metered, self.model)

@@ -29,13 +29,14 @@ def test_a_gap_makes_the_total_null_instead_of_small(spark):
     series = [(1, T1, 1.5), (1, T2, 1.0), (2, T1, 2.0), (2, T3, None), (5, T1, 8.0)]
     model = profiles.zone_load(frame(spark, ASSIGNMENT, homes), frame(spark, "load_profiles", series))
     assert_same_rows(
-        model.collect(),
+        model.drop("is_last").collect(),
         [
             ("A", T1, 3, 3, 5.0, 3.0), ("A", T2, 3, 2, None, 2.0), ("A", T3, 3, 0, None, None),
             ("B", T1, 1, 1, 2.0, None), ("B", T3, 1, 0, None, None),
             ("C", T1, 2, 1, None, None), ("C", T2, 2, 1, None, None),
         ],
     )
+    assert tuples(model.where("is_last"), "zip", "ts") == [("A", T3), ("B", T3), ("C", T2)]
 
 
 @pytest.mark.parametrize("band_size", [7, 40, 1000])
@@ -77,6 +78,7 @@ def test_years_share_one_calendar_with_a_leap_day(spark):
         "zip string, ts timestamp_ntz, model_kwh double, clean_kwh double",
         [("A", T1, 5.0, None), ("A", T1 + timedelta(seconds=1), 6.0, 6.0), ("A", T3, 9.0, 9.0)],
     )
+    model = model.withColumn("is_last", F.year("ts") > 2018)
     compared = comparison.compare(meters.year_pivot(readings), model)
     assert tuples(compared, "ts", "kwh_2017", "baseline_kwh", "model_kwh", "clean_kwh") == [
         (at("1904-01-01 00:00"), 2.0, 3.0, None, None),

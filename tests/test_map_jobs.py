@@ -236,6 +236,10 @@ def test_match_footprints(spark, world, tmp_path):
         assert meet(parse(link.parcel_geom), building)
 
 
+def test_export_footprint_links(spark, world):
+    assert_same_rows(maps.export_footprint_links(spark, world.folder).collect(), world.links)
+
+
 def test_match_diagnostics(spark, world):
     stages = {
         "overlaps": world.pairs,

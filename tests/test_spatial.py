@@ -1,11 +1,13 @@
 """The geometry functions and the spatial join, on awkward and on random shapes."""
 
+import json
 import math
 import random
 import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +15,7 @@ from hypothesis import strategies as st
 from parcelwatt.functions import planar, wkb
 from parcelwatt.functions.grid import Grid
 from parcelwatt.operators import footprints, spatial
+from parcelwatt.storage.geoparquet import read_geoparquet, write_geoparquet
 from tests import exact_geometry as exact
 from tests.exact_geometry import box, corners, line, multi_polygon, parse, point, polygon
 from tests.support import assert_same_rows, final_plan, frame, tuples
@@ -47,6 +50,16 @@ def test_measures(spark):
     ]
 
 
+def test_geoparquet_has_its_footer_and_reads_back_unchanged(spark, tmp_path):
+    shapes, path = shapes_of(spark, "n", [FRAME, None, point(1, 2)]), tmp_path / "new folder"
+    write_geoparquet(shapes.toDF("n", "geometry").repartition(5), str(path), ["geometry"])
+    assert tuples(read_geoparquet(spark, str(path)), "n", "geom") == tuples(shapes)
+    footers = {pq.read_metadata(part).metadata[b"geo"] for part in path.glob("part-*")}
+    assert [json.loads(footer)["columns"]["geometry"]["encoding"] for footer in footers] == ["WKB"]
+    with pytest.raises(FileExistsError):
+        write_geoparquet(shapes, str(path))
+
+
 def test_contact_counts_and_holes_do_not(spark):
     expected = {
         box(3, 3, 7, 7): 12.0,
