@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from parcelwatt.defaults import SEED
 from parcelwatt.operators.archetypes import candidate_groups, number_candidates
-from parcelwatt.operators.joins import broadcast_if_small, keep_keys
+from parcelwatt.operators.joins import as_lookup, keep_keys
 from parcelwatt.operators.profiles import annual_energy
 from parcelwatt.session import full_parallelism
-from parcelwatt.storage.checkpoints import materialize, materialize_counted
+from parcelwatt.storage.checkpoints import materialize
 
 # With 500 redraws, a quantile is off by 0.1 in probability less than once in 100,000 times.
 REDRAWS = 500
@@ -95,7 +95,7 @@ def _zone_moments(homes: DataFrame) -> DataFrame:
 
 
 def _redrawn_totals(homes: DataFrame, usable: DataFrame, seed: int, redraws: int) -> DataFrame:
-    candidates, n_candidates = materialize_counted(
+    candidates = as_lookup(
         number_candidates(usable).selectExpr("group_id", "int(candidate_no) AS candidate_no", "energy")
     )
     pick = f"int(pmod(xxhash64({int(seed)}L, prop_id, redraw), n_usable)) + 1 AS candidate_no"
@@ -104,7 +104,7 @@ def _redrawn_totals(homes: DataFrame, usable: DataFrame, seed: int, redraws: int
         .repartitionByRange(full_parallelism(homes.sparkSession), "zip", "prop_id")
         .selectExpr("*", f"explode(sequence(1, {redraws})) AS redraw")
         .selectExpr("zip", "redraw", "group_id", pick)
-        .join(broadcast_if_small(candidates, n_candidates), ["group_id", "candidate_no"])
+        .join(candidates, ["group_id", "candidate_no"])
         .groupBy("zip", "redraw")
         .agg(F.sum("energy").alias("total"))
     )

@@ -66,7 +66,9 @@ def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def common_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """The distinct non-null values of ``key`` that occur in both tables."""
-    return left.select(key).distinct().join(right.select(key).distinct(), key, "left_semi")
+    sides = left.selectExpr(key, "1 AS _side").union(right.selectExpr(key, "2 AS _side"))
+    seen = sides.groupBy(key).agg(F.expr("bit_or(_side) AS _sides"))
+    return seen.where(f"_sides = 3 AND {key} IS NOT NULL").select(key)
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -74,6 +76,14 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Materialize a narrow table for joining, marked for broadcast if it proves small.
+
+    Left to find that out during the join, Spark would already have shuffled the large side.
+    """
+    return broadcast_if_small(*materialize_counted(rows))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping repeats; a column that a table lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -10,6 +10,7 @@ from parcelwatt.storage.checkpoints import materialize
 Order = Sequence[Column | str]
 
 POSITION = "_position"
+SHIFT = "_shift"
 # monotonically_increasing_id() holds the partition number above its lowest 33 bits.
 _ROW_BITS = 33
 _SEGMENT = ["_group", "_part"]
@@ -45,12 +46,19 @@ def with_position(rows: DataFrame, order: Order) -> DataFrame:
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each key, or of the whole table, from 1 without gaps."""
     segmented = _segments(rows, keys, order)
-    sizes = segmented.groupBy(_SEGMENT).agg(
-        F.count("*").alias("_size"), F.min(POSITION).alias("_first")
-    )
-    shifts = sizes.select(*_SEGMENT, (_sum_before("_size") + 1 - F.col("_first")).alias("_shift"))
-    number = F.col(POSITION) + F.col("_shift")
-    return segmented.join(shifts, _SEGMENT).select(*rows.columns, number.alias(name))
+    shifts = numbering_shifts(segmented, *_SEGMENT)
+    # Without keys there is just one segment per partition.
+    numbered = segmented.join(shifts if keys else F.broadcast(shifts), _SEGMENT)
+    return numbered.select(*rows.columns, (F.col(POSITION) + F.col(SHIFT)).alias(name))
+
+
+def numbering_shifts(segmented: DataFrame, group: str, part: str) -> DataFrame:
+    """For each ``part`` of a ``group``, the ``SHIFT`` that turns positions into row numbers.
+
+    ``segmented`` must be materialized, and the ``POSITION`` of a part's rows consecutive.
+    """
+    sizes = segmented.groupBy(group, part).agg(F.count("*").alias("n"), F.min(POSITION).alias("first"))
+    return sizes.select(group, part, (_sum_before("n", group, part) + 1 - F.col("first")).alias(SHIFT))
 
 
 def running_totals(
@@ -65,7 +73,7 @@ def running_totals(
     sums = segmented.groupBy(_SEGMENT).agg(*[F.sum(name).alias(name) for name in values])
     carried = sums.select(
         *_SEGMENT,
-        *[_sum_before(name).alias(f"_{name}_before") for name in values],
+        *[_sum_before(name, *_SEGMENT).alias(f"_{name}_before") for name in values],
         *[F.sum(name).over(Window.partitionBy("_group")).alias(f"{name}_total") for name in values],
     )
     so_far = (
@@ -87,9 +95,7 @@ def _segments(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     ).withColumn("_part", F.shiftright(POSITION, _ROW_BITS))
 
 
-def _sum_before(column: str) -> Column:
-    """The sum over a group's earlier segments, of which there is at most one per partition."""
-    earlier = (
-        Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    )
+def _sum_before(column: str, group: str, part: str) -> Column:
+    """The sum over a group's earlier parts, of which there is at most one per partition."""
+    earlier = Window.partitionBy(group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(column).over(earlier), F.lit(0))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatt.operators.filters import Labels, filter_labels
-from parcelwatt.operators.joins import common_keys, keep_keys, union_all
+from parcelwatt.operators.joins import as_lookup, common_keys, keep_keys, union_all
 from parcelwatt.operators.ranking import top_per_key
 
 
@@ -45,7 +45,7 @@ class Roll:
         )
         return type(self)(
             sources,
-            property_ids=common_keys(sources.properties, sources.improvements, "prop_id"),
+            property_ids=as_lookup(common_keys(sources.properties, sources.improvements, "prop_id")),
             building_ids=self.of_properties(sources.improvements).select("imprv_id").distinct(),
         )
 

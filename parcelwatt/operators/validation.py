@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from parcelwatt.defaults import ROLL_YEAR
 from parcelwatt.functions.text import is_blank
 from parcelwatt.operators.filters import names_where, tag_matches
-from parcelwatt.operators.joins import broadcast_if_small, join_lookup, union_all
+from parcelwatt.operators.joins import as_lookup, join_lookup, union_all
 from parcelwatt.operators.ranking import number_rows
 from parcelwatt.operators.roll import Roll
 from parcelwatt.operators.summaries import ATTRIBUTE_OWNER, FLOOR_CODES
 from parcelwatt.sources.exports import FEEDS, Export
-from parcelwatt.storage.checkpoints import materialize, materialize_counted
+from parcelwatt.storage.checkpoints import materialize
 
 
 def require_unique(rows: DataFrame, *keys: Sequence[str]) -> DataFrame:
@@ -34,13 +34,13 @@ def line_problems(export: Export, year: int = ROLL_YEAR) -> DataFrame:
     # Only digests are shuffled to find repeats, and only the repeated ones are joined back.
     digest = F.expr("unhex(sha2(concat(length(file_name), ':', file_name, line_text), 256))")
     lines = export.lines.withColumn("digest", digest)
-    repeated, n_repeated = materialize_counted(
+    repeated = as_lookup(
         lines.groupBy("digest")
         .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n")
     )
-    lines = lines.join(broadcast_if_small(repeated, n_repeated), "digest", "left")
+    lines = lines.join(repeated, "digest", "left")
 
     width, lacks_id, valuation_year = {}, {}, {}
     for feed in FEEDS:

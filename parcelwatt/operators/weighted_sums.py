@@ -23,6 +23,8 @@ from parcelwatt.session import full_parallelism
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WEIGHTS_PER_BAND = 1_000_000
+# Every slot gets a copy of the weights. Beyond this many, copying costs more than it saves.
+MAX_SLOTS = 128
 
 
 def weighted_sums(
@@ -36,7 +38,7 @@ def weighted_sums(
     """
     names = weights.drop("zip", "bldg_id").columns
     n_bands = max(1, math.ceil(n_weights / band_size))
-    n_slots = math.ceil(full_parallelism(weights.sparkSession) / n_bands)
+    n_slots = min(MAX_SLOTS, full_parallelism(weights.sparkSession))
 
     banded = _in_bands(weights, n_bands, band_size)
     needed = broadcast_if_small(banded.select("bldg_id", "band").distinct(), n_weights)

@@ -46,7 +46,7 @@ def ingest_attributes(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _ingest_feed(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:
-    records = Export.open(spark, data_dir, feed).parse(feed)
+    records = Export.open(spark, data_dir, feed, numbered=False).parse(feed)
     return write_table(records, output_folder(spark, output_dir), feed.table)
 
 
@@ -54,7 +54,7 @@ def ingest_properties_all_fields(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the property export at full width, and report how well each field is filled."""
-    export = Export.open(spark, data_dir, exports.PROPERTIES)
+    export = Export.open(spark, data_dir, exports.PROPERTIES, numbered=False)
     records = export.parse(exports.PROPERTIES, all_fields=True)
     stored = write_table(records, output_folder(spark, output_dir), "properties_all_fields")
     return fill_profile(stored).withColumnRenamed("column_name", "field_name")
@@ -107,7 +107,7 @@ def ingest_parcel_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the features of downloaded GeoJSON pages with WKB geometry; set bad pages aside."""
-    features, bad_pages = split_pages(read_lines(spark, data_dir, "PARCEL_PAGE"))
+    features, bad_pages = split_pages(read_lines(spark, data_dir, "PARCEL_PAGE", numbered=False))
     stored, _ = write_tables(
         output_folder(spark, output_dir),
         parcel_features=with_measures(features, "geom_type", "n_points", *BOUNDS),

@@ -131,7 +131,7 @@ def property_value_history(
 
 def merge_parcel_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert newly downloaded parcel pages, with all fields and shapes, into the stored parcels."""
-    features, _ = split_pages(read_lines(spark, data_dir, "PARCEL_PAGE"))
+    features, _ = split_pages(read_lines(spark, data_dir, "PARCEL_PAGE", numbered=False))
     changes = as_changes(with_measures(features.where("objectid IS NOT NULL"), *BOUNDS))
     originals = with_measures(read_table(spark, data_dir, "parcels").distinct(), *BOUNDS)
     parcels = parcels_table(spark, output_folder(spark, output_dir))

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwatt.functions.clock import EPOCH
-from parcelwatt.operators.joins import union_all
-from parcelwatt.operators.ranking import number_rows
+from parcelwatt.operators.filters import select_present
+from parcelwatt.operators.joins import as_lookup, union_all
+from parcelwatt.operators.ranking import POSITION, SHIFT, numbering_shifts
 from parcelwatt.sources.schemas import SCHEMAS
+from parcelwatt.storage.checkpoints import materialize
 from parcelwatt.storage.folders import exists
 from parcelwatt.storage.parquet import read_table, table_path
 
@@ -23,11 +25,11 @@ PROVENANCE = ("delivered_at", "file_name", "line_no")
 DOCUMENT_FEEDS = ("PARCEL_PAGE",)
 
 
-def read_lines(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
+def read_lines(spark: SparkSession, data_dir: str, *feeds: str, numbered: bool = True) -> DataFrame:
     """The delivered lines of the given feeds, from the stored table or else from raw files."""
     if exists(spark, table_path(data_dir, "landing_lines")):
         return of_feeds(read_table(spark, data_dir, "landing_lines"), *feeds)
-    return read_landing_folder(spark, f"{data_dir}/landing", feeds)
+    return read_landing_folder(spark, f"{data_dir}/landing", feeds, numbered=numbered)
 
 
 def of_feeds(lines: DataFrame, *feeds: str) -> DataFrame:
@@ -35,11 +37,16 @@ def of_feeds(lines: DataFrame, *feeds: str) -> DataFrame:
 
 
 def read_landing_folder(
-    spark: SparkSession, folder: str, feeds: Sequence[str], encoding: str = "UTF-8"
+    spark: SparkSession,
+    folder: str,
+    feeds: Sequence[str],
+    encoding: str = "UTF-8",
+    numbered: bool = True,
 ) -> DataFrame:
     """The lines of all files below ``<folder>/<feed>/``, delivered when they were last modified.
 
-    Large files are read in splits; their lines are numbered by split and place in the split.
+    Large files are read in splits. Numbering their lines takes a checkpoint, though no shuffle of
+    the text; callers that need no ``line_no`` can turn it off.
     """
     if not exists(spark, folder):
         raise FileNotFoundError(f"No delivered files: {folder} does not exist")
@@ -47,8 +54,12 @@ def read_landing_folder(
     if not delivered:
         return spark.createDataFrame([], SCHEMAS["landing_lines"])
     lines = union_all(_read_text(spark, f"{folder}/{feed}", feed, encoding) for feed in delivered)
-    numbered = number_rows(lines, ["file_name"], ["split_start", "place"], "line_no")
-    return numbered.select("file_name", "line_no", "feed", "delivered_at", "line_text")
+    if numbered:
+        lines = materialize(lines)
+        shifts = as_lookup(numbering_shifts(lines, "file_name", "split_start"))
+        lines = lines.join(shifts, ["file_name", "split_start"])
+        lines = lines.withColumn("line_no", F.col(POSITION) + F.col(SHIFT))
+    return select_present(lines, ["file_name", "line_no", "feed", "delivered_at", "line_text"])
 
 
 def _read_text(spark: SparkSession, path: str, feed: str, encoding: str) -> DataFrame:
@@ -60,7 +71,7 @@ def _read_text(spark: SparkSession, path: str, feed: str, encoding: str) -> Data
     return files.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("place"),
+        F.monotonically_increasing_id().alias(POSITION),
         F.lit(feed).alias("feed"),
         F.expr(f"{EPOCH} + {modified}").alias("delivered_at"),
         F.make_valid_utf8(text).alias("line_text"),

@@ -3,7 +3,8 @@
 import tempfile
 import threading
 import uuid
-from pathlib import Path
+from pathlib import Path, PurePosixPath
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -65,11 +66,16 @@ def scratch_root(spark: SparkSession) -> str:
     with _scratch_lock:
         in_use = context.getCheckpointDir()
         root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or _local_scratch(spark)
-        if in_use is None or not qualified(spark, in_use).startswith(qualified(spark, root)):
+        if in_use is None or not _lies_in(spark, in_use, root):
             context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def _lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    inner, outer = (urlsplit(qualified(spark, location)) for location in (path, folder))
+    return inner[:2] == outer[:2] and PurePosixPath(inner.path).is_relative_to(outer.path)
+
+
 def _local_scratch(spark: SparkSession) -> str:
     if not is_local(spark.sparkContext.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")

@@ -49,7 +49,9 @@ def test_peaks_scan_the_readings_once(spark, small_data):
 
 
 def test_default_output_goes_to_the_shared_folder(spark):
+    checkpoints = spark.sparkContext.getCheckpointDir()
     first, second = (folders.output_folder(spark, None) for _ in range(2))
+    assert spark.sparkContext.getCheckpointDir() == checkpoints
     assert first != second
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
