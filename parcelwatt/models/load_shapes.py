@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelwatt.storage.checkpoints import materialize
 
 HOURS = 24
-# Iteration stops when no centre moves further than this.
+# Iteration stops when no shape changes its cluster or no centre moves further than this.
 TOLERANCE = 0.0004
 
 Centres = Sequence[Sequence[float]]
@@ -44,8 +44,9 @@ def cluster(shapes: DataFrame, k: int = 4) -> DataFrame:
     while groups:
         centres = _topped_up(shapes, [group.centre for group in groups], k)
         member_of = f"{_nearest_sql(centres)}.place"
-        groups = _means(shapes, member_of)
-        if all(math.dist(group.centre, centres[group.place]) <= TOLERANCE for group in groups):
+        previous, groups = groups, _means(shapes, member_of)
+        moved = max(math.dist(group.centre, centres[group.place]) for group in groups)
+        if moved <= TOLERANCE or {g.members for g in groups} == {g.members for g in previous}:
             break
 
     in_order = sorted(groups, key=lambda group: group.first_id)
@@ -61,7 +62,9 @@ def cluster(shapes: DataFrame, k: int = 4) -> DataFrame:
 def _means(shapes: DataFrame, member_of: str) -> list[Row]:
     centre = ", ".join(f"avg(shape[{hour}])" for hour in range(HOURS))
     groups = shapes.groupBy(F.expr(member_of).alias("place")).agg(
-        F.expr(f"array({centre}) AS centre"), F.min("bldg_id").alias("first_id")
+        F.expr(f"array({centre}) AS centre"),
+        F.expr("min(bldg_id) AS first_id"),
+        F.expr("bit_xor(xxhash64(bldg_id)) AS members"),
     )
     return sorted(groups.collect())
 

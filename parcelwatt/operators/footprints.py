@@ -9,6 +9,7 @@ from parcelwatt.operators.joins import common_keys, join_lookup, keep_keys, unio
 from parcelwatt.operators.ranking import top_per_key
 from parcelwatt.operators.roll import filter_building_type
 from parcelwatt.operators.spatial import overlap_join, with_measures
+from parcelwatt.session import run_together
 from parcelwatt.storage.checkpoints import materialize
 
 # A bare osmid recurs across element types, so only both together identify a feature.
@@ -133,9 +134,12 @@ def with_square_feet(links: DataFrame, footprints: DataFrame) -> DataFrame:
 
 def diagnostics(footprints: DataFrame, parcels: DataFrame, homes: DataFrame) -> DataFrame:
     """After each step of ``link_homes``: the pairs left, and how far they are from one-to-one."""
-    n_buildings = _count_readable(building_shapes(footprints), BUILDING_KEY)
-    n_parcels = _count_readable(parcel_pieces(parcels), ["prop_id"])
-    pairs = materialize(overlaps(footprints, parcels).select(LINK_COLUMNS))
+    n_buildings, n_parcels, pairs = run_together(
+        parcels.sparkSession,
+        lambda: _count_readable(building_shapes(footprints), BUILDING_KEY),
+        lambda: _count_readable(parcel_pieces(parcels), ["prop_id"]),
+        lambda: materialize(overlaps(footprints, parcels).select(LINK_COLUMNS)),
+    )
     best = best_parcels(pairs)
     on_homes = materialize(keep_keys(best, homes))
     stages = {

@@ -33,7 +33,11 @@ def cascade_select(
     zips: Labels = STUDY_ZIPS,
     building_types: Labels = SINGLE_FAMILY,
 ) -> DataFrame:
-    """Select ZIPs and building types across the roll, and count what each property keeps."""
+    """Select ZIPs and building types across the roll, and count what each property keeps.
+
+    One row per selected property. ``Roll.select`` has the rules and gives the four tables
+    themselves.
+    """
     return records_per_property(open_catalog(spark, data_dir).select(zips, building_types))
 
 
@@ -57,7 +61,10 @@ def store_selection(
 
 
 def building_floor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each building's floor areas, number of floors, top floor and year built."""
+    """Give each building's floor areas, number of floors, top floor and year built.
+
+    One row per building of any type that has a floor or HVAC record.
+    """
     return summaries.floor_summary(read_table(spark, data_dir, "roll_details"))
 
 
@@ -67,33 +74,52 @@ def detail_attribute_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def building_attribute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each building's foundation, roof and grading, ignoring ambiguous entries."""
+    """Give each building's foundation, roof and grading, ignoring ambiguous entries.
+
+    Attributes belong to floors. Each is taken from the lowest floor that has it.
+    """
     return summaries.attribute_summary(open_catalog(spark, data_dir))
 
 
 def single_family_summary(spark: SparkSession, data_dir: str, *, extended: bool = True) -> DataFrame:
-    """Flatten the roll to one wide row per single-family property."""
+    """Flatten the roll to one wide row per single-family property.
+
+    This is the table of homes that the rest of the study works on. A property with several houses
+    is described by the largest, and one with several owners by its first record.
+    """
     return summaries.home_summary(open_catalog(spark, data_dir), extended)
 
 
 def zip_home_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, zips: Labels = STUDY_ZIPS
 ) -> DataFrame:
-    """Store the home summary of chosen ZIPs, after checking that it has one row per property."""
+    """Store the home summary of chosen ZIPs, after checking that it has one row per property.
+
+    The ZIPs are selected first, so records of properties elsewhere have no effect and are not
+    summarized.
+    """
     selection = open_catalog(spark, data_dir).select(zips, SINGLE_FAMILY)
     homes = require_unique(summaries.home_summary(selection, extended=False), ["prop_id"])
     return write_table(homes, output_folder(spark, output_dir), "home_summary")
 
 
 def building_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine all properties and buildings, losing no unmatched record on either side."""
+    """Combine all properties and buildings, losing no unmatched record on either side.
+
+    One row per building, plus one without ``imprv_id`` per vacant property. It shows what the home
+    summary leaves out.
+    """
     return summaries.full_hierarchy(open_catalog(spark, data_dir))
 
 
 def filter_homes(
     spark: SparkSession, data_dir: str, *, conditions: Mapping[str, Column | str] = HOME_FILTERS
 ) -> DataFrame:
-    """List the homes that meet each of several named conditions."""
+    """List the homes that meet each of several named conditions.
+
+    A home appears once for each condition that it meets. Conditions are SQL or columns over the
+    home summary.
+    """
     return tag_matches(single_family_summary(spark, data_dir), conditions, "filter_name").select(
         "filter_name", "prop_id", "situs_zip", "situs_street", "yr_built", "main_area"
     )
@@ -110,7 +136,11 @@ def homes_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_property_details(spark: SparkSession, data_dir: str, *, top: int = 100) -> DataFrame:
-    """Fetch all floor and feature records of the ``top`` most valuable properties."""
+    """Fetch all floor and feature records of the ``top`` most valuable properties.
+
+    The ids are pushed into the scan of the details, as ``operators.filters.lookup_by_key`` does for
+    any list of ids.
+    """
     most_valuable = (
         read_table(spark, data_dir, "roll_properties")
         .where("appraised_val IS NOT NULL")

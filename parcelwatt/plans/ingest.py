@@ -24,24 +24,38 @@ FILES_PER_LOAD = 1000
 
 
 def ingest_properties(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the property export without its owner, agent and tax-detail fields."""
+    """Store the property export without its owner, agent and tax-detail fields.
+
+    One row per line that is not blank, repeats included. The layout gives names, places and types;
+    a field that is empty, cut off or no valid number is null and costs the row nothing else.
+    """
     return _ingest_feed(spark, data_dir, output_dir, exports.PROPERTIES)
 
 
 def ingest_improvements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the building export, typed by its layout."""
+    """Store the building export, typed by its layout.
+
+    One row per line that is not blank. In amounts, a minus sign inside the zero padding is dropped.
+    """
     return _ingest_feed(spark, data_dir, output_dir, exports.IMPROVEMENTS)
 
 
 def ingest_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the export of floors and other features."""
+    """Store the export of floors and other features.
+
+    This feed has a fixed layout of 122 characters. Codes keep their leading zeros, numbers lose
+    their fractions, and amounts are not repaired.
+    """
     return _ingest_feed(spark, data_dir, output_dir, exports.DETAILS)
 
 
 def ingest_attributes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the export of building attributes, typed by its layout."""
+    """Store the export of building attributes, typed by its layout.
+
+    One row per line that is not blank. Codes stay text, so 'NA' and '08' survive.
+    """
     return _ingest_feed(spark, data_dir, output_dir, exports.ATTRIBUTES)
 
 
@@ -53,7 +67,11 @@ def _ingest_feed(spark: SparkSession, data_dir: str, output_dir: str | None, fee
 def ingest_properties_all_fields(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the property export at full width, and report how well each field is filled."""
+    """Store the property export at full width, and report how well each field is filled.
+
+    One row per stored field, with its type and its number of non-null values. It shows which
+    optional fields are worth keeping.
+    """
     export = Export.open(spark, data_dir, exports.PROPERTIES, numbered=False)
     records = export.parse(exports.PROPERTIES, all_fields=True)
     stored = write_table(records, output_folder(spark, output_dir), "properties_all_fields")
@@ -97,7 +115,11 @@ def ingest_export_resumable(
 def summary_from_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = ROLL_YEAR
 ) -> DataFrame:
-    """Go from export text to a stored catalog and the stored summary of its homes."""
+    """Go from export text to a stored catalog and the stored summary of its homes.
+
+    Only a property's latest delivery counts, and only records of ``year`` that have their ids. The
+    stored roll is not read.
+    """
     folder = output_folder(spark, output_dir)
     roll = write_catalog(restated_roll(Export.open(spark, data_dir), year), folder)
     return write_table(home_summary(roll, extended=False), folder, "home_summary")
@@ -106,7 +128,11 @@ def summary_from_export(
 def ingest_parcel_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the features of downloaded GeoJSON pages with WKB geometry; set bad pages aside."""
+    """Store the features of downloaded GeoJSON pages with WKB geometry; set bad pages aside.
+
+    One row per feature and page, with the kind, size and bounds of its shape. Pages that were cut
+    off or hold an error reply go to ``quarantined_pages``, so that they can be fetched again.
+    """
     features, bad_pages = split_pages(read_lines(spark, data_dir, "PARCEL_PAGE", numbered=False))
     stored, _ = write_tables(
         output_folder(spark, output_dir),
@@ -122,7 +148,11 @@ def ingest_parcel_pages(
 def ingest_meter_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the readings of all meter CSV files as one series; set unreadable lines aside."""
+    """Store the readings of all meter CSV files as one series; set unreadable lines aside.
+
+    One row per line with a valid time; a value that is no number is null. All other lines but
+    blanks and headers go to ``quarantined_meter_lines``.
+    """
     readings, bad_lines = split_meter_lines(read_lines(spark, data_dir, "METER_CSV"))
     stored, _ = write_tables(
         output_folder(spark, output_dir),

@@ -25,13 +25,21 @@ ENERGY_QUANTILES = {"p10_kwh": 0.1, "p50_kwh": 0.5, "p90_kwh": 0.9}
 
 
 def expected_zone_energy(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Give the mean and spread of each ZIP's annual energy over all possible archetype draws."""
+    """Give the mean and spread of each ZIP's annual energy over all possible archetype draws.
+
+    No seed is involved. Candidates without a profile are not drawn, and homes that have no other
+    are counted in ``n_left_out``.
+    """
     study = Study(spark, data_dir, **settings)
     return draws.expected_energy(study.matches, draws.usable_candidates(study.pool, study.profiles))
 
 
 def draw_uncertainty_bands(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Estimate the range in which each ZIP's annual energy falls when archetypes are redrawn."""
+    """Estimate the range in which each ZIP's annual energy falls when archetypes are redrawn.
+
+    One row per ZIP, with the 10th, 50th and 90th percentile. A metered total inside the band is as
+    close as the draw allows.
+    """
     study = Study(spark, data_dir, **settings)
     usable = draws.usable_candidates(study.pool, study.profiles)
     return draws.energy_bands(study.matches, usable, ENERGY_QUANTILES, study.seed)
@@ -40,7 +48,11 @@ def draw_uncertainty_bands(spark: SparkSession, data_dir: str, **settings) -> Da
 def rake_archetype_weights(
     spark: SparkSession, data_dir: str, *, sweeps: int = raking.SWEEPS, **settings
 ) -> DataFrame:
-    """Reweight the archetype pool to each ZIP's vintages and sizes, instead of drawing per home."""
+    """Reweight the archetype pool to each ZIP's vintages and sizes, instead of drawing per home.
+
+    One row per ZIP, vintage and size. ``cell_weight`` is the number of the ZIP's homes that the
+    cell's archetypes stand for.
+    """
     study = Study(spark, data_dir, **settings)
     return raking.rake(study.keyed_homes, study.pool, sweeps)
 
@@ -48,7 +60,10 @@ def rake_archetype_weights(
 def calibrate_zone_load(
     spark: SparkSession, data_dir: str, *, holdout_year: int = HOLDOUT_YEAR, **settings
 ) -> DataFrame:
-    """Learn a linear correction from modelled to metered load, and test it on a year left out."""
+    """Learn a linear correction from modelled to metered load, and test it on a year left out.
+
+    One row per ZIP, with the line and the error in ``holdout_year`` before and after it is applied.
+    """
     study = Study(spark, data_dir, **settings)
     if holdout_year in study.baseline_years or holdout_year not in study.years:
         raise ValueError(f"{holdout_year} must be one of the years, but not a baseline year")
@@ -56,7 +71,11 @@ def calibrate_zone_load(
 
 
 def fit_archetype_mix(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Learn from meters alone which mix of vintage profiles best explains each ZIP's load."""
+    """Learn from meters alone which mix of vintage profiles best explains each ZIP's load.
+
+    One row per ZIP and vintage. A weight is never negative and reads as a number of homes, to be
+    held against ``vintage_mix``.
+    """
     study = Study(spark, data_dir, **settings)
     return profile_mix.fit_mix(study.readings, study.pool, study.profiles)
 
@@ -64,7 +83,11 @@ def fit_archetype_mix(spark: SparkSession, data_dir: str, **settings) -> DataFra
 def forecast_daily_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = HOLDOUT_YEAR
 ) -> DataFrame:
-    """Learn each meter group's seasons from before ``year``, store them, and forecast that year."""
+    """Learn each meter group's seasons from before ``year``, store them, and forecast that year.
+
+    One row per group and day of ``year`` with readings, actual beside predicted. A day's load is
+    its mean reading, so an outage does not lower it.
+    """
     readings = Study(spark, data_dir).readings
     start, end = (F.lit(f"{y:04d}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
     history = forecast.daily_loads(readings.where(F.col("ts") < start))
@@ -74,7 +97,11 @@ def forecast_daily_load(
 
 
 def impute_foundation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict each home's foundation type from its other features, and store the model."""
+    """Predict each home's foundation type from its other features, and store the model.
+
+    A home without a foundation cannot reach tiers 1 and 3. Every fifth labelled home is held out as
+    'test'.
+    """
     homes = materialize(
         with_split(Study(spark, data_dir).keyed_homes, "prop_id", "foundation_type").select(
             "prop_id", "split_name", "foundation_type", *foundation.INPUT_COLUMNS
@@ -90,7 +117,11 @@ def impute_foundation(spark: SparkSession, data_dir: str, output_dir: str | None
 def archetype_energy_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict each archetype's annual electricity use from its inputs, and store the model."""
+    """Predict each archetype's annual electricity use from its inputs, and store the model.
+
+    It fills in archetypes that have no simulated result. Every fifth labelled one is held out as
+    'test'.
+    """
     archetypes = with_split(Study(spark, data_dir).archetypes, "bldg_id", annual_energy.LABEL)
     model = annual_energy.fit(training_rows(archetypes))
     model.write().overwrite().save(f"{output_folder(spark, output_dir)}/energy_model")
@@ -102,7 +133,11 @@ def archetype_energy_model(
 def cluster_load_shapes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 4
 ) -> DataFrame:
-    """Group the archetypes into ``k`` daily patterns of electricity use, and store the patterns."""
+    """Group the archetypes into ``k`` daily patterns of electricity use, and store the patterns.
+
+    A pattern is the share of the energy used in each hour of the day, so size plays no role. One
+    row per archetype, with its distance from its pattern.
+    """
     clustered = load_shapes.cluster(load_shapes.daily_shapes(Study(spark, data_dir).profiles), k)
     centres = clustered.groupBy("cluster_no", "centre").agg(F.count("*").alias("n_archetypes"))
     write_table(centres, output_folder(spark, output_dir), "load_shape_centres")

@@ -69,50 +69,82 @@ def profile_matrix(
 
 
 def seasonal_load_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the typical simulated day per vintage, month and day type."""
+    """Describe the typical simulated day per vintage, month and day type.
+
+    One row per hour of such a day, with the mean load per dwelling and per 1,000 square feet.
+    """
     study = Study(spark, data_dir)
     return profiles.typical_days(study.profiles, study.archetypes)
 
 
 def approx_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the low, middle and high simulated load per vintage and month."""
+    """Estimate the low, middle and high simulated load per vintage and month.
+
+    The 5th, 50th and 95th percentiles are off by at most a thousandth of the readings in rank.
+    """
     study = Study(spark, data_dir)
     return profiles.load_quantiles(study.profiles, study.archetypes, LOAD_QUANTILES)
 
 
 def meter_year_pivot(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Lay each ZIP's metered years side by side on one calendar, with their mean."""
+    """Lay each ZIP's metered years side by side on one calendar, with their mean.
+
+    One row per ZIP and minute of the year, dated in 1904 so that 29 February has a place. All meter
+    groups of a ZIP, and repeated readings, add up.
+    """
     return Study(spark, data_dir, **settings).metered
 
 
 def zone_peak_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Find each ZIP's yearly peak, its load factor and its load at the system's peak."""
+    """Find each ZIP's yearly peak, its load factor and its load at the system's peak.
+
+    The system is the sum of all ZIPs. The load factor is the mean load over the peak; of equal
+    peaks the earliest counts.
+    """
     return meters.yearly_peaks(meters.zone_loads(Study(spark, data_dir, **settings).readings))
 
 
 def load_duration_curve(spark: SparkSession, data_dir: str, *, step: int = 5, **settings) -> DataFrame:
-    """Give the metered load that each ZIP reaches or exceeds for a given share of the time."""
+    """Give the metered load that each ZIP reaches or exceeds for a given share of the time.
+
+    One row per ZIP and ``step`` percent, over all years. Each value is a load that occurred, not an
+    interpolation.
+    """
     loads = meters.zone_loads(Study(spark, data_dir, **settings).readings)
     return meters.duration_curve(loads, step)
 
 
 def zone_model_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Estimate each ZIP's load from its homes' profiles, with and without oversized homes."""
+    """Estimate each ZIP's load from its homes' profiles, with and without oversized homes.
+
+    One row per ZIP and simulated time. A total is null unless all its homes have a reading;
+    ``n_covered`` tells how many do.
+    """
     return Study(spark, data_dir, **settings).model.drop("is_last")
 
 
 def zone_load_comparison(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Put each ZIP's modelled load beside its metered load of every year, period by period."""
+    """Put each ZIP's modelled load beside its metered load of every year, period by period.
+
+    This is the study's main result. It has the rows of ``meter_year_pivot``; the model is null
+    where it has no value, as on 29 February.
+    """
     return Study(spark, data_dir, **settings).comparison.drop("baseline_kwh")
 
 
 def daily_load_comparison(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Compare metered and modelled electricity per ZIP as daily totals."""
+    """Compare metered and modelled electricity per ZIP as daily totals.
+
+    Every day from a ZIP's first to its last has a row. A day without values totals 0.
+    """
     return _totals(zone_load_comparison(spark, data_dir, **settings), "day", "load_date")
 
 
 def monthly_load_comparison(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Compare metered and modelled electricity per ZIP as monthly totals."""
+    """Compare metered and modelled electricity per ZIP as monthly totals.
+
+    Months are labelled by their last day. A month without values totals 0.
+    """
     return _totals(zone_load_comparison(spark, data_dir, **settings), "month", "month_end")
 
 
@@ -124,26 +156,40 @@ def _totals(series: DataFrame, grain: str, label: str) -> DataFrame:
 def two_zone_comparison(
     spark: SparkSession, data_dir: str, *, zips: Sequence[str] = STUDY_ZIPS, **settings
 ) -> DataFrame:
-    """Show the typical metered load and the modelled load of two ZIPs, at the times of the first."""
+    """Show the typical metered load and the modelled load of two ZIPs, at the times of the first.
+
+    The typical load is the mean of the ``baseline_years``.
+    """
     study = Study(spark, data_dir, zips=zips, **settings)
     return comparison.zones_side_by_side(study.comparison, zips)
 
 
 def two_zone_period_means(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Smooth the series of ``two_zone_comparison`` into daily and monthly means."""
+    """Smooth the series of ``two_zone_comparison`` into daily and monthly means.
+
+    ``grain`` is 'day' or 'month'. Both average the original rows, and a period without values is
+    null.
+    """
     series = two_zone_comparison(spark, data_dir, **settings)
     return period_means(series, [], series.drop("ts").columns, ["day", "month"])
 
 
 def model_error_metrics(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Score how well the modelled load matches the typical metered load in every ZIP."""
+    """Score how well the modelled load matches the typical metered load in every ZIP.
+
+    Over the times that have both: mean absolute and root mean squared error, bias (``nmbe``) and
+    error (``cv_rmse``) as fractions of the metered mean, and correlation.
+    """
     return comparison.error_metrics(Study(spark, data_dir, **settings).comparison)
 
 
 def homes_versus_meters(
     spark: SparkSession, data_dir: str, *, rate_class: str = "RES", **settings
 ) -> DataFrame:
-    """Compare each ZIP's number of modelled homes with the meters that the utility lists."""
+    """Compare each ZIP's number of modelled homes with the meters that the utility lists.
+
+    A ZIP with more homes than meters is modelled too high however good its profiles are.
+    """
     study = Study(spark, data_dir, **settings)
     groups = parse_meter_groups(read_lines(spark, data_dir, "METER_GROUPS"), rate_class)
     return meters.homes_beside_meters(study.keyed_homes, filter_labels(groups, "zip", study.zips))

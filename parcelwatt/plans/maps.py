@@ -35,7 +35,10 @@ def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 def county_zones(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, county: str = COUNTY
 ) -> DataFrame:
-    """Store the ZIP areas of one county, as listed in the zone-to-county file."""
+    """Store the ZIP areas of one county, as listed in the zone-to-county file.
+
+    One row per ZIP area that lies at least partly in the county, in ZIP order and with its bounds.
+    """
     listed = parse_zone_counties(read_lines(spark, data_dir, "ZONE_COUNTY"))
     kept = zones.zones_in_county(read_table(spark, data_dir, "zip_zones"), listed, county)
     bounded = spatial.with_measures(number_rows(kept, [], ["zip"], "sort_pos"), *BOUNDS)
@@ -62,7 +65,11 @@ def geometry_measures(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def zone_parcels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the land parcels of every ZIP area, clustered by ZIP."""
+    """Store the land parcels of every ZIP area, clustered by ZIP.
+
+    One row per area and parcel feature that share a point, so a parcel on a border is in both
+    areas. The parcel's own address plays no role.
+    """
     parcels, zip_zones = _read(spark, data_dir, "parcels", "zip_zones")
     by_zone = zones.features_by_zone(parcels, ["objectid"], zip_zones)
     stored = write_clustered(by_zone, output_folder(spark, output_dir), "zone_parcels", "zip")
@@ -70,7 +77,11 @@ def zone_parcels(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def zone_footprints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the mapped buildings of every ZIP area, clustered by ZIP."""
+    """Store the mapped buildings of every ZIP area, clustered by ZIP.
+
+    A building is any map feature with a ``building`` tag, even one drawn as a point. It belongs to
+    every area that it touches.
+    """
     footprints, zip_zones = _read(spark, data_dir, "footprints", "zip_zones")
     by_zone = zones.features_by_zone(matching.tagged_buildings(footprints), BUILDING_KEY, zip_zones)
     stored = write_clustered(by_zone, output_folder(spark, output_dir), "zone_footprints", "zip")
@@ -85,24 +96,40 @@ def zone_footprints(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def parcels_in_zone_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the parcels that meet each ZIP area's bounding rectangle."""
+    """Select the parcels that meet each ZIP area's bounding rectangle.
+
+    This is what a map service returns for a rectangle: all of ``zone_parcels``, and the parcels in
+    the corners around the area.
+    """
     parcels, zip_zones = _read(spark, data_dir, "parcels", "zip_zones")
     return zones.zone_members(parcels, ["objectid", "prop_id"], spatial.envelopes(zip_zones))
 
 
 def situs_zip_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each property's ZIP on the map, to fill missing address ZIPs and expose wrong ones."""
+    """Find each property's ZIP on the map, to fill missing address ZIPs and expose wrong ones.
+
+    A property's ZIP on the map is the area that holds the most of its land. One row per property
+    that has land there.
+    """
     return zones.check_address_zips(*_read(spark, data_dir, "roll_properties", "parcels", "zip_zones"))
 
 
 def footprint_parcel_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every building and parcel that meet, and the share of the building in the parcel."""
+    """Find every building and parcel that meet, and the share of the building in the parcel.
+
+    These pairs are the input of all footprint matching. The share is 0 for mere contact, and null
+    for a building drawn as a point or line.
+    """
     pairs = matching.overlaps(*_read(spark, data_dir, "footprints", "parcels"))
     return pairs.select("element_type", "osmid", "prop_id", SHARE)
 
 
 def match_footprints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Link homes one-to-one with footprints by overlap, and store the links with both shapes."""
+    """Link homes one-to-one with footprints by overlap, and store the links with both shapes.
+
+    Each building goes to the parcel that holds the most of it; each home then keeps the building
+    that lies most completely on it. Nothing is stored unless the links are one-to-one.
+    """
     footprints, parcels, *roll = _read(spark, data_dir, *_MATCH_INPUTS)
     links = matching.links_with_shapes(footprints, parcels, matching.home_ids(*roll))
     one_to_one = require_unique(links, ["prop_id"], BUILDING_KEY)
@@ -121,27 +148,41 @@ def export_footprint_links(
 
 
 def match_largest_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each home with its largest building, so that a shed cannot beat the house."""
+    """Link each home with its largest building, so that a shed cannot beat the house.
+
+    It links the same homes as ``match_footprints``; ``same_as_default`` tells where the two agree.
+    """
     footprints, parcels, *roll = _read(spark, data_dir, *_MATCH_INPUTS)
     pairs = matching.overlaps(footprints, parcels)
     return matching.link_homes_by_size(pairs, matching.home_ids(*roll))
 
 
 def match_footprints_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link homes and footprints one-to-one, letting a building fall back to its next parcel."""
+    """Link homes and footprints one-to-one, letting a building fall back to its next parcel.
+
+    Pairs with some overlap are taken from the best share down, as long as both sides are free. This
+    recovers homes where a whole street is drawn off its lots.
+    """
     footprints, parcels, *roll = _read(spark, data_dir, *_MATCH_INPUTS)
     pairs = matching.overlaps(footprints, parcels)
     return matching.link_homes_with_fallback(pairs, matching.home_ids(*roll))
 
 
 def match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report input sizes, pairs and multiple matches after each step of footprint matching."""
+    """Report input sizes, pairs and multiple matches after each step of footprint matching.
+
+    One row per step. A surplus is the number of pairs beyond one per building or per parcel, and
+    ends at 0.
+    """
     footprints, parcels, *roll = _read(spark, data_dir, *_MATCH_INPUTS)
     return matching.diagnostics(footprints, parcels, matching.home_ids(*roll))
 
 
 def footprint_area_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each home's recorded ground floor with the size of its largest mapped building."""
+    """Compare each home's recorded ground floor with the size of its largest mapped building.
+
+    A ratio far from 1 points to a wrong link, an unrecorded extension or a badly drawn outline.
+    """
     links = match_largest_footprint(spark, data_dir).select("prop_id", "element_type", "osmid")
     sized = matching.with_square_feet(links, read_table(spark, data_dir, "footprints"))
     ground_floors = single_family_summary(spark, data_dir).select("prop_id", "floor_area_1st")
@@ -151,11 +192,19 @@ def footprint_area_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unrecorded_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find mapped buildings for which the appraisal roll records no building."""
+    """Find mapped buildings for which the appraisal roll records no building.
+
+    The ``reason`` tells whether the building stands on no parcel, on one that the roll lacks, or on
+    one that it lists as vacant.
+    """
     footprints, parcels, *roll = _read(spark, data_dir, *_MATCH_INPUTS)
     return matching.unrecorded(footprints, matching.overlaps(footprints, parcels), *roll)
 
 
 def overlap_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the parcels that buildings tie together, to review ambiguous or shifted map areas."""
+    """Group the parcels that buildings tie together, to review ambiguous or shifted map areas.
+
+    One row per parcel that a building overlaps, with the lowest ``prop_id`` and the size of its
+    cluster. Large clusters mark places where the two maps disagree.
+    """
     return matching.parcel_clusters(footprint_parcel_overlaps(spark, data_dir))

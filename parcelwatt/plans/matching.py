@@ -41,7 +41,11 @@ def archetype_pool(
 
 
 def home_match_keys(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Translate each home's year, size, foundation and roof into the archetypes' labels."""
+    """Translate each home's year, size, foundation and roof into the archetypes' labels.
+
+    Homes whose year is unknown are left out. A code that has no label gives null, which matches no
+    archetype.
+    """
     homes = Study(spark, data_dir, **settings).keyed_homes
     return homes.select("prop_id", "zip", *[key.home for key in archetypes.MATCH_KEYS])
 
@@ -49,7 +53,11 @@ def home_match_keys(spark: SparkSession, data_dir: str, **settings) -> DataFrame
 def assign_archetypes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
-    """Draw an archetype for every home from its closest tier, and store it with the summary."""
+    """Draw an archetype for every home from its closest tier, and store it with the summary.
+
+    Tier 1 agrees on vintage, stories, size, foundation and roof, and tier 6 on vintage alone. The
+    same seed always gives the same draw.
+    """
     assignment = Study(spark, data_dir, **settings).assignment
     stored = write_table(assignment, output_folder(spark, output_dir), "assignment")
     return stored.select("prop_id", "zip", "area_bin", "tier", "n_candidates", "selected_bldg_id")
@@ -72,7 +80,11 @@ def candidate_sets(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 
 
 def nearest_archetypes(spark: SparkSession, data_dir: str, *, n: int = 3, **settings) -> DataFrame:
-    """Offer each home the archetypes of its vintage that are closest in floor area."""
+    """Offer each home the archetypes of its vintage that are closest in floor area.
+
+    Up to ``n`` rows per home, nearest first. The gaps show how much the coarse size labels give
+    away.
+    """
     study = Study(spark, data_dir, **settings)
     return archetypes.nearest_by_area(study.keyed_homes, study.pool, n)
 
@@ -85,17 +97,27 @@ def archetype_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archetype_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each city's archetypes by building type, and those whose type schemes disagree."""
+    """Count each city's archetypes by building type, and those whose type schemes disagree.
+
+    Use it to see whether a city has enough detached houses to serve as a pool.
+    """
     return archetypes.type_counts(Study(spark, data_dir).archetypes)
 
 
 def candidate_varying_columns(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Show on which inputs archetypes still differ when they agree on all five match keys."""
+    """Show on which inputs archetypes still differ when they agree on all five match keys.
+
+    One row per group of such archetypes and differing column. These are the properties that the
+    draw decides by chance.
+    """
     return archetypes.varying_inputs(Study(spark, data_dir, **settings).pool_members)
 
 
 def candidate_count_distribution(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Count each ZIP's homes by tier and number of candidates; tier 0 stands for no match."""
+    """Count each ZIP's homes by tier and number of candidates; tier 0 stands for no match.
+
+    Many homes in late tiers, or with a single candidate, mean that the pool fits the ZIP poorly.
+    """
     return (
         Study(spark, data_dir, **settings)
         .matches.where("zip IS NOT NULL")
@@ -105,12 +127,20 @@ def candidate_count_distribution(spark: SparkSession, data_dir: str, **settings)
 
 
 def archetype_shares(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Show how strongly each ZIP's estimate rests on a few archetypes."""
+    """Show how strongly each ZIP's estimate rests on a few archetypes.
+
+    One row per ZIP and drawn archetype, most used first, with its share of the homes and the
+    running share.
+    """
     return archetypes.zone_shares(Study(spark, data_dir, **settings).assignment)
 
 
 def vintage_mix(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Count each ZIP's homes by vintage, with those too new or too large to match well."""
+    """Count each ZIP's homes by vintage, with those too new or too large to match well.
+
+    Archetypes stop in the 2010s and are sparse among very large houses, so these counts help to
+    explain a ZIP's error.
+    """
     return (
         Study(spark, data_dir, **settings)
         .keyed_homes.where("zip IS NOT NULL")
@@ -126,7 +156,11 @@ def vintage_mix(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 def floor_area_histogram(
     spark: SparkSession, data_dir: str, *, width: int = 500, n_bins: int = 20, **settings
 ) -> DataFrame:
-    """Compare the floor areas of homes, overall and per ZIP, with those of the archetypes."""
+    """Compare the floor areas of homes, overall and per ZIP, with those of the archetypes.
+
+    Every population gets the same ``n_bins`` bins of ``width`` square feet, empty ones included.
+    ``zip`` is empty except for the population 'zip_homes'.
+    """
     study = Study(spark, data_dir, **settings)
     homes = study.keyed_homes.selectExpr(
         "stack(2, 'all_homes', '', 'zip_homes', zip) AS (population, zip)", "main_area AS value"
@@ -155,7 +189,10 @@ def equal_width_histograms(
     candidate_bins: int = 123,
     **settings,
 ) -> DataFrame:
-    """Show the spread of home sizes, archetype sizes and candidate counts in fitted bins."""
+    """Show the spread of home sizes, archetype sizes and candidate counts in fitted bins.
+
+    One row per series and bin. Each series is divided evenly from its least to its greatest value.
+    """
     study = Study(spark, data_dir, **settings)
     of_homes = study.matches.selectExpr(
         f"""stack(2, 'main_area', {home_bins}, double(main_area),

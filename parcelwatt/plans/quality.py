@@ -41,18 +41,30 @@ def validate_export_lines(
 
 
 def validate_roll(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a list of the broken links and unusable records in the roll."""
+    """Store a list of the broken links and unusable records in the roll.
+
+    One row per rule and record id. The rules find repeated properties, records without a parent or
+    without children, details filed under the wrong property, and unknown years.
+    """
     findings = validation.roll_findings(open_catalog(spark, data_dir))
     return write_table(findings, output_folder(spark, output_dir), "roll_findings")
 
 
 def meter_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count missing, repeated, late and negative readings for each meter group."""
+    """Count missing, repeated, late and negative readings for each meter group.
+
+    A reading is late if it arrives more than two days after its time. A slot is empty if its four
+    hours lie between the group's first and last reading and have no value.
+    """
     return meters.quality_report(read_table(spark, data_dir, "meter_readings"))
 
 
 def catalog_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ZIPs, building types, detail types, foundations and roofs that the roll has."""
+    """List the ZIPs, building types, detail types, foundations and roofs that the roll has.
+
+    These are the values that selections and label mappings have to spell exactly. Null is listed
+    last.
+    """
     roll = open_catalog(spark, data_dir)
 
     def codes(attribute: str) -> DataFrame:
@@ -72,7 +84,11 @@ def catalog_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def narrow_numeric_types(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the roll with each number in the narrowest type that loses nothing; report the types."""
+    """Store the roll with each number in the narrowest type that loses nothing; report the types.
+
+    One row per numeric column, with its range. Whole numbers become the smallest integer type that
+    holds them; others become ``float`` only if every value survives.
+    """
     folder = output_folder(spark, output_dir)
 
     def narrow(name: str) -> tuple[str, DataFrame]:
@@ -87,7 +103,10 @@ def narrow_numeric_types(
 def summary_constant_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the home summary without the columns that never vary; report on every column."""
+    """Store the home summary without the columns that never vary; report on every column.
+
+    A column varies if it has two different non-null values. The valuation year is always kept.
+    """
     homes = materialize(single_family_summary(spark, data_dir))
     variation = materialize(profiling.variation_profile(homes, always_keep=["prop_val_yr"]))
     informative = profiling.drop_constant_columns(homes, variation)
@@ -96,7 +115,10 @@ def summary_constant_columns(
 
 
 def duplicate_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often the expected key repeats in each roll and map table."""
+    """Measure how often the expected key repeats in each roll and map table.
+
+    One row per table. It tells which joins would multiply rows, and how hot the hottest key is.
+    """
     tables = read_tables(spark, data_dir, EXPECTED_KEYS)
     return profiling.stack_named(
         {name: profiling.key_repeats(tables[name], key) for name, key in EXPECTED_KEYS.items()}
@@ -104,7 +126,10 @@ def duplicate_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of every roll column, to tell codes from identifiers."""
+    """Estimate the distinct values of every roll column, to tell codes from identifiers.
+
+    One row per column. Row counts are exact; the estimate is normally within two percent.
+    """
     tables = read_tables(spark, data_dir, ROLL_TABLES)
     return profiling.stack_named(
         {name: profiling.cardinality_profile(table) for name, table in tables.items()}
@@ -112,11 +137,17 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_repeated_roofs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each property's roof records and flag all but the first."""
+    """Number each property's roof records and flag all but the first.
+
+    One row per roof record, in the order of building, detail and code.
+    """
     attributes = read_table(spark, data_dir, "roll_attributes")
     return validation.attribute_occurrences(attributes, "Roof Covering")
 
 
 def ambiguous_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the attribute entries that summaries discard, telling conflicts from plain repeats."""
+    """List the attribute entries that summaries discard, telling conflicts from plain repeats.
+
+    One row per detail and attribute that is given more than once, with its distinct codes.
+    """
     return validation.ambiguous_entries(read_table(spark, data_dir, "roll_attributes"))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from parcelwatt.operators import archetypes, comparison, footprints, profiles
 from parcelwatt.operators.filters import filter_labels
-from parcelwatt.session import concurrently
+from parcelwatt.session import run_together
 from parcelwatt.sources.catalog import ROLL_TABLES
 from parcelwatt.sources.schemas import require_columns
-from parcelwatt.storage.folders import output_folder
+from parcelwatt.storage.folders import claim_folder, output_folder
 from parcelwatt.storage.parquet import read_tables, stored_stage
 from parcelwatt.study import Study
 
@@ -23,11 +23,13 @@ def load_study_report(
     """Run the study from roll and maps to load comparison, and store a report per ZIP area.
 
     Each stage is stored in ``output_dir`` and read from there by the next. A restart reuses the
-    finished stages and redoes a half-written one, so new inputs or settings need a new folder.
+    finished stages and redoes a half-written one, so new inputs need a new folder. A folder
+    that was begun with other settings is refused.
     """
     study, folder = Study(spark, data_dir, **settings), output_folder(spark, output_dir)
     tables = read_tables(spark, data_dir, _INPUTS)
     require_columns({**tables, "archetypes": study.archetypes, "load_profiles": study.profiles})
+    claim_folder(spark, folder, study.fingerprint)
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return stored_stage(spark, folder, name, build)
@@ -48,7 +50,7 @@ def load_study_report(
         return assignment, stage("load_comparison", compare)
 
     # Footprint links do not limit the estimate, so the two branches run at the same time.
-    links, (assignment, loads) = concurrently(spark, lambda branch: branch(), (locate, estimate))
+    links, (assignment, loads) = run_together(spark, locate, estimate)
     zones = filter_labels(tables["zip_zones"], "zip", study.zips)
     return stage("study_report", lambda: _report(zones, homes, links, assignment, loads))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelwatt.defaults import ROLL_YEAR
 from parcelwatt.operators.profiles import daily_model
 from parcelwatt.sources.exports import IMPROVEMENTS, export_layouts
-from parcelwatt.storage.folders import output_folder
+from parcelwatt.storage.folders import claim_folder, output_folder
 from parcelwatt.storage.parquet import read_table, stored_stage
 from parcelwatt.streaming import buildings, meters
 from parcelwatt.streaming.sink import TableSink
@@ -19,7 +19,11 @@ from parcelwatt.study import Study
 def stream_building_upserts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = ROLL_YEAR
 ) -> DataFrame:
-    """Keep the stored building table current while supplement lines stream in."""
+    """Keep the stored building table current while supplement lines stream in.
+
+    A building takes the values of its newest line, even if an older one arrives after it. Lines
+    without ids or of another year are quarantined.
+    """
     layouts = export_layouts(spark, data_dir, [IMPROVEMENTS])
     sink = buildings.buildings_sink(f"{output_folder(spark, output_dir)}/buildings", layouts, year)
     certified = read_table(spark, data_dir, "roll_improvements")
@@ -31,7 +35,10 @@ def stream_building_upserts(
 def stream_meter_daily_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Maintain each ZIP's daily metered energy as readings arrive, however late."""
+    """Maintain each ZIP's daily metered energy as readings arrive, however late.
+
+    Repeated readings add up. Those without a ZIP or a time are quarantined.
+    """
     sink = meters.daily_totals_sink(f"{output_folder(spark, output_dir)}/daily_totals")
     return _follow_readings(spark, data_dir, sink)
 
@@ -39,13 +46,19 @@ def stream_meter_daily_totals(
 def stream_meter_latest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep one current value per meter group and time, through redeliveries and corrections."""
+    """Keep one current value per meter group and time, through redeliveries and corrections.
+
+    Here a second reading replaces the first: the one received last wins.
+    """
     sink = meters.latest_readings_sink(f"{output_folder(spark, output_dir)}/latest_readings")
     return _follow_readings(spark, data_dir, sink)
 
 
 def stream_meter_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Track each meter group's unbroken runs of readings, to expose outages."""
+    """Track each meter group's unbroken runs of readings, to expose outages.
+
+    A gap of more than six hours starts a new run, and a late reading can close it again.
+    """
     sink = meters.runs_sink(f"{output_folder(spark, output_dir)}/meter_runs")
     return _follow_readings(spark, data_dir, sink)
 
@@ -65,6 +78,7 @@ def stream_load_residuals(
     """
     folder = f"{output_folder(spark, output_dir)}/load_residuals"
     study = Study(spark, data_dir, **settings)
+    claim_folder(spark, folder, study.fingerprint)
     model = stored_stage(spark, folder, "daily_model", lambda: daily_model(study.model))
     return _follow_readings(spark, data_dir, meters.residuals_sink(folder, model, low, high))
 

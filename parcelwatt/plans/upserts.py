@@ -16,6 +16,7 @@ from parcelwatt.operators.roll import first_records
 from parcelwatt.operators.spatial import with_measures
 from parcelwatt.operators.summaries import floor_summary
 from parcelwatt.operators.supplements import as_changes, as_stored, newest, split_changes
+from parcelwatt.session import run_together
 from parcelwatt.sources.exports import DETAILS, PROPERTIES, Export
 from parcelwatt.sources.geojson import split_pages
 from parcelwatt.sources.landing import PROVENANCE, read_lines
@@ -75,12 +76,19 @@ def _original_details(spark: SparkSession, data_dir: str, changes: DataFrame) ->
 def merge_detail_supplements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = ROLL_YEAR
 ) -> DataFrame:
-    """Upsert supplements into the stored floors and features; quarantine the unusable records."""
+    """Upsert supplements into the stored floors and features; quarantine the unusable records.
+
+    One row per detail: that of its newest line, or else the original. ``outcome`` is 'kept',
+    'updated' or 'inserted'; nothing is deleted.
+    """
     folder = output_folder(spark, output_dir)
     changes, rejected = _detail_changes(spark, data_dir, year)
-    quarantined_details_table(spark, folder).append(rejected)
     details = details_table(spark, folder)
-    details.create(_original_details(spark, data_dir, changes))
+    run_together(
+        spark,
+        lambda: quarantined_details_table(spark, folder).append(rejected),
+        lambda: details.create(_original_details(spark, data_dir, changes)),
+    )
     details.upsert(changes)
     return details.read().drop(*PROVENANCE)
 
@@ -88,7 +96,11 @@ def merge_detail_supplements(
 def refresh_floor_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = ROLL_YEAR
 ) -> DataFrame:
-    """Update the stored floor summary after supplements, recomputing only touched buildings."""
+    """Update the stored floor summary after supplements, recomputing only touched buildings.
+
+    A building is touched if a changed detail belongs or belonged to it; it is then marked
+    ``refreshed``, or removed if it has no floor left.
+    """
     folder = output_folder(spark, output_dir)
     changes = materialize(_detail_changes(spark, data_dir, year)[0])
     summary = floor_summary_table(spark, folder)
@@ -96,9 +108,7 @@ def refresh_floor_summary(
     details = details_table(spark, f"{folder}/floor_summary_source")
     details.create(_original_details(spark, data_dir, changes))
     before = details.read()
-    summary.create(
-        floor_summary(before).selectExpr("*", "false AS removed", "0 AS revision")
-    )
+    summary.create(floor_summary(before).selectExpr("*", "false AS removed", "0 AS revision"))
 
     after = details.merge(before, changes)
     touched = materialize(supplements.touched_buildings(before, after, changes))
@@ -112,7 +122,11 @@ def refresh_floor_summary(
 def property_value_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = ROLL_YEAR
 ) -> DataFrame:
-    """Keep each property's appraised values as versions with the time span of their validity."""
+    """Keep each property's appraised values as versions with the time span of their validity.
+
+    Version 1 is the certified roll's, if the property is on it. A delivery opens a new version only
+    if it changes the value.
+    """
     records = Export.open(spark, data_dir, PROPERTIES).parse(PROPERTIES, PROVENANCE)
     delivered, _ = split_changes(records, PROPERTIES, year)
     certified = first_records(read_table(spark, data_dir, "roll_properties"))
@@ -130,7 +144,11 @@ def property_value_history(
 
 
 def merge_parcel_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert newly downloaded parcel pages, with all fields and shapes, into the stored parcels."""
+    """Upsert newly downloaded parcel pages, with all fields and shapes, into the stored parcels.
+
+    A feature's newest page replaces it whole, nulls included. Bad pages change nothing;
+    ``ingest_parcel_pages`` lists them.
+    """
     features, _ = split_pages(read_lines(spark, data_dir, "PARCEL_PAGE", numbered=False))
     changes = as_changes(with_measures(features.where("objectid IS NOT NULL"), *BOUNDS))
     originals = with_measures(read_table(spark, data_dir, "parcels").distinct(), *BOUNDS)

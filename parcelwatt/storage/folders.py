@@ -90,3 +90,10 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     if output_dir is not None:
         return str(output_dir)
     return f"{scratch_root(spark)}/output-{uuid.uuid4().hex}"
+
+
+def claim_folder(spark: SparkSession, folder: str, fingerprint: int) -> None:
+    """Mark ``folder`` as holding results of these settings, or raise if it holds those of others."""
+    if set(numbered_children(spark, folder, "_settings-")) - {fingerprint}:
+        raise ValueError(f"{folder} holds results of other settings; choose a new output folder")
+    create_marker(spark, f"{folder}/_settings-{fingerprint}")

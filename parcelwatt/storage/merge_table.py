@@ -91,6 +91,17 @@ class MergeTable:
         if changed > MAX_CHANGED_SHARE * stored:
             self.compact()
 
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer reads, and that its owner may therefore remove."""
+        snapshot = self._current()[0] or 0
+        snapshots, change_sets = (
+            numbered_children(self.spark, self.path, prefix) for prefix in ("snapshot-", "changes-")
+        )
+        return [
+            *[self._snapshot_path(n) for n in snapshots if n < snapshot],
+            *[self._changes_path(n) for n in change_sets if n <= snapshot],
+        ]
+
     def _current(self) -> tuple[int | None, list[int]]:
         """The newest complete snapshot and the complete change sets after it."""
         newest_first = reversed(numbered_children(self.spark, self.path, "snapshot-"))

@@ -1,5 +1,7 @@
 """The chain from appraisal roll to load comparison, for one input folder and one set of choices."""
 
+import json
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelwatt import defaults
 from parcelwatt.operators.archetypes import assign, match_tiers, pool_members, prepare_pool, with_match_keys
 from parcelwatt.operators.comparison import compare
-from parcelwatt.operators.filters import Labels, filter_labels
+from parcelwatt.operators.filters import Labels, as_labels, filter_labels
 from parcelwatt.operators.meters import year_pivot
 from parcelwatt.operators.profiles import zone_load
 from parcelwatt.operators.summaries import home_summary
@@ -37,6 +39,13 @@ class Study:
     years: Sequence[int] = defaults.METER_YEARS
     baseline_years: Sequence[int] = defaults.BASELINE_YEARS
 
+    @property
+    def fingerprint(self) -> int:
+        """A number that tells results of these choices from those of any others."""
+        lists = as_labels(self.zips, "zips"), self.years, self.baseline_years
+        choices = [self.state, self.city, self.building_type, self.seed, *map(sorted, lists)]
+        return zlib.crc32(json.dumps(choices).encode())
+
     @cached_property
     def homes(self) -> DataFrame:
         """One row per single-family property."""

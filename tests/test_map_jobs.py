@@ -3,7 +3,9 @@
 import math
 from collections import Counter, defaultdict
 from functools import cache, cached_property
+from itertools import compress
 
+import numpy as np
 import pytest
 
 from parcelwatt.plans import maps, report, upserts
@@ -54,8 +56,10 @@ class World:
     @cached_property
     def pairs(self):
         common = defaultdict(int)
+        boxes = np.array([piece.bounds for _, piece in self.pieces]).reshape(-1, 4)
         for key, building in self.buildings.items():
-            for prop_id, piece in self.pieces:
+            near = (boxes[:, :2] <= building.bounds[2:]) & (boxes[:, 2:] >= building.bounds[:2])
+            for prop_id, piece in compress(self.pieces, near.all(axis=1)):
                 if meet(building, piece):
                     common[prop_id, key] += common_area(building, piece)
         areas = {key: building.area for key, building in self.buildings.items()}

@@ -109,6 +109,8 @@ def test_study_reuses_finished_stages(spark, small_data, tmp_path):
     resumed = report.load_study_report(spark, small_data, str(tmp_path))
     assert finished and finished.items() <= files_in(tmp_path).items()
     assert_same_rows(resumed.collect(), report.load_study_report(spark, small_data).collect())
+    with pytest.raises(ValueError, match="other settings"):
+        report.load_study_report(spark, small_data, str(tmp_path), seed=1)
 
 
 def test_study_names_missing_columns_before_it_starts(spark, small_data, tmp_path):
@@ -211,6 +213,7 @@ def test_small_changes_do_not_rewrite_the_snapshot(spark, tmp_path, monkeypatch)
         assert tuples(table.read().where("id = 0")) == [(0, version)]
     assert (tmp_path / "snapshot-00000003").exists()
     assert table.read().count() == 50_003
+    assert set(tmp_path.iterdir()) - set(map(Path, table.superseded())) == {tmp_path / "snapshot-00000003"}
 
 
 def test_clustered_output_keeps_leading_zeros(spark, tmp_path):
