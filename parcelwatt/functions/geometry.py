@@ -90,7 +90,8 @@ def _strips_batch(geom: pa.Array, on: Grid) -> pa.Array:
     edges, area = planar.outline(shapes)
     xmin, ymin, xmax, ymax = np.nan_to_num(planar.shape_bounds(shapes)).T
     level = on.level_for(np.maximum(xmax - xmin, ymax - ymin))
-    width = on.strip_width(level, xmax - xmin, np.bincount(edges.owner, minlength=len(geom)))
+    total_run = np.bincount(edges.owner, np.abs(edges.ends[:, 2] - edges.ends[:, 0]), len(geom))
+    width = on.strip_width(level, np.bincount(edges.owner, minlength=len(geom)), total_run)
     strip_edges, shape, boxes = planar.cut_into_strips(edges, width)
     members = pa.StructArray.from_arrays(
         [level[shape], *boxes.T, area[shape], _pack(strip_edges, len(shape))],

@@ -33,8 +33,12 @@ class Grid(NamedTuple):
         excess = np.maximum(1, extent / (MAX_SPAN * self.cell_size(0)))
         return np.ceil(np.log2(excess) / LEVEL_STEP).astype(np.int32)
 
-    def strip_width(self, level: np.ndarray, width: np.ndarray, n_edges: np.ndarray) -> np.ndarray:
+    def strip_width(self, level: np.ndarray, n_edges: np.ndarray, total_run: np.ndarray) -> np.ndarray:
+        """The cell size or, for a detailed outline, a few times the mean x extent of its edges.
+
+        Strips narrower than the edges would only repeat them.
+        """
         cell = self.cell_size(level)
-        is_detailed = n_edges > EDGES_PER_STRIP
-        wanted = np.where(is_detailed, width * EDGES_PER_STRIP / np.maximum(n_edges, 1), cell)
+        few_edges = total_run / np.maximum(n_edges, 1) * EDGES_PER_STRIP / 2
+        wanted = np.where(n_edges > EDGES_PER_STRIP, few_edges, cell)
         return 2.0 ** np.ceil(np.log2(np.clip(wanted, cell / 2**_MAX_HALVINGS, cell)))

@@ -174,15 +174,19 @@ def unrecorded(
         "geom_type IN ('Polygon', 'MultiPolygon')"
     )
     sited = best_parcels(pairs.where(F.col(SHARE) > 0)).select(LINK_COLUMNS)
-    for flag, table in (("on_roll", properties), ("built_on", improvements)):
-        known = table.select("prop_id").distinct().withColumn(flag, F.lit(True))
-        sited = join_lookup(sited, known, "prop_id")
+    mentions = [
+        properties.selectExpr("prop_id", "true AS on_roll"),
+        improvements.selectExpr("prop_id", "true AS built_on"),
+    ]
+    known = union_all(mentions).groupBy("prop_id").agg(
+        F.max("on_roll").alias("on_roll"), F.max("built_on").alias("built_on")
+    )
     reason = """CASE WHEN prop_id IS NULL THEN 'no_parcel'
                      WHEN on_roll IS NULL THEN 'not_on_roll'
                      WHEN built_on IS NULL THEN 'vacant_on_roll' END"""
     return (
         outlined.select(BUILDING_KEY)
-        .join(sited, BUILDING_KEY, "left")
+        .join(join_lookup(sited, known, "prop_id"), BUILDING_KEY, "left")
         .selectExpr("element_type", "osmid", f"{reason} AS reason", "prop_id", SHARE)
         .where("reason IS NOT NULL")
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwatt.operators.joins import join_lookup
+from parcelwatt.operators.joins import as_lookup
 from parcelwatt.storage.checkpoints import materialize
 
 
@@ -37,7 +37,7 @@ def fitted_histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     ranges = counted.groupBy(*keys).agg(
         F.expr(f"min(value) - {margin} AS lo"), F.expr(f"max(value) + {margin} AS hi")
     )
-    binned = join_lookup(counted, ranges, keys).withColumn(
+    binned = counted.join(as_lookup(ranges), list(keys)).withColumn(
         "bin_no", F.expr("int(least(floor((value - lo) * n_bins / (hi - lo)), n_bins - 1))")
     )
     return _with_empty_bins(binned, [*keys, "lo", "hi"]).selectExpr(

@@ -13,18 +13,26 @@ MAX_BROADCAST_ROWS = 1_000_000
 ROWS_PER_SALT = 10_000
 
 
+def forget_partitioning(rows: DataFrame, *keys: str) -> DataFrame:
+    """Make the next join or aggregation on ``keys`` shuffle anew, even if the last one did too.
+
+    ``greatest(k, k)`` changes no value, but Spark no longer recognizes it as the key.
+    """
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` with one row per key.
 
     Spark broadcasts the lookup if it turns out small, and otherwise splits the oversized
-    partitions of ``rows``. It can split only when both sides come straight from a shuffle, which a
-    lookup that was just grouped by the same keys does not. Restating its keys as ``greatest(k, k)``
-    changes no value but gives it a shuffle of its own.
+    partitions of ``rows``. It splits only if both sides come straight from a shuffle, which a lookup
+    that was just grouped does not, and if the next step does not rely on the join's partitions:
+    call ``forget_partitioning`` on the result before grouping it by the same keys.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    return rows.join(forget_partitioning(lookup, *keys), keys, how)
 
 
 def salted_join(

@@ -87,8 +87,12 @@ def filter_building_type(improvements: DataFrame, building_types: Labels) -> Dat
 
 
 def first_records(properties: DataFrame) -> DataFrame:
-    """One row per property: of its rows, one for each owner, the first in the export."""
-    return top_per_key(properties, ["prop_id"], ["rec_no"])
+    """One row per property: of its rows, one for each owner, the first in the export.
+
+    A freshly ingested table has no ``rec_no``. The choice is then arbitrary, but always the same.
+    """
+    order = "rec_no" if "rec_no" in properties.columns else F.xxhash64(*properties.columns)
+    return top_per_key(properties, ["prop_id"], [order])
 
 
 def records_per_property(roll: Roll) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatt.defaults import ROLL_YEAR
-from parcelwatt.operators.joins import join_lookup, keep_keys, union_all
+from parcelwatt.operators.joins import as_lookup, forget_partitioning, keep_keys, union_all
 from parcelwatt.operators.ranking import top_per_key
 from parcelwatt.operators.roll import Roll, RollTables
 from parcelwatt.operators.summaries import floor_summary
@@ -132,7 +132,5 @@ def touched_buildings(before: DataFrame, after: DataFrame, changes: DataFrame) -
 
 def floor_summary_changes(details: DataFrame, buildings: DataFrame) -> DataFrame:
     """A new summary row for each of ``buildings``; ``removed`` marks those with nothing to sum."""
-    summaries = floor_summary(keep_keys(details, buildings))
-    return join_lookup(buildings, summaries, "imprv_id").withColumn(
-        "removed", F.col("main_area").isNull()
-    )
+    summaries = floor_summary(forget_partitioning(keep_keys(details, as_lookup(buildings)), "imprv_id"))
+    return buildings.join(summaries, "imprv_id", "left").withColumn("removed", F.isnull("main_area"))

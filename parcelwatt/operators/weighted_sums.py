@@ -9,7 +9,7 @@ time order, and emits only sums. Nothing is broadcast, and the product is never
 import math
 import sys
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WEIGHTS_PER_BAND = 1_000_000
 # Every slot gets a copy of the weights. Beyond this many, copying costs more than it saves.
 MAX_SLOTS = 128
+_TERMS_AT_ONCE = 1 << 16
 
 
 def weighted_sums(
@@ -72,38 +73,71 @@ def _in_bands(weights: DataFrame, n_bands: int, band_size: int) -> DataFrame:
 
 
 def _sum_tile(tile: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """The weights, which have no time, come first; then each time's readings are summed."""
-    groups = _equal_times(tile)
-    band = next(groups, None)
-    if band is None:
-        return
-    band = band.sort_by([("zip", "ascending"), ("bldg_id", "ascending")])
-    zones = band["zip"].combine_chunks().dictionary_encode()
-    starts = np.flatnonzero(np.diff(zones.indices, prepend=-1))
-    archetypes, archetype = np.unique(band["bldg_id"], return_inverse=True)
-    weights = {name: band[name].to_numpy().astype(np.float64) for name in names}
-
-    for readings in groups:
-        kwh, has_row = np.full(len(archetypes), np.nan), np.zeros(len(archetypes), bool)
-        places = np.searchsorted(archetypes, readings["bldg_id"])
-        kwh[places], has_row[places] = readings["kwh"], True
-        value, is_filled = np.nan_to_num(kwh).take(archetype), ~np.isnan(kwh).take(archetype)
-        columns = {"zip": zones.dictionary, "ts": pa.repeat(readings["ts"][0], len(starts))}
-        for name, weight in weights.items():
-            columns[f"{name}_kwh"] = np.add.reduceat(weight * value, starts)
-            columns[f"{name}_covered"] = np.add.reduceat(weight * is_filled, starts).astype(np.int64)
-        yield pa.record_batch(columns).filter(np.logical_or.reduceat(has_row.take(archetype), starts))
-
-
-def _equal_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches that are sorted by ``ts`` into one table per value."""
-
-    def stretches() -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            times = batch["ts"].to_numpy(zero_copy_only=False).view(np.int64)
-            changes = np.flatnonzero(times[1:] != times[:-1]) + 1
-            for start, end in pairwise([0, *changes.tolist(), len(times)]):
-                yield times[start], batch.slice(start, end - start)
-
-    for _, parts in groupby(stretches(), key=lambda stretch: stretch[0]):
-        yield pa.Table.from_batches([part for _, part in parts])
+    """The weights, which have no time, come first; then the readings are summed time by time."""
+    band = None
+    for rows in _whole_times(tile):
+        n_weights = rows["ts"].null_count
+        band = band or _Band(rows.slice(0, n_weights), names)
+        if len(rows) > n_weights:
+            yield from band.sums(rows.slice(n_weights))
+
+
+def _whole_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by ``ts`` so that no time is divided between two tables."""
+    held, held_time = [], None
+    for batch in batches:
+        times = batch["ts"].to_numpy(zero_copy_only=False).view(np.int64)
+        if times[-1] != held_time:
+            cut = np.searchsorted(times, times[-1])
+            if held or cut:
+                yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held, held_time, batch = [], times[-1], batch.slice(cut)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+class _Band:
+    """The weights of one band, arranged so that a reading finds just those of its archetype."""
+
+    def __init__(self, rows: pa.Table, names: list[str]):
+        rows = rows.sort_by("bldg_id")
+        zips = rows["zip"].combine_chunks().dictionary_encode()
+        self.zips, self.zip_no = zips.dictionary, zips.indices.to_numpy()
+        self.bldg_ids, self.first, self.uses = np.unique(
+            rows["bldg_id"], return_index=True, return_counts=True
+        )
+        self.weights = {name: rows[name].to_numpy().astype(np.float64) for name in names}
+
+    def sums(self, readings: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Sum a few times at once. Archetypes are added in a fixed order, so results repeat exactly."""
+        archetype = np.searchsorted(self.bldg_ids, readings["bldg_id"])
+        times, time_no = np.unique(readings["ts"], return_inverse=True)
+        order = np.argsort(time_no * len(self.bldg_ids) + archetype, kind="stable")
+        archetype, kwh = archetype[order], readings["kwh"].to_numpy()[order]
+        terms_so_far = np.cumsum(np.bincount(time_no, self.uses[archetype]))
+        cuts = np.flatnonzero(np.diff(terms_so_far // _TERMS_AT_ONCE)) + 1
+        for start, end in pairwise([0, *cuts, len(times)]):
+            rows = slice(*np.searchsorted(time_no, [start, end]))
+            yield self._multiply(times[start:end], time_no[rows] - start, archetype[rows], kwh[rows])
+
+    def _multiply(
+        self, times: np.ndarray, time_no: np.ndarray, archetype: np.ndarray, kwh: np.ndarray
+    ) -> pa.RecordBatch:
+        uses = self.uses[archetype]
+        term = np.repeat(self.first[archetype] - (np.cumsum(uses) - uses), uses) + np.arange(uses.sum())
+        cell = np.repeat(time_no * len(self.zips), uses) + self.zip_no[term]
+        n_cells = len(times) * len(self.zips)
+        # Where few archetypes share a time, most pairs of time and ZIP are empty: skip those.
+        cells, cell = (np.arange(n_cells), cell) if n_cells <= len(cell) else np.unique_inverse(cell)
+
+        def total(values: np.ndarray | None) -> np.ndarray:
+            return np.bincount(cell, values, len(cells))
+
+        value, is_filled = np.repeat(np.nan_to_num(kwh), uses), np.repeat(~np.isnan(kwh), uses)
+        columns = {"zip": self.zips.take(cells % len(self.zips)), "ts": times[cells // len(self.zips)]}
+        for name, all_weights in self.weights.items():
+            weights = all_weights[term]
+            columns[f"{name}_kwh"] = total(weights * value)
+            columns[f"{name}_covered"] = total(weights * is_filled).astype(np.int64)
+        return pa.record_batch(columns).filter(total(None) > 0)

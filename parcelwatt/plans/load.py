@@ -12,6 +12,7 @@ from parcelwatt.defaults import STUDY_ZIPS
 from parcelwatt.operators import comparison, meters, profiles
 from parcelwatt.operators.archetypes import homes_per_archetype
 from parcelwatt.operators.filters import filter_labels
+from parcelwatt.operators.joins import as_lookup, keep_keys
 from parcelwatt.operators.resampling import period_means, period_totals
 from parcelwatt.sources.landing import read_lines
 from parcelwatt.sources.meter_files import parse_meter_groups
@@ -39,7 +40,7 @@ def stage_profile_files(
     manifest = write_table(needed, folder, "profile_manifest")
     staged = LedgerTable(spark, table_path(folder, "load_profiles"), "bldg_id", PROFILES_PER_LOAD)
     staged.load(
-        study.profiles.join(manifest, "bldg_id", "left_semi"),
+        keep_keys(study.profiles, as_lookup(manifest.select("bldg_id"))),
         lambda readings: readings.select("bldg_id", "ts", "kwh"),
     )
     contents = staged.read().groupBy("bldg_id").agg(

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from parcelwatt.plans import ingest, ingest_sql
+from parcelwatt.plans import homes, ingest, ingest_sql
 from parcelwatt.sources import exports
 from parcelwatt.sources.delimited import parse_zone_counties
 from parcelwatt.sources.fixed_width import Field, declared_type, parse_fixed_width
@@ -170,6 +170,17 @@ def test_ingest_creates_folders_and_replaces_old_output(spark, small_data, tmp_p
     assert counts == [read_table(spark, folder, "roll_details").count()] * 2
 
 
+def test_the_four_ingested_tables_open_as_a_catalog(spark, small_data, tmp_path):
+    for name in ("properties", "improvements", "details", "attributes"):
+        getattr(ingest, f"ingest_{name}")(spark, small_data, str(tmp_path))
+    assert_matches_sql(
+        homes.single_family_summary(spark, str(tmp_path)).select("prop_id"),
+        small_data,
+        f"""SELECT prop_id FROM ({ingest_sql.INGEST_PROPERTIES}) WHERE prop_id IS NOT NULL INTERSECT
+        SELECT prop_id FROM ({ingest_sql.INGEST_IMPROVEMENTS}) WHERE imprv_type_desc = '1 FAM DWELLING'""",
+    )
+
+
 def test_published_simulation_files_are_read_under_plain_names(spark, tmp_path):
     schema = "timestamp timestamp_ntz, other int, `out.electricity.total.energy_consumption` double"
     for bldg_id in (7, 31):
