@@ -40,7 +40,7 @@ def repaired_amount_sql(text: str) -> str:
 
 def is_blank(column: str) -> Column:
     """Whether the text holds nothing but spaces and tabs."""
-    return F.ltrim(column, F.lit(" \t")) == ""
+    return F.expr(f"trim(LEADING ' \\t' FROM {quoted(column)}) = ''")
 
 
 def list_text(column: str) -> Column:

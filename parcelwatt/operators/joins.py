@@ -11,6 +11,8 @@ from parcelwatt.storage.checkpoints import materialize_counted
 # With rows of a few numbers and short codes, a hash table of this size takes about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 ROWS_PER_SALT = 10_000
+# More salts than a cluster has cores would repeat the other side to no purpose.
+MAX_SALTS = 20_000
 
 
 def forget_partitioning(rows: DataFrame, *keys: str) -> DataFrame:
@@ -38,7 +40,7 @@ def join_lookup(
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """A shuffled inner join in which no task gets many more than ``rows_per_task`` rows of one key.
+    """A shuffled inner join that divides each key into shares of about ``rows_per_task`` rows.
 
     Spark judges skew by compressed bytes, and so overlooks a mass of near-identical rows that are
     costly to process. Here keys are counted first. A crowded key's rows are dealt out over several
@@ -46,10 +48,9 @@ def salted_join(
     """
     keys = list(keys)
     sides = union_all([left.selectExpr(*keys, "1 AS a"), right.selectExpr(*keys, "1 AS b")])
+    needed = [f"int(least(ceil(count({s}) / {rows_per_task}), {MAX_SALTS})) AS _{s}_salts" for s in "ab"]
     crowded, n_crowded = materialize_counted(
-        sides.groupBy(keys)
-        .agg(*[F.expr(f"int(ceil(count({s}) / {rows_per_task})) AS _{s}_salts") for s in "ab"])
-        .where("greatest(_a_salts, _b_salts) > 1")
+        sides.groupBy(keys).agg(*map(F.expr, needed)).where("greatest(_a_salts, _b_salts) > 1")
     )
     if not n_crowded:
         return left.join(right.hint("merge"), keys)

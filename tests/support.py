@@ -2,7 +2,6 @@
 
 import math
 from datetime import datetime
-from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -49,7 +48,6 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=_sort_key)
 
 
-@cache
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of ``data_dir``."""
     connection = duckdb.connect()
@@ -60,13 +58,15 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def fetch(data_dir: str, sql: str) -> list[tuple]:
-    return duck(data_dir).sql(sql).fetchall()
+    with duck(data_dir) as connection:
+        return connection.sql(sql).fetchall()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    expected = duck(data_dir).sql(sql)
-    assert result.columns == expected.columns
-    assert_same_rows(result.collect(), expected.fetchall())
+    with duck(data_dir) as connection:
+        expected = connection.sql(sql)
+        assert result.columns == expected.columns
+        assert_same_rows(result.collect(), expected.fetchall())
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,7 +20,20 @@ def _sql_of(job) -> str | None:
 RESTATED = {name: job for name, job in jobs().items() if _sql_of(job)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, any_data):
+    """The selected comparisons, run a few at a time: on small tables one job leaves most cores idle."""
+
+    def compare(job):
+        assert_matches_sql(job(spark, any_data), any_data, _sql_of(job))
+
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(item.callspec.params["name"] for item in items)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, RESTATED[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", RESTATED)
-def test_job_matches_its_sql(spark, any_data, name):
-    job = RESTATED[name]
-    assert_matches_sql(job(spark, any_data), any_data, _sql_of(job))
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -20,7 +20,7 @@ from parcelwatt.plans.matching_sql import ARCHETYPE_POOL, KEYED_HOMES
 from parcelwatt.sources.catalog import ROLL_TABLES
 from parcelwatt.storage.parquet import read_table, write_table
 from parcelwatt.study import Study
-from tests.support import assert_same_rows, at, duck, fetch, frame, tuples
+from tests.support import assert_same_rows, at, fetch, frame, tuples
 
 
 def altered_copy(spark, source, target, tables, table, column, sql) -> str:
@@ -51,7 +51,7 @@ def test_load_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
 
 def test_cardinalities_are_within_five_percent(spark, data_dir):
     result = quality.approx_column_cardinality(spark, data_dir).collect()
-    assert len(result) == sum(len(duck(data_dir).view(name).columns) for name in ROLL_TABLES)
+    assert len(result) == sum(len(read_table(spark, data_dir, name).columns) for name in ROLL_TABLES)
     for table, column, n_rows, n_filled, estimate in result:
         [(rows, filled, exact)] = fetch(
             data_dir, f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}"
