@@ -2,14 +2,18 @@
 
 Vintage, fuel and thermostat scale a building's use rather than add to it, so the model works on a
 logarithmic scale. It uses asinh, which unlike a logarithm accepts homes that export power.
+The fit is repeated with less weight on the rows that it missed by far, so that a few failed
+simulations cannot bend it.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelwatt.functions.text import quoted
+from parcelwatt.storage.checkpoints import materialize_measured
 
 LABEL = "out_annual_kwh"
 CATEGORIES = (
@@ -22,52 +26,73 @@ CATEGORIES = (
     "in_has_pv",
 )
 PENALTY = 0.005
+# For each fit, the miss on the logarithmic scale at which a row has half its weight. The first is
+# measured from the median, the others from the fit before.
+HALF_WEIGHT_MISSES = (0.7, 0.25, 0.15)
 
 # An ordinary dwelling: the scale of the features, and the answer when nothing else is known.
 TYPICAL_SQFT = 1700
 TYPICAL_KWH = 10_000
 _KWH_UNIT = 1000
+_PLAUSIBLE_SIZE = "in_sqft BETWEEN 50 AND 50000"
 # sinh overflows for wild inputs; this bound still allows some 10**11 kWh.
 _MAX_SCORE = 20
 
 
 def _features(archetypes: DataFrame) -> DataFrame:
-    from_size_label = "200 + try_cast(regexp_extract(in_geometry_floor_area, '^[0-9]+', 0) AS double)"
-    sqft = f"coalesce(IF(in_sqft > 0, in_sqft, NULL), {from_size_label}, {TYPICAL_SQFT})"
-    return archetypes.selectExpr(
-        "*",
-        f"ln({sqft} / {TYPICAL_SQFT}) AS _size",
-        f"pow(ln({sqft} / {TYPICAL_SQFT}), 2) AS _size_squared",
-        *[f"concat('=', coalesce({column}, '')) AS _{column}" for column in CATEGORIES],
+    """A floor area that is unusable, or outside the range of its size label, follows the label."""
+    low, high = (
+        f"try_cast(regexp_substr(in_geometry_floor_area, '{pattern}') AS double)"
+        for pattern in ("^[0-9]+", "(?<=-)[1-9][0-9]*")
     )
+    stated = f"coalesce(IF({_PLAUSIBLE_SIZE}, in_sqft, NULL), ({low} + {high}) / 2, {TYPICAL_SQFT})"
+    size = f"ln(least(greatest({stated}, {low}), {high}) / {TYPICAL_SQFT})"
+    # The encoder refuses empty labels, hence the prefix.
+    labels = [f"concat('=', coalesce({column}, '')) AS _{column}" for column in CATEGORIES]
+    return archetypes.selectExpr("*", f"{size} AS _size", f"pow({size}, 2) AS _size_squared", *labels)
 
 
 def fit(archetypes: DataFrame) -> PipelineModel:
-    """Learn from archetypes with a simulated result, in one pass for labels and one for the fit."""
+    """Learn from archetypes that have a simulated result. Each fit is a single pass over them."""
     prior = archetypes.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"{TYPICAL_KWH}D AS {LABEL}", "1e-6D AS _weight"
+        f"{TYPICAL_KWH}D AS {LABEL}", "1e-6D AS _trust"
     )
-    weighted = archetypes.selectExpr("*", "1D AS _weight").unionByName(prior, True)
-    indexes = [f"_{column}_index" for column in CATEGORIES]
-    dummies = [f"_{column}_dummies" for column in CATEGORIES]
-    stages = [
-        StringIndexer(
-            inputCols=[f"_{column}" for column in CATEGORIES],
-            outputCols=indexes,
-            handleInvalid="keep",
+    labelled = _features(archetypes.selectExpr("*", "1D AS _trust").unionByName(prior, True))
+    encoding = _encoder().fit(labelled)
+    rows, measured = materialize_measured(
+        encoding.transform(labelled).selectExpr(
+            "_features", "_trust", f"asinh({LABEL} / {_KWH_UNIT}) AS _score"
         ),
-        OneHotEncoder(inputCols=indexes, outputCols=dummies),
-        VectorAssembler(inputCols=["_size", "_size_squared", *dummies], outputCol="_features"),
-        LinearRegression(
-            featuresCol="_features",
-            labelCol="_score",
-            predictionCol="_predicted_score",
-            weightCol="_weight",
-            regParam=PENALTY,
-        ),
-    ]
-    scored = _features(weighted).selectExpr("*", f"asinh({LABEL} / {_KWH_UNIT}) AS _score")
-    return Pipeline(stages=stages).fit(scored)
+        median=F.percentile_approx("_score", 0.5),
+    )
+    regression = LinearRegression(
+        featuresCol="_features",
+        labelCol="_score",
+        predictionCol="_predicted_score",
+        weightCol="_weight",
+        regParam=PENALTY,
+        # Standardized, a label that occurs once would escape the penalty and learn its row by heart.
+        standardization=False,
+    )
+    predicted = rows.withColumn("_predicted_score", F.lit(measured["median"]))
+    for miss in HALF_WEIGHT_MISSES:
+        weight = f"_trust / (1 + pow((_score - _predicted_score) / {miss}, 2)) AS _weight"
+        line = regression.fit(predicted.selectExpr("_features", "_score", weight))
+        predicted = line.transform(rows)
+    return PipelineModel([*encoding.stages, line])
+
+
+def _encoder() -> Pipeline:
+    labels = [f"_{column}" for column in CATEGORIES]
+    indexes = [f"{label}_index" for label in labels]
+    dummies = [f"{label}_dummies" for label in labels]
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCols=labels, outputCols=indexes, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexes, outputCols=dummies),
+            VectorAssembler(inputCols=["_size", "_size_squared", *dummies], outputCol="_features"),
+        ]
+    )
 
 
 def predict(model: PipelineModel, archetypes: DataFrame) -> DataFrame:

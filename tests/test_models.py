@@ -189,6 +189,17 @@ def test_energy_model_beats_the_mean_of_the_size_label(spark, data_dir):
     assert fmean(abs(r.predicted_kwh - r[2]) for r in held_out) <= fmean(map(abs, yardstick))
 
 
+def test_energy_model_shrugs_off_failed_simulations(spark, data_dir):
+    clean = read_table(spark, data_dir, "archetypes").where("out_annual_kwh IS NOT NULL")
+    spoiled = clean.withColumn("out_annual_kwh", F.expr("IF(bldg_id % 11 = 0, 0, out_annual_kwh)"))
+    error = "avg(abs(predicted_kwh - out_annual_kwh))"
+    usual, despite_failures = (
+        annual_energy.predict(annual_energy.fit(rows), clean).selectExpr(error).first()[0]
+        for rows in (clean, spoiled)
+    )
+    assert despite_failures < 1.1 * usual
+
+
 def test_energy_model_is_reusable_and_blind_to_test_labels(spark, small_data, tmp_path):
     changed = altered_copy(
         spark, small_data, tmp_path, ["archetypes"], "archetypes",
