@@ -1,16 +1,17 @@
 """Flattening of the roll: one row per building, and one row per single-family home."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatt.defaults import SINGLE_FAMILY
 from parcelwatt.functions.text import literal
-from parcelwatt.operators.filters import select_present
-from parcelwatt.operators.joins import join_lookup, union_all
+from parcelwatt.operators.filters import Labels, as_labels, select_present
+from parcelwatt.operators.joins import as_lookup, join_lookup, keep_keys, union_all
 from parcelwatt.operators.ranking import top_per_key
-from parcelwatt.operators.roll import Roll, first_records
+from parcelwatt.operators.roll import Roll, filter_zip, first_records
 
 # Detail codes: the floors from the ground up, all further floors in one, heating and cooling.
 NUMBERED_FLOORS = ("1ST", "2ND", "3RD", "4TH", "5TH")
@@ -156,6 +157,22 @@ def home_summary(roll: Roll, extended: bool = True) -> DataFrame:
     return select_present(properties.join(largest, "prop_id"), columns)
 
 
+def homes_in_zips(roll: Roll, zips: Labels) -> DataFrame:
+    """The rows of ``home_summary(roll)`` that lie in ``zips``, without summarizing all the others.
+
+    Unlike selecting the ZIPs first, this changes no home: records that are filed under a property
+    elsewhere still count, and a property keeps the ZIP of its first record.
+    """
+    if not as_labels(zips, "zips"):
+        return home_summary(roll)
+    owners = filter_zip(roll.sources.properties, zips).select("prop_id").distinct()
+    buildings = as_lookup(keep_keys(roll.sources.improvements, owners).select("imprv_id").distinct())
+    details = keep_keys(roll.sources.details, buildings)
+    attributes = keep_keys(roll.sources.attributes, as_lookup(details.select("imprv_det_id").distinct()))
+    relevant = replace(roll, sources=roll.sources._replace(details=details, attributes=attributes))
+    return filter_zip(home_summary(relevant), zips)
+
+
 def full_hierarchy(roll: Roll) -> DataFrame:
     """Every building of any type and every property, including those that nothing links to."""
     improvements = roll.improvements.selectExpr(

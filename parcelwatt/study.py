@@ -14,7 +14,7 @@ from parcelwatt.operators.comparison import compare
 from parcelwatt.operators.filters import Labels, as_labels, filter_labels
 from parcelwatt.operators.meters import year_pivot
 from parcelwatt.operators.profiles import zone_load
-from parcelwatt.operators.summaries import home_summary
+from parcelwatt.operators.summaries import homes_in_zips
 from parcelwatt.sources.catalog import open_catalog
 from parcelwatt.sources.simulations import read_archetypes, read_profiles
 from parcelwatt.storage.parquet import read_table
@@ -49,8 +49,7 @@ class Study:
     @cached_property
     def homes(self) -> DataFrame:
         """One row per single-family property."""
-        summary = home_summary(open_catalog(self.spark, self.data_dir))
-        return filter_labels(summary, "situs_zip", self.zips)
+        return homes_in_zips(open_catalog(self.spark, self.data_dir), self.zips)
 
     @cached_property
     def keyed_homes(self) -> DataFrame:

@@ -80,6 +80,12 @@ def test_summary_uses_the_first_record_within_the_selection(town):
     ]
 
 
+@pytest.mark.parametrize("code", ["78701", "78701-1234"])
+def test_homes_of_a_zip_are_rows_of_the_whole_summary(town, code):
+    whole = summaries.home_summary(town).where(f"situs_zip = '{code}'")
+    assert tuples(summaries.homes_in_zips(town, code)) == tuples(whole)
+
+
 def test_floor_summary(spark):
     records = [
         (1, "1ST", 1990, 800), (1, "1ST", 2005, 200), (1, "2ND", 1990, 500),
