@@ -1,7 +1,7 @@
 """Connected components and greedy one-to-one matching, for graphs of any size and shape.
 
 Neither algorithm gathers a component in one task. Both alternate between joins and work on
-batches of bounded size, and cut their lineage with a reliable checkpoint after every pass.
+batches of bounded size, and cut their lineage in the shared folder after every pass.
 """
 
 import sys
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelwatt.operators.joins import join_lookup, union_all
 from parcelwatt.operators.ranking import POSITION, Order, with_position
-from parcelwatt.storage.checkpoints import materialize, materialize_counted
+from parcelwatt.storage.checkpoints import materialize, materialize_as_table, materialize_counted
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(neighbouring.mapInArrow(_to_stars, "node bigint, root bigint"))
         if _are_stars(edges):
             return edges.distinct()
-        edges = _small_star(materialize(_large_star(edges)))
+        edges = _small_star(materialize_as_table(_large_star(edges)))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -102,11 +102,9 @@ def greedy_matching(
     )
     picked = []
     while True:
-        open_edges = materialize(_name_ends_by_first_edge(open_edges))
+        open_edges = materialize_as_table(_name_ends_by_first_edge(open_edges))
         blocks = open_edges.groupBy(F.shiftright(POSITION, block_bits))
-        picks = materialize(
-            blocks.applyInArrow(lambda block: _walk_block(block), open_edges.schema)
-        )
+        picks = materialize(blocks.applyInArrow(_walk_block, open_edges.schema))
         picked.append(picks.select(POSITION))
         for end in ("left_end", "right_end"):
             open_edges = open_edges.join(picks.select(end), end, "left_anti")

@@ -5,7 +5,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from parcelwatt.storage.folders import scratch_root
+from parcelwatt.storage.folders import output_folder, scratch_root
+from parcelwatt.storage.parquet import write_table
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -25,3 +26,12 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them in the same pass."""
     stored, measured = materialize_measured(rows, n_rows=F.count("*"))
     return stored, measured["n_rows"]
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` as Parquet in the shared folder. A loop must do so once in every pass.
+
+    A checkpoint keeps Spark's estimate of its size, which each join multiplies by itself. After a
+    dozen passes that number has millions of digits and planning stalls. A table has a true size.
+    """
+    return write_table(rows, output_folder(rows.sparkSession, None), "rows")

@@ -10,6 +10,11 @@ from tests.support import frame, tuples
 EDGES = "a bigint, b bigint"
 
 
+def assert_size_estimate_is_tame(result):
+    """An estimate that grew from pass to pass would stall planning on graphs that need many."""
+    assert result._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 1000
+
+
 def test_components_of_long_chains_and_hubs(spark, like_a_cluster, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     ids = random.Random(3).sample(range(-(10**12), 10**12), 1500)
@@ -22,7 +27,9 @@ def test_components_of_long_chains_and_hubs(spark, like_a_cluster, configure):
     ]
     components = [chain, sorted_chain, hub, *zip(pairs[::2], pairs[1::2], strict=True)]
     expected = [(node, min(c)) for c in components for node in c if node != min(c)]
-    assert sorted(tuples(connected_components(frame(spark, EDGES, edges * 2)))) == sorted(expected)
+    roots = connected_components(frame(spark, EDGES, edges * 2))
+    assert sorted(tuples(roots)) == sorted(expected)
+    assert_size_estimate_is_tame(roots)
 
 
 def walk(edges):
@@ -49,6 +56,7 @@ def test_matching_equals_a_sequential_walk(spark, name):
     edges = frame(spark, f"rank int, {EDGES}", GRAPHS[name])
     picked = greedy_matching(edges, ["a"], ["b"], ["rank", "a", "b"], block_bits=5)
     assert sorted(tuples(picked)) == walk(GRAPHS[name])
+    assert_size_estimate_is_tame(picked)
 
 
 def test_graphs_without_edges(spark):
