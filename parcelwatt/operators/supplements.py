@@ -14,7 +14,7 @@ from parcelwatt.operators.joins import as_lookup, forget_partitioning, keep_keys
 from parcelwatt.operators.ranking import top_per_key
 from parcelwatt.operators.roll import Roll, RollTables
 from parcelwatt.operators.summaries import floor_summary
-from parcelwatt.sources.exports import FEEDS, Export, Feed
+from parcelwatt.sources.exports import FEEDS, PROPERTIES, Export, Feed
 from parcelwatt.sources.landing import PROVENANCE
 
 
@@ -39,7 +39,7 @@ def restated_roll(export: Export, year: int = ROLL_YEAR) -> Roll:
 
     def last_statement(feed: Feed) -> DataFrame:
         records, _ = split_changes(export.parse(feed, PROVENANCE), feed, year)
-        if feed.ids == ("prop_id",):
+        if feed == PROPERTIES:
             return records
         last = records.groupBy("prop_id").agg(F.max("delivered_at").alias("delivered_at"))
         return keep_keys(records, last)

@@ -3,7 +3,7 @@
 Written as a join, this yields a row per weight and time, which is the readings multiplied by the
 number of ZIPs that use each profile. Instead the weights are divided into bands of bounded size
 and the readings into slots of time. A task holds one band, streams one slot's readings past it in
-time order, and emits only sums. Nothing is broadcast, and the product is never stored or shuffled.
+time order, and emits only sums. The product is never stored or shuffled.
 """
 
 import math
