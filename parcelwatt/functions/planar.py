@@ -14,6 +14,7 @@ from parcelwatt.functions.wkb import OPEN_PATH, Shapes
 
 # Edge pairs that are compared at once. This bounds a task's memory for shapes of any size.
 _PAIRS_AT_ONCE = 1 << 15
+_SPLITTER = 2.0**27 + 1
 
 
 class Edges(NamedTuple):
@@ -154,10 +155,22 @@ def _pairs_sharing_x(a: Edges, b: Edges, n_owners: int) -> Iterator[tuple[np.nda
 def _sides(edge: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the start and the end of ``edge`` lie: 1 left of ``line``, -1 right of it, 0 on it."""
     x, y, dx, dy = line[0], line[1], line[2] - line[0], line[3] - line[1]
-    return (
-        np.sign(_cross(dx, dy, edge[0] - x, edge[1] - y)),
-        np.sign(_cross(dx, dy, edge[2] - x, edge[3] - y)),
-    )
+    return _cross_sign(dx, dy, edge[0] - x, edge[1] - y), _cross_sign(dx, dy, edge[2] - x, edge[3] - y)
+
+
+def _cross_sign(ux: np.ndarray, uy: np.ndarray, vx: np.ndarray, vy: np.ndarray) -> np.ndarray:
+    """Rounding never swaps the two products, but it can make them equal; their errors then decide."""
+    cross = _cross(ux, uy, vx, vy)
+    tied = np.flatnonzero(cross == 0)
+    cross[tied] = _product_error(ux[tied], vy[tied]) - _product_error(uy[tied], vx[tied])
+    return np.sign(cross)
+
+
+def _product_error(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """What rounding takes from ``a * b``, found by halving both numbers' bits (Dekker, 1971)."""
+    a_high, b_high = (x * _SPLITTER - (x * _SPLITTER - x) for x in (a, b))
+    a_low, b_low = a - a_high, b - b_high
+    return a_high * b_high - a * b + a_high * b_low + a_low * b_high + a_low * b_low
 
 
 def _share_y(e: np.ndarray, f: np.ndarray) -> np.ndarray:

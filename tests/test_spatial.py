@@ -82,6 +82,13 @@ def test_contact_counts_and_holes_do_not(spark):
     )
 
 
+def test_a_miss_by_less_than_a_rounding_error_is_no_contact(spark):
+    tiny = 2.0**-30
+    edge = shapes_of(spark, "b", [line((0, 0), (1 + tiny, 1 + 2 * tiny))])
+    beside, halfway = point(1, 1 + tiny), point((1 + tiny) / 2, (1 + 2 * tiny) / 2)
+    assert tuples(spatial.overlap_join(shapes_of(spark, "a", [beside, halfway]), edge), "a") == [(1,)]
+
+
 @pytest.mark.parametrize("geoms", [[], UNREADABLE])
 def test_nothing_to_join(spark, geoms):
     sides = shapes_of(spark, "a", geoms), shapes_of(spark, "b", [FRAME])
