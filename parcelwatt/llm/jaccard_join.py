@@ -68,7 +68,7 @@ class JaccardJoin:
         schema = f"doc {DOC}, set_hash binary, size bigint, buckets array<bigint>"
         sketches = store(map_batches(keyed_texts(docs), _sketch, schema, n_words, banding))
         distinct = sketches.where("size > 0").groupBy("set_hash").agg(
-            _lowest("doc"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("buckets").alias("buckets")
+            _lowest("doc"), F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("size", "buckets"))
         )
         nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
         candidates = _with_partner_blocks(_lay_out(nodes, block_nodes))
@@ -108,7 +108,8 @@ class JaccardJoin:
     def leading_rows(self) -> DataFrame:
         """One row of ``docs`` for each class, unchanged: its leader, once even if that row repeats."""
         leaders = store(self.classes().where("doc = leader").select("doc"))
-        distinct = top_per_key(keyed_rows(self.docs), ["doc"], [F.xxhash64(F.col("row").dropFields("text").cast("string"))])
+        other_columns = F.col("row").dropFields("text").cast("string")
+        distinct = top_per_key(keyed_rows(self.docs), ["doc"], [F.xxhash64(other_columns)])
         return distinct.join(leaders.distinct(), "doc", "left_semi").select("row.*")
 
     def _verify(self, report: Callable[[pa.Table, Iterator[Links]], list], schema: str) -> DataFrame:

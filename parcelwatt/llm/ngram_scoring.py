@@ -33,6 +33,8 @@ BACKOFF_SHARE = 0.5
 MAX_MODEL_BROADCAST_BYTES = 256 << 20
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_QUESTIONS = "block bigint, shard int, keys array<bigint>"
+_ANSWERS = "block bigint, shard int, levels array<tinyint>, exact array<bigint>"
 _CHUNK_BYTES = 1 << 20
 _BLOCK_BYTES = 4 << 20
 
@@ -91,8 +93,7 @@ def _score_in_place(batches: Iterator[pa.RecordBatch], model: _Model, shared: Br
 def _score_by_shuffle(texts: DataFrame, counts: NgramCounts, model: _Model) -> DataFrame:
     """Each block of texts sends one list of distinct keys to each shard, and is scored from the answers."""
     blocks = store(map_batches(texts, _number_blocks, "doc_id bigint, text binary, block bigint"))
-    n_shards, questions = counts.n_shards, "block bigint, shard int, keys array<bigint>"
-    question_fields, score_fields = arrow_schema(questions), arrow_schema(_SCORES)
+    n_shards, question_fields, score_fields = counts.n_shards, arrow_schema(_QUESTIONS), arrow_schema(_SCORES)
 
     def ask(block: pa.Table) -> pa.Table:
         keys = np.sort(Ngrams.of(block["text"], model.order).keys, axis=None)
@@ -105,9 +106,9 @@ def _score_by_shuffle(texts: DataFrame, counts: NgramCounts, model: _Model) -> D
         found = tuple(flattened(in_order[name])[1].to_numpy() for name in ("levels", "exact"))
         return pa.table(model.score(block, lambda keys: found), schema=score_fields)
 
-    asked = union_all([counts.shards, blocks.groupBy("block").applyInArrow(ask, questions)])
+    asked = union_all([counts.shards, blocks.groupBy("block").applyInArrow(ask, _QUESTIONS)])
     queued = asked.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("block"))
-    answers = map_batches(queued, _answer, "block bigint, shard int, levels array<tinyint>, exact array<bigint>", n_shards)
+    answers = map_batches(queued, _answer, _ANSWERS, n_shards)
     return blocks.groupBy("block").cogroup(store(answers).groupBy("block")).applyInArrow(score, _SCORES)
 
 

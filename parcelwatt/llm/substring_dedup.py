@@ -92,7 +92,8 @@ def _covered(texts: DataFrame, length: int, reach: int, array_bytes: int) -> Dat
 
     located = join_lookup(candidates, found.withColumnRenamed("owner", "content"), "content", "inner")
     moved = "explode(transform(spans, s -> named_struct('start', start + s.start, 'end', start + s.end)))"
-    gathered = located.selectExpr("owner", f"{moved} AS span").groupBy("owner").agg(F.collect_set("span").alias("spans"))
+    spans = located.selectExpr("owner", f"{moved} AS span")
+    gathered = spans.groupBy("owner").agg(F.collect_set("span").alias("spans"))
     return map_batches(gathered, _merge, f"{owner}, spans {SPANS}")
 
 

@@ -95,10 +95,10 @@ def test_pieces_fill_their_sequences(spark, data_dir, rows):
 
 
 def test_repeated_substrings(spark, data_dir, rows):
-    expected = [
-        (doc_id, len(kept) + (n := sum(end - start for start, end in spans)), n, len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, spans, kept in cut_plainly(rows, 400)
-    ]
+    expected = []
+    for doc_id, spans, kept in cut_plainly(rows, 400):
+        n_removed = sum(end - start for start, end in spans)
+        expected.append((doc_id, len(kept) + n_removed, n_removed, len(spans), hashlib.sha256(kept).hexdigest()))
     assert_same_rows(tuples(jobs.repeated_substring_removal(spark, data_dir)), expected)
 
 

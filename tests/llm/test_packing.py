@@ -40,7 +40,8 @@ def test_encoding_by_word_gives_the_ids_of_the_tokenizer(encoder, tokenizer, tex
 
 def test_a_tokenizer_that_sees_case_and_spaces_gets_whole_texts():
     path, text = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "Hello  there, World"
-    assert unpacked(Encoder(path.read_text()).encode([text.encode()])[0]) == Tokenizer.from_file(str(path)).encode(text).ids
+    (ids,) = Encoder(path.read_text()).encode([text.encode()])
+    assert unpacked(ids) == Tokenizer.from_file(str(path)).encode(text).ids
 
 
 def test_patterns_are_all_exact_fills():

@@ -62,7 +62,8 @@ def test_the_threshold_is_exact_and_matches_stay_inside_documents(spark):
 @pytest.mark.parametrize(("length", "array_bytes"), [(400, 1 << 20), (60, 1500)])
 def test_matches_a_count_of_all_windows(spark, like_a_cluster, length, array_bytes):
     rng, passage = random.Random(5), prose(0, 300)
-    rows = [(n, prose(n, 20) + passage[rng.randrange(300) : rng.randrange(300, 1500)] + prose(-n, 9)) for n in range(1, 90)]
+    quotes = [passage[rng.randrange(300) : rng.randrange(300, 1500)] for _ in range(89)]
+    rows = [(n, prose(n, 20) + quote + prose(-n, 9)) for n, quote in enumerate(quotes, 1)]
     rows += [(100, "ab " * 900), (101, prose(7, 90) * 3), (102, prose(9100, 500)[700:2000]), *awkward_rows()]
     assert_same_rows(cut(spark, rows, length, array_bytes), cut_plainly(rows, length))
 
