@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from parcelwatt.llm.arrays import flattened, offsets_of, run_heads
-from parcelwatt.llm.tables import DOC, attach, keyed_texts, map_batches, store, store_lookup, text_bytes
+from parcelwatt.llm.tables import DOC, attach, keyed_texts, map_batches, store, text_bytes
 from parcelwatt.llm.texts import as_bytes, chunks
 from parcelwatt.operators.joins import join_lookup
 
@@ -47,8 +47,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
     streamed = store(map_batches(ranged, _stream, f"{_LINES}, decided boolean", min_documents))
     dropped = streamed.where("decided").unionByName(_settle(streamed.where("NOT decided"), min_documents))
     positions = dropped.groupBy("doc").agg(F.collect_set("position").alias("positions"))
-    bitmaps = map_batches(positions, _compress, f"doc {DOC}, n_dropped bigint, keep binary")
-    return store_lookup(bitmaps, F.length("keep"))
+    return store(map_batches(positions, _compress, f"doc {DOC}, n_dropped bigint, keep binary"))
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
