@@ -39,18 +39,16 @@ def split_pages(
 ) -> tuple[DataFrame, DataFrame]:
     """The features of the good pages, with WKB in ``geom``, and the bad pages.
 
-    A page is bad unless it is one complete JSON object with an array of features. Properties are
-    read as text and cast one by one, so a mistyped property costs only its own value.
+    A page is bad unless it is one complete JSON object with an array of features. Features are
+    parsed one by one and their properties cast one by one, so a mistyped one costs only its own values.
     """
-    members = _features(properties)
-    features = pages.select("delivered_at", "file_name", F.posexplode(members)).select(
+    members = _feature_texts()
+    listed = pages.select("delivered_at", "file_name", F.posexplode(members))
+    features = listed.withColumn("col", _feature(F.col("col"), properties)).select(
         "delivered_at",
         "file_name",
         (F.col("pos") + 1).alias("feature_no"),
-        *[
-            F.expr(f"try_cast(col.properties.{quoted(key)} AS {sql_type}) AS {quoted(column)}")
-            for key, column, sql_type in properties
-        ],
+        *[_typed(F.col("col.properties")[key], sql_type).alias(column) for key, column, sql_type in properties],
         F.col("col.geometry.type").alias("kind"),
         _polygons(F.col("col.geometry")).alias("polygons"),
     )
@@ -58,13 +56,21 @@ def split_pages(
     return features.withColumn("geom", geom).drop("kind", "polygons"), pages.where(members.isNull())
 
 
-def _features(properties: Sequence[Property]) -> Column:
-    keys = ", ".join(f"{quoted(p.key)}: string" for p in properties)
-    schema = f"""features array<struct<
-        geometry: struct<type: string, coordinates: string>, properties: struct<{keys}>>>"""
+def _feature_texts() -> Column:
     # from_json ignores text after the document; inside an array such text is a syntax error.
     nothing_follows = F.expr("json_array_length(concat('[', line_text, ', 0]')) = 2")
-    return F.when(nothing_follows, F.from_json("line_text", schema, _STRICT_JSON)["features"])
+    return F.when(nothing_follows, F.from_json("line_text", "features array<string>", _STRICT_JSON)["features"])
+
+
+def _feature(text: Column, properties: Sequence[Property]) -> Column:
+    keys = ", ".join(f"{quoted(p.key)}: string" for p in properties)
+    schema = f"geometry struct<type: string, coordinates: string>, properties struct<{keys}>"
+    return F.from_json(text, schema, _STRICT_JSON)
+
+
+def _typed(text: Column, sql_type: str) -> Column:
+    """JSON has one kind of number, so 7.0 is a whole number too."""
+    return (F.regexp_replace(text, r"\.0+$", "") if sql_type == "bigint" else text).try_cast(sql_type)
 
 
 def _polygons(geometry: Column) -> Column:
