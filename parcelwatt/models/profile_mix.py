@@ -82,15 +82,18 @@ def _solve_batch(products: pa.Array) -> pa.Array:
     return pa.array(fits, pa.struct(fields))
 
 
-def non_negative_least_squares(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
-    """The active-set method of Lawson and Hanson (1974), on normal equations."""
+def non_negative_least_squares(gram: np.ndarray, moments: np.ndarray, steps_per_weight: int = 10) -> np.ndarray:
+    """The active-set method of Lawson and Hanson (1974), on normal equations.
+
+    Raises an ArithmeticError if it has not reached the optimum after ``steps_per_weight`` steps a weight.
+    """
     weights = np.zeros(len(moments))
     negligible = 1e-12 * np.abs(moments).max(initial=0)
-    for _ in range(10 * len(moments)):
+    for _ in range(steps_per_weight * len(moments) + 1):
         gain = np.where(weights > 0, 0, moments - gram @ weights)
-        if gain.max() <= negligible:
-            break
-        free = weights > 0
+        if gain.max(initial=0) <= negligible:
+            return weights
+        before, free = weights, weights > 0
         free[gain.argmax()] = True
         while True:
             trial = np.zeros(len(moments))
@@ -102,5 +105,8 @@ def non_negative_least_squares(gram: np.ndarray, moments: np.ndarray) -> np.ndar
             reach = weights[negative] / (weights[negative] - trial[negative])
             weights = np.maximum(0, weights + reach.min() * (trial - weights))
             free[negative[reach.argmin()]] = False
+        # What gain is left can be below the precision of the solver; the weights then stand still.
+        if np.array_equal(trial, before):
+            return trial
         weights = trial
-    return weights
+    raise ArithmeticError("Non-negative least squares did not converge")
