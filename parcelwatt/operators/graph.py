@@ -92,14 +92,25 @@ def greedy_matching(
 ) -> DataFrame:
     """The edges that a walk along ``order`` picks when it takes each edge whose ends are both free.
 
-    The order is cut into blocks that are walked in parallel. A block leaves an edge open if its
-    fate hangs on an earlier block. Each pass settles the first block entirely and every edge that
-    is the first at both its ends, so few passes are needed even for long chains.
+    An edge that shares no end is picked at once. The others are sorted by connected component, cut
+    into blocks of bounded size and walked in parallel. A block leaves an edge open if its fate hangs
+    on an earlier block, so a component takes at most as many passes as it spans blocks.
     """
     ranked = with_position(edges, order)
-    open_edges = ranked.select(
-        POSITION, F.struct(*left).alias("left_end"), F.struct(*right).alias("right_end")
-    )
+    ends = ranked.select(POSITION, F.struct(*left).alias("left_end"), F.struct(*right).alias("right_end"))
+    named = materialize_as_table(_name_ends_by_first_edge(ends))
+    # Ends now bear the names of edges, so tying each edge to its two ends connects its component.
+    stars = connected_components(named.selectExpr(POSITION, "explode(array(left_end, right_end))"))
+    components = stars.union(stars.selectExpr("root AS node", "root").distinct()).toDF(POSITION, "component")
+    contested = named.join(components, POSITION).withColumnRenamed(POSITION, "rank")
+    contested = with_position(contested, ["component", "rank"])
+    picks = _walk(contested.select(POSITION, "left_end", "right_end"), block_bits)
+    passed_over = contested.join(picks, POSITION, "left_anti").select(F.col("rank").alias(POSITION))
+    return ranked.join(passed_over, POSITION, "left_anti").drop(POSITION)
+
+
+def _walk(open_edges: DataFrame, block_bits: int) -> DataFrame:
+    """The positions of the edges that are picked."""
     picked = []
     while True:
         open_edges = materialize_as_table(_name_ends_by_first_edge(open_edges))
@@ -110,7 +121,7 @@ def greedy_matching(
             open_edges = open_edges.join(picks.select(end), end, "left_anti")
         open_edges, n_open = materialize_counted(open_edges)
         if not n_open:
-            return ranked.join(union_all(picked), POSITION, "left_semi").drop(POSITION)
+            return union_all(picked)
 
 
 def _name_ends_by_first_edge(edges: DataFrame) -> DataFrame:

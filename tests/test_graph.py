@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from parcelwatt.operators import graph
 from parcelwatt.operators.graph import connected_components, greedy_matching
 from tests.support import frame, tuples
 
@@ -59,6 +60,15 @@ def test_matching_equals_a_sequential_walk(spark, name):
     assert_size_estimate_is_tame(picked)
 
 
+def test_short_chains_that_span_all_blocks_take_two_passes(spark, monkeypatch):
+    chains = [(n, 100 * chain + n // 2, 100 * chain + (n + 1) // 2) for chain in range(40) for n in range(chain % 14)]
+    passes, end_pass = [], graph.materialize_counted
+    monkeypatch.setattr(graph, "materialize_counted", lambda rows: passes.append(1) or end_pass(rows))
+    picked = greedy_matching(frame(spark, f"rank int, {EDGES}", chains), ["a"], ["b"], ["rank", "a"], block_bits=4)
+    assert sorted(tuples(picked)) == walk(chains)
+    assert len(passes) <= 2
+
+
 def test_graphs_without_edges(spark):
     nothing = frame(spark, EDGES, [])
     assert connected_components(nothing).count() == 0
