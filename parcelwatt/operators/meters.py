@@ -35,8 +35,10 @@ def year_pivot(
     ``baseline_kwh`` is the mean of those ``baseline_years`` that have a value at that time.
     """
     years = sorted({*years, *baseline_years})
+    # Only a plain range of times reaches the scan; the years in it may have gaps.
+    in_range = f"ts >= TIMESTAMP_NTZ '{years[0]:04d}-01-01' AND ts < TIMESTAMP_NTZ '{years[-1] + 1:04d}-01-01'"
     pivot = (
-        readings.where(F.col("zip").isNotNull() & F.year("ts").isin(years))
+        readings.where(F.col("zip").isNotNull() & F.expr(in_range) & F.year("ts").isin(years))
         .groupBy("zip", clock.time_of_year("ts").alias("time_of_year"))
         .agg(*[F.expr(f"sum(IF(year(ts) = {y}, kwh, NULL)) AS {year_column(y)}") for y in years])
     )

@@ -21,7 +21,7 @@ def zone_load(assignment: DataFrame, profiles: DataFrame) -> DataFrame:
 
     ``clean_kwh`` leaves out oversized homes, whose archetypes match poorly. A total is null unless
     every home in it has a reading, so a gap never passes for low demand. ``is_last`` marks the
-    ZIP's latest time.
+    ZIP's latest time; a ZIP has one row per time, however many homes it has.
     """
     weights, n_weights = materialize_counted(
         assignment.dropna(subset=["zip", "selected_bldg_id"])
@@ -31,17 +31,8 @@ def zone_load(assignment: DataFrame, profiles: DataFrame) -> DataFrame:
             F.count_if(F.col("area_bin") != OVERSIZED).alias("clean"),
         )
     )
-    last_times = profiles.groupBy("bldg_id").agg(F.max("ts").alias("last_ts"))
-    sizes = (
-        weights.join(last_times, "bldg_id", "left")
-        .groupBy("zip")
-        .agg(
-            F.sum("homes").alias("n_homes"),
-            F.sum("clean").alias("n_clean"),
-            F.max("last_ts").alias("last_ts"),
-        )
-    )
-    sums = weighted_sums(weights, n_weights, profiles.where("ts IS NOT NULL"))
+    sizes = weights.groupBy("zip").agg(F.sum("homes").alias("n_homes"), F.sum("clean").alias("n_clean"))
+    sums = weighted_sums(weights, n_weights, profiles)
     return sums.join(broadcast_if_small(sizes, n_weights), "zip").selectExpr(
         "zip",
         "ts",
@@ -49,7 +40,7 @@ def zone_load(assignment: DataFrame, profiles: DataFrame) -> DataFrame:
         "homes_covered AS n_covered",
         "IF(homes_covered = n_homes, homes_kwh, NULL) AS model_kwh",
         "IF(n_clean > 0 AND clean_covered = n_clean, clean_kwh, NULL) AS clean_kwh",
-        "ts = last_ts AS is_last",
+        "ts = max(ts) OVER (PARTITION BY zip) AS is_last",
     )
 
 

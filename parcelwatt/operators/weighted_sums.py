@@ -1,8 +1,9 @@
 """Weighted sums of many time series: a sparse matrix of weights times a matrix of readings.
 
 Written as a join, this yields a row per weight and time, which is the readings multiplied by the
-number of ZIPs that use each profile. Instead the weights are divided into bands of bounded size
-and the readings into slots of time. A task holds one band, streams one slot's readings past it in
+number of ZIPs that use each profile. Instead the weights are divided, by ZIP and by archetype,
+into bands of bounded size, and the readings into slots of time, as many as their number calls for.
+A task holds one band, streams one slot's readings past it in
 time order, and emits only sums. The product is never stored or shuffled.
 """
 
@@ -10,6 +11,7 @@ import math
 import sys
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,36 +19,59 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwatt.operators.joins import broadcast_if_small, join_lookup, union_all
+from parcelwatt.operators.joins import broadcast_if_small, union_all
 from parcelwatt.session import full_parallelism
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WEIGHTS_PER_BAND = 1_000_000
-# Every slot gets a copy of the weights. Beyond this many, copying costs more than it saves.
-MAX_SLOTS = 128
+# Every slot gets a copy of the weights, so a tile should have many more readings than weights.
+READINGS_PER_TILE = 8_000_000
+# Few readings are still spread over the cores, though over no more than this many.
+_MAX_SPARE_SLOTS = 128
 _TERMS_AT_ONCE = 1 << 16
 
 
+class Tiling(NamedTuple):
+    """Into how many parts the keys, the archetypes and the times are divided."""
+
+    key_parts: int
+    archetype_parts: int
+    slots: int
+
+    @classmethod
+    def choose(cls, n_bands: int, n_keys: int, n_archetypes: int, n_readings: int, n_cores: int) -> "Tiling":
+        """A reading is shuffled once per part of the keys, and a sum once per part of the archetypes.
+
+        The total is least when the two numbers of parts are in the ratio of keys to archetypes.
+        """
+        key_parts = min(n_bands, max(1, round(math.sqrt(n_bands * n_keys / n_archetypes))))
+        archetype_parts = math.ceil(n_bands / key_parts)
+        by_size = math.ceil(n_readings / archetype_parts / READINGS_PER_TILE)
+        return cls(key_parts, archetype_parts, max(by_size, math.ceil(min(n_cores, _MAX_SPARE_SLOTS) / n_bands)))
+
+
 def weighted_sums(
     weights: DataFrame, n_weights: int, readings: DataFrame, band_size: int = WEIGHTS_PER_BAND
 ) -> DataFrame:
-    """One row per ZIP and each time at which one of its archetypes has a row in ``readings``.
+    """One row per key and each time at which one of its archetypes has a row in ``readings``.
 
-    ``weights`` is a materialized table of ``n_weights`` rows: ``zip``, ``bldg_id`` and whole-number
-    weight columns. For each such column ``w``, the result has ``w_kwh``, the sum of weight times
-    kWh, and ``w_covered``, the sum of the weights whose archetype has a non-null reading.
+    ``weights`` is a materialized table of ``n_weights`` rows: a text key such as ``zip``, ``bldg_id``
+    and whole-number weight columns. For each such column ``w``, the result has ``w_kwh``, the sum of
+    weight times kWh, and ``w_covered``, the sum of the weights whose archetype has a non-null reading.
     """
-    names = weights.drop("zip", "bldg_id").columns
-    n_bands = max(1, math.ceil(n_weights / band_size))
-    n_slots = min(MAX_SLOTS, full_parallelism(weights.sparkSession))
+    key, *names = weights.drop("bldg_id").columns
+    weights, n_bands = weights.withColumnRenamed(key, "zip"), max(1, math.ceil(n_weights / band_size))
+    sides = weights.agg(*map(F.approx_count_distinct, ("zip", "bldg_id"))).first() if n_bands > 1 else (1, 1)
+    tiling = Tiling.choose(n_bands, *sides, readings.count(), full_parallelism(weights.sparkSession))
+    n_bands, n_slots = tiling.key_parts * tiling.archetype_parts, tiling.slots
 
-    banded = _in_bands(weights, n_bands, band_size)
+    banded = _in_bands(weights, tiling)
     needed = broadcast_if_small(banded.select("bldg_id", "band").distinct(), n_weights)
     tiles = union_all(
         [
             banded.selectExpr("*", f"explode(sequence(0, {n_slots - 1})) AS slot"),
-            readings.join(needed, "bldg_id").selectExpr(
+            readings.where("ts IS NOT NULL").join(needed, "bldg_id").selectExpr(
                 "bldg_id", "ts", "kwh", "band", f"pmod(hash(ts), {n_slots}) AS slot"
             ),
         ]
@@ -58,18 +83,16 @@ def weighted_sums(
         .sortWithinPartitions(F.asc_nulls_first("ts"))
         .mapInArrow(lambda tile: _sum_tile(tile, names), f"zip string, ts timestamp_ntz, {sum_columns}")
     )
-    if n_bands == 1:
-        return sums
-    return sums.groupBy("zip", "ts").agg(*[F.sum(c).alias(c) for c in sums.columns[2:]])
-
-
-def _in_bands(weights: DataFrame, n_bands: int, band_size: int) -> DataFrame:
-    """Add ``band``. A ZIP stays in one band unless it is too large for one."""
-    if n_bands == 1:
-        return weights.withColumn("band", F.lit(0))
-    pieces = weights.groupBy("zip").agg(F.ceil(F.count("*") / band_size).alias("pieces"))
-    band = f"pmod(hash(zip) + pmod(xxhash64(bldg_id), pieces), {n_bands}) AS band"
-    return join_lookup(weights, pieces, "zip").selectExpr(*weights.columns, band)
+    if tiling.archetype_parts > 1:
+        sums = sums.groupBy("zip", "ts").agg(*[F.sum(c).alias(c) for c in sums.columns[2:]])
+    return sums.withColumnRenamed("zip", key)
+
+
+def _in_bands(weights: DataFrame, tiling: Tiling) -> DataFrame:
+    """Add ``band``. A key has one weight per archetype at most, however many homes it stands for."""
+    key_part = f"pmod(xxhash64(zip), {tiling.key_parts})"
+    archetype_part = f"pmod(xxhash64(bldg_id), {tiling.archetype_parts})"
+    return weights.withColumn("band", F.expr(f"int({key_part} * {tiling.archetype_parts} + {archetype_part})"))
 
 
 def _sum_tile(tile: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:

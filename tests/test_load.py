@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from parcelwatt.operators import comparison, meters, profiles
 from parcelwatt.operators.resampling import period_means, period_totals
-from parcelwatt.operators.weighted_sums import weighted_sums
+from parcelwatt.operators.weighted_sums import READINGS_PER_TILE, Tiling, weighted_sums
 from parcelwatt.plans import load, load_sql
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, tuples
 
@@ -61,6 +61,12 @@ def test_weighted_sums_equal_the_plain_join(spark, configure, band_size):
     assert_same_rows(weighted_sums(weights, len(used), readings, band_size).collect(), expected.collect())
 
 
+def test_tiles_follow_the_sizes_of_both_sides_and_of_the_readings():
+    assert Tiling.choose(1, n_keys=100, n_archetypes=400, n_readings=1000, n_cores=8) == (1, 1, 8)
+    assert Tiling.choose(1, 100, 400, 5000 * READINGS_PER_TILE, n_cores=2) == (1, 1, 5000)
+    assert Tiling.choose(400, 30_000, 480_000, 8000 * READINGS_PER_TILE, n_cores=2) == (5, 80, 100)
+
+
 def test_years_share_one_calendar_with_a_leap_day(spark):
     readings = readings_of(
         spark,
