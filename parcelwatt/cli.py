@@ -4,6 +4,7 @@ import argparse
 import ast
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,9 @@ from parcelwatt.plans import (
     load,
     maps,
     matching,
+    publishing,
     quality,
+    refresh,
     report,
     streams,
     upserts,
@@ -22,14 +25,14 @@ from parcelwatt.plans import (
 from parcelwatt.session import build_session
 from parcelwatt.storage.parquet import write_table
 
-JOB_MODULES = (ingest, homes, quality, maps, matching, load, report, upserts, streams, learning)
+JOB_MODULES = (ingest, homes, quality, maps, publishing, matching, load, report, upserts, refresh, streams, learning)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All public functions of the job modules that start with ``(spark, data_dir)``, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -38,8 +41,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    available = jobs()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    available = jobs(modules)
     arguments = _parser(available).parse_args(argv)
     job, options = available[arguments.job], dict(arguments.set)
     if "output_dir" in inspect.signature(job).parameters:

@@ -1,6 +1,7 @@
 """The study that jobs run unless they are given other parameters."""
 
 ROLL_YEAR = 2023
+ENCODING = "UTF-8"
 SINGLE_FAMILY = "1 FAM DWELLING"
 
 COUNTY = "Larkmoor County"

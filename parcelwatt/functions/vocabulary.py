@@ -59,7 +59,7 @@ def bin_label(column: str, bins: Mapping[str, int | None]) -> Column:
 def translate(column: str, labels: Mapping[str, str]) -> Column:
     """The label for a code; null for any code that has none."""
     cases = " ".join(f"WHEN {literal(code)} THEN {literal(labels[code])}" for code in labels)
-    return F.expr(f"CASE {quoted(column)} {cases} END")
+    return F.expr(f"CASE {quoted(column)} {cases} END" if labels else "string(NULL)")
 
 
 def merge_labels(column: str, labels: Mapping[str, str]) -> Column:

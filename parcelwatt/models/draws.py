@@ -4,35 +4,47 @@ A home's usable candidates are those of its tier that have a load profile. Each
 draw one of them, uniformly and independently.
 """
 
-from collections.abc import Mapping
-from statistics import NormalDist
+import sys
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatt.defaults import SEED
 from parcelwatt.operators.archetypes import candidate_groups, number_candidates
-from parcelwatt.operators.joins import as_lookup, keep_keys
+from parcelwatt.operators.match_rules import DEFAULT_RULES, MatchRules
 from parcelwatt.operators.profiles import annual_energy
-from parcelwatt.session import full_parallelism
 from parcelwatt.storage.checkpoints import materialize
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # With 500 redraws, a quantile is off by 0.1 in probability less than once in 100,000 times.
 REDRAWS = 500
-# The constant of the Berry-Esseen inequality for unequal terms (Shevtsova, 2010), and the error
-# in probability up to which that inequality lets a normal distribution stand in for redraws.
-BERRY_ESSEEN = 0.56
-MAX_NORMAL_ERROR = 0.09
+HOMES_PER_LOT = 2000
+CANDIDATES_PER_LIST = 2000
 
 
-def usable_candidates(pool: DataFrame, profiles: DataFrame) -> DataFrame:
+def usable_candidates(pool: DataFrame, profiles: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """``group_id``, ``bldg_id`` and annual ``energy`` of the candidates that have a profile."""
-    return candidate_groups(pool).join(annual_energy(profiles), "bldg_id")
+    return candidate_groups(pool, rules).join(annual_energy(profiles), "bldg_id")
 
 
 def expected_energy(matched: DataFrame, usable: DataFrame) -> DataFrame:
     """The mean and standard deviation of each ZIP's energy over all possible draws."""
-    return _zone_moments(_with_moments(matched, usable)).drop("third_moment")
+    return (
+        _with_moments(matched, usable)
+        .groupBy("zip")
+        .agg(
+            F.count("n_usable").alias("n_homes"),
+            F.expr("count_if(n_usable IS NULL) AS n_left_out"),
+            F.sum("mean").alias("expected_kwh"),
+            F.sqrt(F.sum("variance")).alias("stddev_kwh"),
+        )
+        .where("n_homes > 0")
+    )
 
 
 def energy_bands(
@@ -44,67 +56,58 @@ def energy_bands(
 ) -> DataFrame:
     """Quantiles of each ZIP's energy over possible draws, in a column for each of ``levels``.
 
-    Where the total is provably close to normal, as in any ZIP with some hundreds of homes, they
-    follow from its moments. Only the remaining ZIPs are simulated, with repeatable hashed draws.
+    Every ZIP is redrawn ``redraws`` times. Homes of a ZIP that share their candidates are counted
+    first and redrawn together, so no row is made per home and redraw. The same seed repeats the result.
     """
     usable = materialize(usable)
-    homes = materialize(_with_moments(matched, usable))
-    is_normal = f"{BERRY_ESSEEN} * third_moment <= {MAX_NORMAL_ERROR} * pow(stddev_kwh, 3)"
-    zones = _zone_moments(homes)
-    to_simulate = keep_keys(homes, zones.where(f"NOT ({is_normal})").select("zip"))
-    simulated = (
-        _redrawn_totals(to_simulate, usable, seed, redraws)
-        .groupBy("zip")
-        .agg(F.expr("sort_array(collect_list(total)) AS totals"))
+    homes = _with_moments(matched, usable).where("n_usable IS NOT NULL")
+    alike = materialize(homes.groupBy("zip", "group_id", "n_usable").agg(F.count("*").alias("n_homes")))
+    lots = alike.selectExpr("*", f"explode(sequence(0, n_homes - 1, {HOMES_PER_LOT})) AS skipped").selectExpr(
+        "zip",
+        "group_id",
+        "n_usable",
+        f"least(n_homes - skipped, {HOMES_PER_LOT}) AS n_homes",
+        f"shiftrightunsigned(xxhash64({int(seed)}L, zip, group_id, skipped), 1) AS seed",
     )
-
-    def quantile(level: float) -> str:
-        normal = f"expected_kwh + stddev_kwh * {NormalDist().inv_cdf(level)!r}D"
-        # Rounding hides the order in which the totals were added up.
-        return f"round(coalesce(totals[{int(level * redraws)}], {normal}), 6)"
-
-    quantiles = [f"{quantile(level)} AS {name}" for name, level in levels.items()]
-    return zones.join(simulated, "zip", "left").selectExpr("zip", "n_homes", *quantiles)
+    redrawn = (
+        lots.join(_energy_lists(usable), "group_id")
+        .hint("rebalance", "zip")
+        .sortWithinPartitions("zip")
+        .mapInArrow(lambda batches: _redraw(batches, redraws), "zip string, totals array<double>")
+        .select("zip", F.posexplode("totals").alias("redraw", "total"))
+        .groupBy("zip", "redraw")
+        .agg(F.sum("total").alias("total"))
+    )
+    totals = F.sort_array(F.collect_list("total"))
+    # Rounding hides the order in which the totals were added up.
+    quantiles = [F.round(totals[min(int(p * redraws), redraws - 1)], 6).alias(name) for name, p in levels.items()]
+    sizes = alike.groupBy("zip").agg(F.sum("n_homes").alias("n_homes"))
+    return sizes.join(redrawn.groupBy("zip").agg(*quantiles), "zip")
 
 
 def _with_moments(matched: DataFrame, usable: DataFrame) -> DataFrame:
-    """Add the moments of the home's draw; the third absolute one is bounded by the even ones."""
-    kurtosis = "IF(min(energy) < max(energy), kurtosis(energy) + 3, 0)"
+    """Add the number of usable candidates, and the mean and variance of the home's draw."""
     one_row_per_group = usable.groupBy("group_id").agg(
-        F.count("*").alias("n_usable"),
-        F.avg("energy").alias("mean"),
-        F.var_pop("energy").alias("variance"),
-        F.expr(f"pow(var_pop(energy), 1.5) * sqrt({kurtosis}) AS third_moment"),
+        F.count("*").alias("n_usable"), F.avg("energy").alias("mean"), F.var_pop("energy").alias("variance")
     )
-    homes = matched.where("zip IS NOT NULL").select("prop_id", "zip", "group_id")
+    homes = matched.where("zip IS NOT NULL").select("zip", "group_id")
     return homes.join(F.broadcast(one_row_per_group), "group_id", "left")
 
 
-def _zone_moments(homes: DataFrame) -> DataFrame:
-    return (
-        homes.groupBy("zip")
-        .agg(
-            F.count("n_usable").alias("n_homes"),
-            F.expr("count_if(n_usable IS NULL) AS n_left_out"),
-            F.sum("mean").alias("expected_kwh"),
-            F.sqrt(F.sum("variance")).alias("stddev_kwh"),
-            F.sum("third_moment").alias("third_moment"),
-        )
-        .where("n_homes > 0")
-    )
+def _energy_lists(usable: DataFrame) -> DataFrame:
+    """The ``energies`` of each group in lists of bounded length, which begin at candidate ``first``."""
+    first = F.expr(f"(candidate_no - 1) DIV {CANDIDATES_PER_LIST} * {CANDIDATES_PER_LIST} AS first")
+    energies = F.expr("sort_array(collect_list(struct(candidate_no, energy))).energy AS energies")
+    return number_candidates(usable).groupBy("group_id", first).agg(energies)
 
 
-def _redrawn_totals(homes: DataFrame, usable: DataFrame, seed: int, redraws: int) -> DataFrame:
-    candidates = as_lookup(
-        number_candidates(usable).selectExpr("group_id", "int(candidate_no) AS candidate_no", "energy")
-    )
-    pick = f"int(pmod(xxhash64({int(seed)}L, prop_id, redraw), n_usable)) + 1 AS candidate_no"
-    return (
-        homes.where("n_usable IS NOT NULL")
-        .repartitionByRange(full_parallelism(homes.sparkSession), "zip", "prop_id")
-        .selectExpr("*", f"explode(sequence(1, {redraws})) AS redraw")
-        .selectExpr("zip", "redraw", "group_id", pick)
-        .join(candidates, ["group_id", "candidate_no"])
-        .groupBy("zip", "redraw")
-        .agg(F.sum("energy").alias("total"))
-    )
+def _redraw(batches: Iterator[pa.RecordBatch], redraws: int) -> Iterator[pa.RecordBatch]:
+    """A lot of homes makes the same picks beside each list of its candidates, and adds those in the list."""
+    for batch in batches:
+        totals = {}
+        for lot, listed in zip(batch.drop_columns("energies").to_pylist(), batch["energies"], strict=True):
+            picks = np.random.default_rng(lot["seed"]).integers(lot["n_usable"], size=(redraws, lot["n_homes"]))
+            energies = np.concatenate([[0], listed.values, [0]]).take(picks - lot["first"] + 1, mode="clip")
+            totals[lot["zip"]] = totals.get(lot["zip"], 0) + energies.sum(axis=1)
+        if totals:
+            yield pa.record_batch({"zip": list(totals), "totals": list(totals.values())})

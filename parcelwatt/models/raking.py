@@ -6,29 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatt.functions.text import literal
-from parcelwatt.operators.archetypes import AREA, VINTAGE, MatchKey
+from parcelwatt.operators.match_rules import AREA, DEFAULT_RULES, VINTAGE, MatchKey, MatchRules
 from parcelwatt.session import on_all_cores
 
 SWEEPS = 20
 
 
-def rake(homes: DataFrame, pool: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
+def rake(homes: DataFrame, pool: DataFrame, sweeps: int = SWEEPS, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """``cell_weight`` for each ZIP and each pair of vintage and size that both it and the pool have.
 
     A sweep scales the cells to the ZIP's homes per vintage, then to its homes per size. Homes and
     pool are first counted into one small matrix per ZIP, so all sweeps run in a single expression
     instead of two shuffles each.
     """
+    vintages, areas = rules.labels[VINTAGE], rules.labels[AREA]
     counts = (
-        pool.where(F.col(VINTAGE.archetype).isin(VINTAGE.labels))
-        .where(F.col(AREA.archetype).isin(AREA.labels))
+        pool.where(F.col(VINTAGE.archetype).isin(vintages))
+        .where(F.col(AREA.archetype).isin(areas))
         .groupBy(AREA.archetype, VINTAGE.archetype)
         .count()
     )
     cells = {(area, vintage): n for area, vintage, n in counts.collect()}
     pool_matrix = _array(
-        _array(f"{cells.get((area, vintage), 0)}L" for vintage in VINTAGE.labels)
-        for area in AREA.labels
+        _array(f"{cells.get((area, vintage), 0)}L" for vintage in vintages)
+        for area in areas
     )
     start = f"""zip_with({pool_matrix}, per_area, (cells, a) ->
         zip_with(cells, per_vintage, (n, v) -> IF(a > 0 AND v > 0, double(n), 0D)))"""
@@ -42,23 +43,23 @@ def rake(homes: DataFrame, pool: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     return (
         homes.where("zip IS NOT NULL")
         .groupBy("zip")
-        .agg(_targets(VINTAGE).alias("per_vintage"), _targets(AREA).alias("per_area"))
+        .agg(_targets(VINTAGE, vintages).alias("per_vintage"), _targets(AREA, areas).alias("per_area"))
         .transform(on_all_cores, "zip")
         .selectExpr("zip", f"posexplode({raked}) AS (a, weights)")
         .selectExpr("zip", "a", "posexplode(weights) AS (v, cell_weight)")
         .where("cell_weight > 0")
         .selectExpr(
             "zip",
-            f"{_array(map(literal, VINTAGE.labels))}[v] AS vintage",
-            f"{_array(map(literal, AREA.labels))}[a] AS area_bin",
+            f"{_array(map(literal, vintages))}[v] AS vintage",
+            f"{_array(map(literal, areas))}[a] AS area_bin",
             f"{pool_matrix}[a][v] AS n_archetypes",
             "cell_weight",
         )
     )
 
 
-def _targets(key: MatchKey) -> Column:
-    return F.expr(_array(f"count_if({key.home} = {literal(label)})" for label in key.labels))
+def _targets(key: MatchKey, labels: Iterable[str]) -> Column:
+    return F.expr(_array(f"count_if({key.home} = {literal(label)})" for label in labels))
 
 
 def _array(members: Iterable[str]) -> str:

@@ -1,20 +1,18 @@
 """Matching of real homes to simulated buildings, the archetypes."""
 
-from collections.abc import Sequence
-from itertools import accumulate
-from operator import mul
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from parcelwatt import defaults
-from parcelwatt.functions import vocabulary
 from parcelwatt.functions.text import literal, quoted
 from parcelwatt.operators.filters import select_present
-from parcelwatt.operators.joins import join_lookup, union_all
+from parcelwatt.operators.joins import broadcast_if_small, join_lookup, keep_keys, union_all
+from parcelwatt.operators.match_rules import DEFAULT_RULES, MATCH_KEYS, ROOF, MatchRules
 from parcelwatt.operators.ranking import number_rows, running_totals, top_per_key
-from parcelwatt.operators.summaries import FLOOR_CODES
+from parcelwatt.session import concurrently
 from parcelwatt.storage.checkpoints import materialize
 
 # What the pool keeps of an archetype.
@@ -26,40 +24,6 @@ POOL_COLUMNS = (
 INPUT_PREFIX = "in_"
 
 
-class MatchKey(NamedTuple):
-    """A home's column, the archetype column it is compared with, and all labels a home can have."""
-
-    home: str
-    archetype: str
-    labels: Sequence[str]
-
-
-VINTAGE = MatchKey("vintage", "in_vintage", list(vocabulary.VINTAGES))
-STORIES = MatchKey(
-    "num_floors", "in_geometry_stories", [str(n) for n in range(len(FLOOR_CODES) + 1)]
-)
-AREA = MatchKey("area_bin", "in_geometry_floor_area", list(vocabulary.AREA_BINS))
-FOUNDATION = MatchKey(
-    "foundation_type",
-    "in_geometry_foundation_type",
-    sorted(set(vocabulary.FOUNDATION_TYPES.values())),
-)
-ROOF = MatchKey("roof_material", "in_roof_material", list(vocabulary.ROOF_MATERIALS.values()))
-MATCH_KEYS = (VINTAGE, STORIES, AREA, FOUNDATION, ROOF)
-# The place value of each key's digit in a code, and the number of codes: 12,000.
-*_PLACES, _N_CODES = accumulate((len(key.labels) + 1 for key in MATCH_KEYS), mul, initial=1)
-
-# The keys on which home and archetype must agree, from the closest match to the last resort.
-TIERS = (
-    (VINTAGE, STORIES, AREA, FOUNDATION, ROOF),
-    (VINTAGE, STORIES, AREA, ROOF),
-    (VINTAGE, STORIES, AREA, FOUNDATION),
-    (VINTAGE, STORIES, AREA),
-    (VINTAGE, AREA),
-    (VINTAGE,),
-)
-
-
 def of_state(archetypes: DataFrame, state: str = defaults.STATE) -> DataFrame:
     return archetypes.where(F.col("in_state") == state)
 
@@ -76,74 +40,38 @@ def pool_members(
     )
 
 
-def prepare_pool(members: DataFrame) -> DataFrame:
-    """The columns that matching needs, with the kinds of tile roof merged."""
-    return select_present(members.withColumn(ROOF.archetype, _merged_roof()), POOL_COLUMNS)
-
+def prepare_pool(members: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
+    """The columns that matching needs, with roofs merged that the roll does not tell apart."""
+    return select_present(members.withColumn(ROOF.archetype, rules.archetype_roof()), POOL_COLUMNS)
 
-def _merged_roof() -> Column:
-    return vocabulary.merge_labels(ROOF.archetype, vocabulary.MERGED_ROOFS)
 
-
-def with_match_keys(homes: DataFrame) -> DataFrame:
+def with_match_keys(homes: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """The homes that can be matched, labelled. A year of 0 means that it is unknown."""
-    return with_labels(homes.where("yr_built != 0"))
+    return with_labels(homes.where("yr_built != 0"), rules)
 
 
-def with_labels(homes: DataFrame) -> DataFrame:
+def with_labels(homes: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Add each home's ``zip``, and its vintage, size, foundation and roof in archetype terms."""
-    return homes.withColumns(
-        {
-            "zip": F.col("situs_zip"),
-            VINTAGE.home: vocabulary.bin_label("yr_built", vocabulary.VINTAGES),
-            AREA.home: vocabulary.bin_label("main_area", vocabulary.AREA_BINS),
-            FOUNDATION.home: vocabulary.translate("foundation", vocabulary.FOUNDATION_TYPES),
-            ROOF.home: vocabulary.translate("roof_covering", vocabulary.ROOF_MATERIALS),
-        }
-    )
-
-
-def _code_sql(side: str) -> str:
-    """All five labels of a home or an archetype as one number, with a digit for each key.
-
-    The digit is 0 for a label that is null or that no home can have. There are thus only
-    ``_N_CODES`` codes however large the tables are, and anything keyed by code can be broadcast.
-    """
-    digits = []
-    for key, place in zip(MATCH_KEYS, _PLACES, strict=True):
-        cases = (f"WHEN {literal(label)} THEN {n * place}" for n, label in enumerate(key.labels, 1))
-        digits.append(f"CASE string({getattr(key, side)}) {' '.join(cases)} ELSE 0 END")
-    return " + ".join(digits)
-
-
-def _by_tier(coded: DataFrame) -> DataFrame:
-    """One row per ``tier`` whose labels are all known; ``group_id`` is the code of just those."""
-    digits = {
-        key.home: f"nullif(int(_code DIV {place}) % {len(key.labels) + 1}, 0) * {place}"
-        for key, place in zip(MATCH_KEYS, _PLACES, strict=True)
-    }
-    ids = (f"{n}, " + " + ".join(digits[key.home] for key in keys) for n, keys in enumerate(TIERS, 1))
-    stacked = coded.selectExpr("*", f"stack({len(TIERS)}, {', '.join(ids)}) AS (tier, group_id)")
-    return stacked.where("group_id IS NOT NULL")
+    return homes.withColumns({"zip": F.col("situs_zip"), **rules.home_labels()})
 
 
-def candidate_groups(pool: DataFrame) -> DataFrame:
+def candidate_groups(pool: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """``group_id`` and ``bldg_id``: each archetype under the group it belongs to in each tier."""
-    coded = pool.selectExpr("bldg_id", f"{_code_sql('archetype')} AS _code")
-    return _by_tier(coded).select("group_id", "bldg_id")
+    coded = pool.selectExpr("bldg_id", f"{rules.code_sql('archetype')} AS _code")
+    return rules.by_tier(coded).select("group_id", "bldg_id")
 
 
-def match_tiers(homes: DataFrame, pool: DataFrame) -> DataFrame:
+def match_tiers(homes: DataFrame, pool: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Add to each keyed home its first ``tier`` with candidates, ``n_candidates`` and ``group_id``.
 
     The fallback is worked out once for every possible combination of labels. Homes then only look
     up theirs: they are neither shuffled nor multiplied by their candidates.
     """
-    sizes = candidate_groups(pool).groupBy("group_id").agg(F.count("*").alias("n_candidates"))
-    codes = homes.sparkSession.range(_N_CODES, numPartitions=1).selectExpr("int(id) AS _code")
+    sizes = candidate_groups(pool, rules).groupBy("group_id").agg(F.count("*").alias("n_candidates"))
+    codes = homes.sparkSession.range(rules.n_codes, numPartitions=1).selectExpr("int(id) AS _code")
     first_tiers = (
-        _by_tier(codes)
-        .join(F.broadcast(sizes), "group_id")
+        rules.by_tier(codes)
+        .join(broadcast_if_small(sizes, rules.n_codes), "group_id")
         .groupBy("_code")
         .agg(
             F.min("tier").alias("tier"),
@@ -152,8 +80,8 @@ def match_tiers(homes: DataFrame, pool: DataFrame) -> DataFrame:
         )
     )
     return (
-        homes.withColumn("_code", F.expr(_code_sql("home")))
-        .join(F.broadcast(first_tiers), "_code", "left")
+        homes.withColumn("_code", F.expr(rules.code_sql("home")))
+        .join(broadcast_if_small(first_tiers, rules.n_codes), "_code", "left")
         .selectExpr(
             *map(quoted, homes.columns),
             "tier",
@@ -168,33 +96,71 @@ def number_candidates(groups: DataFrame) -> DataFrame:
     return number_rows(groups, ["group_id"], ["bldg_id"], "candidate_no")
 
 
-def assign(homes: DataFrame, pool: DataFrame, seed: int = defaults.SEED) -> DataFrame:
+def assign(
+    homes: DataFrame, pool: DataFrame, seed: int = defaults.SEED, rules: MatchRules = DEFAULT_RULES
+) -> DataFrame:
     """Match keyed homes and draw each one's ``selected_bldg_id`` from its candidates.
 
     The draw is a hash of seed and property id, so it depends on neither row order nor partitioning
     and a retried task repeats it. A home without candidates keeps its row and draws nothing.
     """
     ticket = f"bigint(conv(left(md5(concat('{int(seed)}:', string(prop_id))), 8), 16, 10))"
-    drawn = match_tiers(homes, pool).withColumn(
+    drawn = match_tiers(homes, pool, rules).withColumn(
         "candidate_no", F.expr(f"try_mod({ticket}, n_candidates) + 1")
     )
-    candidates = number_candidates(candidate_groups(pool))
+    candidates = number_candidates(candidate_groups(pool, rules))
     return join_lookup(drawn, candidates, ["group_id", "candidate_no"]).selectExpr(
         *map(quoted, homes.columns), "tier", "n_candidates", "bldg_id AS selected_bldg_id"
     )
 
 
-def candidate_sets(matched: DataFrame, pool: DataFrame) -> DataFrame:
+def compare_rules(
+    homes: DataFrame,
+    members: DataFrame,
+    energies: DataFrame,
+    rule_sets: Mapping[str, MatchRules],
+    seed: int = defaults.SEED,
+) -> DataFrame:
+    """Each ZIP's matches and annual energy under each named rule set; changes count against the first."""
+    if not rule_sets:
+        raise ValueError("Give at least one rule set")
+    facts = ("prop_id", "situs_zip", "yr_built", "num_floors", "main_area", "foundation", "roof_covering")
+    homes = materialize(homes.select(*facts))
+
+    def assign_under(name: str) -> DataFrame:
+        rules = rule_sets[name]
+        assigned = assign(with_match_keys(homes, rules), prepare_pool(members, rules), seed, rules)
+        is_full = F.col("tier").isin(rules.tiers_with(*MATCH_KEYS)).alias("is_full")
+        return assigned.where("zip IS NOT NULL").select(
+            F.lit(name).alias("rule_set"), "zip", "prop_id", F.col("selected_bldg_id").alias("bldg_id"), is_full
+        )
+
+    assignments = concurrently(homes.sparkSession, assign_under, rule_sets)
+    compared = union_all(assignments).join(assignments[0].selectExpr("prop_id", "bldg_id AS first_id"), "prop_id")
+    return (
+        join_lookup(compared, energies, "bldg_id")
+        .groupBy("rule_set", "zip")
+        .agg(
+            F.count("*").alias("n_homes"),
+            F.count("bldg_id").alias("n_assigned"),
+            F.count_if("is_full").alias("n_full_match"),
+            F.expr("count_if(NOT bldg_id <=> first_id) AS n_changed"),
+            F.count("energy").alias("n_covered"),
+            F.sum("energy").alias("annual_kwh"),
+        )
+    )
+
+
+def candidate_sets(matched: DataFrame, pool: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """The members of each set of candidates that is in use, with the number of homes sharing it.
 
     A set is named by its tier and labels; labels that the tier ignores are null.
     """
     labels = []
     for key in MATCH_KEYS:
-        tiers = [number for number, tier in enumerate(TIERS, 1) if key in tier]
-        labels.append(F.when(F.col("tier").isin(tiers), F.col(key.home)).alias(key.home))
+        labels.append(F.when(F.col("tier").isin(rules.tiers_with(key)), F.col(key.home)).alias(key.home))
     in_use = matched.groupBy("group_id", "tier", *labels).agg(F.count("*").alias("n_homes"))
-    members = candidate_groups(pool).join(F.broadcast(in_use), "group_id")
+    members = candidate_groups(pool, rules).join(broadcast_if_small(in_use, rules.n_codes), "group_id")
     return members.select(*in_use.drop("group_id").columns, "bldg_id")
 
 
@@ -260,9 +226,9 @@ def nearest_by_area(homes: DataFrame, pool: DataFrame, n: int = 3) -> DataFrame:
     return join_lookup(homes, closest, size, "inner").selectExpr("prop_id", "inline(closest)")
 
 
-def varying_inputs(members: DataFrame) -> DataFrame:
+def varying_inputs(members: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """The input columns on which archetypes still differ when they agree on all match keys."""
-    keys = [_merged_roof() if key is ROOF else F.col(key.archetype) for key in MATCH_KEYS]
+    keys = [rules.archetype_roof() if key is ROOF else F.col(key.archetype) for key in MATCH_KEYS]
     inputs = [column for column in members.columns if column.startswith(INPUT_PREFIX)]
     labelled = members.withColumn("labels", F.array(*keys)).where(
         "forall(labels, label -> label IS NOT NULL)"
@@ -282,6 +248,26 @@ def varying_inputs(members: DataFrame) -> DataFrame:
     )
 
 
+def differing_inputs(lists: DataFrame, archetypes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The input values that tell listed archetypes apart.
+
+    ``lists`` has a row per ``bldg_id`` and list, which ``keys`` name. Each row is repeated for every
+    input that has two non-null values in its list, with ``column_name`` and the archetype's own
+    ``text_value`` or ``number_value``.
+    """
+    inputs = [field for field in archetypes.schema if field.name.startswith(INPUT_PREFIX)]
+    as_text, as_number = "{}, string({}), double(NULL)", "{}, string(NULL), double({})"
+    values = ", ".join(
+        (as_number if isinstance(f.dataType, NumericType) else as_text).format(literal(f.name), quoted(f.name))
+        for f in inputs
+    )
+    cells = join_lookup(materialize(lists), archetypes, "bldg_id", "inner").selectExpr(
+        *lists.columns, f"stack({len(inputs)}, {values}) AS (column_name, text_value, number_value)"
+    )
+    varies = F.expr("min(text_value) != max(text_value) OR min(number_value) != max(number_value) AS varies")
+    return keep_keys(cells, cells.groupBy(*keys, "column_name").agg(varies).where("varies").drop("varies"))
+
+
 def type_counts(archetypes: DataFrame, large_sqft: float = 4000) -> DataFrame:
     """Each city's archetypes by type, and how many the three type schemes describe differently."""
     schemes = [f"in_geometry_building_type_{scheme}" for scheme in ("height", "recs", "acs")]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatt.functions.text import quoted
+from parcelwatt.session import local_rows
 
 Labels = str | Sequence[str] | None
 
@@ -32,6 +33,15 @@ def lookup_by_key(rows: DataFrame, key: str, ids: int | Iterable[int]) -> DataFr
     return rows.where(F.col(key).isin(list(ids) if isinstance(ids, Iterable) else [ids]))
 
 
+def keep_listed(rows: DataFrame, key: str, values: Sequence) -> DataFrame:
+    """Like ``lookup_by_key``, for a list too long to write into a plan. The scan gets the list's range."""
+    if not values:
+        return rows.where("false")
+    listed = local_rows(rows.sparkSession, zip(values), rows.select(key).schema)
+    in_range = rows.where(F.col(key).between(min(values), max(values)))
+    return in_range.join(F.broadcast(listed), key, "left_semi").selectExpr(*map(quoted, rows.columns))
+
+
 def names_where(conditions: Mapping[str, Column | str]) -> Column:
     """The names of the conditions, given as columns or SQL, that a row meets."""
     tests = {name: F.expr(c) if isinstance(c, str) else c for name, c in conditions.items()}

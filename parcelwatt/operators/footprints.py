@@ -8,7 +8,8 @@ from parcelwatt.operators.graph import connected_components, greedy_matching
 from parcelwatt.operators.joins import common_keys, join_lookup, keep_keys, union_all
 from parcelwatt.operators.ranking import top_per_key
 from parcelwatt.operators.roll import filter_building_type
-from parcelwatt.operators.spatial import overlap_join, with_measures
+from parcelwatt.operators.spatial import near, overlap_join, with_measures
+from parcelwatt.operators.validation import require_unique
 from parcelwatt.session import run_together
 from parcelwatt.storage.checkpoints import materialize
 
@@ -34,15 +35,21 @@ def building_shapes(footprints: DataFrame) -> DataFrame:
     return tagged_buildings(footprints).select(*BUILDING_KEY, "geom").distinct()
 
 
-def parcel_pieces(parcels: DataFrame) -> DataFrame:
-    """The distinct shapes of each property, each under the lowest feature id that has it."""
+def parcel_pieces(parcels: DataFrame, *keys: str) -> DataFrame:
+    """The distinct shapes of each property, per value of ``keys``, each under the lowest feature id that has it."""
     return (
         parcels.where("prop_id IS NOT NULL")
-        .groupBy("prop_id", "geom")
+        .groupBy(*keys, "prop_id", "geom")
         .agg(F.min("objectid").alias("objectid"))
     )
 
 
+def surroundings(footprints: DataFrame, parcels: DataFrame, homes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shapes that can decide the links of ``homes``: buildings on their land, and all land under these."""
+    buildings = materialize(near(tagged_buildings(footprints).drop("building"), keep_keys(parcels, homes)))
+    return buildings, materialize(near(parcels.select("objectid", "prop_id", "geom"), buildings))
+
+
 def home_ids(properties: DataFrame, improvements: DataFrame) -> DataFrame:
     """The properties on the roll that have a single-family house."""
     return common_keys(properties, filter_building_type(improvements, SINGLE_FAMILY), "prop_id")
@@ -54,18 +61,21 @@ def overlaps(footprints: DataFrame, parcels: DataFrame) -> DataFrame:
     The share is 0 for mere contact and null for a building without area. ``building_area`` is the
     whole footprint's, and ``objectid`` names the parcel's piece that holds the most of it.
     """
-    by_piece = overlap_join(building_shapes(footprints), parcel_pieces(parcels))
+    return _shares(overlap_join(building_shapes(footprints), parcel_pieces(parcels)))
+
+
+def _shares(by_piece: DataFrame, *keys: str) -> DataFrame:
     share = F.try_divide(F.sum("common_area"), F.max("left_area"))
-    return by_piece.groupBy(*BUILDING_KEY, "prop_id").agg(
+    return by_piece.groupBy(*keys, *BUILDING_KEY, "prop_id").agg(
         F.round(share, SHARE_DECIMALS).alias(SHARE),
         F.max("left_area").alias("building_area"),
         F.expr("min(struct(-common_area, objectid)).objectid AS objectid"),
     )
 
 
-def best_parcels(pairs: DataFrame) -> DataFrame:
-    """For each building with area, the parcel that holds the most of it."""
-    return top_per_key(pairs.dropna(subset=SHARE), BUILDING_KEY, [F.desc(SHARE), "prop_id"])
+def best_parcels(pairs: DataFrame, *keys: str) -> DataFrame:
+    """For each building with area, per value of ``keys``, the parcel that holds the most of it."""
+    return top_per_key(pairs.dropna(subset=SHARE), [*keys, *BUILDING_KEY], [F.desc(SHARE), "prop_id"])
 
 
 def best_buildings(pairs: DataFrame) -> DataFrame:
@@ -78,6 +88,19 @@ def link_homes(pairs: DataFrame, homes: DataFrame) -> DataFrame:
     return best_buildings(best_parcels(pairs)).join(homes, "prop_id", "left_semi")
 
 
+def link_homes_by_zone(buildings: DataFrame, parcels: DataFrame, homes: DataFrame) -> DataFrame:
+    """``link_homes`` within each ``zip`` of features listed by zone; ``n_buildings`` were a parcel's choices."""
+    pieces = parcel_pieces(parcels, "zip").withColumnRenamed("zip", "parcel_zip")
+    by_piece = overlap_join(buildings.select("zip", *BUILDING_KEY, "geom"), pieces).where("zip = parcel_zip")
+    best = F.min(F.struct(-F.col(SHARE), *BUILDING_KEY, SHARE))
+    chosen = (
+        best_parcels(_shares(by_piece, "zip"), "zip")
+        .groupBy("zip", "prop_id")
+        .agg(*(best[column].alias(column) for column in LINK_COLUMNS[1:]), F.count("*").alias("n_buildings"))
+    )
+    return keep_keys(chosen, homes)
+
+
 def link_homes_by_size(pairs: DataFrame, homes: DataFrame) -> DataFrame:
     """Like ``link_homes``, but a parcel takes its largest building, so a shed cannot win."""
     by_size = F.struct(-F.round("building_area", AREA_DECIMALS), *BUILDING_KEY, SHARE)
@@ -112,12 +135,13 @@ def links_with_shapes(footprints: DataFrame, parcels: DataFrame, homes: DataFram
     """The links of ``link_homes`` with ``footprint_geom`` and ``parcel_geom``.
 
     Of a parcel in several pieces, that is the piece ``objectid`` on which the building stands.
-    Shapes are attached last, so that ranking moves only ids.
+    Shapes are attached last, after a check that the links are one-to-one, so that both move only ids.
     """
     pieces = parcels.selectExpr("objectid", "geom AS parcel_geom")
     buildings = footprints.selectExpr(*BUILDING_KEY, "geom AS footprint_geom")
+    links = link_homes(overlaps(footprints, parcels), homes).select(*LINK_COLUMNS, "objectid")
     return (
-        link_homes(overlaps(footprints, parcels), homes)
+        require_unique(links, ["prop_id"], BUILDING_KEY)
         .join(pieces.dropDuplicates(["objectid"]), "objectid", "left")
         .join(buildings.dropDuplicates(BUILDING_KEY), BUILDING_KEY, "left")
         .select(*LINK_COLUMNS, "objectid", "parcel_geom", "footprint_geom")

@@ -6,6 +6,7 @@ many cells, each with only its local edges, so a ZIP area that holds a third of
 neither a hot key nor carried along whole with each of them.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from parcelwatt.functions import geometry
 from parcelwatt.functions.geometry import BOUNDS
 from parcelwatt.functions.grid import LEVEL_STEP, Grid
-from parcelwatt.operators.joins import salted_join
+from parcelwatt.operators.joins import as_lookup, salted_join, union_all
 from parcelwatt.session import concurrently
 from parcelwatt.storage.checkpoints import materialize_measured
 
@@ -22,6 +23,9 @@ DEFAULT_GRID = Grid()
 MAX_BROADCAST_BYTES = 64 << 20
 # What a strip takes in a join besides its edges: ids, bounds and cell.
 _STRIP_OVERHEAD_BYTES = 160
+# ``near`` works with cells of at least this size, about 400 m, and at most so many across a shape.
+_NEAR_CELL = 2.0**-8
+_NEAR_SPAN = 64
 _CELL = ["venue", "grid_x", "grid_y"]
 
 
@@ -34,11 +38,12 @@ class _Side(NamedTuple):
 
 
 class _Venue(NamedTuple):
-    """A grid level on which strips are paired, and the levels of each side that take part."""
+    """A grid level on which strips are paired, the levels of each side that take part, and whose level it is."""
 
     level: int
     a: list[int]
     b: list[int]
+    host: str
 
 
 def overlap_join(left: DataFrame, right: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
@@ -52,7 +57,7 @@ def overlap_join(left: DataFrame, right: DataFrame, grid: Grid = DEFAULT_GRID) -
     venues = _venues(a.levels, b.levels)
     a_cells, b_cells = _in_cells(a, "a", venues, grid), _in_cells(b, "b", venues, grid)
     if min(a.n_bytes, b.n_bytes) * len(venues) > MAX_BROADCAST_BYTES:
-        neighbours = salted_join(a_cells, b_cells, _CELL)
+        neighbours = salted_join(*_without_idle_visitors(a_cells, b_cells, venues), _CELL)
     elif a.n_bytes < b.n_bytes:
         neighbours = F.broadcast(a_cells).join(b_cells, _CELL)
     else:
@@ -84,6 +89,35 @@ def with_measures(shapes: DataFrame, *fields: str) -> DataFrame:
     return measured.select(*shapes.columns, *[f"_measures.{field}" for field in fields or "*"])
 
 
+def readable(shapes: DataFrame) -> DataFrame:
+    """The rows whose ``geom`` is a shape."""
+    return with_measures(shapes, "geom_type").where("geom_type IS NOT NULL").drop("geom_type")
+
+
+def near(shapes: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``shapes`` whose bounds meet those of one of ``others``, and a few more from close by.
+
+    It narrows a large map to the surroundings of a small selection in one scan. Only the grid cells
+    that the selection covers are looked up.
+    """
+    extent = "greatest(xmax - xmin, ymax - ymin)"
+    boxes = with_measures(others.select("geom"), *BOUNDS).drop("geom").dropna()
+    boxes, measured = materialize_measured(boxes, extent=F.expr(f"max({extent})"))
+    cell = 2.0 ** math.ceil(math.log2(max(_NEAR_CELL, (measured["extent"] or 0) / _NEAR_SPAN)))
+    xmin, ymin, xmax, ymax = (f"floor({bound} / {cell!r}D)" for bound in BOUNDS)
+    # A shape smaller than a cell is looked up by its lower left corner, which can lie one cell off.
+    covered = boxes.selectExpr("*", f"explode(sequence({xmin} - 1, {xmax})) AS _x").selectExpr(
+        "_x", f"explode(sequence({ymin} - 1, {ymax})) AS _y", "true AS _covered"
+    )
+    return (
+        with_measures(shapes, *BOUNDS)
+        .selectExpr("*", f"{xmin} AS _x", f"{ymin} AS _y")
+        .join(as_lookup(covered.distinct()), ["_x", "_y"], "left")
+        .where(f"_covered OR {extent} >= {cell!r}D")
+        .select(shapes.columns)
+    )
+
+
 def envelopes(shapes: DataFrame) -> DataFrame:
     """Replace each shape by the smallest axis-parallel rectangle around all its parts."""
     bounded = with_measures(shapes, *BOUNDS)
@@ -108,8 +142,8 @@ def _venues(a_levels: list[int], b_levels: list[int]) -> list[_Venue]:
     The two sides receive their visitors at separate venues. Otherwise the small shapes of both
     sides would come together in one coarse cell and all be compared with each other.
     """
-    hosted_by_a = [_Venue(n, [n], [m for m in b_levels if m <= n]) for n in a_levels]
-    hosted_by_b = [_Venue(n, [m for m in a_levels if m < n], [n]) for n in b_levels]
+    hosted_by_a = [_Venue(n, [n], [m for m in b_levels if m <= n], "a") for n in a_levels]
+    hosted_by_b = [_Venue(n, [m for m in a_levels if m < n], [n], "b") for n in b_levels]
     return [venue for venue in hosted_by_a + hosted_by_b if venue.a and venue.b]
 
 
@@ -132,3 +166,19 @@ def _in_cells(side: _Side, name: str, venues: list[_Venue], grid: Grid) -> DataF
             "explode(sequence(floor(strip.ymin / cell), floor(strip.ymax / cell))) AS grid_y",
         )
     )
+
+
+def _without_idle_visitors(a_cells: DataFrame, b_cells: DataFrame, venues: list[_Venue]) -> list[DataFrame]:
+    """Drop the visits to coarse cells in which the host has nothing, before they are shuffled.
+
+    One long parcel then draws only its neighbours to its level, not every shape of the other side.
+    """
+    sides = {"a": a_cells, "b": b_cells}
+    coarse = {number: venue for number, venue in enumerate(venues) if min(venue.a + venue.b) < venue.level}
+    if not coarse:
+        return list(sides.values())
+    hosted = {name: [number for number, venue in coarse.items() if venue.host == name] for name in sides}
+    occupied = union_all(cells.where(F.col("venue").isin(hosted[name])).select(_CELL) for name, cells in sides.items())
+    occupied = as_lookup(occupied.distinct().withColumn("_occupied", F.lit(True)))
+    is_wanted = F.col("_occupied") | ~F.col("venue").isin(list(coarse))
+    return [cells.join(occupied, _CELL, "left").where(is_wanted).drop("_occupied") for cells in sides.values()]

@@ -11,7 +11,8 @@ from parcelwatt.functions.text import literal
 from parcelwatt.operators.filters import Labels, as_labels, select_present
 from parcelwatt.operators.joins import as_lookup, join_lookup, keep_keys, union_all
 from parcelwatt.operators.ranking import top_per_key
-from parcelwatt.operators.roll import Roll, filter_zip, first_records
+from parcelwatt.operators.roll import Roll, RollTables, filter_zip, first_records
+from parcelwatt.storage.checkpoints import materialize
 
 # Detail codes: the floors from the ground up, all further floors in one, heating and cooling.
 NUMBERED_FLOORS = ("1ST", "2ND", "3RD", "4TH", "5TH")
@@ -165,12 +166,26 @@ def homes_in_zips(roll: Roll, zips: Labels) -> DataFrame:
     """
     if not as_labels(zips, "zips"):
         return home_summary(roll)
-    owners = filter_zip(roll.sources.properties, zips).select("prop_id").distinct()
-    buildings = as_lookup(keep_keys(roll.sources.improvements, owners).select("imprv_id").distinct())
-    details = keep_keys(roll.sources.details, buildings)
-    attributes = keep_keys(roll.sources.attributes, as_lookup(details.select("imprv_det_id").distinct()))
-    relevant = replace(roll, sources=roll.sources._replace(details=details, attributes=attributes))
-    return filter_zip(home_summary(relevant), zips)
+    owners = as_lookup(filter_zip(roll.sources.properties, zips).select("prop_id").distinct())
+    return filter_zip(homes_of_properties(roll, owners), zips)
+
+
+def homes_of_properties(roll: Roll, owners: DataFrame) -> DataFrame:
+    """The rows of ``home_summary(roll)`` for a lookup of property ids.
+
+    All four tables are narrowed before anything is ranked. Besides the owners, only the properties
+    under which records of their buildings are filed stay, since they decide whether these count.
+    """
+
+    def ids(key: str, *tables: DataFrame) -> DataFrame:
+        return as_lookup(union_all(table.select(key) for table in tables).distinct())
+
+    properties, improvements, details, attributes = roll.sources
+    details = materialize(keep_keys(details, ids("imprv_id", keep_keys(improvements, owners))))
+    attributes = materialize(keep_keys(attributes, ids("imprv_det_id", details)))
+    involved = ids("prop_id", owners, details, attributes, keep_keys(improvements, ids("imprv_id", attributes)))
+    narrowed = RollTables(keep_keys(properties, involved), keep_keys(improvements, involved), details, attributes)
+    return keep_keys(home_summary(replace(roll, sources=narrowed)), owners)
 
 
 def full_hierarchy(roll: Roll) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatt.defaults import ROLL_YEAR
-from parcelwatt.operators.joins import as_lookup, forget_partitioning, keep_keys, union_all
+from parcelwatt.functions.text import quoted
+from parcelwatt.operators.joins import as_lookup, forget_partitioning, join_lookup, keep_keys, union_all
 from parcelwatt.operators.ranking import top_per_key
 from parcelwatt.operators.roll import Roll, RollTables
 from parcelwatt.operators.summaries import floor_summary
-from parcelwatt.sources.exports import FEEDS, PROPERTIES, Export, Feed
+from parcelwatt.sources.exports import ATTRIBUTES, FEEDS, PROPERTIES, Export, Feed
 from parcelwatt.sources.landing import PROVENANCE
 
 
@@ -34,25 +35,49 @@ def newest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str] = PROVEN
     return top_per_key(rows, keys, [F.desc_nulls_last(column) for column in recency])
 
 
+def last_statement(records: DataFrame, feed: Feed, year: int = ROLL_YEAR) -> DataFrame:
+    """The table that a feed's delivered records add up to, when each delivery restates its properties."""
+    usable, _ = split_changes(records, feed, year)
+    if feed == PROPERTIES:
+        usable = usable.withColumn("rec_no", F.col("line_no"))
+    else:
+        usable = keep_keys(usable, usable.groupBy("prop_id").agg(F.max("delivered_at").alias("delivered_at")))
+    if feed != ATTRIBUTES:
+        usable = newest(usable, feed.ids[-1:])
+    return usable.drop(*PROVENANCE).withColumn("prop_val_yr", F.col("prop_val_yr").cast("int"))
+
+
 def restated_roll(export: Export, year: int = ROLL_YEAR) -> Roll:
-    """The roll that the deliveries add up to, when each restates its properties in full."""
-
-    def last_statement(feed: Feed) -> DataFrame:
-        records, _ = split_changes(export.parse(feed, PROVENANCE), feed, year)
-        if feed == PROPERTIES:
-            return records
-        last = records.groupBy("prop_id").agg(F.max("delivered_at").alias("delivered_at"))
-        return keep_keys(records, last)
-
-    properties, improvements, details, attributes = map(last_statement, FEEDS)
-    tables = (
-        newest(properties, ["prop_id"]).withColumn("rec_no", F.col("line_no")),
-        newest(improvements, ["imprv_id"]),
-        newest(details, ["imprv_det_id"]),
-        attributes,
-    )
-    roll_year = F.col("prop_val_yr").cast("int")
-    return Roll(RollTables(*[t.drop(*PROVENANCE).withColumn("prop_val_yr", roll_year) for t in tables]))
+    """The roll that all deliveries of an export add up to."""
+    return Roll(RollTables(*(last_statement(export.parse(feed, PROVENANCE), feed, year) for feed in FEEDS)))
+
+
+def with_restatement(stored: DataFrame, restated: DataFrame, feed: Feed) -> DataFrame:
+    """``stored`` with a ``last_statement`` in place of all rows of its properties and of its record ids."""
+    kept = stored
+    for key in dict.fromkeys(["prop_id"] if feed == ATTRIBUTES else ["prop_id", feed.ids[-1]]):
+        kept = join_lookup(kept, restated.select(key).distinct(), key, "left_anti")
+    return _in_columns_of(restated, stored).unionByName(kept)
+
+
+def affected_properties(stored: RollTables, delivered: RollTables) -> DataFrame:
+    """The ids of all properties whose summary the delivered records can change.
+
+    These are more than the records name: a record can be filed under another property than its
+    building, and it counts only while that property is a home too.
+    """
+
+    def named(key: str) -> list[DataFrame]:
+        return [table for table in delivered if key in table.columns]
+
+    def ids(key: str, *found: DataFrame) -> DataFrame:
+        return as_lookup(union_all(table.select(key) for table in (*named(key), *found)).distinct())
+
+    owners = ids("prop_id", keep_keys(stored.improvements, ids("imprv_id")))
+    buildings = ids("imprv_id", keep_keys(stored.improvements, owners))
+    details = ids("imprv_det_id", *(keep_keys(stored.attributes, keys) for keys in (owners, buildings)))
+    described = ids("imprv_id", *(keep_keys(stored.details, keys) for keys in (owners, details)))
+    return ids("prop_id", keep_keys(stored.improvements, described))
 
 
 def without_provenance(rows: DataFrame) -> DataFrame:
@@ -67,11 +92,14 @@ def without_provenance(rows: DataFrame) -> DataFrame:
 
 def as_stored(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """The original rows of a table in the columns and types of its changes, marked as kept."""
-    columns = [
-        (F.col(name) if name in rows.columns else F.lit(None)).cast(sql_type).alias(name)
-        for name, sql_type in changes.dtypes
-    ]
-    return rows.select(*columns).withColumn("outcome", F.lit("kept"))
+    return _in_columns_of(rows, changes).withColumn("outcome", F.lit("kept"))
+
+
+def _in_columns_of(rows: DataFrame, model: DataFrame) -> DataFrame:
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(f"CAST({quoted(c) if c in present else 'NULL'} AS {sql_type}) AS {quoted(c)}" for c, sql_type in model.dtypes)
+    )
 
 
 def as_changes(rows: DataFrame) -> DataFrame:

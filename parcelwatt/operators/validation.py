@@ -12,6 +12,7 @@ from parcelwatt.operators.joins import as_lookup, join_lookup, union_all
 from parcelwatt.operators.ranking import number_rows
 from parcelwatt.operators.roll import Roll
 from parcelwatt.operators.summaries import ATTRIBUTE_OWNER, FLOOR_CODES
+from parcelwatt.session import concurrently
 from parcelwatt.sources.exports import FEEDS, Export
 from parcelwatt.storage.checkpoints import materialize
 
@@ -22,8 +23,8 @@ def require_unique(rows: DataFrame, *keys: Sequence[str]) -> DataFrame:
     Otherwise raises a ValueError with an example.
     """
     rows = materialize(rows)
-    for key in keys:
-        repeated = rows.groupBy(*key).count().where("count > 1").first()
+    found = concurrently(rows.sparkSession, lambda key: rows.groupBy(*key).count().where("count > 1").first(), keys)
+    for key, repeated in zip(keys, found, strict=True):
         if repeated is not None:
             raise ValueError(f"Expected one row per {', '.join(key)}, but found {repeated.asDict()}")
     return rows

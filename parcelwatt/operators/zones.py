@@ -61,5 +61,18 @@ def check_address_zips(properties: DataFrame, parcels: DataFrame, zones: DataFra
     )
 
 
+def layer_contents(features: DataFrame, layers: DataFrame) -> DataFrame:
+    """For each ``zip`` and ``layer_name`` of ``layers``: the number, size, kinds and bounds of its ``features``."""
+    contents = with_measures(features).groupBy(layers.columns).agg(
+        F.count("*").alias("n_features"),
+        F.sum("n_points").alias("n_points"),
+        F.sum("n_holes").alias("n_holes"),
+        F.array_join(F.sort_array(F.collect_set("geom_type")), ",").alias("geom_types"),
+        *(F.min(bound).alias(bound) for bound in ("xmin", "ymin")),
+        *(F.max(bound).alias(bound) for bound in ("xmax", "ymax")),
+    )
+    return layers.join(contents, layers.columns, "left").fillna(0, ["n_features", "n_points", "n_holes"])
+
+
 def _outlines(zones: DataFrame) -> DataFrame:
     return on_all_cores(zones.select("zip", "geom"), "zip")

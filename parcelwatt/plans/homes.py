@@ -12,9 +12,9 @@ from parcelwatt.operators.profiling import stack_named
 from parcelwatt.operators.ranking import number_rows
 from parcelwatt.operators.roll import records_per_property
 from parcelwatt.operators.validation import require_unique
-from parcelwatt.sources.catalog import ROLL_TABLES, open_catalog, write_catalog
+from parcelwatt.sources.catalog import ROLL_TABLES, open_catalog, read_roll_table, write_catalog
 from parcelwatt.storage.folders import output_folder
-from parcelwatt.storage.parquet import read_table, write_table
+from parcelwatt.storage.parquet import write_table
 
 HOME_FILTERS = {
     "on_street": "situs_street_suffix = 'ST'",
@@ -65,7 +65,7 @@ def building_floor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per building of any type that has a floor or HVAC record.
     """
-    return summaries.floor_summary(read_table(spark, data_dir, "roll_details"))
+    return summaries.floor_summary(read_roll_table(spark, data_dir, "roll_details"))
 
 
 def detail_attribute_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def lookup_property_details(spark: SparkSession, data_dir: str, *, top: int = 10
     any list of ids.
     """
     most_valuable = (
-        read_table(spark, data_dir, "roll_properties")
+        read_roll_table(spark, data_dir, "roll_properties")
         .where("appraised_val IS NOT NULL")
         .groupBy("prop_id")
         .agg(F.max("appraised_val").alias("appraised_val"))
@@ -152,7 +152,7 @@ def lookup_property_details(spark: SparkSession, data_dir: str, *, top: int = 10
     ids = [row.prop_id for row in most_valuable]
     values = F.lit([row.appraised_val for row in most_valuable]).cast("array<bigint>")
     rank = F.array_position(F.lit(ids).cast("array<bigint>"), F.col("prop_id")).cast("int")
-    return lookup_by_key(read_table(spark, data_dir, "roll_details"), "prop_id", ids).select(
+    return lookup_by_key(read_roll_table(spark, data_dir, "roll_details"), "prop_id", ids).select(
         rank.alias("value_rank"),
         "prop_id",
         F.element_at(values, rank).alias("appraised_val"),

@@ -1,9 +1,13 @@
-"""From delivered text files to typed, stored tables."""
+"""From delivered text files to typed, stored tables.
+
+``encoding`` is that of raw files; one that does not fit fails the job. Export records are stored with
+their delivery, file and line, so that ``open_catalog`` can tell which of them are still in force.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwatt.defaults import ROLL_YEAR
+from parcelwatt.defaults import ENCODING, ROLL_YEAR
 from parcelwatt.functions.geometry import BOUNDS
 from parcelwatt.operators.profiling import fill_profile, stack_named
 from parcelwatt.operators.spatial import with_measures
@@ -14,65 +18,69 @@ from parcelwatt.sources import exports
 from parcelwatt.sources.catalog import write_catalog
 from parcelwatt.sources.exports import Export, Feed
 from parcelwatt.sources.geojson import split_pages
-from parcelwatt.sources.landing import PROVENANCE, of_feeds, read_lines
+from parcelwatt.sources.landing import FILES_PER_LOAD, PROVENANCE, delivered_files, read_lines
 from parcelwatt.sources.meter_files import split_meter_lines
 from parcelwatt.storage.folders import output_folder
 from parcelwatt.storage.ledger import LedgerTable
 from parcelwatt.storage.parquet import table_path, write_table, write_tables
 
-FILES_PER_LOAD = 1000
-
 
-def ingest_properties(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_properties(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, encoding: str = ENCODING
+) -> DataFrame:
     """Store the property export without its owner, agent and tax-detail fields.
 
     One row per line that is not blank, repeats included. The layout gives names, places and types;
     a field that is empty, cut off or no valid number is null and costs the row nothing else.
     """
-    return _ingest_feed(spark, data_dir, output_dir, exports.PROPERTIES)
+    return _ingest_feed(spark, data_dir, output_dir, exports.PROPERTIES, encoding)
 
 
 def ingest_improvements(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, encoding: str = ENCODING
 ) -> DataFrame:
     """Store the building export, typed by its layout.
 
     One row per line that is not blank. In amounts, a minus sign inside the zero padding is dropped.
     """
-    return _ingest_feed(spark, data_dir, output_dir, exports.IMPROVEMENTS)
+    return _ingest_feed(spark, data_dir, output_dir, exports.IMPROVEMENTS, encoding)
 
 
-def ingest_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_details(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, encoding: str = ENCODING
+) -> DataFrame:
     """Store the export of floors and other features.
 
     This feed has a fixed layout of 122 characters. Codes keep their leading zeros, numbers lose
     their fractions, and amounts are not repaired.
     """
-    return _ingest_feed(spark, data_dir, output_dir, exports.DETAILS)
+    return _ingest_feed(spark, data_dir, output_dir, exports.DETAILS, encoding)
 
 
-def ingest_attributes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_attributes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, encoding: str = ENCODING
+) -> DataFrame:
     """Store the export of building attributes, typed by its layout.
 
     One row per line that is not blank. Codes stay text, so 'NA' and '08' survive.
     """
-    return _ingest_feed(spark, data_dir, output_dir, exports.ATTRIBUTES)
+    return _ingest_feed(spark, data_dir, output_dir, exports.ATTRIBUTES, encoding)
 
 
-def _ingest_feed(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:
-    records = Export.open(spark, data_dir, feed, numbered=False).parse(feed)
-    return write_table(records, output_folder(spark, output_dir), feed.table)
+def _ingest_feed(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed, encoding: str) -> DataFrame:
+    records = Export.open(spark, data_dir, feed, encoding=encoding).parse(feed, PROVENANCE)
+    return write_table(records, output_folder(spark, output_dir), feed.table).drop(*PROVENANCE)
 
 
 def ingest_properties_all_fields(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, encoding: str = ENCODING
 ) -> DataFrame:
     """Store the property export at full width, and report how well each field is filled.
 
     One row per stored field, with its type and its number of non-null values. It shows which
     optional fields are worth keeping.
     """
-    export = Export.open(spark, data_dir, exports.PROPERTIES, numbered=False)
+    export = Export.open(spark, data_dir, exports.PROPERTIES, numbered=False, encoding=encoding)
     records = export.parse(exports.PROPERTIES, all_fields=True)
     stored = write_table(records, output_folder(spark, output_dir), "properties_all_fields")
     return fill_profile(stored).withColumnRenamed("column_name", "field_name")
@@ -84,20 +92,22 @@ def ingest_export_resumable(
     output_dir: str | None = None,
     *,
     files_per_load: int = FILES_PER_LOAD,
+    encoding: str = ENCODING,
 ) -> DataFrame:
     """Load the export files that the catalog in ``output_dir`` lacks, and report on each file.
 
-    The job can be stopped and run again at any time, also after new files have arrived.
+    The job can be stopped and run again at any time, also after new files have arrived. It opens
+    no finished file, and a stop costs at most ``files_per_load`` files of each feed.
     """
-    export = Export.open(spark, data_dir)
-    catalog = output_folder(spark, output_dir)
+    layouts, catalog = exports.export_layouts(spark, data_dir), output_folder(spark, output_dir)
 
     def load(feed: Feed) -> DataFrame:
-        table = LedgerTable(spark, table_path(catalog, feed.table), "file_name", files_per_load)
-        table.load(
-            of_feeds(export.lines, feed.name),
-            lambda lines: Export(lines, export.layouts).parse(feed, PROVENANCE),
-        )
+        def records(files: list[str]) -> DataFrame:
+            lines = read_lines(spark, data_dir, feed.name, encoding=encoding, files=files)
+            return Export(lines, layouts).parse(feed, PROVENANCE)
+
+        table = LedgerTable(spark, table_path(catalog, feed.table))
+        table.load(delivered_files(spark, data_dir, feed.name).select("file_name").distinct(), records, files_per_load)
         counts = table.read().groupBy("file_name").agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("prop_id").alias("n_properties"),
@@ -113,7 +123,12 @@ def ingest_export_resumable(
 
 
 def summary_from_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = ROLL_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int = ROLL_YEAR,
+    encoding: str = ENCODING,
 ) -> DataFrame:
     """Go from export text to a stored catalog and the stored summary of its homes.
 
@@ -121,7 +136,7 @@ def summary_from_export(
     stored roll is not read.
     """
     folder = output_folder(spark, output_dir)
-    roll = write_catalog(restated_roll(Export.open(spark, data_dir), year), folder)
+    roll = write_catalog(restated_roll(Export.open(spark, data_dir, encoding=encoding), year), folder)
     return write_table(home_summary(roll, extended=False), folder, "home_summary")
 
 
@@ -146,14 +161,14 @@ def ingest_parcel_pages(
 
 
 def ingest_meter_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, encoding: str = ENCODING
 ) -> DataFrame:
     """Store the readings of all meter CSV files as one series; set unreadable lines aside.
 
     One row per line with a valid time; a value that is no number is null. All other lines but
     blanks and headers go to ``quarantined_meter_lines``.
     """
-    readings, bad_lines = split_meter_lines(read_lines(spark, data_dir, "METER_CSV"))
+    readings, bad_lines = split_meter_lines(read_lines(spark, data_dir, "METER_CSV", encoding=encoding))
     stored, _ = write_tables(
         output_folder(spark, output_dir),
         meter_file_readings=readings,

@@ -114,13 +114,13 @@ def _restated(records: str, ids: str, one_per: str | None = None) -> str:
                QUALIFY row_number() OVER (PARTITION BY {one_per} {NEWEST_FIRST}) = 1"""
 
 
-SUMMARY_FROM_EXPORT = f"""
-WITH new_properties AS ({_restated(PROPERTY_RECORDS, "prop_id", "prop_id")}),
+RESTATED_TABLES = f"""
+new_properties AS ({_restated(PROPERTY_RECORDS, "prop_id", "prop_id")}),
 new_improvements AS ({_restated(IMPROVEMENT_RECORDS, "prop_id + imprv_id", "imprv_id")}),
 new_details AS ({_restated(DETAIL_RECORDS, "prop_id + imprv_id + imprv_det_id", "imprv_det_id")}),
 new_attributes AS ({_restated(ATTRIBUTE_RECORDS, "prop_id + imprv_id + imprv_det_id")})
-SELECT {BASE_COLUMNS} FROM ({summary_of("new")})
 """
+SUMMARY_FROM_EXPORT = f"WITH {RESTATED_TABLES} SELECT {BASE_COLUMNS} FROM ({summary_of('new')})"
 
 PAGE_FEATURES = r"""
 WITH features AS (

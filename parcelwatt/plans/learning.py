@@ -31,7 +31,7 @@ def expected_zone_energy(spark: SparkSession, data_dir: str, **settings) -> Data
     are counted in ``n_left_out``.
     """
     study = Study(spark, data_dir, **settings)
-    return draws.expected_energy(study.matches, draws.usable_candidates(study.pool, study.profiles))
+    return draws.expected_energy(study.matches, draws.usable_candidates(study.pool, study.profiles, study.rules))
 
 
 def draw_uncertainty_bands(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -41,7 +41,7 @@ def draw_uncertainty_bands(spark: SparkSession, data_dir: str, **settings) -> Da
     close as the draw allows.
     """
     study = Study(spark, data_dir, **settings)
-    usable = draws.usable_candidates(study.pool, study.profiles)
+    usable = draws.usable_candidates(study.pool, study.profiles, study.rules)
     return draws.energy_bands(study.matches, usable, ENERGY_QUANTILES, study.seed)
 
 
@@ -54,7 +54,7 @@ def rake_archetype_weights(
     cell's archetypes stand for.
     """
     study = Study(spark, data_dir, **settings)
-    return raking.rake(study.keyed_homes, study.pool, sweeps)
+    return raking.rake(study.keyed_homes, study.pool, sweeps, study.rules)
 
 
 def calibrate_zone_load(

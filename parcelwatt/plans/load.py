@@ -8,15 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwatt.defaults import STUDY_ZIPS
+from parcelwatt.defaults import ENCODING, STUDY_ZIPS
 from parcelwatt.operators import comparison, meters, profiles
 from parcelwatt.operators.archetypes import homes_per_archetype
-from parcelwatt.operators.filters import filter_labels
-from parcelwatt.operators.joins import as_lookup, keep_keys
+from parcelwatt.operators.filters import as_labels, filter_labels
 from parcelwatt.operators.resampling import period_means, period_totals
 from parcelwatt.sources.landing import read_lines
 from parcelwatt.sources.meter_files import parse_meter_groups
-from parcelwatt.sources.simulations import profile_file_name
+from parcelwatt.sources.simulations import profile_file_name, profile_ids, read_profiles
 from parcelwatt.storage.folders import output_folder
 from parcelwatt.storage.ledger import LedgerTable
 from parcelwatt.storage.parquet import table_path, write_table
@@ -31,17 +30,19 @@ def stage_profile_files(
 ) -> DataFrame:
     """List the load profiles that the assignment needs, stage them, and report on each.
 
-    A restart copies only what is not staged yet. A profile that the source lacks has 0 readings.
+    Only the files of archetypes that are drawn and not staged yet are opened. A profile that the
+    source lacks has 0 readings, and is staged by a later run if it has arrived by then.
     """
     study, folder = Study(spark, data_dir, **settings), output_folder(spark, output_dir)
     needed = homes_per_archetype(study.assignment).select(
         "bldg_id", profile_file_name("bldg_id").alias("file_name"), "n_homes"
     )
     manifest = write_table(needed, folder, "profile_manifest")
-    staged = LedgerTable(spark, table_path(folder, "load_profiles"), "bldg_id", PROFILES_PER_LOAD)
+    staged = LedgerTable(spark, table_path(folder, "load_profiles"))
     staged.load(
-        keep_keys(study.profiles, as_lookup(manifest.select("bldg_id"))),
-        lambda readings: readings.select("bldg_id", "ts", "kwh"),
+        manifest.select("bldg_id").join(profile_ids(spark, data_dir), "bldg_id", "left_semi"),
+        lambda bldg_ids: read_profiles(spark, data_dir, bldg_ids).select("bldg_id", "ts", "kwh"),
+        PROFILES_PER_LOAD,
     )
     contents = staged.read().groupBy("bldg_id").agg(
         F.count("*").alias("n_readings"), F.sum("kwh").alias("total_kwh")
@@ -161,6 +162,8 @@ def two_zone_comparison(
 
     The typical load is the mean of the ``baseline_years``.
     """
+    if len(as_labels(zips, "zips")) != 2 or zips[0] == zips[1]:
+        raise ValueError(f"Give two different ZIP codes, not {zips!r}")
     study = Study(spark, data_dir, zips=zips, **settings)
     return comparison.zones_side_by_side(study.comparison, zips)
 
@@ -185,12 +188,12 @@ def model_error_metrics(spark: SparkSession, data_dir: str, **settings) -> DataF
 
 
 def homes_versus_meters(
-    spark: SparkSession, data_dir: str, *, rate_class: str = "RES", **settings
+    spark: SparkSession, data_dir: str, *, rate_class: str = "RES", encoding: str = ENCODING, **settings
 ) -> DataFrame:
     """Compare each ZIP's number of modelled homes with the meters that the utility lists.
 
     A ZIP with more homes than meters is modelled too high however good its profiles are.
     """
     study = Study(spark, data_dir, **settings)
-    groups = parse_meter_groups(read_lines(spark, data_dir, "METER_GROUPS"), rate_class)
+    groups = parse_meter_groups(read_lines(spark, data_dir, "METER_GROUPS", encoding=encoding), rate_class)
     return meters.homes_beside_meters(study.keyed_homes, filter_labels(groups, "zip", study.zips))

@@ -1,22 +1,27 @@
-"""Jobs on shapes: ZIP areas, land parcels and building footprints."""
+"""Jobs on shapes: ZIP areas, land parcels and building footprints.
+
+``area`` is ``zips`` or ``rectangle``, as in ``MapArea``. It limits a job to that part of its full
+result: the chosen ZIP areas, or the homes whose land meets them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwatt.defaults import COUNTY
+from parcelwatt.defaults import COUNTY, ENCODING
 from parcelwatt.functions.geometry import BOUNDS
 from parcelwatt.functions.text import list_text
 from parcelwatt.operators import footprints as matching
 from parcelwatt.operators import spatial, zones
-from parcelwatt.operators.footprints import BUILDING_KEY, LINK_COLUMNS, SHARE
+from parcelwatt.operators.footprints import LINK_COLUMNS, SHARE
 from parcelwatt.operators.profiling import stack_named
 from parcelwatt.operators.ranking import number_rows
-from parcelwatt.operators.validation import require_unique
 from parcelwatt.plans.homes import single_family_summary
+from parcelwatt.session import concurrently
+from parcelwatt.sources.catalog import ROLL_TABLES, read_roll_table
 from parcelwatt.sources.delimited import parse_zone_counties
 from parcelwatt.sources.landing import read_lines
+from parcelwatt.sources.map_area import MapArea
 from parcelwatt.storage.folders import output_folder
-from parcelwatt.storage.geoparquet import write_geoparquet
 from parcelwatt.storage.parquet import read_table, read_tables, write_clustered, write_table
 
 # How a feature of each map table is named in reports.
@@ -29,17 +34,25 @@ _MATCH_INPUTS = ("footprints", "parcels", "roll_properties", "roll_improvements"
 
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return list(read_tables(spark, data_dir, names).values())
+    def read(name: str) -> DataFrame:
+        return (read_roll_table if name in ROLL_TABLES else read_table)(spark, data_dir, name)
+
+    return concurrently(spark, read, names)
 
 
 def county_zones(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, county: str = COUNTY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    county: str = COUNTY,
+    encoding: str = ENCODING,
 ) -> DataFrame:
     """Store the ZIP areas of one county, as listed in the zone-to-county file.
 
     One row per ZIP area that lies at least partly in the county, in ZIP order and with its bounds.
     """
-    listed = parse_zone_counties(read_lines(spark, data_dir, "ZONE_COUNTY"))
+    listed = parse_zone_counties(read_lines(spark, data_dir, "ZONE_COUNTY", encoding=encoding))
     kept = zones.zones_in_county(read_table(spark, data_dir, "zip_zones"), listed, county)
     bounded = spatial.with_measures(number_rows(kept, [], ["zip"], "sort_pos"), *BOUNDS)
     stored = write_table(bounded, output_folder(spark, output_dir), "county_zones")
@@ -64,26 +77,24 @@ def geometry_measures(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.drop("geom", "status")
 
 
-def zone_parcels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def zone_parcels(spark: SparkSession, data_dir: str, output_dir: str | None = None, **area) -> DataFrame:
     """Store the land parcels of every ZIP area, clustered by ZIP.
 
     One row per area and parcel feature that share a point, so a parcel on a border is in both
     areas. The parcel's own address plays no role.
     """
-    parcels, zip_zones = _read(spark, data_dir, "parcels", "zip_zones")
-    by_zone = zones.features_by_zone(parcels, ["objectid"], zip_zones)
+    by_zone = MapArea(spark, data_dir, **area).parcels_by_zone()
     stored = write_clustered(by_zone, output_folder(spark, output_dir), "zone_parcels", "zip")
     return stored.select("zip", "objectid", "prop_id", "situs_zip")
 
 
-def zone_footprints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def zone_footprints(spark: SparkSession, data_dir: str, output_dir: str | None = None, **area) -> DataFrame:
     """Store the mapped buildings of every ZIP area, clustered by ZIP.
 
     A building is any map feature with a ``building`` tag, even one drawn as a point. It belongs to
     every area that it touches.
     """
-    footprints, zip_zones = _read(spark, data_dir, "footprints", "zip_zones")
-    by_zone = zones.features_by_zone(matching.tagged_buildings(footprints), BUILDING_KEY, zip_zones)
+    by_zone = MapArea(spark, data_dir, **area).buildings_by_zone()
     stored = write_clustered(by_zone, output_folder(spark, output_dir), "zone_footprints", "zip")
     return stored.select(
         "zip",
@@ -95,14 +106,14 @@ def zone_footprints(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def parcels_in_zone_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+def parcels_in_zone_envelope(spark: SparkSession, data_dir: str, **area) -> DataFrame:
     """Select the parcels that meet each ZIP area's bounding rectangle.
 
     This is what a map service returns for a rectangle: all of ``zone_parcels``, and the parcels in
     the corners around the area.
     """
-    parcels, zip_zones = _read(spark, data_dir, "parcels", "zip_zones")
-    return zones.zone_members(parcels, ["objectid", "prop_id"], spatial.envelopes(zip_zones))
+    chosen = MapArea(spark, data_dir, **area)
+    return zones.zone_members(chosen.nearby("parcels"), ["objectid", "prop_id"], spatial.envelopes(chosen.zones))
 
 
 def situs_zip_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,37 +135,24 @@ def footprint_parcel_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("element_type", "osmid", "prop_id", SHARE)
 
 
-def match_footprints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def match_footprints(spark: SparkSession, data_dir: str, output_dir: str | None = None, **area) -> DataFrame:
     """Link homes one-to-one with footprints by overlap, and store the links with both shapes.
 
     Each building goes to the parcel that holds the most of it; each home then keeps the building
     that lies most completely on it. Nothing is stored unless the links are one-to-one.
     """
-    footprints, parcels, *roll = _read(spark, data_dir, *_MATCH_INPUTS)
-    links = matching.links_with_shapes(footprints, parcels, matching.home_ids(*roll))
-    one_to_one = require_unique(links, ["prop_id"], BUILDING_KEY)
-    stored = write_table(one_to_one, output_folder(spark, output_dir), "footprint_links")
+    links = matching.links_with_shapes(*MapArea(spark, data_dir, **area).match_inputs())
+    stored = write_table(links, output_folder(spark, output_dir), "footprint_links")
     return stored.select(LINK_COLUMNS)
 
 
-def export_footprint_links(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Write the links of ``match_footprints`` as GeoParquet, for opening in GIS tools."""
-    footprints, parcels, *roll = _read(spark, data_dir, *_MATCH_INPUTS)
-    links = matching.links_with_shapes(footprints, parcels, matching.home_ids(*roll))
-    path = f"{output_folder(spark, output_dir)}/footprint_links.geoparquet"
-    return write_geoparquet(links, path, ["footprint_geom", "parcel_geom"]).select(LINK_COLUMNS)
-
-
-def match_largest_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_largest_footprint(spark: SparkSession, data_dir: str, **area) -> DataFrame:
     """Link each home with its largest building, so that a shed cannot beat the house.
 
     It links the same homes as ``match_footprints``; ``same_as_default`` tells where the two agree.
     """
-    footprints, parcels, *roll = _read(spark, data_dir, *_MATCH_INPUTS)
-    pairs = matching.overlaps(footprints, parcels)
-    return matching.link_homes_by_size(pairs, matching.home_ids(*roll))
+    footprints, parcels, homes = MapArea(spark, data_dir, **area).match_inputs()
+    return matching.link_homes_by_size(matching.overlaps(footprints, parcels), homes)
 
 
 def match_footprints_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,12 +176,12 @@ def match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.diagnostics(footprints, parcels, matching.home_ids(*roll))
 
 
-def footprint_area_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def footprint_area_check(spark: SparkSession, data_dir: str, **area) -> DataFrame:
     """Compare each home's recorded ground floor with the size of its largest mapped building.
 
     A ratio far from 1 points to a wrong link, an unrecorded extension or a badly drawn outline.
     """
-    links = match_largest_footprint(spark, data_dir).select("prop_id", "element_type", "osmid")
+    links = match_largest_footprint(spark, data_dir, **area).select("prop_id", "element_type", "osmid")
     sized = matching.with_square_feet(links, read_table(spark, data_dir, "footprints"))
     ground_floors = single_family_summary(spark, data_dir).select("prop_id", "floor_area_1st")
     return sized.join(ground_floors, "prop_id", "left").withColumn(

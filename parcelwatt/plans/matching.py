@@ -1,25 +1,41 @@
 """Giving each home a simulated building, and reports on how well that works.
 
-``settings`` are the fields of ``Study``, such as ``city`` and ``seed``.
+``settings`` are the fields of ``Study``, such as ``city``, ``seed`` and ``rules``.
 """
 
+from collections.abc import Mapping, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwatt.functions.vocabulary import OVERSIZED
+from parcelwatt.functions.vocabulary import AREA_BINS, FOUNDATION_TYPES, OVERSIZED, ROOF_MATERIALS
 from parcelwatt.operators import archetypes
 from parcelwatt.operators.archetypes import INPUT_PREFIX
+from parcelwatt.operators.filters import first_rows, lookup_by_key, nth_row
 from parcelwatt.operators.histograms import fitted_histogram, fixed_histogram
 from parcelwatt.operators.joins import union_all
+from parcelwatt.operators.match_rules import MATCH_KEYS, MatchRules
+from parcelwatt.operators.profiles import annual_energy
 from parcelwatt.operators.profiling import domains
+from parcelwatt.operators.ranking import number_rows
+from parcelwatt.storage.checkpoints import materialize
 from parcelwatt.storage.folders import output_folder
 from parcelwatt.storage.parquet import stored_stage, write_table
 from parcelwatt.study import Study
 
 # Archetypes describe no building newer than this.
 LAST_ARCHETYPE_YEAR = 2020
+# The default rules, and three that each differ from them in one respect.
+RULE_SETS = {
+    "default": MatchRules(),
+    "five_tiers": MatchRules(tiers=("VSAFR", "VSAR", "VSAF", "VA", "V")),
+    "plain_bins": MatchRules(area_bins=AREA_BINS | {OVERSIZED: 4000}),
+    "other_codes": MatchRules(
+        roof_materials=ROOF_MATERIALS | {"ROLLED": "Rolled Sheet"},
+        foundation_types=FOUNDATION_TYPES | {"PIER AND B": "Crawl Space"},
+    ),
+}
 
 
 def archetype_pool(
@@ -37,7 +53,7 @@ def archetype_pool(
         lambda: archetypes.of_state(study.archetypes, study.state),
     )
     members = archetypes.pool_members(state_rows, study.state, study.city, study.building_type)
-    return archetypes.prepare_pool(members)
+    return archetypes.prepare_pool(members, study.rules)
 
 
 def home_match_keys(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -47,7 +63,7 @@ def home_match_keys(spark: SparkSession, data_dir: str, **settings) -> DataFrame
     archetype.
     """
     homes = Study(spark, data_dir, **settings).keyed_homes
-    return homes.select("prop_id", "zip", *[key.home for key in archetypes.MATCH_KEYS])
+    return homes.select("prop_id", "zip", *[key.home for key in MATCH_KEYS])
 
 
 def assign_archetypes(
@@ -66,7 +82,7 @@ def assign_archetypes(
 def unmatched_homes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """List the homes that the load estimate leaves out, because they lack a year or a candidate."""
     study = Study(spark, data_dir, **settings)
-    matched = archetypes.match_tiers(archetypes.with_labels(study.homes), study.pool)
+    matched = archetypes.match_tiers(archetypes.with_labels(study.homes, study.rules), study.pool, study.rules)
     reason = """CASE WHEN coalesce(yr_built, 0) = 0 THEN 'no_year'
                      WHEN n_candidates = 0 THEN 'no_candidate' END AS reason"""
     explained = matched.selectExpr("prop_id", "zip", "yr_built", "main_area", reason)
@@ -76,7 +92,7 @@ def unmatched_homes(spark: SparkSession, data_dir: str, **settings) -> DataFrame
 def candidate_sets(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """List the archetypes that homes choose from, once per distinct set instead of once per home."""
     study = Study(spark, data_dir, **settings)
-    return archetypes.candidate_sets(study.matches, study.pool)
+    return archetypes.candidate_sets(study.matches, study.pool, study.rules)
 
 
 def nearest_archetypes(spark: SparkSession, data_dir: str, *, n: int = 3, **settings) -> DataFrame:
@@ -110,7 +126,55 @@ def candidate_varying_columns(spark: SparkSession, data_dir: str, **settings) ->
     One row per group of such archetypes and differing column. These are the properties that the
     draw decides by chance.
     """
-    return archetypes.varying_inputs(Study(spark, data_dir, **settings).pool_members)
+    study = Study(spark, data_dir, **settings)
+    return archetypes.varying_inputs(study.pool_members, study.rules)
+
+
+def compare_archetypes(
+    spark: SparkSession, data_dir: str, *, bldg_ids: Sequence[int] | None = None, top: int = 4, **settings
+) -> DataFrame:
+    """Show the input values that tell archetypes apart: each ZIP's ``top`` most drawn, or else ``bldg_ids``.
+
+    One row per archetype and input that varies in its list. Given ids need not be in the pool; they
+    form one list, without ``zip`` and ``share_rank``.
+    """
+    study = Study(spark, data_dir, **settings)
+    if bldg_ids is not None:
+        listed = lookup_by_key(study.archetypes, "bldg_id", bldg_ids)
+        return archetypes.differing_inputs(listed.select("bldg_id"), listed)
+    lists = archetypes.zone_shares(study.assignment).where(F.col("share_rank") <= top)
+    differing = archetypes.differing_inputs(lists.select("zip", "bldg_id", "share_rank"), study.archetypes, ["zip"])
+    return differing.select("zip", "bldg_id", "column_name", "share_rank", "text_value", "number_value")
+
+
+def compare_match_rules(
+    spark: SparkSession, data_dir: str, *, rule_sets: Mapping[str, MatchRules] = RULE_SETS, **settings
+) -> DataFrame:
+    """Show how far each ZIP's estimate depends on the tiers, bins and crosswalks of the matching.
+
+    One row per rule set and ZIP, all with the same pool and seed. ``n_changed`` homes draw another
+    archetype than under the first rule set.
+    """
+    study = Study(spark, data_dir, **settings)
+    energies = annual_energy(study.profiles)
+    return archetypes.compare_rules(study.homes, study.pool_members, energies, rule_sets, study.seed)
+
+
+def spot_check_homes(spark: SparkSession, data_dir: str, *, first: int = 2, nth: int = 6, **settings) -> DataFrame:
+    """Fetch the ``first`` homes and the ``nth`` home of every number of candidates, to check matches by eye.
+
+    Homes are numbered by ascending id. Each comes with its year and size, and with the size of its archetype.
+    """
+    study = Study(spark, data_dir, **settings)
+    shown = ["prop_id", "zip", "yr_built", "main_area", "tier", "selected_bldg_id"]
+    homes = materialize(study.assignment.select("n_candidates", *shown))
+    numbered = number_rows(homes, ["n_candidates"], ["prop_id"], "home_pos")
+    picked = first_rows(numbered, first, "home_pos").union(nth_row(numbered, nth, "home_pos")).distinct()
+    return (
+        picked.join(homes.groupBy("n_candidates").agg(F.count("*").alias("n_homes")), "n_candidates")
+        .join(study.pool.selectExpr("bldg_id AS selected_bldg_id", "in_sqft"), "selected_bldg_id", "left")
+        .select("n_candidates", "home_pos", "n_homes", *shown, "in_sqft")
+    )
 
 
 def candidate_count_distribution(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -13,45 +13,82 @@ WHERE in_state = 'TX' AND in_city = 'TX, Austin'
   AND in_geometry_building_type_height = 'Single-Family Detached'
 """
 
-KEYED_HOMES = f"""
-SELECT prop_id, situs_zip AS zip,
-       CASE WHEN yr_built < 1940 THEN '<1940'
-            ELSE least(yr_built // 10, 201) || '0s' END AS vintage,
-       num_floors,
-       CASE WHEN main_area < 500 THEN '0-499' WHEN main_area < 750 THEN '500-749'
-            WHEN main_area < 1000 THEN '750-999' WHEN main_area < 1500 THEN '1000-1499'
-            WHEN main_area < 2000 THEN '1500-1999' WHEN main_area < 2500 THEN '2000-2499'
-            WHEN main_area < 3000 THEN '2500-2999' WHEN main_area < 6000 THEN '3000-3999'
-            ELSE '4000+' END AS area_bin,
-       CASE WHEN foundation = 'SLAB' THEN 'Slab'
-            WHEN foundation IN ('PIER AND B', 'WOOD POST') THEN 'Ambient' END AS foundation_type,
-       CASE roof_covering WHEN 'COMPOSITIO' THEN 'Composition Shingles'
-                          WHEN 'WOOD SHING' THEN 'Wood Shingles'
-                          WHEN 'METAL' THEN 'Metal, Dark'
-                          WHEN 'TILE' THEN 'Tile, all' END AS roof_material,
-       yr_built, main_area
-FROM ({SINGLE_FAMILY_SUMMARY}) WHERE yr_built <> 0
-"""
-HOME_MATCH_KEYS = f"SELECT * EXCLUDE (yr_built, main_area) FROM ({KEYED_HOMES})"
 
-# Every home with each of its candidates, or once with nulls if it has none.
-CANDIDATES = f"""
-SELECT * FROM (
-    SELECT h.*, bldg_id,
-           num_floors::TEXT = in_geometry_stories AS s, area_bin = in_geometry_floor_area AS a,
-           foundation_type = in_geometry_foundation_type AS f,
-           roof_material = in_roof_material AS r,
-           CASE WHEN s AND a AND f AND r THEN 1 WHEN s AND a AND r THEN 2 WHEN s AND a AND f THEN 3
-                WHEN s AND a THEN 4 WHEN a THEN 5 WHEN bldg_id IS NOT NULL THEN 6 END AS tier
-    FROM ({KEYED_HOMES}) h LEFT JOIN ({ARCHETYPE_POOL}) ON vintage = in_vintage)
-QUALIFY rank() OVER (PARTITION BY prop_id ORDER BY tier) = 1
+def keyed_homes_of(
+    summary: str, oversized_from: int = 6000, pier_and_beam: str = "'Ambient'", rolled: str = "NULL"
+) -> str:
+    return f"""
+    SELECT prop_id, situs_zip AS zip,
+           CASE WHEN yr_built < 1940 THEN '<1940'
+                ELSE least(yr_built // 10, 201) || '0s' END AS vintage,
+           num_floors,
+           CASE WHEN main_area < 500 THEN '0-499' WHEN main_area < 750 THEN '500-749'
+                WHEN main_area < 1000 THEN '750-999' WHEN main_area < 1500 THEN '1000-1499'
+                WHEN main_area < 2000 THEN '1500-1999' WHEN main_area < 2500 THEN '2000-2499'
+                WHEN main_area < 3000 THEN '2500-2999' WHEN main_area < {oversized_from} THEN '3000-3999'
+                ELSE '4000+' END AS area_bin,
+           CASE foundation WHEN 'SLAB' THEN 'Slab' WHEN 'PIER AND B' THEN {pier_and_beam}
+                           WHEN 'WOOD POST' THEN 'Ambient' END AS foundation_type,
+           CASE roof_covering WHEN 'COMPOSITIO' THEN 'Composition Shingles'
+                              WHEN 'WOOD SHING' THEN 'Wood Shingles'
+                              WHEN 'METAL' THEN 'Metal, Dark'
+                              WHEN 'TILE' THEN 'Tile, all' WHEN 'ROLLED' THEN {rolled} END AS roof_material,
+           yr_built, main_area
+    FROM ({summary}) WHERE yr_built <> 0"""
+
+
+def _candidates_of(keyed: str, tiers: str = "s a f r, s a r, s a f, s a, a, v") -> str:
+    """Every home with each of its candidates, or once with nulls if it has none."""
+    cases = " ".join(f"WHEN {' AND '.join(keys.split())} THEN {n}" for n, keys in enumerate(tiers.split(","), 1))
+    return f"""
+    SELECT * FROM (
+        SELECT h.*, bldg_id, bldg_id IS NOT NULL AS v,
+               num_floors::TEXT = in_geometry_stories AS s, area_bin = in_geometry_floor_area AS a,
+               foundation_type = in_geometry_foundation_type AS f,
+               roof_material = in_roof_material AS r, CASE {cases} END AS tier
+        FROM ({keyed}) h LEFT JOIN ({ARCHETYPE_POOL}) ON vintage = in_vintage)
+    QUALIFY rank() OVER (PARTITION BY prop_id ORDER BY tier) = 1"""
+
+
+def assignment_of(keyed: str, **tiers: str) -> str:
+    return f"""
+    SELECT prop_id, zip, area_bin, tier, count(bldg_id) AS n_candidates,
+           list(bldg_id ORDER BY bldg_id)[
+               1 + ('0x' || left(md5('2024:' || prop_id), 8))::BIGINT % count(*)] AS selected_bldg_id
+    FROM ({_candidates_of(keyed, **tiers)}) GROUP BY prop_id, zip, area_bin, tier"""
+
+
+KEYED_HOMES = keyed_homes_of(SINGLE_FAMILY_SUMMARY)
+HOME_MATCH_KEYS = f"SELECT * EXCLUDE (yr_built, main_area) FROM ({KEYED_HOMES})"
+CANDIDATES = _candidates_of(KEYED_HOMES)
+ASSIGN_ARCHETYPES = assignment_of(KEYED_HOMES)
+
+_OTHER_CODES = keyed_homes_of("FROM homes", pier_and_beam="'Crawl Space'", rolled="'Rolled Sheet'")
+
+COMPARE_MATCH_RULES = f"""
+WITH homes AS MATERIALIZED ({SINGLE_FAMILY_SUMMARY}),
+usual AS ({assignment_of(keyed_homes_of("FROM homes"))}),
+drawn AS (
+    SELECT 'default' AS rule_set, * FROM usual
+    UNION ALL SELECT 'five_tiers', *
+    FROM ({assignment_of(keyed_homes_of("FROM homes"), tiers="s a f r, s a r, s a f, a, v")})
+    UNION ALL SELECT 'plain_bins', * FROM ({assignment_of(keyed_homes_of("FROM homes", oversized_from=4000))})
+    UNION ALL SELECT 'other_codes', * FROM ({assignment_of(_OTHER_CODES)}))
+SELECT rule_set, d.zip, count(*) AS n_homes, count(d.selected_bldg_id) AS n_assigned,
+       count(*) FILTER (d.tier = 1) AS n_full_match,
+       count(*) FILTER (d.selected_bldg_id IS DISTINCT FROM u.selected_bldg_id) AS n_changed,
+       count(energy) AS n_covered, sum(energy) AS annual_kwh
+FROM drawn d JOIN usual u USING (prop_id)
+LEFT JOIN (SELECT bldg_id, sum(kwh) AS energy FROM load_profiles GROUP BY ALL) ON bldg_id = d.selected_bldg_id
+WHERE d.zip IS NOT NULL GROUP BY ALL
 """
 
-ASSIGN_ARCHETYPES = f"""
-SELECT prop_id, zip, area_bin, tier, count(bldg_id) AS n_candidates,
-       list(bldg_id ORDER BY bldg_id)[
-           1 + ('0x' || left(md5('2024:' || prop_id), 8))::BIGINT % count(*)] AS selected_bldg_id
-FROM ({CANDIDATES}) GROUP BY prop_id, zip, area_bin, tier
+SPOT_CHECK_HOMES = f"""
+SELECT n_candidates, row_number() OVER (PARTITION BY n_candidates ORDER BY prop_id) AS home_pos,
+       count(*) OVER (PARTITION BY n_candidates) AS n_homes, prop_id, zip, yr_built, main_area, tier,
+       selected_bldg_id, in_sqft
+FROM ({ASSIGN_ARCHETYPES}) JOIN ({SINGLE_FAMILY_SUMMARY}) USING (prop_id)
+LEFT JOIN archetypes ON bldg_id = selected_bldg_id QUALIFY home_pos IN (1, 2, 6)
 """
 
 UNMATCHED_HOMES = f"""
@@ -160,3 +197,13 @@ SELECT series_name, n::INT AS bin_no, lo + (hi - lo) * n / bins AS bin_lo,
        count(*) FILTER (n = if(x = hi, bins - 1, floor((x - lo) * bins / (hi - lo)))) AS n_values
 FROM series JOIN ranges USING (series_name) GROUP BY ALL
 """
+
+COMPARE_ARCHETYPES = f"""
+WITH listed AS (
+    SELECT zip, bldg_id, share_rank, COLUMNS('^in_')::TEXT
+    FROM ({ARCHETYPE_SHARES}) JOIN archetypes USING (bldg_id) WHERE share_rank <= 4)
+SELECT zip, bldg_id, column_name, share_rank, if(column_name = 'in_sqft', NULL, cell) AS text_value,
+       if(column_name = 'in_sqft', cell, NULL)::DOUBLE AS number_value
+FROM listed UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS('^in_')))
+QUALIFY count(DISTINCT cell) OVER (PARTITION BY zip, column_name) > 1
+"""

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwatt.defaults import ROLL_YEAR
+from parcelwatt.defaults import ENCODING, ROLL_YEAR
 from parcelwatt.operators import meters, profiling, validation
 from parcelwatt.plans.homes import single_family_summary
 from parcelwatt.session import concurrently
-from parcelwatt.sources.catalog import ROLL_TABLES, open_catalog
+from parcelwatt.sources.catalog import ROLL_TABLES, open_catalog, read_roll_table
 from parcelwatt.sources.exports import Export
 from parcelwatt.storage.checkpoints import materialize
 from parcelwatt.storage.folders import output_folder
@@ -25,13 +25,18 @@ EXPECTED_KEYS = {
 
 
 def validate_export_lines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = ROLL_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int = ROLL_YEAR,
+    encoding: str = ENCODING,
 ) -> DataFrame:
     """Sort export lines into sound and quarantined ones, and list each problem found.
 
     Both are partitions of one table, written in one commit, so each line is in exactly one.
     """
-    checked = validation.line_problems(Export.open(spark, data_dir), year).withColumn(
+    checked = validation.line_problems(Export.open(spark, data_dir, encoding=encoding), year).withColumn(
         "status", F.expr("IF(size(problems) = 0, 'sound', 'quarantined')")
     )
     stored = write_table(checked, output_folder(spark, output_dir), "checked_lines", ["status"])
@@ -141,7 +146,7 @@ def flag_repeated_roofs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per roof record, in the order of building, detail and code.
     """
-    attributes = read_table(spark, data_dir, "roll_attributes")
+    attributes = read_roll_table(spark, data_dir, "roll_attributes")
     return validation.attribute_occurrences(attributes, "Roof Covering")
 
 
@@ -150,4 +155,4 @@ def ambiguous_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per detail and attribute that is given more than once, with its distinct codes.
     """
-    return validation.ambiguous_entries(read_table(spark, data_dir, "roll_attributes"))
+    return validation.ambiguous_entries(read_roll_table(spark, data_dir, "roll_attributes"))

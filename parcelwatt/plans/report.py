@@ -5,16 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwatt.operators import archetypes, comparison, footprints, profiles
-from parcelwatt.operators.filters import filter_labels
+from parcelwatt.operators import comparison, footprints
+from parcelwatt.operators.filters import as_labels, filter_labels
 from parcelwatt.session import run_together
 from parcelwatt.sources.catalog import ROLL_TABLES
 from parcelwatt.sources.schemas import require_columns
-from parcelwatt.storage.folders import claim_folder, output_folder
-from parcelwatt.storage.parquet import read_tables, stored_stage
+from parcelwatt.sources.simulations import read_profiles
+from parcelwatt.storage.folders import claim_folder, output_folder, stamp
+from parcelwatt.storage.parquet import read_tables, stored_stage, table_path
 from parcelwatt.study import Study
 
-_INPUTS = (*ROLL_TABLES, "meter_readings", "parcels", "footprints", "zip_zones")
+_INPUTS = ("meter_readings", "parcels", "footprints", "zip_zones")
 
 
 def load_study_report(
@@ -23,34 +24,38 @@ def load_study_report(
     """Run the study from roll and maps to load comparison, and store a report per ZIP area.
 
     Each stage is stored in ``output_dir`` and read from there by the next. A restart reuses the
-    finished stages and redoes a half-written one, so new inputs need a new folder. A folder
-    that was begun with other settings is refused.
+    finished stages and redoes a half-written one. A folder that was begun with other settings, or
+    whose inputs have changed since, is refused. With ``zips``, only the shapes around their homes are joined.
     """
     study, folder = Study(spark, data_dir, **settings), output_folder(spark, output_dir)
     tables = read_tables(spark, data_dir, _INPUTS)
-    require_columns({**tables, "archetypes": study.archetypes, "load_profiles": study.profiles})
-    claim_folder(spark, folder, study.fingerprint)
+    tables |= dict(zip(ROLL_TABLES, study.roll.tables, strict=True))
+    tables |= {"archetypes": study.archetypes, "load_profiles": read_profiles(spark, data_dir, [])}
+    require_columns(tables)
+    sources = [*(table_path(data_dir, name) for name in tables), f"{data_dir}/profile_files", f"{data_dir}/supplements"]
+    claim_folder(spark, folder, study.fingerprint ^ stamp(spark, *sources))
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return stored_stage(spark, folder, name, build)
 
     homes = stage("home_summary", lambda: study.homes)
 
-    def locate() -> DataFrame:
-        inputs = tables["footprints"], tables["parcels"], homes.select("prop_id")
-        return stage("footprint_links", lambda: footprints.links_with_shapes(*inputs))
+    def link() -> DataFrame:
+        shapes, ids = (tables["footprints"], tables["parcels"]), homes.select("prop_id")
+        if as_labels(study.zips, "zips"):
+            shapes = footprints.surroundings(*shapes, ids)
+        return footprints.links_with_shapes(*shapes, ids)
 
     def estimate() -> tuple[DataFrame, DataFrame]:
-        keyed = archetypes.with_match_keys(homes)
-        assignment = stage("assignment", lambda: archetypes.assign(keyed, study.pool, study.seed))
+        assignment = stage("assignment", lambda: study.assignment_of(homes))
 
         def compare() -> DataFrame:
-            return comparison.compare(study.metered, profiles.zone_load(assignment, study.profiles))
+            return comparison.compare(study.metered, study.model_of(assignment))
 
         return assignment, stage("load_comparison", compare)
 
     # Footprint links do not limit the estimate, so the two branches run at the same time.
-    links, (assignment, loads) = run_together(spark, locate, estimate)
+    links, (assignment, loads) = run_together(spark, lambda: stage("footprint_links", link), estimate)
     zones = filter_labels(tables["zip_zones"], "zip", study.zips)
     return stage("study_report", lambda: _report(zones, homes, links, assignment, loads))
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelwatt.defaults import ROLL_YEAR
 from parcelwatt.operators.profiles import daily_model
+from parcelwatt.sources.catalog import read_roll_table
 from parcelwatt.sources.exports import IMPROVEMENTS, export_layouts
 from parcelwatt.storage.folders import claim_folder, output_folder
-from parcelwatt.storage.parquet import read_table, stored_stage
+from parcelwatt.storage.parquet import stored_stage
 from parcelwatt.streaming import buildings, meters
 from parcelwatt.streaming.sink import TableSink
 from parcelwatt.streaming.source import stream_table
@@ -26,7 +27,7 @@ def stream_building_upserts(
     """
     layouts = export_layouts(spark, data_dir, [IMPROVEMENTS])
     sink = buildings.buildings_sink(f"{output_folder(spark, output_dir)}/buildings", layouts, year)
-    certified = read_table(spark, data_dir, "roll_improvements")
+    certified = read_roll_table(spark, data_dir, "roll_improvements")
     sink.table(spark).create(buildings.unchanged_buildings(certified))
     table = sink.catch_up(stream_table(spark, data_dir, "landing_lines", sink.folder))
     return table.selectExpr(*buildings.BUILDING_COLUMNS, "n_changes", "delivered_at AS changed_at")

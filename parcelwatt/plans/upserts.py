@@ -1,15 +1,16 @@
 """Keeping stored tables current as supplements and revised files are delivered.
 
 Each job keeps a ``MergeTable`` in ``output_dir``. The first run copies the input table there; every
-run then applies the deliveries in ``data_dir``. Inputs are never changed.
+run then applies those files in ``data_dir`` that it has not applied before, and writes nothing if
+there are none. Inputs are never changed. ``encoding`` is that of raw files.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwatt.defaults import ROLL_YEAR
+from parcelwatt.defaults import ENCODING, ROLL_YEAR
 from parcelwatt.functions.geometry import BOUNDS
 from parcelwatt.operators import supplements
 from parcelwatt.operators.roll import first_records
@@ -17,13 +18,15 @@ from parcelwatt.operators.spatial import with_measures
 from parcelwatt.operators.summaries import floor_summary
 from parcelwatt.operators.supplements import as_changes, as_stored, newest, split_changes
 from parcelwatt.session import run_together
-from parcelwatt.sources.exports import DETAILS, PROPERTIES, Export
+from parcelwatt.sources.catalog import read_roll_table
+from parcelwatt.sources.exports import DETAILS, PROPERTIES, Export, Feed, export_layouts
 from parcelwatt.sources.geojson import split_pages
-from parcelwatt.sources.landing import PROVENANCE, read_lines
+from parcelwatt.sources.landing import FILES_PER_LOAD, PROVENANCE, delivered_files, read_lines
 from parcelwatt.sources.meter_files import split_meter_lines
 from parcelwatt.storage.checkpoints import materialize
 from parcelwatt.storage.folders import output_folder
-from parcelwatt.storage.merge_table import MergeTable
+from parcelwatt.storage.ledger import Ledger
+from parcelwatt.storage.merge_table import MergeTable, by_id, by_month
 from parcelwatt.storage.parquet import read_table
 
 _PAGE_RECENCY = ("delivered_at", "file_name", "feature_no")
@@ -31,50 +34,69 @@ _FILE_RECENCY = ("delivered_at", "file_name")
 
 
 def _newest_wins(
-    spark: SparkSession, path: str, keys: Sequence[str], recency: Sequence[str]
+    spark: SparkSession, path: str, keys: Sequence[str], recency: Sequence[str], partitioning: str
 ) -> MergeTable:
-    return MergeTable(spark, path, keys, lambda rows: supplements.resolve_upserts(rows, keys, recency))
+    return MergeTable(spark, path, keys, lambda rows: supplements.resolve_upserts(rows, keys, recency), partitioning)
 
 
 def details_table(spark: SparkSession, folder: str) -> MergeTable:
-    return _newest_wins(spark, f"{folder}/details", ["imprv_det_id"], PROVENANCE)
+    return _newest_wins(spark, f"{folder}/details", ["imprv_det_id"], PROVENANCE, by_id("imprv_det_id"))
 
 
 def parcels_table(spark: SparkSession, folder: str) -> MergeTable:
-    return _newest_wins(spark, f"{folder}/parcels", ["objectid"], _PAGE_RECENCY)
+    return _newest_wins(spark, f"{folder}/parcels", ["objectid"], _PAGE_RECENCY, by_id("objectid"))
 
 
 def meter_series_table(spark: SparkSession, folder: str) -> MergeTable:
-    return _newest_wins(spark, f"{folder}/meter_series", ["spid", "ts"], _FILE_RECENCY)
+    return _newest_wins(spark, f"{folder}/meter_series", ["spid", "ts"], _FILE_RECENCY, by_month("ts"))
 
 
 def value_history_table(spark: SparkSession, folder: str) -> MergeTable:
-    return MergeTable(spark, f"{folder}/value_history", ["prop_id"], supplements.value_versions)
+    return MergeTable(spark, f"{folder}/value_history", ["prop_id"], supplements.value_versions, by_id("prop_id"))
 
 
 def floor_summary_table(spark: SparkSession, folder: str) -> MergeTable:
     def last_revision(rows: DataFrame) -> DataFrame:
         return newest(rows, ["imprv_id"], ["revision"]).where("NOT removed")
 
-    return MergeTable(spark, f"{folder}/floor_summary", ["imprv_id"], last_revision)
+    return MergeTable(spark, f"{folder}/floor_summary", ["imprv_id"], last_revision, by_id("imprv_id"))
 
 
 def quarantined_details_table(spark: SparkSession, folder: str) -> MergeTable:
-    return MergeTable(spark, f"{folder}/quarantined_details", PROVENANCE, lambda r: r.distinct())
+    path = f"{folder}/quarantined_details"
+    return MergeTable(spark, path, PROVENANCE, lambda rows: rows.distinct(), by_month("delivered_at"))
 
 
-def _detail_changes(spark: SparkSession, data_dir: str, year: int) -> tuple[DataFrame, DataFrame]:
-    records = Export.open(spark, data_dir, DETAILS).parse(DETAILS, PROVENANCE)
-    usable, rejected = split_changes(records, DETAILS, year)
-    return as_changes(usable), rejected
+def _apply_new_files(
+    table: MergeTable, data_dir: str, feed: str, apply: Callable[[DataFrame], None], **reading
+) -> None:
+    """Give ``apply`` the lines of the files that ``table`` has not taken yet, and record them afterwards.
+
+    After a stop in between they are applied again, which changes no row.
+    """
+
+    def load(number: int, files: list[Row]) -> None:
+        apply(read_lines(table.spark, data_dir, feed, files=[file.file_name for file in files], **reading))
+
+    Ledger(table.spark, table.path).work_off(delivered_files(table.spark, data_dir, feed), load, FILES_PER_LOAD)
+
+
+def _split_records(lines: DataFrame, data_dir: str, feed: Feed, year: int) -> tuple[DataFrame, DataFrame]:
+    export = Export(lines, export_layouts(lines.sparkSession, data_dir, [feed]))
+    return split_changes(export.parse(feed, PROVENANCE), feed, year)
 
 
 def _original_details(spark: SparkSession, data_dir: str, changes: DataFrame) -> DataFrame:
-    return as_stored(read_table(spark, data_dir, "roll_details").distinct(), changes)
+    return as_stored(read_roll_table(spark, data_dir, "roll_details").distinct(), changes)
 
 
 def merge_detail_supplements(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = ROLL_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int = ROLL_YEAR,
+    encoding: str = ENCODING,
 ) -> DataFrame:
     """Upsert supplements into the stored floors and features; quarantine the unusable records.
 
@@ -82,19 +104,29 @@ def merge_detail_supplements(
     'updated' or 'inserted'; nothing is deleted.
     """
     folder = output_folder(spark, output_dir)
-    changes, rejected = _detail_changes(spark, data_dir, year)
     details = details_table(spark, folder)
-    run_together(
-        spark,
-        lambda: quarantined_details_table(spark, folder).append(rejected),
-        lambda: details.create(_original_details(spark, data_dir, changes)),
-    )
-    details.upsert(changes)
+
+    def apply(lines: DataFrame) -> None:
+        usable, rejected = _split_records(lines, data_dir, DETAILS, year)
+        changes = as_changes(usable)
+        run_together(
+            spark,
+            lambda: quarantined_details_table(spark, folder).append(rejected),
+            lambda: details.create(_original_details(spark, data_dir, changes)),
+        )
+        details.upsert(changes)
+
+    _apply_new_files(details, data_dir, DETAILS.name, apply, encoding=encoding)
     return details.read().drop(*PROVENANCE)
 
 
 def refresh_floor_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = ROLL_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int = ROLL_YEAR,
+    encoding: str = ENCODING,
 ) -> DataFrame:
     """Update the stored floor summary after supplements, recomputing only touched buildings.
 
@@ -102,37 +134,48 @@ def refresh_floor_summary(
     ``refreshed``, or removed if it has no floor left.
     """
     folder = output_folder(spark, output_dir)
-    changes = materialize(_detail_changes(spark, data_dir, year)[0])
     summary = floor_summary_table(spark, folder)
     # The summary has its own copy of the details, which no other job may move ahead of it.
     details = details_table(spark, f"{folder}/floor_summary_source")
-    details.create(_original_details(spark, data_dir, changes))
-    before = details.read()
-    summary.create(floor_summary(before).selectExpr("*", "false AS removed", "0 AS revision"))
-
-    after = details.merge(before, changes)
-    touched = materialize(supplements.touched_buildings(before, after, changes))
-    recomputed = supplements.floor_summary_changes(after, touched)
-    # The summary is committed first: after a stop in between, a rerun finds the same buildings.
-    summary.upsert(recomputed.withColumn("revision", F.lit(summary.version() + 1)))
-    details.append(changes)
+
+    def apply(lines: DataFrame) -> None:
+        changes = materialize(as_changes(_split_records(lines, data_dir, DETAILS, year)[0]))
+        details.create(_original_details(spark, data_dir, changes))
+        before = details.read()
+        summary.create(floor_summary(before).selectExpr("*", "false AS removed", "0 AS revision"))
+
+        after = details.merge(before, changes)
+        touched = materialize(supplements.touched_buildings(before, after, changes))
+        recomputed = supplements.floor_summary_changes(after, touched)
+        # The summary is committed first: after a stop in between, a rerun finds the same buildings.
+        summary.upsert(recomputed.withColumn("revision", F.lit(summary.version() + 1)))
+        details.append(changes)
+
+    _apply_new_files(summary, data_dir, DETAILS.name, apply, encoding=encoding)
     return summary.read().withColumn("refreshed", F.col("revision") > 0).drop("removed", "revision")
 
 
 def property_value_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = ROLL_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int = ROLL_YEAR,
+    encoding: str = ENCODING,
 ) -> DataFrame:
     """Keep each property's appraised values as versions with the time span of their validity.
 
     Version 1 is the certified roll's, if the property is on it. A delivery opens a new version only
     if it changes the value.
     """
-    records = Export.open(spark, data_dir, PROPERTIES).parse(PROPERTIES, PROVENANCE)
-    delivered, _ = split_changes(records, PROPERTIES, year)
-    certified = first_records(read_table(spark, data_dir, "roll_properties"))
     history = value_history_table(spark, output_folder(spark, output_dir))
-    history.create(history.fold(supplements.without_provenance(certified)))
-    history.upsert(history.fold(delivered))
+
+    def apply(lines: DataFrame) -> None:
+        certified = first_records(read_roll_table(spark, data_dir, "roll_properties"))
+        history.create(history.fold(supplements.without_provenance(certified)))
+        history.upsert(history.fold(_split_records(lines, data_dir, PROPERTIES, year)[0]))
+
+    _apply_new_files(history, data_dir, PROPERTIES.name, apply, encoding=encoding)
     return history.read().where("opens_version").selectExpr(
         "prop_id",
         "version_no",
@@ -149,33 +192,40 @@ def merge_parcel_pages(spark: SparkSession, data_dir: str, output_dir: str | Non
     A feature's newest page replaces it whole, nulls included. Bad pages change nothing;
     ``ingest_parcel_pages`` lists them.
     """
-    features, _ = split_pages(read_lines(spark, data_dir, "PARCEL_PAGE", numbered=False))
-    changes = as_changes(with_measures(features.where("objectid IS NOT NULL"), *BOUNDS))
-    originals = with_measures(read_table(spark, data_dir, "parcels").distinct(), *BOUNDS)
     parcels = parcels_table(spark, output_folder(spark, output_dir))
-    parcels.create(as_stored(originals, changes))
-    parcels.upsert(changes)
+
+    def apply(pages: DataFrame) -> None:
+        changes = as_changes(with_measures(split_pages(pages)[0].where("objectid IS NOT NULL"), *BOUNDS))
+        originals = with_measures(read_table(spark, data_dir, "parcels").distinct(), *BOUNDS)
+        parcels.create(as_stored(originals, changes))
+        parcels.upsert(changes)
+
+    _apply_new_files(parcels, data_dir, "PARCEL_PAGE", apply, numbered=False)
     return parcels.read().select(
         "objectid", "prop_id", "situs_zip", "situs_address", *BOUNDS, "outcome"
     )
 
 
-def merge_meter_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_meter_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, encoding: str = ENCODING
+) -> DataFrame:
     """Merge revised and new meter files into the stored series, and report per group and month.
 
     Rows for the same group and time add up within the original table or within one file. The
     newest file that has the time then replaces the entry.
     """
+    series = meter_series_table(spark, output_folder(spark, output_dir))
 
     def entries(readings: DataFrame, *source: str) -> DataFrame:
         return readings.groupBy("spid", "ts", *source).agg(F.sum("kwh").alias("kwh"))
 
-    delivered, _ = split_meter_lines(read_lines(spark, data_dir, "METER_CSV"))
-    changes = as_changes(entries(delivered, *_FILE_RECENCY))
-    originals = entries(read_table(spark, data_dir, "meter_readings").where("ts IS NOT NULL"))
-    series = meter_series_table(spark, output_folder(spark, output_dir))
-    series.create(as_stored(originals, changes))
-    series.upsert(changes)
+    def apply(lines: DataFrame) -> None:
+        changes = as_changes(entries(split_meter_lines(lines)[0], *_FILE_RECENCY))
+        originals = entries(read_table(spark, data_dir, "meter_readings").where("ts IS NOT NULL"))
+        series.create(as_stored(originals, changes))
+        series.upsert(changes)
+
+    _apply_new_files(series, data_dir, "METER_CSV", apply, encoding=encoding)
     return (
         series.read()
         .groupBy("spid", F.trunc(F.to_date("ts"), "month").alias("month_start"))

@@ -4,8 +4,11 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -60,6 +63,12 @@ def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(full_parallelism(rows.sparkSession), key)
 
 
+def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """A few rows as a table whose size Spark knows, and that needs no Python worker to be read."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

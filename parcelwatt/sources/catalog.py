@@ -1,18 +1,104 @@
-"""A catalog: the four tables of an appraisal roll in one folder."""
+"""A catalog: the four tables of an appraisal roll in one folder.
 
-from pyspark.sql import SparkSession
+The tables are either settled, like a certified roll, or hold delivered records with their
+provenance, as the ingest jobs store them. A settled catalog can also have ``supplements``: delivered
+records that were added later, in loads that cover all four tables at once. Opening a catalog of
+any kind gives the roll that its records add up to.
+"""
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from parcelwatt.defaults import ENCODING, ROLL_YEAR
 from parcelwatt.operators.roll import Roll, RollTables
-from parcelwatt.storage.parquet import read_tables, write_tables
+from parcelwatt.operators.supplements import last_statement, split_changes, with_restatement
+from parcelwatt.session import concurrently
+from parcelwatt.sources.exports import FEEDS, Export, Feed
+from parcelwatt.sources.landing import PROVENANCE, delivered_files
+from parcelwatt.storage.checkpoints import materialize_as_table
+from parcelwatt.storage.ledger import Ledger, LedgerTable
+from parcelwatt.storage.parquet import read_table, stored_stage, table_path, write_parquet, write_tables
+
+ROLL_TABLES = tuple(feed.table for feed in FEEDS)
+
+
+def open_catalog(spark: SparkSession, folder: str, year: int = ROLL_YEAR) -> Roll:
+    """The roll in ``folder``. Of delivered records, only each property's last ones for ``year`` count."""
+    return Roll(RollTables(*read_roll_tables(spark, folder, ROLL_TABLES, year)))
+
+
+def read_roll_tables(spark: SparkSession, folder: str, names: Sequence[str], year: int = ROLL_YEAR) -> list[DataFrame]:
+    """Some tables of a catalog, as ``open_catalog`` gives them. The others need not exist."""
+    supplements = _ledger(spark, folder).finished_loads()
 
-ROLL_TABLES = ("roll_properties", "roll_improvements", "roll_details", "roll_attributes")
+    def read(name: str) -> DataFrame:
+        feed, loaded = FEEDS[ROLL_TABLES.index(name)], LedgerTable(spark, table_path(folder, name))
+        table = loaded.read() if loaded.exists() else read_table(spark, folder, name)
+        if set(PROVENANCE) <= set(table.columns):
+            table = last_statement(table, feed, year)
+        if supplements:
+            restated = last_statement(_read_loads(spark, folder, name, supplements), feed, year)
+            table = with_restatement(table, materialize_as_table(restated), feed)
+        return table
 
+    return concurrently(spark, read, names)
 
-def open_catalog(spark: SparkSession, folder: str) -> Roll:
-    return Roll(RollTables(*read_tables(spark, folder, ROLL_TABLES).values()))
+
+def read_roll_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_roll_tables(spark, folder, [name])[0]
 
 
 def write_catalog(roll: Roll, folder: str) -> Roll:
     """Store a roll or a selection as a catalog, and return it as it was written."""
     tables = dict(zip(ROLL_TABLES, roll.tables, strict=True))
     return Roll(RollTables(*write_tables(folder, **tables)))
+
+
+def update_catalog(
+    certified: Roll, deliveries_dir: str, folder: str, year: int = ROLL_YEAR, encoding: str = ENCODING
+) -> Roll:
+    """Add the export files that the catalog in ``folder`` lacks; a new one starts as a copy of ``certified``.
+
+    Nothing that is stored gets rewritten. All new files form one load, which counts only once its
+    four tables are complete. Records without ids or of another year go to ``quarantine``.
+    """
+    spark = certified.sources.properties.sparkSession
+    originals = dict(zip(ROLL_TABLES, certified.tables, strict=True))
+    concurrently(spark, lambda name: stored_stage(spark, folder, name, lambda: originals[name]), ROLL_TABLES)
+
+    def load(number: int, files: list[Row]) -> None:
+        export = Export.open(spark, deliveries_dir, encoding=encoding, files=[file.file_name for file in files])
+
+        def store(feed: Feed) -> None:
+            usable, rejected = split_changes(export.parse(feed, PROVENANCE), feed, year)
+            write_parquet(rejected, _load_path(folder, "quarantine", feed.table, number))
+            write_parquet(usable, _load_path(folder, "supplements", feed.table, number))
+
+        concurrently(spark, store, FEEDS)
+
+    _ledger(spark, folder).work_off(delivered_files(spark, deliveries_dir, *(feed.name for feed in FEEDS)), load)
+    return open_catalog(spark, folder, year)
+
+
+def catalog_version(spark: SparkSession, folder: str) -> int:
+    """The number of the last load of supplements, or 0 if there is none."""
+    return max(_ledger(spark, folder).finished_loads(), default=0)
+
+
+def read_supplements(spark: SparkSession, folder: str) -> RollTables:
+    """All records that were added to a catalog, with their provenance, superseded ones included."""
+    loads = _ledger(spark, folder).finished_loads()
+    return RollTables(*concurrently(spark, lambda name: _read_loads(spark, folder, name, loads), ROLL_TABLES))
+
+
+def _read_loads(spark: SparkSession, folder: str, name: str, loads: Sequence[int]) -> DataFrame:
+    return spark.read.parquet(*(_load_path(folder, "supplements", name, number) for number in loads))
+
+
+def _ledger(spark: SparkSession, folder: str) -> Ledger:
+    return Ledger(spark, f"{folder}/supplements")
+
+
+def _load_path(folder: str, area: str, name: str, number: int) -> str:
+    return f"{table_path(f'{folder}/{area}', name)}/load={number}"

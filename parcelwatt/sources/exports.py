@@ -71,10 +71,10 @@ class Export:
     layouts: Mapping[str, Sequence[Field]]
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, *feeds: Feed, numbered: bool = True) -> Self:
-        """The export in ``data_dir``: the given feeds, or all four."""
+    def open(cls, spark: SparkSession, data_dir: str, *feeds: Feed, **reading) -> Self:
+        """The export in ``data_dir``: the given feeds, or all four. ``reading`` goes to ``read_lines``."""
         feeds = feeds or FEEDS
-        lines = read_lines(spark, data_dir, *[feed.name for feed in feeds], numbered=numbered)
+        lines = read_lines(spark, data_dir, *[feed.name for feed in feeds], **reading)
         return cls(lines, export_layouts(spark, data_dir, feeds))
 
     def fields(self, feed: Feed, all_fields: bool = False) -> list[Field]:

@@ -6,30 +6,55 @@ the files in ``landing/<feed>/``.
 """
 
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelwatt.defaults import ENCODING
 from parcelwatt.functions.clock import EPOCH
-from parcelwatt.operators.filters import select_present
+from parcelwatt.operators.filters import keep_listed, select_present
 from parcelwatt.operators.joins import as_lookup, union_all
 from parcelwatt.operators.ranking import POSITION, SHIFT, numbering_shifts
 from parcelwatt.sources.schemas import SCHEMAS
 from parcelwatt.storage.checkpoints import materialize
-from parcelwatt.storage.folders import exists
+from parcelwatt.storage.folders import exists, list_files, literal_path, qualified
 from parcelwatt.storage.parquet import read_table, table_path
 
 # Of two lines about the same record, the one that is greater in these columns is the newer.
 PROVENANCE = ("delivered_at", "file_name", "line_no")
 # A file of these feeds is one document, and counts as one line however it is laid out.
 DOCUMENT_FEEDS = ("PARCEL_PAGE",)
+FILES_PER_LOAD = 1000
 
+_FILE = ["delivered_at", "file_name"]
 
-def read_lines(spark: SparkSession, data_dir: str, *feeds: str, numbered: bool = True) -> DataFrame:
-    """The delivered lines of the given feeds, from the stored table or else from raw files."""
+
+def read_lines(
+    spark: SparkSession,
+    data_dir: str,
+    *feeds: str,
+    numbered: bool = True,
+    encoding: str = ENCODING,
+    files: Sequence[str] | None = None,
+) -> DataFrame:
+    """The delivered lines of the given feeds, from the stored table or else from raw files.
+
+    ``files`` limits them to some of the names that ``delivered_files`` gives.
+    """
     if exists(spark, table_path(data_dir, "landing_lines")):
-        return of_feeds(read_table(spark, data_dir, "landing_lines"), *feeds)
-    return read_landing_folder(spark, f"{data_dir}/landing", feeds, numbered=numbered)
+        lines = of_feeds(read_table(spark, data_dir, "landing_lines"), *feeds)
+        return lines if files is None else keep_listed(lines, "file_name", files)
+    return read_landing_folder(spark, f"{data_dir}/landing", feeds, encoding, numbered, files)
+
+
+def delivered_files(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
+    """``delivered_at`` and ``file_name`` of each file of the given feeds. No raw file is opened."""
+    if exists(spark, table_path(data_dir, "landing_lines")):
+        return read_lines(spark, data_dir, *feeds).select(_FILE).distinct()
+    folders = _feed_folders(spark, f"{data_dir}/landing", feeds).values()
+    listings = [list_files(spark, folder).select(*_file_columns()) for folder in folders]
+    return union_all(listings) if listings else _no_lines(spark).select(_FILE)
 
 
 def of_feeds(lines: DataFrame, *feeds: str) -> DataFrame:
@@ -40,20 +65,25 @@ def read_landing_folder(
     spark: SparkSession,
     folder: str,
     feeds: Sequence[str],
-    encoding: str = "UTF-8",
+    encoding: str = ENCODING,
     numbered: bool = True,
+    files: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The lines of all files below ``<folder>/<feed>/``, delivered when they were last modified.
+    """The lines of all or the named ``files`` below ``<folder>/<feed>/``, delivered when last modified.
+
+    A line that is not valid in ``encoding`` fails the job, since its fields would be misplaced. Such
+    a document has a null text, which marks it as bad.
 
     Large files are read in splits. Numbering their lines takes a checkpoint, though no shuffle of
     the text; callers that need no ``line_no`` can turn it off.
     """
-    if not exists(spark, folder):
-        raise FileNotFoundError(f"No delivered files: {folder} does not exist")
-    delivered = [feed for feed in feeds if exists(spark, f"{folder}/{feed}")]
-    if not delivered:
-        return spark.createDataFrame([], SCHEMAS["landing_lines"])
-    lines = union_all(_read_text(spark, f"{folder}/{feed}", feed, encoding) for feed in delivered)
+    paths = {feed: [path] for feed, path in _feed_folders(spark, folder, feeds).items()}
+    if files is not None:
+        below = {feed: f"{urlsplit(qualified(spark, path)).path}/" for feed, (path,) in paths.items()}
+        paths = {feed: [literal_path(f) for f in files if urlsplit(f).path.startswith(below[feed])] for feed in paths}
+    if not any(paths.values()):
+        return _no_lines(spark)
+    lines = union_all(_read_text(spark, own, feed, encoding) for feed, own in paths.items() if own)
     if numbered:
         lines = materialize(lines)
         shifts = as_lookup(numbering_shifts(lines, "file_name", "split_start"))
@@ -62,17 +92,32 @@ def read_landing_folder(
     return select_present(lines, ["file_name", "line_no", "feed", "delivered_at", "line_text"])
 
 
-def _read_text(spark: SparkSession, path: str, feed: str, encoding: str) -> DataFrame:
+def _feed_folders(spark: SparkSession, folder: str, feeds: Sequence[str]) -> dict[str, str]:
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"No delivered files: {folder} does not exist")
+    return {feed: f"{folder}/{feed}" for feed in feeds if exists(spark, f"{folder}/{feed}")}
+
+
+def _no_lines(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], SCHEMAS["landing_lines"])
+
+
+def _file_columns() -> tuple[Column, Column]:
     modified = "unix_micros(_metadata.file_modification_time) * INTERVAL '0.000001' SECOND"
+    return F.expr(f"{EPOCH} + {modified}").alias("delivered_at"), F.col("_metadata.file_path").alias("file_name")
+
+
+def _read_text(spark: SparkSession, paths: list[str], feed: str, encoding: str) -> DataFrame:
     text = F.col("value")
     if encoding.upper() != "UTF-8":
         text = F.decode(text.cast("binary"), encoding)
-    files = spark.read.text(path, wholetext=feed in DOCUMENT_FEEDS, recursiveFileLookup=True)
+    complaint = F.concat("_metadata.file_path", F.lit(f" is not {encoding} text; give the job its encoding"))
+    otherwise = F.lit(None) if feed in DOCUMENT_FEEDS else F.raise_error(complaint)
+    files = spark.read.text(paths, wholetext=feed in DOCUMENT_FEEDS, recursiveFileLookup=True)
     return files.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        *_file_columns(),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias(POSITION),
         F.lit(feed).alias("feed"),
-        F.expr(f"{EPOCH} + {modified}").alias("delivered_at"),
-        F.make_valid_utf8(text).alias("line_text"),
+        F.coalesce(F.try_validate_utf8(text), otherwise).alias("line_text"),
     )

@@ -1,10 +1,14 @@
 """A building simulator's published output: the archetypes and their load profiles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwatt.functions.text import quoted
-from parcelwatt.storage.folders import exists
+from parcelwatt.operators.filters import keep_listed
+from parcelwatt.sources.schemas import SCHEMAS
+from parcelwatt.storage.folders import exists, list_files, literal_path
 from parcelwatt.storage.parquet import read_table, table_path
 
 # A published profile file is named after its archetype and has these two among its many columns.
@@ -29,17 +33,41 @@ def profile_file_name(bldg_id: str) -> Column:
     return F.concat(F.col(bldg_id).cast("string"), F.lit(FILE_SUFFIX))
 
 
-def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``bldg_id``, ``ts`` and ``kwh``, from the stored table or else from ``profile_files/``."""
-    if exists(spark, table_path(data_dir, "load_profiles")):
-        return read_table(spark, data_dir, "load_profiles")
-    return read_profile_files(spark, f"{data_dir}/profile_files")
+def has_profile_table(spark: SparkSession, data_dir: str) -> bool:
+    return exists(spark, table_path(data_dir, "load_profiles"))
+
+
+def profile_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``bldg_id`` of each profile that there is. Of a folder of files, only the names are read."""
+    if has_profile_table(spark, data_dir):
+        return read_profiles(spark, data_dir).select("bldg_id").distinct()
+    return list_files(spark, f"{data_dir}/profile_files", f"*{FILE_SUFFIX}").select(_id_in_name())
+
+
+def _id_in_name() -> Column:
+    return F.substring_index("_metadata.file_name", "-", 1).try_cast("bigint").alias("bldg_id")
+
+
+def read_profiles(spark: SparkSession, data_dir: str, bldg_ids: Sequence[int] | None = None) -> DataFrame:
+    """``bldg_id``, ``ts`` and ``kwh`` of all or some archetypes, from the table or else from ``profile_files/``."""
+    if not has_profile_table(spark, data_dir):
+        return read_profile_files(spark, f"{data_dir}/profile_files", bldg_ids)
+    table = read_table(spark, data_dir, "load_profiles")
+    return table if bldg_ids is None else keep_listed(table, "bldg_id", bldg_ids)
 
 
-def read_profile_files(spark: SparkSession, folder: str, energy: str = ENERGY_COLUMN) -> DataFrame:
-    """A folder of published files as one long table; only two of their columns are read."""
-    return spark.read.parquet(folder, pathGlobFilter=f"*{FILE_SUFFIX}").select(
-        F.substring_index("_metadata.file_name", "-", 1).cast("bigint").alias("bldg_id"),
+def read_profile_files(
+    spark: SparkSession, folder: str, bldg_ids: Sequence[int] | None = None, energy: str = ENERGY_COLUMN
+) -> DataFrame:
+    """Published files as one long table. Only two columns are read, and only the files of ``bldg_ids``."""
+    paths = [folder]
+    if bldg_ids is not None:
+        listing = list_files(spark, folder, f"*{FILE_SUFFIX}").select(_id_in_name(), "_metadata.file_path")
+        paths = [literal_path(uri) for _, uri in keep_listed(listing, "bldg_id", bldg_ids).collect()]
+    if not paths:
+        return spark.createDataFrame([], SCHEMAS["load_profiles"])
+    return spark.read.parquet(*paths, pathGlobFilter=f"*{FILE_SUFFIX}").select(
+        _id_in_name(),
         F.col(TIME_COLUMN).cast("timestamp_ntz").alias("ts"),
         F.col(quoted(energy)).cast("double").alias("kwh"),
     )

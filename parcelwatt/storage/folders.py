@@ -1,12 +1,15 @@
 """Folders on any file system that Spark can reach, and the shared scratch space."""
 
+import re
 import tempfile
 import threading
 import uuid
+import zlib
+from contextlib import closing
 from pathlib import Path, PurePosixPath
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from parcelwatt.session import is_local
 
@@ -41,11 +44,46 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """A row for each non-empty file below ``folder``. Selecting from ``_metadata`` opens none of them."""
+    return spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+
+
+def literal_path(uri: str) -> str:
+    """A file's URI as a path in which Spark's readers find no wildcard."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def stamp(spark: SparkSession, *paths: str) -> int:
+    """A number that changes with the size, file count or modification time of any of ``paths``."""
+
+    def describe(path: str) -> tuple[int, ...]:
+        file_system, location = _resolve(spark, path)
+        if not file_system.exists(location):
+            return ()
+        summary = file_system.getContentSummary(location)
+        return summary.getLength(), summary.getFileCount(), file_system.getFileStatus(location).getModificationTime()
+
+    return zlib.crc32(repr(list(map(describe, paths))).encode())
+
+
 def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """The numbers ``n``, ascending, for which ``path`` holds an entry named ``<prefix><n>``."""
     file_system, location = _resolve(spark, path)
@@ -93,7 +131,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def claim_folder(spark: SparkSession, folder: str, fingerprint: int) -> None:
-    """Mark ``folder`` as holding results of these settings, or raise if it holds those of others."""
+    """Mark ``folder`` as holding results of these inputs and settings, or raise if it holds those of others."""
     if set(numbered_children(spark, folder, "_settings-")) - {fingerprint}:
-        raise ValueError(f"{folder} holds results of other settings; choose a new output folder")
+        raise ValueError(f"{folder} holds results of other settings or inputs; choose a new output folder")
     create_marker(spark, f"{folder}/_settings-{fingerprint}")

@@ -2,6 +2,9 @@
 
 It is Parquet with WKB columns and a ``geo`` entry in each file's footer. Spark's own writer cannot
 add that entry, so each task writes its file with PyArrow, which must be able to reach the folder.
+
+Each write makes a new folder ``version-<n>``, which replaces the earlier ones once it is complete.
+A tool that has the old files open is not disturbed, and a write that was stopped is never read.
 """
 
 import json
@@ -16,46 +19,75 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelwatt.storage.folders import create_marker, exists, qualified
+from parcelwatt.storage.folders import create_marker, numbered_children, qualified
+from parcelwatt.storage.parquet import is_complete
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Hadoop's names for file systems, and PyArrow's names for the same.
+ARROW_SCHEMES = {
+    "file": "file", "hdfs": "hdfs", "viewfs": "viewfs", "s3": "s3", "s3a": "s3", "s3n": "s3",
+    "gs": "gs", "abfs": "abfs", "abfss": "abfss",
+}
+
+
+def current_files(spark: SparkSession, path: str) -> str:
+    """The folder to open in a GIS tool: the newest complete version, or ``path`` if it has no versions."""
+    versions = [_version_path(path, n) for n in numbered_children(spark, path, "version-")]
+    complete = next((folder for folder in reversed(versions) if is_complete(spark, folder)), None)
+    if versions and not complete:
+        raise FileNotFoundError(f"No complete version of a table in {path}")
+    return complete or path
+
 
 def read_geoparquet(spark: SparkSession, path: str, geometry: str = "geometry") -> DataFrame:
     """A GeoParquet table whose WKB column ``geometry`` is renamed to ``geom``, as operators expect."""
-    return spark.read.parquet(path).withColumnRenamed(geometry, "geom")
+    return spark.read.parquet(current_files(spark, path)).withColumnRenamed(geometry, "geom")
 
 
 def write_geoparquet(rows: DataFrame, path: str, geometries: Sequence[str] = ("geom",)) -> DataFrame:
-    """Write ``rows`` to a new folder and return them as written.
+    """Write ``rows`` in place of any earlier or half-written output, and return them as written.
 
     ``geometries`` are WKB columns in longitude and latitude; the first is the primary one. A task
     writes under a hidden name and then takes its partition's name, so a retry leaves no doubles.
     """
     spark = rows.sparkSession
-    if exists(spark, path):
-        raise FileExistsError(f"{path} exists already; GeoParquet is written to a new folder")
-    folder = qualified(spark, path)
+    version = _version_path(path, max(numbered_children(spark, path, "version-"), default=0) + 1)
+    folder = arrow_uri(qualified(spark, version))
     footer = {
         "version": "1.0.0",
         "primary_column": geometries[0],
         "columns": {name: {"encoding": "WKB", "geometry_types": []} for name in geometries},
     }
-    written = rows.mapInArrow(lambda batches: _write_part(batches, folder, footer), "unused int")
-    written.write.format("noop").mode("append").save()
-    create_marker(spark, f"{path}/_SUCCESS")
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def _write_part(batches: Iterator[pa.RecordBatch], folder: str, footer: dict) -> Iterator:
-    first = next(batches, None)
-    if first is not None:
-        files, root = FileSystem.from_uri(folder)
-        files.create_dir(root)
-        attempt = f"{root}/_attempt-{uuid.uuid4().hex}"
-        schema = first.schema.with_metadata({"geo": json.dumps(footer)})
-        with pq.ParquetWriter(attempt, schema, filesystem=files) as writer:
-            for batch in chain([first], batches):
-                writer.write_batch(batch)
-        files.move(attempt, f"{root}/part-{TaskContext.get().partitionId():05d}.parquet")
-    return iter(())
+
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            _write_file(chain([first], batches), first.schema, folder, TaskContext.get().partitionId(), footer)
+            yield pa.record_batch({"written": [True]})
+
+    if not rows.mapInArrow(write_partition, "written boolean").count():
+        _write_file([], rows.limit(0).toArrow().schema, folder, 0, footer)
+    create_marker(spark, f"{version}/_SUCCESS")
+    return spark.read.schema(rows.schema).parquet(version)
+
+
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as PyArrow spells it. Raises a ValueError for a file system that PyArrow lacks."""
+    scheme, _, rest = uri.partition(":")
+    if scheme not in ARROW_SCHEMES:
+        raise ValueError(f"GeoParquet cannot be written to {uri}; use one of {', '.join(ARROW_SCHEMES)}")
+    return f"{ARROW_SCHEMES[scheme]}:{rest}"
+
+
+def _version_path(path: str, number: int) -> str:
+    return f"{path}/version-{number:08d}"
+
+
+def _write_file(batches: Iterator[pa.RecordBatch], schema: pa.Schema, folder: str, part: int, footer: dict) -> None:
+    files, root = FileSystem.from_uri(folder)
+    files.create_dir(root)
+    attempt = f"{root}/_attempt-{uuid.uuid4().hex}"
+    with pq.ParquetWriter(attempt, schema.with_metadata({"geo": json.dumps(footer)}), filesystem=files) as writer:
+        for batch in batches:
+            writer.write_batch(batch)
+    files.move(attempt, f"{root}/part-{part:05d}.parquet")

@@ -1,65 +1,72 @@
-"""A table that is filled in resumable loads."""
+"""Work that is done in resumable loads, and a table that is filled that way."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count, islice
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from parcelwatt.operators.joins import broadcast_if_small
-from parcelwatt.storage.checkpoints import materialize_counted
-from parcelwatt.storage.folders import numbered_children
+from parcelwatt.session import local_rows
+from parcelwatt.storage.folders import exists, numbered_children
 from parcelwatt.storage.parquet import is_complete, write_parquet
 
-# Each load scans the source once, so a long backlog makes loads larger instead of more numerous.
-MAX_LOADS_PER_RUN = 16
-
 
 @dataclass(frozen=True)
-class LedgerTable:
-    """A Parquet table that records which units of its source, such as files, it already holds.
+class Ledger:
+    """The record, kept in ``<folder>/_ledger``, of which units of a source, such as files, are dealt with.
 
-    Load ``n`` writes its rows to ``load=n`` and only then its units to ``_ledger/load=n``. A load
-    that was stopped has no ledger entry, so the next run takes over its number and its folder.
+    A load does its work and only then lists its units. One that was stopped has no entry, so the
+    next run takes over its number.
     """
 
     spark: SparkSession
-    path: str
-    unit: str
-    units_per_load: int
-
-    def load(self, source: DataFrame, convert: Callable[[DataFrame], DataFrame]) -> None:
-        """Convert and store the rows of every unit of ``source`` that is not finished yet."""
-        done = self._finished_loads()
-        pending = source.select(self.unit).distinct()
-        if done:
-            pending = pending.join(self.finished_units(), self.unit, "left_anti")
-        pending, n_pending = materialize_counted(pending)
-        if done and not n_pending:
-            return
-        n_loads = min(MAX_LOADS_PER_RUN, max(1, math.ceil(n_pending / self.units_per_load)))
-        first_number = max(done, default=0) + 1
-        for share in range(n_loads):
-            units = pending.where(F.pmod(F.xxhash64(self.unit), F.lit(n_loads)) == share)
-            rows = source.join(broadcast_if_small(units, n_pending), self.unit, "left_semi")
-            write_parquet(convert(rows), self._rows_path(first_number + share))
-            write_parquet(units, self._ledger_path(first_number + share))
+    folder: str
+
+    def exists(self) -> bool:
+        return exists(self.spark, f"{self.folder}/_ledger")
+
+    def work_off(
+        self, units: DataFrame, load: Callable[[int, list[Row]], None], units_per_load: int | None = None
+    ) -> None:
+        """Call ``load`` with its number and its units until all the distinct ``units`` are finished.
+
+        Units are taken in sorted order, ``units_per_load`` at a time or else all at once. The very
+        first load takes place even without units, so that it can create what it writes to.
+        """
+        if units_per_load is not None and units_per_load < 1:
+            raise ValueError("A load takes at least one unit")
+        done = self.finished_loads()
+        pending = units.join(self.finished_units(), units.columns, "left_anti") if done else units
+        waiting = pending.orderBy(units.columns).toLocalIterator()
+        for number in count(max(done, default=0) + 1):
+            taken = list(islice(waiting, units_per_load))
+            if not taken and number > 1:
+                return
+            load(number, taken)
+            write_parquet(local_rows(self.spark, taken, units.schema).coalesce(1), self._entry(number))
+
+    def finished_loads(self) -> list[int]:
+        numbers = numbered_children(self.spark, f"{self.folder}/_ledger", "load=")
+        return [n for n in numbers if is_complete(self.spark, self._entry(n))]
 
     def finished_units(self) -> DataFrame:
-        """One row per unit that is completely stored."""
-        return self.spark.read.parquet(*map(self._ledger_path, self._finished_loads()))
+        return self.spark.read.parquet(*map(self._entry, self.finished_loads()))
 
-    def read(self) -> DataFrame:
-        """The rows of all finished loads."""
-        return self.spark.read.parquet(*map(self._rows_path, self._finished_loads()))
+    def _entry(self, number: int) -> str:
+        return f"{self.folder}/_ledger/load={number}"
+
+
+class LedgerTable(Ledger):
+    """A Parquet table whose load ``n`` lies in the folder ``load=n``."""
 
-    def _finished_loads(self) -> list[int]:
-        numbers = numbered_children(self.spark, f"{self.path}/_ledger", "load=")
-        return [n for n in numbers if is_complete(self.spark, self._ledger_path(n))]
+    def load(self, units: DataFrame, rows_of: Callable[[list], DataFrame], units_per_load: int) -> None:
+        """Store ``rows_of(names)`` for the unfinished names in ``units``, a table of one column."""
 
-    def _rows_path(self, number: int) -> str:
-        return f"{self.path}/load={number}"
+        def store(number: int, taken: list[Row]) -> None:
+            write_parquet(rows_of([name for (name,) in taken]), f"{self.folder}/load={number}")
 
-    def _ledger_path(self, number: int) -> str:
-        return f"{self.path}/_ledger/load={number}"
+        self.work_off(units, store, units_per_load)
+
+    def read(self) -> DataFrame:
+        """The rows of all finished loads."""
+        return self.spark.read.parquet(*(f"{self.folder}/load={n}" for n in self.finished_loads()))

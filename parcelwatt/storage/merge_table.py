@@ -1,74 +1,106 @@
 """A Parquet table that takes upserts without being rewritten for each of them."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelwatt.storage.folders import numbered_children, size_in_bytes
+from parcelwatt.session import local_rows
+from parcelwatt.storage.folders import (
+    create_marker,
+    exists,
+    numbered_children,
+    read_text,
+    size_in_bytes,
+    write_text,
+)
 from parcelwatt.storage.parquet import is_complete, write_parquet
 
 Fold = Callable[[DataFrame], DataFrame]
 
-# A new snapshot is worth its cost once the change sets are this many, or this large beside it.
+# Touched partitions are worth rewriting once the change sets are this many, or this large beside them.
 MAX_CHANGE_SETS = 32
 MAX_CHANGED_SHARE = 0.1
+MAX_PARTITIONS = 4096
+IDS_PER_PARTITION = 1 << 20
+
+
+def by_id(column: str) -> str:
+    """A partitioning that keeps neighbouring ids together."""
+    return f"{column} DIV {IDS_PER_PARTITION}"
+
+
+def by_month(column: str) -> str:
+    return f"year({column}) * 12 + month({column})"
+
+
+class _State(NamedTuple):
+    """The newest snapshot, the change sets after it, and the snapshot in which each partition lies."""
+
+    snapshot: int | None
+    change_sets: list[int]
+    partitions: dict[int, int]
+    schema: StructType | None
 
 
 class MergeTable:
-    """A snapshot and the numbered change sets that were committed after it.
+    """Partitions of settled rows, and the numbered change sets that were committed after them.
 
     ``fold`` reduces stored and changed rows that share ``keys`` to the rows that remain. It must
-    return the columns it receives, and give the same result when applied in steps.
+    return the columns it receives, and give the same result when applied in steps. ``partitioning``
+    is SQL for a whole number that depends only on ``keys``; it must not change during a table's life.
 
-    Every commit is a new folder that counts only once it is complete, so a stopped job leaves
-    the previous version intact. Superseded folders stay for readers that are still using them.
-    A table has one writer at a time.
+    Every commit is a new folder that counts only once it is complete, so a stopped job leaves the
+    previous version intact. A snapshot holds only the partitions that changed, and lists where the
+    others are. Superseded folders stay for readers that still use them. A table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold: Fold):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold: Fold, partitioning: str):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.fold = fold
-        self._schema: StructType | None = None
+        self._partition = F.expr(f"int(pmod(coalesce({partitioning}, 0), {MAX_PARTITIONS}))")
 
     def version(self) -> int | None:
         """The number of the last commit; None for a table that does not exist yet."""
-        snapshot, change_sets = self._current()
-        return max(change_sets, default=snapshot)
+        state = self._state()
+        return max(state.change_sets, default=state.snapshot)
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0, unless the table exists already."""
         if self.version() is None:
-            self._write(rows, self._snapshot_path(0))
+            self._write_snapshot(rows, 0, {})
 
     def append(self, changes: DataFrame, version: int | None = None) -> None:
         """Commit a change set. One that names a ``version`` already reached is a replay: skip it."""
-        snapshot, change_sets = self._current()
-        latest = max(change_sets, default=snapshot or 0)
+        state = self._state()
+        latest = max(state.change_sets, default=state.snapshot or 0)
         if version is not None and version <= latest:
             return
-        self._write(changes, self._changes_path(version or latest + 1))
-        if len(change_sets) + 1 >= MAX_CHANGE_SETS:
+        write_parquet(changes, self._changes_path(version or latest + 1))
+        if len(state.change_sets) + 1 >= MAX_CHANGE_SETS:
             self.compact()
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Commit a change set, and write a new snapshot if one is due."""
-        self.append(changes)
-        self.compact_if_due()
+    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
+        """Commit a change set, and rewrite the touched partitions if that is due."""
+        self.append(changes, version)
+        self.compact(MAX_CHANGED_SHARE)
 
     def read(self) -> DataFrame:
-        """The table at its last commit."""
-        snapshot, change_sets = self._current()
-        if snapshot is None and not change_sets:
+        """The table at its last commit. Partitions without changes are merely scanned."""
+        state = self._state()
+        if state.snapshot is None and not state.change_sets:
             raise FileNotFoundError(f"No complete version of a table in {self.path}")
-        if not change_sets:
-            return self._read(self._snapshot_path(snapshot))
-        changes = self._read(*map(self._changes_path, change_sets))
-        if snapshot is None:
-            return self.fold(changes)
-        return self.merge(self._read(self._snapshot_path(snapshot)), changes)
+        if not state.change_sets:
+            return self._stored(state, state.partitions)
+        touched, merged = self._merged(state)
+        if state.snapshot is None:
+            return merged
+        return self._stored(state, state.partitions.keys() - touched).unionByName(merged)
 
     def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """``stored`` with ``changes`` applied. Only rows of changed keys go through the fold."""
@@ -77,50 +109,72 @@ class MergeTable:
         touched = stored.join(changed_keys, self.keys, "left_semi")
         return untouched.unionByName(self.fold(touched.unionByName(changes))).select(stored.columns)
 
-    def compact(self) -> None:
-        """Fold all change sets into a new snapshot."""
-        _, change_sets = self._current()
-        if change_sets:
-            self._write(self.read(), self._snapshot_path(change_sets[-1]))
-
-    def compact_if_due(self) -> None:
-        """Compact once the changes are large enough to pay for rewriting the snapshot."""
-        snapshot, change_sets = self._current()
-        stored = 0 if snapshot is None else size_in_bytes(self.spark, self._snapshot_path(snapshot))
-        changed = sum(size_in_bytes(self.spark, self._changes_path(n)) for n in change_sets)
-        if changed > MAX_CHANGED_SHARE * stored:
-            self.compact()
+    def compact(self, min_changed_share: float = 0) -> None:
+        """Fold the change sets into the partitions that they touch, if they are that large beside them."""
+        state = self._state()
+        if not state.change_sets:
+            return
+        touched, merged = self._merged(state)
+        stored = sum(size_in_bytes(self.spark, path) for path in self._partition_paths(state, touched))
+        changed = sum(size_in_bytes(self.spark, self._changes_path(n)) for n in state.change_sets)
+        if changed >= min_changed_share * stored:
+            others = {part: number for part, number in state.partitions.items() if part not in touched}
+            self._write_snapshot(merged, state.change_sets[-1], others)
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer reads, and that its owner may therefore remove."""
-        snapshot = self._current()[0] or 0
+        state = self._state()
         snapshots, change_sets = (
-            numbered_children(self.spark, self.path, prefix) for prefix in ("snapshot-", "changes-")
+            [n for n in numbered_children(self.spark, self.path, prefix) if n <= (state.snapshot or 0)]
+            for prefix in ("snapshot-", "changes-")
         )
-        return [
-            *[self._snapshot_path(n) for n in snapshots if n < snapshot],
-            *[self._changes_path(n) for n in change_sets if n <= snapshot],
-        ]
-
-    def _current(self) -> tuple[int | None, list[int]]:
-        """The newest complete snapshot and the complete change sets after it."""
+        folders = list(map(self._changes_path, change_sets))
+        for number in snapshots:
+            path = self._snapshot_path(number)
+            if number < (state.snapshot or 0) and number not in state.partitions.values():
+                folders.append(path)
+            else:
+                parts = numbered_children(self.spark, path, "part=")
+                folders += [f"{path}/part={part}" for part in parts if state.partitions.get(part) != number]
+        return folders
+
+    def _state(self) -> _State:
         newest_first = reversed(numbered_children(self.spark, self.path, "snapshot-"))
-        complete = (n for n in newest_first if is_complete(self.spark, self._snapshot_path(n)))
-        snapshot = next(complete, None)
+        snapshot = next((n for n in newest_first if exists(self.spark, f"{self._snapshot_path(n)}/_LISTED")), None)
         change_sets = [
             n
             for n in numbered_children(self.spark, self.path, "changes-")
             if n > (snapshot or 0) and is_complete(self.spark, self._changes_path(n))
         ]
-        return snapshot, change_sets
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        write_parquet(rows, path)
-        self._schema = self._schema or rows.schema
-
-    def _read(self, *paths: str) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*paths)
+        if snapshot is None:
+            return _State(None, change_sets, {}, None)
+        listing = json.loads(read_text(self.spark, f"{self._snapshot_path(snapshot)}/_partitions.json"))
+        return _State(snapshot, change_sets, dict(listing["partitions"]), StructType.fromJson(listing["schema"]))
+
+    def _merged(self, state: _State) -> tuple[set[int], DataFrame]:
+        """The partitions that the change sets touch, and their current rows."""
+        changes = self.spark.read.parquet(*map(self._changes_path, state.change_sets))
+        if state.snapshot is None:
+            return set(), self.fold(changes)
+        touched = {part for (part,) in changes.select(self._partition).distinct().collect()}
+        return touched, self.merge(self._stored(state, touched), changes)
+
+    def _stored(self, state: _State, parts: Collection[int]) -> DataFrame:
+        paths = self._partition_paths(state, parts)
+        if not paths:
+            return local_rows(self.spark, [], state.schema)
+        return self.spark.read.schema(state.schema).parquet(*paths)
+
+    def _write_snapshot(self, rows: DataFrame, number: int, others: dict[int, int]) -> None:
+        path = self._snapshot_path(number)
+        write_parquet(rows.withColumn("part", self._partition).hint("rebalance", "part"), path, ["part"])
+        partitions = others | dict.fromkeys(numbered_children(self.spark, path, "part="), number)
+        listing = {"partitions": sorted(partitions.items()), "schema": rows.schema.toNullable().jsonValue()}
+        write_text(self.spark, f"{path}/_partitions.json", json.dumps(listing))
+        create_marker(self.spark, f"{path}/_LISTED")
+
+    def _partition_paths(self, state: _State, parts: Collection[int]) -> list[str]:
+        return [f"{self._snapshot_path(n)}/part={part}" for part, n in state.partitions.items() if part in parts]
 
     def _snapshot_path(self, version: int) -> str:
         return f"{self.path}/snapshot-{version:08d}"

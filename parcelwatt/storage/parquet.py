@@ -66,7 +66,11 @@ def write_clustered(rows: DataFrame, folder: str, name: str, key: str) -> DataFr
     Unlike a directory per value, this keeps the key's type (a ZIP keeps its leading zero), packs
     small values into common files and splits a very large value over several.
     """
-    return write_table(rows.hint("rebalance", key).sortWithinPartitions(key), folder, name)
+    return write_table(clustered(rows, key), folder, name)
+
+
+def clustered(rows: DataFrame, key: str) -> DataFrame:
+    return rows.hint("rebalance", key).sortWithinPartitions(key)
 
 
 def stored_stage(

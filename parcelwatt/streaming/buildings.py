@@ -9,6 +9,7 @@ from parcelwatt.operators.supplements import newest_with, split_changes, without
 from parcelwatt.sources.exports import IMPROVEMENTS, Export
 from parcelwatt.sources.fixed_width import Field
 from parcelwatt.sources.landing import PROVENANCE
+from parcelwatt.storage.merge_table import by_id
 from parcelwatt.streaming.sink import TableSink
 
 BUILDING_COLUMNS = (
@@ -43,4 +44,4 @@ def buildings_sink(
         _, rejected = parse(lines)
         return rejected.select(*PROVENANCE, "line_text", "problem")
 
-    return TableSink(folder, ["imprv_id"], changes, fold, rejects)
+    return TableSink(folder, ["imprv_id"], by_id("imprv_id"), changes, fold, rejects)

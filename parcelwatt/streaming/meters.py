@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatt.operators import meters
+from parcelwatt.storage.merge_table import by_id, by_month
 from parcelwatt.streaming.sink import TableSink
 
 _ZONE_DAY = ["zip", "load_date"]
+_BY_YEAR = "year(load_date)"
 _PLACED = "zip IS NOT NULL AND ts IS NOT NULL"
 
 
@@ -20,6 +22,7 @@ def daily_totals_sink(folder: str) -> TableSink:
     return TableSink(
         folder,
         _ZONE_DAY,
+        _BY_YEAR,
         changes=lambda batch: meters.daily_totals(batch.where(_PLACED)),
         fold=add_up,
         rejects=lambda batch: batch.where(f"NOT ({_PLACED})"),
@@ -32,6 +35,7 @@ def latest_readings_sink(folder: str) -> TableSink:
     return TableSink(
         folder,
         ["spid", "ts"],
+        by_month("ts"),
         changes=lambda batch: batch.where("ts IS NOT NULL").select(columns),
         fold=meters.latest_readings,
     )
@@ -39,7 +43,7 @@ def latest_readings_sink(folder: str) -> TableSink:
 
 def runs_sink(folder: str) -> TableSink:
     """Each group's unbroken runs of readings. A late reading can join two stored runs."""
-    return TableSink(folder, ["spid"], changes=meters.runs, fold=meters.join_runs)
+    return TableSink(folder, ["spid"], by_id("spid"), changes=meters.runs, fold=meters.join_runs)
 
 
 def residuals_sink(folder: str, daily_model: DataFrame, low: float, high: float) -> TableSink:
@@ -62,4 +66,4 @@ def residuals_sink(folder: str, daily_model: DataFrame, low: float, high: float)
         )
         return judge(days.join(daily_model.where("model_kwh > 0"), ["zip", "month_no", "day_no"]))
 
-    return TableSink(folder, _ZONE_DAY, changes=beside_model, fold=judge)
+    return TableSink(folder, _ZONE_DAY, _BY_YEAR, changes=beside_model, fold=judge)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from parcelwatt.storage.merge_table import Fold, MergeTable
+from parcelwatt.storage.merge_table import MAX_CHANGED_SHARE, Fold, MergeTable
 from parcelwatt.storage.parquet import table_path, write_parquet
 
 Step = Callable[[DataFrame], DataFrame]
@@ -22,17 +22,18 @@ class TableSink:
     """A result in ``folder``, together with its stream's progress and quarantine.
 
     ``changes`` reduces a batch to rows of the table, ``fold`` combines rows that share ``keys``,
-    and ``rejects`` picks the rows of a batch that are set aside.
+    and ``rejects`` picks the rows of a batch that are set aside. See ``MergeTable`` for ``partitioning``.
     """
 
     folder: str
     keys: Sequence[str]
+    partitioning: str
     changes: Step
     fold: Fold
     rejects: Step | None = None
 
     def table(self, spark: SparkSession) -> MergeTable:
-        return MergeTable(spark, f"{self.folder}/table", self.keys, self.fold)
+        return MergeTable(spark, f"{self.folder}/table", self.keys, self.fold, self.partitioning)
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the stream with a trigger such as ``processingTime='5 minutes'``."""
@@ -50,7 +51,7 @@ class TableSink:
         table = self.table(spark)
         if table.version() is None:
             table.create(self.changes(spark.createDataFrame([], stream.schema)))
-        table.compact_if_due()
+        table.compact(MAX_CHANGED_SHARE)
         return table.read()
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:

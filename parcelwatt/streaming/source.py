@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelwatt.sources.schemas import SCHEMAS
-from parcelwatt.storage.folders import is_folder
+from parcelwatt.storage.folders import create_marker, is_folder, numbered_children, stamp
 from parcelwatt.storage.parquet import is_complete, table_path, write_parquet
 
 BATCHES = 3
@@ -19,10 +19,12 @@ def stream_table(
     """Stream a table with its declared schema, spreading its files over about ``batches`` batches.
 
     A table that is a folder is followed, so a later run picks up the files added since. A table
-    that is a single file is replayed from a copy in ``work_dir`` that is split into several.
+    that is a single file is replayed from a copy in ``work_dir`` that is split into several. If
+    that file changes, nobody can tell which of its rows are new, so resuming raises a ValueError.
     """
     path, schema = table_path(data_dir, name), SCHEMAS[name]
     if not is_folder(spark, path):
+        _require_unchanged(spark, path, work_dir)
         rows, path = spark.read.schema(schema).parquet(path), table_path(work_dir, "replay")
         if not is_complete(spark, path):
             rows_per_file = min(MAX_ROWS_PER_REPLAY_FILE, math.ceil(rows.count() / batches))
@@ -30,3 +32,13 @@ def stream_table(
     n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
     files_per_batch = min(MAX_FILES_PER_BATCH, max(1, round(n_files / batches)))
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def _require_unchanged(spark: SparkSession, path: str, work_dir: str) -> None:
+    current = stamp(spark, path)
+    if set(numbered_children(spark, work_dir, "_source-")) - {current}:
+        raise ValueError(
+            f"{path} has changed since {work_dir} began to read it; choose a new output folder, "
+            "or deliver new rows as further files of a folder"
+        )
+    create_marker(spark, f"{work_dir}/_source-{current}")

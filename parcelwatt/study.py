@@ -3,7 +3,7 @@
 import json
 import zlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,14 @@ from parcelwatt import defaults
 from parcelwatt.operators.archetypes import assign, match_tiers, pool_members, prepare_pool, with_match_keys
 from parcelwatt.operators.comparison import compare
 from parcelwatt.operators.filters import Labels, as_labels, filter_labels
+from parcelwatt.operators.match_rules import DEFAULT_RULES, MatchRules
 from parcelwatt.operators.meters import year_pivot
 from parcelwatt.operators.profiles import zone_load
+from parcelwatt.operators.roll import Roll
 from parcelwatt.operators.summaries import homes_in_zips
 from parcelwatt.sources.catalog import open_catalog
-from parcelwatt.sources.simulations import read_archetypes, read_profiles
+from parcelwatt.sources.simulations import has_profile_table, read_archetypes, read_profiles
+from parcelwatt.storage.folders import qualified
 from parcelwatt.storage.parquet import read_table
 
 
@@ -24,7 +27,8 @@ from parcelwatt.storage.parquet import read_table
 class Study:
     """Each step of a study as a DataFrame, planned when it is first used.
 
-    ``state``, ``city`` and ``building_type`` choose the archetype pool and ``seed`` the draw.
+    ``state``, ``city`` and ``building_type`` choose the archetype pool, ``rules`` a home's candidates
+    and ``seed`` the draw. ``roll_year`` picks among the records of a catalog of deliveries.
     ``zips`` limits homes and meters to some ZIP codes. ``years`` are the metered years shown, and
     ``baseline_years`` those that are averaged into a typical year.
     """
@@ -38,23 +42,30 @@ class Study:
     zips: Labels = None
     years: Sequence[int] = defaults.METER_YEARS
     baseline_years: Sequence[int] = defaults.BASELINE_YEARS
+    rules: MatchRules = DEFAULT_RULES
+    roll_year: int = defaults.ROLL_YEAR
 
     @property
     def fingerprint(self) -> int:
-        """A number that tells results of these choices from those of any others."""
+        """A number that tells results of this input folder and these choices from those of any others."""
         lists = as_labels(self.zips, "zips"), self.years, self.baseline_years
         choices = [self.state, self.city, self.building_type, self.seed, *map(sorted, lists)]
+        choices += [asdict(self.rules), self.roll_year, qualified(self.spark, str(self.data_dir))]
         return zlib.crc32(json.dumps(choices).encode())
 
+    @cached_property
+    def roll(self) -> Roll:
+        return open_catalog(self.spark, self.data_dir, self.roll_year)
+
     @cached_property
     def homes(self) -> DataFrame:
         """One row per single-family property."""
-        return homes_in_zips(open_catalog(self.spark, self.data_dir), self.zips)
+        return homes_in_zips(self.roll, self.zips)
 
     @cached_property
     def keyed_homes(self) -> DataFrame:
         """The homes whose year is known, with their match keys."""
-        return with_match_keys(self.homes)
+        return with_match_keys(self.homes, self.rules)
 
     @cached_property
     def archetypes(self) -> DataFrame:
@@ -67,26 +78,39 @@ class Study:
 
     @cached_property
     def pool(self) -> DataFrame:
-        return prepare_pool(self.pool_members)
+        return prepare_pool(self.pool_members, self.rules)
 
     @cached_property
     def matches(self) -> DataFrame:
         """The keyed homes with their tier and number of candidates."""
-        return match_tiers(self.keyed_homes, self.pool)
+        return match_tiers(self.keyed_homes, self.pool, self.rules)
 
     @cached_property
     def assignment(self) -> DataFrame:
         """The keyed homes with the archetype that each drew."""
-        return assign(self.keyed_homes, self.pool, self.seed)
+        return self.assignment_of(self.homes)
+
+    def assignment_of(self, homes: DataFrame) -> DataFrame:
+        return assign(with_match_keys(homes, self.rules), self.pool, self.seed, self.rules)
 
     @cached_property
     def profiles(self) -> DataFrame:
         return read_profiles(self.spark, self.data_dir)
 
+    def profiles_for(self, assignment: DataFrame) -> DataFrame:
+        """At least the profiles that ``assignment`` drew. Of a file per archetype, no others are opened."""
+        if has_profile_table(self.spark, self.data_dir):
+            return self.profiles
+        drawn = assignment.select("selected_bldg_id").dropna().distinct()
+        return read_profiles(self.spark, self.data_dir, [bldg_id for (bldg_id,) in drawn.collect()])
+
     @cached_property
     def model(self) -> DataFrame:
         """The modelled load of each ZIP."""
-        return zone_load(self.assignment, self.profiles)
+        return self.model_of(self.assignment)
+
+    def model_of(self, assignment: DataFrame) -> DataFrame:
+        return zone_load(assignment, self.profiles_for(assignment))
 
     @cached_property
     def readings(self) -> DataFrame:

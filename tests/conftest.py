@@ -6,6 +6,7 @@ import pytest
 
 from parcelwatt.session import build_session
 from tests.scrambled import write_empty, write_scrambled
+from tests.village import write_village
 
 MAKERS = {"scrambled": write_scrambled, "empty": write_empty}
 
@@ -48,9 +49,16 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def village(spark, tmp_path_factory) -> str:
+    return write_village(tmp_path_factory.mktemp("village"))
+
+
 @pytest.fixture(scope="session")
 def small_data(data_root) -> str:
     return str(data_root / "sf0.001")

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from parcelwatt.sources.schemas import SCHEMAS
 
+# DuckDB's names for types, where Spark's differ.
+SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
@@ -65,7 +68,8 @@ def fetch(data_dir: str, sql: str) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
-        assert result.columns == expected.columns
+        types = [SPARK_TYPES.get(name, name) for name in (str(kind).lower() for kind in expected.types)]
+        assert result.dtypes == list(zip(expected.columns, types, strict=True)), f"{result.dtypes} instead of {types}"
         assert_same_rows(result.collect(), expected.fetchall())
 
 

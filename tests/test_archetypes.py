@@ -6,11 +6,12 @@ import pytest
 
 from parcelwatt.functions import vocabulary
 from parcelwatt.operators import archetypes
+from parcelwatt.operators.match_rules import MATCH_KEYS
 from tests.support import frame, tuples
 
 HOMES = """prop_id bigint, vintage string, num_floors int, area_bin string, foundation_type string,
            roof_material string"""
-POOL = "bldg_id bigint, " + ", ".join(f"{key.archetype} string" for key in archetypes.MATCH_KEYS)
+POOL = "bldg_id bigint, " + ", ".join(f"{key.archetype} string" for key in MATCH_KEYS)
 
 
 @pytest.mark.parametrize(

@@ -100,12 +100,12 @@ def first_of_each(rows, key):
     return list(firsts.values())
 
 
-_world_of = cache(World)
+world_of = cache(World)
 
 
 @pytest.fixture
 def world(any_data) -> World:
-    return _world_of(any_data)
+    return world_of(any_data)
 
 
 def test_geometry_measures(spark, world, tmp_path):
@@ -240,10 +240,6 @@ def test_match_footprints(spark, world, tmp_path):
         assert meet(parse(link.parcel_geom), building)
 
 
-def test_export_footprint_links(spark, world):
-    assert_same_rows(maps.export_footprint_links(spark, world.folder).collect(), world.links)
-
-
 def test_match_diagnostics(spark, world):
     stages = {
         "overlaps": world.pairs,

@@ -83,9 +83,9 @@ def test_uncertainty_bands_agree_with_a_long_simulation(spark, data_dir):
     assert_bands_hold(learning.draw_uncertainty_bands(spark, data_dir).collect(), dict(candidates))
 
 
-def test_uncertainty_bands_cover_normal_lumpy_and_certain_zones(spark):
+def test_uncertainty_bands_cover_normal_lumpy_and_certain_zones(spark, monkeypatch):
     groups = {1: [10.0, 12.0, 17.0], 2: [1.0, 1.0, 1.0, 90_000.0], 3: [7.0]}
-    zones = {"normal": [1] * 400, "lumpy": [1] * 400 + [2], "certain": [3, 3], "single": [1]}
+    zones = {"normal": [1] * 5000, "lumpy": [1] * 400 + [2], "certain": [3, 3], "single": [1]}
     usable = frame(
         spark,
         "group_id int, bldg_id bigint, energy double",
@@ -97,6 +97,9 @@ def test_uncertainty_bands_cover_normal_lumpy_and_certain_zones(spark):
     )
     bands = draws.energy_bands(matched, usable, learning.ENERGY_QUANTILES).collect()
     assert_bands_hold(bands, {code: [groups[g] for g in zones[code]] for code in zones})
+    other_seed = draws.energy_bands(matched, usable, learning.ENERGY_QUANTILES, seed=1).where("zip = 'normal'")
+    assert other_seed.first() not in bands
+    monkeypatch.setattr(draws, "CANDIDATES_PER_LIST", 2)
     again = draws.energy_bands(matched.repartition(5), usable, learning.ENERGY_QUANTILES)
     assert_same_rows(again.collect(), bands)
 
@@ -274,6 +277,11 @@ def test_non_negative_least_squares_finds_the_optimum(seed, n_rows, n_columns):
     assert np.sqrt(((x @ weights - y) ** 2).mean()) == pytest.approx(least_rmse(x, y), abs=1e-7)
 
 
+def test_a_solver_that_has_not_converged_says_so():
+    with pytest.raises(ArithmeticError, match="converge"):
+        non_negative_least_squares(np.eye(3), np.ones(3), steps_per_weight=0)
+
+
 def test_archetype_mix_is_the_best_non_negative_fit(spark, data_dir):
     typical = defaultdict(dict)
     for ts, vintage, kwh in fetch(

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from parcelwatt import cli
+from parcelwatt.operators import summaries
 from parcelwatt.plans import homes, load, maps, matching
 from parcelwatt.storage import folders
 from parcelwatt.storage.parquet import read_table
-from tests.support import final_plan, tuples
+from tests.support import fetch, final_plan, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -48,6 +49,20 @@ def test_peaks_scan_the_readings_once(spark, small_data):
     assert final_plan(load.zone_peak_load(spark, small_data)).count("FileScan") == 1
 
 
+def test_the_comparison_scans_profiles_once_and_only_the_years_it_needs(spark, small_data):
+    plan = final_plan(load.zone_load_comparison(spark, small_data))
+    assert len(re.findall(r"FileScan.*load_profiles", plan)) == 1
+    assert "GreaterThanOrEqual(ts,2017-01-01" in plan and "LessThan(ts,2022-01-01" in plan
+
+
+def test_a_study_of_one_zip_ranks_only_its_own_properties(spark, data_root, monkeypatch):
+    data, ranked, rank = str(data_root / "sf0.01"), [], summaries.first_records
+    monkeypatch.setattr(summaries, "first_records", lambda rows: ranked.append(rows.count()) or rank(rows))
+    matching.home_match_keys(spark, data, zips="78733")
+    [(own, others)] = fetch(data, "SELECT count_if(situs_zip = '78733'), count(*) FROM roll_properties")
+    assert own <= ranked[0] < 1.1 * own < others / 2
+
+
 def test_default_output_goes_to_the_shared_folder(spark):
     checkpoints = spark.sparkContext.getCheckpointDir()
     first, second = (folders.output_folder(spark, None) for _ in range(2))

@@ -10,21 +10,25 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from parcelwatt.plans import (
+    homes,
     ingest,
     ingest_sql,
     load,
     load_sql,
     matching,
+    refresh,
     report,
     streams,
     streams_sql,
     upserts,
     upserts_sql,
 )
+from parcelwatt.sources.simulations import ENERGY_COLUMN
 from parcelwatt.storage import merge_table
 from parcelwatt.storage.merge_table import MergeTable
 from parcelwatt.storage.parquet import read_table, write_clustered
 from tests.support import assert_matches_sql, assert_same_rows, at, fetch, frame, store, tuples
+from tests.village import MONDAY, detail_line
 
 
 class Stopped(Exception):
@@ -56,9 +60,9 @@ def linked_copy(source: str, target: Path, without: str) -> Path:
     return target
 
 
-def deliveries(source: str, folder: Path, feed: str) -> list[str]:
-    """Two data folders that share the feed's deliveries between them, the later ones first."""
-    lines = pq.read_table(f"{source}/landing_lines.parquet", filters=[("feed", "=", feed)])
+def deliveries(source: str, folder: Path, *feeds: str) -> list[str]:
+    """Two data folders that share the feeds' deliveries between them, the later ones first."""
+    lines = pq.read_table(f"{source}/landing_lines.parquet", filters=[("feed", "in", feeds)])
     is_first = pc.equal(lines["delivered_at"], pc.min(lines["delivered_at"]))
     parts = {"later": lines.filter(pc.invert(is_first)), "first": lines.filter(is_first)}
     for name, part in parts.items():
@@ -86,6 +90,53 @@ def test_export_load_resumes_without_loss_or_doubles(spark, small_data, tmp_path
     assert_matches_sql(details, small_data, ingest_sql.DETAIL_RECORDS)
 
 
+def test_every_file_can_be_a_load_and_a_finished_one_is_not_opened_again(spark, village, tmp_path):
+    data, output = linked_copy(village, tmp_path / "in put", "landing_lines"), tmp_path / "out"
+    (data / "landing" / "IMP_DET").mkdir(parents=True)
+
+    def deliver(number: int, content: bytes) -> None:
+        (data / "landing" / "IMP_DET" / f"part [{number}] 5%.txt").write_bytes(content)
+
+    def run() -> list[tuple]:
+        return tuples(ingest.ingest_export_resumable(spark, str(data), str(output), files_per_load=1), "n_rows")
+
+    line = detail_line(1, 10, 100, "1ST", 1990, 900).encode()
+    for number in range(3):
+        deliver(number, line)
+    assert run() == [(1,)] * 3
+    # Bytes that would fail the job if it read them.
+    deliver(0, b"\xff")
+    deliver(3, line)
+    assert run() == [(1,)] * 4
+    assert len(list(output.glob("roll_details.parquet/load=*"))) == 4
+
+
+def test_profile_files_that_no_home_drew_are_not_opened(spark, village, tmp_path):
+    data = linked_copy(village, tmp_path / "in", "load_profiles")
+    schema = f"timestamp timestamp_ntz, `{ENERGY_COLUMN}` double"
+    for bldg_id in (1, 5):
+        store(data / "profile_files", f"{bldg_id}-0", [(MONDAY, 2)], schema)
+    (data / "profile_files" / "0-0.parquet").write_text("deliberately not Parquet")
+    assert tuples(load.stage_profile_files(spark, str(data)), "bldg_id", "n_readings") == [(1, 1), (3, 0), (5, 1)]
+    assert tuples(load.zone_model_load(spark, str(data)), "n_covered", "clean_kwh") == [(2, 4.0)]
+
+
+def test_a_refresh_ignores_order_repeats_and_stops(spark, village, tmp_path):
+    later, first = deliveries(village, tmp_path, "PROP", "IMP_INFO", "IMP_DET", "IMP_ATR")
+    output = str(tmp_path / "out")
+    with stop_while_writing("supplements/roll_attributes"):
+        refresh.refresh_load_study(spark, village, output, deliveries_dir=later)
+    floors = [tuples(homes.building_floor_summary(spark, folder)) for folder in (village, f"{output}/catalog")]
+    assert floors[0] == floors[1]
+    refresh.refresh_load_study(spark, village, output, deliveries_dir=later)
+    with stop_while_writing("estimate/changes-"):
+        refresh.refresh_load_study(spark, village, output, deliveries_dir=first)
+    result, written = tuples(refresh.refresh_load_study(spark, village, output)), files_in(output)
+    assert [row[1:] for row in result] == [(0, 1, 1, 0, 0, True, 0, 3, None, 20), (3, 3, 0, 0, 2, True, 3, 3, 30, 28)]
+    assert tuples(refresh.refresh_load_study(spark, village, output)) == result
+    assert files_in(output) == written
+
+
 def test_profile_staging_resumes(spark, small_data, tmp_path):
     with stop_while_writing("_ledger/load=1"):
         load.stage_profile_files(spark, small_data, str(tmp_path))
@@ -102,7 +153,7 @@ def test_pool_reuses_only_a_complete_copy(spark, small_data, tmp_path):
     assert tuples(matching.archetype_pool(spark, str(tmp_path / "no input"), str(tmp_path))) == pool
 
 
-def test_study_reuses_finished_stages(spark, small_data, tmp_path):
+def test_study_reuses_finished_stages(spark, data_root, small_data, tmp_path):
     with stop_while_writing("load_comparison"):
         report.load_study_report(spark, small_data, str(tmp_path))
     finished = files_in(tmp_path / "assignment.parquet") | files_in(tmp_path / "footprint_links.parquet")
@@ -111,6 +162,8 @@ def test_study_reuses_finished_stages(spark, small_data, tmp_path):
     assert_same_rows(resumed.collect(), report.load_study_report(spark, small_data).collect())
     with pytest.raises(ValueError, match="other settings"):
         report.load_study_report(spark, small_data, str(tmp_path), seed=1)
+    with pytest.raises(ValueError, match="or inputs"):
+        report.load_study_report(spark, str(data_root / "sf0.01"), str(tmp_path))
 
 
 def test_study_names_missing_columns_before_it_starts(spark, small_data, tmp_path):
@@ -126,6 +179,7 @@ def test_study_names_missing_columns_before_it_starts(spark, small_data, tmp_pat
         ("merge_detail_supplements", "IMP_DET", "/details/changes-"),
         ("refresh_floor_summary", "IMP_DET", "/details/changes-"),
         ("property_value_history", "PROP", "changes-"),
+        ("property_value_history", "PROP", "_ledger"),
         ("merge_meter_files", "METER_CSV", "snapshot-"),
     ],
 )
@@ -134,15 +188,19 @@ def test_upserts_ignore_order_repeats_and_stops(spark, small_data, tmp_path, nam
     later, first = deliveries(small_data, tmp_path, feed)
     with stop_while_writing(stop_at):
         job(spark, later, output)
-    for folder in (later, first, first):
-        result = job(spark, folder, output)
-    assert_matches_sql(result, small_data, getattr(upserts_sql, name.upper()))
+    for folder in (later, first):
+        job(spark, folder, output)
+    written = files_in(output)
+    assert_matches_sql(job(spark, small_data, output), small_data, getattr(upserts_sql, name.upper()))
+    assert files_in(output) == written
 
 
 def test_parcel_pages_can_be_merged_in_any_order(spark, small_data, tmp_path):
     later, first = deliveries(small_data, tmp_path, "PARCEL_PAGE")
     for folder in (later, first, first):
+        written = files_in(tmp_path / "out")
         result = upserts.merge_parcel_pages(spark, folder, str(tmp_path / "out"))
+    assert files_in(tmp_path / "out") == written
     assert tuples(result) == tuples(upserts.merge_parcel_pages(spark, small_data))
 
 
@@ -203,17 +261,32 @@ def test_a_late_file_joins_two_runs_and_adds_to_the_day(spark, tmp_path):
     assert tuples(read_table(spark, f"{output}/daily_totals", "quarantine"), "zip") == [(None,)]
 
 
-def test_small_changes_do_not_rewrite_the_snapshot(spark, tmp_path, monkeypatch):
+def test_a_single_file_that_has_grown_is_not_taken_for_the_old_one(spark, tmp_path):
+    reading, output = (1, "A", at("2020-01-01"), 1.0, at("2020-01-02")), str(tmp_path / "out")
+    streams.stream_meter_daily_totals(spark, store(tmp_path, "meter_readings", [reading]), output)
+    with pytest.raises(ValueError, match="has changed"):
+        streams.stream_meter_daily_totals(spark, store(tmp_path, "meter_readings", [reading] * 2), output)
+
+
+def test_small_changes_rewrite_only_their_partition_and_only_in_time(spark, tmp_path, monkeypatch):
+    def fold(rows):
+        return rows.groupBy("id").max("v").toDF("id", "v").where("v != 99")
+
     monkeypatch.setattr(merge_table, "MAX_CHANGE_SETS", 3)
-    table = MergeTable(spark, str(tmp_path), ["id"], lambda r: r.groupBy("id").max("v").toDF("id", "v"))
-    table.create(spark.range(50_000).selectExpr("id", "-abs(bigint(hash(id))) AS v"))
+    table = MergeTable(spark, str(tmp_path), ["id"], fold, "id DIV 10000")
+    table.create(spark.range(50_001).selectExpr("id", "-abs(bigint(hash(id))) AS v"))
     for version in (1, 2, 3):
         assert [path.name for path in tmp_path.glob("snapshot-*")] == ["snapshot-00000000"]
         table.upsert(frame(spark, "id bigint, v bigint", [(0, version), (-version, 9)]))
         assert tuples(table.read().where("id = 0")) == [(0, version)]
-    assert (tmp_path / "snapshot-00000003").exists()
+    assert [path.name for path in tmp_path.glob("snapshot-00000003/part=*")] == ["part=0"]
+    assert table.read().count() == 50_004
+
+    # The value 99 deletes a row, here the only one of its partition.
+    table.upsert(frame(spark, "id bigint, v bigint", [(50_000, 99)]))
     assert table.read().count() == 50_003
-    assert set(tmp_path.iterdir()) - set(map(Path, table.superseded())) == {tmp_path / "snapshot-00000003"}
+    replaced = {tmp_path / "snapshot-00000000" / f"part={part}" for part in (0, 5)}
+    assert set(map(Path, table.superseded())) == replaced | set(tmp_path.glob("changes-*"))
 
 
 def test_clustered_output_keeps_leading_zeros(spark, tmp_path):

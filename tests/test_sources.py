@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from parcelwatt.operators.summaries import BASE_COLUMNS
 from parcelwatt.plans import homes, ingest, ingest_sql
 from parcelwatt.sources import exports
 from parcelwatt.sources.delimited import parse_zone_counties
@@ -17,6 +18,7 @@ from parcelwatt.sources.simulations import read_archetypes, read_profiles
 from parcelwatt.storage.parquet import read_table
 from tests.exact_geometry import box, multi_polygon
 from tests.support import assert_matches_sql, at, delivery, fetch, frame, store, tuples
+from tests.village import detail_line
 
 
 def lines_of(spark, **files):
@@ -170,15 +172,22 @@ def test_ingest_creates_folders_and_replaces_old_output(spark, small_data, tmp_p
     assert counts == [read_table(spark, folder, "roll_details").count()] * 2
 
 
-def test_the_four_ingested_tables_open_as_a_catalog(spark, small_data, tmp_path):
-    for name in ("properties", "improvements", "details", "attributes"):
-        getattr(ingest, f"ingest_{name}")(spark, small_data, str(tmp_path))
-    assert_matches_sql(
-        homes.single_family_summary(spark, str(tmp_path)).select("prop_id"),
-        small_data,
-        f"""SELECT prop_id FROM ({ingest_sql.INGEST_PROPERTIES}) WHERE prop_id IS NOT NULL INTERSECT
-        SELECT prop_id FROM ({ingest_sql.INGEST_IMPROVEMENTS}) WHERE imprv_type_desc = '1 FAM DWELLING'""",
-    )
+@pytest.mark.parametrize("names", [("properties", "improvements", "details", "attributes"), ("export_resumable",)])
+def test_an_ingested_catalog_gives_the_summary_of_the_export(spark, data_dir, tmp_path, names):
+    for name in names:
+        getattr(ingest, f"ingest_{name}")(spark, data_dir, str(tmp_path))
+    summary = homes.single_family_summary(spark, str(tmp_path)).select(*BASE_COLUMNS)
+    assert_matches_sql(summary, data_dir, ingest_sql.SUMMARY_FROM_EXPORT)
+
+
+def test_a_file_in_another_encoding_is_refused_unless_that_is_given(spark, tmp_path):
+    (tmp_path / "landing" / "IMP_DET").mkdir(parents=True)
+    line = detail_line(1, 10, 100, "1ST", 1990, 1234, "é ß°")
+    (tmp_path / "landing" / "IMP_DET" / "details.txt").write_bytes(line.encode("latin-1"))
+    records = ingest.ingest_details(spark, str(tmp_path), encoding="ISO-8859-1")
+    assert tuples(records, "imprv_det_type_desc", "yr_built", "imprv_det_area") == [("é ß°", 1990, 1234)]
+    with pytest.raises(Exception, match="details.txt is not UTF-8"):
+        ingest.ingest_details(spark, str(tmp_path))
 
 
 def test_published_simulation_files_are_read_under_plain_names(spark, tmp_path):

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from parcelwatt.functions import planar, wkb
 from parcelwatt.functions.grid import Grid
 from parcelwatt.operators import footprints, spatial
-from parcelwatt.storage.geoparquet import read_geoparquet, write_geoparquet
+from parcelwatt.storage.geoparquet import arrow_uri, read_geoparquet, write_geoparquet
 from tests import exact_geometry as exact
 from tests.exact_geometry import box, corners, line, multi_polygon, parse, point, polygon
 from tests.support import assert_same_rows, final_plan, frame, tuples
@@ -54,10 +54,40 @@ def test_geoparquet_has_its_footer_and_reads_back_unchanged(spark, tmp_path):
     shapes, path = shapes_of(spark, "n", [FRAME, None, point(1, 2)]), tmp_path / "new folder"
     write_geoparquet(shapes.toDF("n", "geometry").repartition(5), str(path), ["geometry"])
     assert tuples(read_geoparquet(spark, str(path)), "n", "geom") == tuples(shapes)
-    footers = {pq.read_metadata(part).metadata[b"geo"] for part in path.glob("part-*")}
+    footers = {pq.read_metadata(part).metadata[b"geo"] for part in path.rglob("part-*")}
     assert [json.loads(footer)["columns"]["geometry"]["encoding"] for footer in footers] == ["WKB"]
-    with pytest.raises(FileExistsError):
-        write_geoparquet(shapes, str(path))
+
+
+def test_geoparquet_replaces_old_and_half_written_output(spark, tmp_path):
+    shapes, path = shapes_of(spark, "n", [FRAME, point(1, 2)]), str(tmp_path)
+    write_geoparquet(shapes, path)
+    with pytest.raises(Exception, match="stopped"):
+        write_geoparquet(shapes.repartition(2).selectExpr("IF(n = 1, raise_error('stopped'), 7) AS n", "geom"), path)
+    assert tuples(read_geoparquet(spark, path)) == tuples(shapes)
+    write_geoparquet(shapes.where("false"), path)
+    assert read_geoparquet(spark, path).dtypes == shapes.dtypes and read_geoparquet(spark, path).isEmpty()
+
+
+def test_hadoop_locations_are_translated_or_refused():
+    assert arrow_uri("s3a://bucket/maps") == "s3://bucket/maps"
+    with pytest.raises(ValueError, match="cannot be written"):
+        arrow_uri("wasb://bucket/maps")
+
+
+def test_one_long_parcel_draws_only_its_neighbours_into_the_shuffle(spark, monkeypatch):
+    houses = [box(x + 0.2, y + 0.2, x + 0.8, y + 0.8) for x in range(0, 160, 8) for y in range(0, 160, 8)]
+    shuffled, join = [], spatial.salted_join
+
+    def counted_join(left, right, keys):
+        shuffled.append(left.count())
+        return join(left, right, keys)
+
+    monkeypatch.setattr(spatial, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(spatial, "salted_join", counted_join)
+    parcels = shapes_of(spark, "j", [box(8, 8, 8.9, 8.9), box(0, 0, 40.5, 0.5)])
+    assert spatial.overlap_join(shapes_of(spark, "i", houses), parcels, Grid.of_size(1)).count() == 7
+    # The long parcel covers three cells of the coarser grid, with four houses each.
+    assert shuffled == [len(houses) + 12]
 
 
 def test_contact_counts_and_holes_do_not(spark):
