@@ -7,6 +7,7 @@ Words are runs of anything but ASCII white space. A null text measures like an e
 ``too_few_words``. Every row is judged alone, so null ids and repeated rows need no special case.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -37,7 +38,7 @@ MEASUREMENTS = ("n_words", *BYTE_COUNTS, "n_lines", "n_dup_lines", "n_repeat_wor
 INSULTS = (
     "asshole bastard bitch cretin disgusting dumb dumbass idiot idiots imbecile jerk loser losers "
     "moron morons pathetic scum scumbag stupid worthless"
-)
+).split()
 
 
 @dataclass(frozen=True)
@@ -83,9 +84,12 @@ FORM_POLICY = Policy(2, RULES[:9])
 CURRENT_POLICY = Policy(3, RULES[:10])
 
 
-def build_ledger(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``doc_id``, the ``MEASUREMENTS`` and ``failures`` of every row, in one pass without a shuffle."""
-    return _evaluate(docs, F.col("doc_id"), rules)
+def build_ledger(docs: DataFrame, rules: tuple[Rule, ...] = RULES, insults: Sequence[str] = INSULTS) -> DataFrame:
+    """``doc_id``, the ``MEASUREMENTS`` and ``failures`` of every row, in one pass without a shuffle.
+
+    ``insults`` are single words. They count next to any punctuation, and with A to Z in either case.
+    """
+    return _evaluate(docs, F.col("doc_id"), rules, insults)
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
@@ -93,9 +97,9 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
     return ledger.withColumns({"kept": policy.keeps(), "policy_version": F.lit(policy.version)})
 
 
-def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY, insults: Sequence[str] = INSULTS) -> DataFrame:
     """The rows that ``policy`` keeps, unchanged. Their bits travel with them, so no text is shuffled."""
-    return _evaluate(docs, F.struct("*").alias("row"), policy.rules).where(policy.keeps()).select("row.*")
+    return _evaluate(docs, F.struct("*").alias("row"), policy.rules, insults).where(policy.keeps()).select("row.*")
 
 
 def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -123,19 +127,20 @@ def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY, rules: tuple[R
     return patterns.agg(F.array(*map(effect, rules)).alias("effects")).select(F.inline("effects"))
 
 
-def _evaluate(docs: DataFrame, carried: Column, rules: tuple[Rule, ...]) -> DataFrame:
-    measure = F.arrow_udf(_measure, ", ".join(f"{name} bigint" for name in MEASUREMENTS))
+def _evaluate(docs: DataFrame, carried: Column, rules: tuple[Rule, ...], insults: Sequence[str]) -> DataFrame:
+    listed = Texts.of([word.encode() for word in insults]).lower().words().hashes()
+    measure = F.arrow_udf(lambda texts: _measure(texts, listed), ", ".join(f"{name} bigint" for name in MEASUREMENTS))
     measured = docs.select(carried, measure(text_bytes()).alias("measured"))
     bits = (F.shiftleft(F.expr(rule.fails_if).cast("bigint"), rule.bit) for rule in rules)
     failures = reduce(lambda a, b: a.bitwiseOR(b), bits, F.lit(0).cast("bigint"))
     return measured.select(measured.columns[0], "measured.*").withColumn("failures", failures)
 
 
-def _measure(texts: pa.Array) -> pa.Array:
+def _measure(texts: pa.Array, insults: np.ndarray) -> pa.Array:
     parts = []
     for rows in text_slices(texts):
         chunk = as_bytes(texts[rows])
-        found = _count_bytes(chunk) | _count_lines(chunk) | _count_words(Texts.of(chunk))
+        found = _count_bytes(chunk) | _count_lines(chunk) | _count_words(Texts.of(chunk), insults)
         parts.append(pa.StructArray.from_arrays([found[name] for name in MEASUREMENTS], MEASUREMENTS))
     return pa.concat_arrays(parts)
 
@@ -152,15 +157,15 @@ def _count_lines(texts: list[bytes]) -> dict[str, np.ndarray]:
     return {"n_lines": n_lines, "n_dup_lines": n_lines - n_distinct}
 
 
-def _count_words(texts: Texts) -> dict[str, np.ndarray]:
-    words = texts.words()
+def _count_words(texts: Texts, insults: np.ndarray) -> dict[str, np.ndarray]:
+    words, bare_words = texts.words(), texts.lower().words(ALPHANUMERIC)
     hashes = words.hashes()
     echoes = ~run_heads(hashes, expand(words.counts)[0])
     return {
         "n_words": words.counts,
         "n_repeat_words": _count_repeats(words, hashes),
         "n_echoes": _count_marked(words, echoes),
-        "n_insults": _count_insults(texts),
+        "n_insults": _count_marked(bare_words, np.isin(bare_words.hashes(), insults)),
     }
 
 
@@ -175,11 +180,5 @@ def _count_repeats(words: Words, hashes: np.ndarray) -> np.ndarray:
     return np.bincount(text[repeated], newly_covered, len(words.counts)).astype(np.int64)
 
 
-def _count_insults(texts: Texts) -> np.ndarray:
-    words = texts.lower().words(ALPHANUMERIC)
-    listed = Texts.of([INSULTS.encode()]).words().hashes()
-    return _count_marked(words, np.isin(words.hashes(), listed))
-
-
 def _count_marked(words: Words, marked: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(marked), words.offsets))

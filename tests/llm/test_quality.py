@@ -49,6 +49,11 @@ def test_each_rule_sets_its_own_bit(spark):
     assert tuples(quality.apply_policy(ledger, quality.FORM_POLICY).where("kept"), "doc_id") == [(0,), (512,)]
 
 
+def test_other_insults_can_be_given(spark):
+    ledger = quality.build_ledger(documents(spark, [(1, "Tölpel! tölpelhaft, (TölPEL) idiot")]), insults=["Tölpel"])
+    assert tuples(ledger, "n_insults") == [(2,)]
+
+
 def test_ablations_need_only_the_bits(spark):
     ledger = frame(spark, "failures bigint", [(0,), (0,), (1,), (1,), (2,), (3,), (4,), (5,)])
     assert tuples(quality.ablations(ledger, quality.BASE_POLICY, quality.RULES[:3])) == [
