@@ -8,8 +8,9 @@
 4. Each tile verifies its candidate pairs on their full sets. Pairs are never shuffled: a tile reports
    for each node how many links it found, and one node that it is connected to.
 
-Texts without words, null included, have no n-grams and no links. Every row counts as a document,
-so repeated rows are linked to each other. See ``minhash.ngram_sets`` for words and short texts.
+Texts without words, null included, all have the empty set: they are copies of each other and of nothing
+else. Every row counts as a document, so repeated rows are linked to each other. See
+``minhash.ngram_sets`` for words and short texts.
 """
 
 from collections.abc import Callable, Iterator
@@ -67,7 +68,7 @@ class JaccardJoin:
         banding = Banding.for_recall(threshold, recall, max_hashes)
         schema = f"doc {DOC}, set_hash binary, size bigint, buckets array<bigint>"
         sketches = store(map_batches(keyed_texts(docs), _sketch, schema, n_words, banding))
-        distinct = sketches.where("size > 0").groupBy("set_hash").agg(
+        distinct = sketches.groupBy("set_hash").agg(
             _lowest("doc"), F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("size", "buckets"))
         )
         nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
@@ -93,9 +94,7 @@ class JaccardJoin:
         by_set = self.nodes.join(led, "set_hash", "left").selectExpr(
             "set_hash", "coalesce(leader, doc) AS leader", "copies - 1 + coalesce(n_links, 0) AS n_links"
         )
-        return join_lookup(self.members, by_set, "set_hash").selectExpr(
-            "doc", "coalesce(leader, doc) AS leader", "coalesce(n_links, 0) AS n_links"
-        )
+        return join_lookup(self.members, by_set, "set_hash").select("doc", "leader", "n_links")
 
     def pairs(self) -> DataFrame:
         """``left_id``, ``right_id`` and ``similarity`` of each link between different sets, once.

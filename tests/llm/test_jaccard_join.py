@@ -19,7 +19,7 @@ def join_plainly(rows) -> list[tuple]:
     sets = [shingles(text) for _, text in rows]
 
     def alike(a: set, b: set) -> bool:
-        return 0 < 4 * max(len(a), len(b)) <= 5 * min(len(a), len(b)) and 9 * len(a & b) >= 4 * (len(a) + len(b))
+        return 4 * max(len(a), len(b)) <= 5 * min(len(a), len(b)) and 9 * len(a & b) >= 4 * (len(a) + len(b))
 
     links = [{j for j, b in enumerate(sets) if i != j and alike(a, b)} for i, a in enumerate(sets)]
     result = []
@@ -66,7 +66,7 @@ def test_the_threshold_is_inclusive_and_one_row_of_each_class_stays(spark):
     assert tuples(join.pairs()) == [(3, 5, 0.8)]
     kept = join.leading_rows()
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(tuples(kept, "doc_id", "text"), [rows[4], rows[0], (None, None), (9, "")])
+    assert_same_rows(tuples(kept, "doc_id", "text"), [rows[4], rows[0], (9, "")])
 
 
 def test_no_documents(spark):
