@@ -61,11 +61,19 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     )
 
 
-def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``docs`` with the dropped lines cut out of ``text``. Other texts, null included, stay as they are."""
+def drop_common_lines(
+    docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, length_column: str | None = None
+) -> DataFrame:
+    """``docs`` with the dropped lines cut out of ``text``. Other rows, null texts included, stay as they are.
+
+    If ``docs`` has an integer ``length_column``, a shortened text's code points are put there.
+    """
+    shortened = F.col("row").withField("text", F.col("kept_text"))
+    if (length_type := dict(docs.dtypes).get(length_column)) in ("int", "bigint"):
+        shortened = shortened.withField(length_column, F.length("kept_text").cast(length_type))
     applied = apply_bitmaps(docs, keep_bitmaps(docs, min_chars, min_documents))
-    text = F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("row.text"))
-    return applied.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    row = F.when(F.col("n_dropped") > 0, shortened).otherwise(F.col("row"))
+    return applied.select(F.inline(F.array(row)))
 
 
 def _hash_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[tuple]:
