@@ -6,7 +6,6 @@ input tables. All but the last return the columns that they were given. The modu
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parcelwatt.llm.decontamination import drop_contaminated
 from parcelwatt.llm.jaccard_join import JaccardJoin
@@ -24,10 +23,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut widely shared lines out of the texts and bring ``n_chars`` up to date. Every row stays."""
-    shortened = drop_common_lines(docs)
-    if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
-        return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return shortened
+    return drop_common_lines(docs, length_column="n_chars")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
