@@ -8,7 +8,7 @@ from parcelwatt.operators.graph import connected_components, greedy_matching
 from parcelwatt.operators.joins import common_keys, join_lookup, keep_keys, union_all
 from parcelwatt.operators.ranking import top_per_key
 from parcelwatt.operators.roll import filter_building_type
-from parcelwatt.operators.spatial import near, overlap_join, with_measures
+from parcelwatt.operators.spatial import near, overlap_join, readable, with_measures
 from parcelwatt.operators.validation import require_unique
 from parcelwatt.session import run_together
 from parcelwatt.storage.checkpoints import materialize
@@ -160,8 +160,8 @@ def diagnostics(footprints: DataFrame, parcels: DataFrame, homes: DataFrame) ->
     """After each step of ``link_homes``: the pairs left, and how far they are from one-to-one."""
     n_buildings, n_parcels, pairs = run_together(
         parcels.sparkSession,
-        lambda: _count_readable(building_shapes(footprints), BUILDING_KEY),
-        lambda: _count_readable(parcel_pieces(parcels), ["prop_id"]),
+        lambda: _count_readable(tagged_buildings(footprints), BUILDING_KEY),
+        lambda: _count_readable(parcels, ["prop_id"]),
         lambda: materialize(overlaps(footprints, parcels).select(LINK_COLUMNS)),
     )
     best = best_parcels(pairs)
@@ -186,15 +186,14 @@ def diagnostics(footprints: DataFrame, parcels: DataFrame, homes: DataFrame) ->
 
 
 def _count_readable(shapes: DataFrame, key: list[str]) -> int:
-    readable = with_measures(shapes.select(*key, "geom"), "geom_type").dropna()
-    return readable.select(key).distinct().count()
+    return readable(shapes.select(*key, "geom")).select(key).dropna().distinct().count()
 
 
 def unrecorded(
     footprints: DataFrame, pairs: DataFrame, properties: DataFrame, improvements: DataFrame
 ) -> DataFrame:
     """Outlined buildings on no parcel, on one that the roll lacks, or on one it calls vacant."""
-    outlined = with_measures(building_shapes(footprints), "geom_type").where(
+    outlined = with_measures(tagged_buildings(footprints), "geom_type").where(
         "geom_type IN ('Polygon', 'MultiPolygon')"
     )
     sited = best_parcels(pairs.where(F.col(SHARE) > 0)).select(LINK_COLUMNS)
@@ -210,6 +209,7 @@ def unrecorded(
                      WHEN built_on IS NULL THEN 'vacant_on_roll' END"""
     return (
         outlined.select(BUILDING_KEY)
+        .distinct()
         .join(join_lookup(sited, known, "prop_id"), BUILDING_KEY, "left")
         .selectExpr("element_type", "osmid", f"{reason} AS reason", "prop_id", SHARE)
         .where("reason IS NOT NULL")

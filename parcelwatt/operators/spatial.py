@@ -53,6 +53,11 @@ def overlap_join(left: DataFrame, right: DataFrame, grid: Grid = DEFAULT_GRID) -
     other table. The result has these columns, the pair's ``common_area`` and the ``left_area`` of
     the whole left shape. Unreadable shapes meet nothing.
     """
+    return overlaps_and_areas(left, right, grid)[0]
+
+
+def overlaps_and_areas(left: DataFrame, right: DataFrame, grid: Grid = DEFAULT_GRID) -> tuple[DataFrame, DataFrame]:
+    """``overlap_join``, and the ``left_area`` of every left shape, met or not, without decoding it again."""
     a, b = concurrently(left.sparkSession, lambda table: _cut(table, grid), (left, right))
     venues = _venues(a.levels, b.levels)
     a_cells, b_cells = _in_cells(a, "a", venues, grid), _in_cells(b, "b", venues, grid)
@@ -68,7 +73,7 @@ def overlap_join(left: DataFrame, right: DataFrame, grid: Grid = DEFAULT_GRID) -
         """grid_y = greatest(a_lowest, b_lowest)
         AND a.xmin <= b.xmax AND b.xmin <= a.xmax AND a.ymin <= b.ymax AND b.ymin <= a.ymax"""
     )
-    return (
+    pairs = (
         candidates.withColumn("_pair", geometry.compare_strips(F.col("a"), F.col("b")))
         .where("_pair.meet OR _pair.area > 0")
         .selectExpr("a_ids.*", "b_ids.*", "a.area AS _left_area", "_pair")
@@ -81,6 +86,7 @@ def overlap_join(left: DataFrame, right: DataFrame, grid: Grid = DEFAULT_GRID) -
         .where("_meet")
         .drop("_meet")
     )
+    return pairs, a.strips.selectExpr("ids.*", "strip.area AS left_area").distinct()
 
 
 def with_measures(shapes: DataFrame, *fields: str) -> DataFrame:

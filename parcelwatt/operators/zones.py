@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelwatt.operators.footprints import SHARE_DECIMALS, parcel_pieces
 from parcelwatt.operators.roll import first_records
-from parcelwatt.operators.spatial import overlap_join, with_measures
+from parcelwatt.operators.spatial import overlap_join, overlaps_and_areas, with_measures
 from parcelwatt.session import on_all_cores
 
 
@@ -31,14 +31,10 @@ def features_by_zone(features: DataFrame, key: Sequence[str], zones: DataFrame)
 
 def main_zones(parcels: DataFrame, zones: DataFrame) -> DataFrame:
     """For each property with land on the map, the zone that holds the most of it, if any."""
-    pieces = parcel_pieces(parcels).drop("objectid")
-    areas = (
-        with_measures(pieces, "area")
-        .groupBy("prop_id")
-        .agg(F.sum("area").alias("area"))
-        .where("area > 0")
-    )
-    shares = areas.join(overlap_join(pieces, _outlines(zones)), "prop_id", "left")
+    by_piece, pieces = overlaps_and_areas(parcel_pieces(parcels), _outlines(zones))
+    areas = pieces.groupBy("prop_id").agg(F.sum("left_area").alias("area")).where("area > 0")
+    by_zone = by_piece.groupBy("prop_id", "zip").agg(F.sum("common_area").alias("common_area"))
+    shares = areas.join(by_zone, "prop_id", "left")
     share = F.round(F.col("common_area") / F.col("area"), SHARE_DECIMALS)
     ranked = F.when(share > 0, F.struct(-share, "zip", share.alias("share")))
     return (
