@@ -99,18 +99,20 @@ def number_candidates(groups: DataFrame) -> DataFrame:
 def assign(
     homes: DataFrame, pool: DataFrame, seed: int = defaults.SEED, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Match keyed homes and draw each one's ``selected_bldg_id`` from its candidates.
+    """Match keyed homes and draw each one's ``selected_bldg_id`` from its candidates."""
+    return draw(match_tiers(homes, pool, rules), number_candidates(candidate_groups(pool, rules)), seed)
+
+
+def draw(matched: DataFrame, candidates: DataFrame, seed: int = defaults.SEED) -> DataFrame:
+    """Replace the ``group_id`` of matched homes by the ``selected_bldg_id`` of a numbered candidate.
 
     The draw is a hash of seed and property id, so it depends on neither row order nor partitioning
     and a retried task repeats it. A home without candidates keeps its row and draws nothing.
     """
     ticket = f"bigint(conv(left(md5(concat('{int(seed)}:', string(prop_id))), 8), 16, 10))"
-    drawn = match_tiers(homes, pool, rules).withColumn(
-        "candidate_no", F.expr(f"try_mod({ticket}, n_candidates) + 1")
-    )
-    candidates = number_candidates(candidate_groups(pool, rules))
+    drawn = matched.withColumn("candidate_no", F.expr(f"try_mod({ticket}, n_candidates) + 1"))
     return join_lookup(drawn, candidates, ["group_id", "candidate_no"]).selectExpr(
-        *map(quoted, homes.columns), "tier", "n_candidates", "bldg_id AS selected_bldg_id"
+        *(quoted(column) for column in matched.columns if column != "group_id"), "bldg_id AS selected_bldg_id"
     )
 
 

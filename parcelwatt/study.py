@@ -9,7 +9,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelwatt import defaults
-from parcelwatt.operators.archetypes import assign, match_tiers, pool_members, prepare_pool, with_match_keys
+from parcelwatt.operators.archetypes import (
+    candidate_groups,
+    draw,
+    match_tiers,
+    number_candidates,
+    pool_members,
+    prepare_pool,
+    with_match_keys,
+)
 from parcelwatt.operators.comparison import compare
 from parcelwatt.operators.filters import Labels, as_labels, filter_labels
 from parcelwatt.operators.match_rules import DEFAULT_RULES, MatchRules
@@ -17,6 +25,7 @@ from parcelwatt.operators.meters import year_pivot
 from parcelwatt.operators.profiles import zone_load
 from parcelwatt.operators.roll import Roll
 from parcelwatt.operators.summaries import homes_in_zips
+from parcelwatt.session import run_together
 from parcelwatt.sources.catalog import open_catalog
 from parcelwatt.sources.simulations import has_profile_table, read_archetypes, read_profiles
 from parcelwatt.storage.folders import qualified
@@ -85,13 +94,19 @@ class Study:
         """The keyed homes with their tier and number of candidates."""
         return match_tiers(self.keyed_homes, self.pool, self.rules)
 
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """The pool's archetypes, numbered within each group that a home can draw from."""
+        return number_candidates(candidate_groups(self.pool, self.rules))
+
     @cached_property
     def assignment(self) -> DataFrame:
         """The keyed homes with the archetype that each drew."""
-        return self.assignment_of(self.homes)
+        return draw(*run_together(self.spark, lambda: self.matches, lambda: self.candidates), self.seed)
 
     def assignment_of(self, homes: DataFrame) -> DataFrame:
-        return assign(with_match_keys(homes, self.rules), self.pool, self.seed, self.rules)
+        """The assignment of other summarized homes than the study's own."""
+        return draw(match_tiers(with_match_keys(homes, self.rules), self.pool, self.rules), self.candidates, self.seed)
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -110,6 +125,7 @@ class Study:
         return self.model_of(self.assignment)
 
     def model_of(self, assignment: DataFrame) -> DataFrame:
+        """The modelled load of another assignment than the study's own."""
         return zone_load(assignment, self.profiles_for(assignment))
 
     @cached_property
@@ -125,4 +141,4 @@ class Study:
     @cached_property
     def comparison(self) -> DataFrame:
         """Metered and modelled load side by side."""
-        return compare(self.metered, self.model)
+        return compare(*run_together(self.spark, lambda: self.metered, lambda: self.model))
