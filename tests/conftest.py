@@ -7,6 +7,7 @@ import pytest
 from parcelwatt.session import build_session
 from tests.scrambled import write_empty, write_scrambled
 from tests.village import write_village
+from tests.world import World
 
 MAKERS = {"scrambled": write_scrambled, "empty": write_empty}
 
@@ -91,6 +92,11 @@ def any_data(request, tables) -> str:
     return tables(request.param)
 
 
+@pytest.fixture(scope="session")
+def world(any_data) -> World:
+    return World(any_data)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -2,11 +2,6 @@
 
 import math
 from collections import Counter, defaultdict
-from functools import cache, cached_property
-from itertools import compress
-
-import numpy as np
-import pytest
 
 from parcelwatt.plans import maps, report, upserts
 from parcelwatt.plans.homes_sql import SINGLE_FAMILY_SUMMARY
@@ -22,92 +17,6 @@ def bounds_of(geom):
     return parse(geom).bounds if parse(geom) else (None,) * 4
 
 
-class World:
-    """The tables of one folder as Python objects. A pair is (prop_id, element_type, osmid, share)."""
-
-    def __init__(self, folder):
-        self.folder = folder
-        self.all_zones = dict(self.sql("SELECT zip, geom FROM zip_zones"))
-        self.zones = {code: parse(geom) for code, geom in self.all_zones.items() if parse(geom)}
-        self.parcels = self.sql("SELECT DISTINCT objectid, prop_id, situs_zip, geom FROM parcels")
-        self.buildings = {
-            (kind, osmid): parse(geom)
-            for kind, osmid, tags, geom in self.sql(
-                "SELECT element_type, osmid, tags, geom FROM footprints"
-            )
-            if parse(geom) and any(tag and tag["k"] == "building" for tag in tags or [])
-        }
-        self.pieces = [
-            (prop_id, parse(geom))
-            for prop_id, geom in {(prop_id, geom) for _, prop_id, _, geom in self.parcels}
-            if prop_id is not None and parse(geom)
-        ]
-        self.on_roll = self.ids("roll_properties")
-        self.homes = self.on_roll & self.ids(
-            "roll_improvements WHERE imprv_type_desc = '1 FAM DWELLING'"
-        )
-
-    def sql(self, query):
-        return fetch(self.folder, query)
-
-    def ids(self, source):
-        return {prop_id for (prop_id,) in self.sql(f"SELECT prop_id FROM {source}")}
-
-    @cached_property
-    def pairs(self):
-        common = defaultdict(int)
-        boxes = np.array([piece.bounds for _, piece in self.pieces]).reshape(-1, 4)
-        for key, building in self.buildings.items():
-            near = (boxes[:, :2] <= building.bounds[2:]) & (boxes[:, 2:] >= building.bounds[:2])
-            for prop_id, piece in compress(self.pieces, near.all(axis=1)):
-                if meet(building, piece):
-                    common[prop_id, key] += common_area(building, piece)
-        areas = {key: building.area for key, building in self.buildings.items()}
-        return [
-            (prop_id, *key, float(round(area / areas[key], 9)) if areas[key] else None)
-            for (prop_id, key), area in common.items()
-        ]
-
-    @cached_property
-    def ranked(self):
-        usable = [pair for pair in self.pairs if pair[3] is not None]
-        return sorted(usable, key=lambda pair: (-pair[3], pair[0], pair[2], pair[1]))
-
-    @cached_property
-    def best_parcels(self):
-        return first_of_each(self.ranked, lambda pair: pair[1:3])
-
-    @cached_property
-    def on_homes(self):
-        return [pair for pair in self.best_parcels if pair[0] in self.homes]
-
-    @cached_property
-    def links(self):
-        return first_of_each(self.on_homes, lambda pair: pair[0])
-
-    @cached_property
-    def largest_links(self):
-        def by_size(pair):
-            return -round(self.buildings[pair[1:3]].area, 13), pair[2], pair[1]
-
-        return first_of_each(sorted(self.on_homes, key=by_size), lambda pair: pair[0])
-
-
-def first_of_each(rows, key):
-    firsts = {}
-    for row in rows:
-        firsts.setdefault(key(row), row)
-    return list(firsts.values())
-
-
-world_of = cache(World)
-
-
-@pytest.fixture
-def world(any_data) -> World:
-    return world_of(any_data)
-
-
 def test_geometry_measures(spark, world, tmp_path):
     features = world.sql(
         """SELECT 'zip_zones', zip, geom FROM zip_zones

@@ -14,12 +14,7 @@ from parcelwatt.plans.matching_sql import ASSIGN_ARCHETYPES
 from parcelwatt.storage.geoparquet import current_files, read_geoparquet
 from tests.exact_geometry import box, meet, parse
 from tests.support import assert_same_rows, tuples
-from tests.test_map_jobs import World, world_of
-
-
-@pytest.fixture
-def world(any_data) -> World:
-    return world_of(any_data)
+from tests.world import World
 
 
 def outer_bounds(shapes) -> tuple:
