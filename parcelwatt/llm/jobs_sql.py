@@ -36,10 +36,13 @@ WITH docs AS MATERIALIZED (
     SELECT item_id, width,
         unnest([array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM items WHERE width > 0
+), onward AS (
+    SELECT row_no, first_word,
+        list(word) OVER (PARTITION BY row_no ORDER BY first_word ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS first_word FROM docs)
 ), phrases AS (
-    SELECT row_no, width, unnest(range(1, len(words) - width + 2)) AS first_word,
-        unnest([array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM docs, (SELECT DISTINCT width FROM windows)
+    SELECT row_no, width, first_word, array_to_string(words[: width], ' ') AS phrase
+    FROM onward, (SELECT DISTINCT width FROM windows)
 ), covered AS (
     SELECT row_no, item_id, unnest(range(first_word, first_word + width)) AS word_no
     FROM phrases JOIN windows USING (width, phrase)
