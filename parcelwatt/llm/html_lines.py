@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import accumulate, count
 from typing import NamedTuple
 
 
@@ -37,10 +39,16 @@ FURNITURE_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Words that name an article, and elements that may enclose a whole page.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+WRAPPER_TAGS = frozenset("article div form section table td".split())
 
+_MAIN, _ARTICLE = 1, 2
+_CONTENT = {"main": _MAIN, "article": _ARTICLE}
 # A class such as "has-sidebar" describes the layout around an element, not the element.
 _LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,}")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
@@ -48,85 +56,141 @@ def text_lines(html: str) -> list[tuple[str, Role]]:
     """The non-empty blocks in page order, with references decoded and white space collapsed.
 
     Furniture is what the markup names as such, a block of mostly links outside running text, and
-    anything outside the article if the page marks one. Prose is a paragraph or heading of such an
-    article. Broken markup is read leniently.
+    anything outside the part of the page that holds the article. Prose is a paragraph or heading of
+    an ``article`` element. Broken markup is read leniently.
     """
     parser = _LineParser()
-    # Browsers read a marked section as a comment; the standard parser may reject it.
-    parser.feed(html.replace("<![", "<!-["))
+    # The standard parser can fail on these two; browsers read a comment and an invalid character.
+    parser.feed(_ENDLESS_NUMBER.sub("&#0", html.replace("<![", "<!-[")))
     parser.close()
-    parser.end_line()
-    innermost = max((depth for _, role, depth in parser.lines if role != Role.FURNITURE), default=0)
-    return [(text, role if depth >= innermost else Role.FURNITURE) for text, role, depth in parser.lines]
+    wanted = _article_lines(parser.lines, parser.headed)
+
+    def role(number: int, element: _Element) -> Role:
+        if number not in wanted:
+            return Role.FURNITURE
+        return Role.PROSE if element.content == _ARTICLE and element.block in PROSE_TAGS else Role.UNMARKED
+
+    return [(line.text, role(number, line.element)) for number, line in enumerate(parser.lines)]
 
 
 class _Element(NamedTuple):
-    """An open element and what its text inherits. ``content`` is 1 in a main part and 2 in an article."""
+    """An open element and what its text inherits. ``furniture`` is the number of the nearest such element."""
 
     tag: str = ""
+    number: int = 0
+    first_line: int = 0
     block: str = ""
     content: int = 0
-    furniture: bool = False
+    furniture: int = 0
     hidden: bool = False
     link: bool = False
 
-    def child(self, tag: str, attributes: dict[str, str | None]) -> "_Element":
-        words, content = set(), {"main": 1, "article": 2}.get(attributes.get("role") or tag, 0)
+    def child(self, tag: str, attributes: dict[str, str | None], number: int, first_line: int) -> "_Element":
+        content, words, is_hidden = _CONTENT.get(attributes.get("role") or tag, 0), set(), tag in TEXTLESS_TAGS
         if attributes and tag not in ("html", "body"):
             names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
             words = {word.lower() for word in _WORD.findall(_LAYOUT_CLASS.sub("", names))}
+            is_hidden |= "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or "") is not None
         # An article's own header holds its headline.
-        is_header = (tag == "header" or "header" in words) and self.content < 2
+        is_header = "header" in (tag, *words) and self.content != _ARTICLE and ARTICLE_WORDS.isdisjoint(words)
         is_furniture = is_header or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-        is_hidden = "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or "") is not None
         return _Element(
             tag,
+            number,
+            first_line,
             block=tag if tag in BLOCK_TAGS else self.block,
             content=max(self.content, content),
-            furniture=content != 1 and (self.furniture or is_furniture),
-            hidden=self.hidden or is_hidden or tag in TEXTLESS_TAGS,
+            furniture=0 if content == _MAIN else number if is_furniture else self.furniture,
+            hidden=self.hidden or is_hidden,
             link=self.link or (tag == "a" and "href" in attributes),
         )
 
 
+class _Line(NamedTuple):
+    text: str
+    element: _Element
+    is_menu: bool
+
+
+def _article_lines(lines: list[_Line], headed: list[tuple[_Element, range]]) -> set[int]:
+    """The numbers of the lines that can belong to the article.
+
+    ``headed`` are the elements around an ``h1`` and their lines, inner ones first. One that holds most
+    of the page is a wrapper whatever its class says. If there is one headline, the article is the
+    ``article`` element around it, or else the innermost element with most of the remaining text.
+    """
+    sizes = [0, *accumulate(len(line.text) for line in lines)]
+    wrappers = {0} | {
+        element.number
+        for element, part in headed
+        if element.tag in WRAPPER_TAGS and 2 * (sizes[part.stop] - sizes[part.start + 1]) > sizes[-1]
+    }
+    numbers = [n for n, line in enumerate(lines) if line.element.furniture in wrappers and not line.is_menu]
+    content = max((lines[n].element.content for n in numbers), default=0)
+    numbers = {n for n in numbers if lines[n].element.content == content}
+    headlines = [n for n in numbers if lines[n].element.block == "h1"]
+    if len(headlines) == 1:
+        sizes = [0, *accumulate(len(line.text) * (n in numbers) for n, line in enumerate(lines))]
+        for element, part in headed:
+            holds_most = len(part) > 1 and 2 * (sizes[part.stop] - sizes[part.start]) > sizes[-1]
+            if headlines[0] in part and (element.tag == "article" if content == _ARTICLE else holds_most):
+                return numbers.intersection(part)
+    return numbers
+
+
 class _LineParser(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.lines: list[tuple[str, Role, int]] = []
+        self.lines: list[_Line] = []
+        self.headed: list[tuple[_Element, range]] = []
+        self.last_headline = -1
+        self.numbers = count(1)
         self.open = [_Element()]
         self.n_open = Counter()
-        self.parts: list[tuple[str, _Element]] = []
+        self.parts: dict[int, list[tuple[str, _Element]]] = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
-            self.end_line()
+            self._end_line()
             block = self.open[-1].block
             if (block == "p" and tag != "br") or (block in ITEM_TAGS and tag in ITEM_TAGS):
                 self.handle_endtag(block)
         if tag not in VOID_TAGS:
-            self.open.append(self.open[-1].child(tag, dict(attrs)))
+            self.open.append(self.open[-1].child(tag, dict(attrs), next(self.numbers), len(self.lines)))
             self.n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
-            self.end_line()
-        remaining = self.n_open[tag] - 1
-        while self.n_open[tag] > max(remaining, 0):
-            self.n_open[self.open.pop().tag] -= 1
+            self._end_line()
+        remaining = max(self.n_open[tag] - 1, 0)
+        while self.n_open[tag] > remaining:
+            self._end_element()
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1].hidden:
-            self.parts.append((data, self.open[-1]))
-
-    def end_line(self) -> None:
+        element = self.open[-1]
+        if not element.hidden:
+            self.parts.setdefault(element.furniture, []).append((data, element))
+
+    def close(self) -> None:
+        super().close()
+        self._end_line()
+        while len(self.open) > 1:
+            self._end_element()
+
+    def _end_element(self) -> None:
+        element = self.open.pop()
+        self.n_open[element.tag] -= 1
+        if self.last_headline >= element.first_line:
+            self.headed.append((element, range(element.first_line, len(self.lines))))
+
+    def _end_line(self) -> None:
         """Close the current block. Furniture in the middle of it becomes a line of its own."""
-        parts, self.parts = self.parts, []
-        for furniture in (False, True) if parts else ():
-            own = [(data, element) for data, element in parts if element.furniture == furniture]
-            if text := " ".join("".join(data for data, _ in own).split()):
-                element = own[0][1]
-                is_prose = element.content > 0 and element.block in PROSE_TAGS
-                n_linked = sum(len(data.strip()) for data, element in own if element.link)
-                is_menu = not is_prose and 3 * n_linked > 2 * len(text)
-                role = Role.FURNITURE if furniture or is_menu else Role.PROSE if is_prose else Role.UNMARKED
-                self.lines.append((text, role, element.content))
+        for parts in self.parts.values():
+            if text := " ".join("".join(data for data, _ in parts).split()):
+                element = parts[0][1]
+                is_running_text = element.block == "h1" or (element.content > 0 and element.block in PROSE_TAGS)
+                n_linked = sum(len(data.strip()) for data, inner in parts if inner.link)
+                if element.block == "h1":
+                    self.last_headline = len(self.lines)
+                self.lines.append(_Line(text, element, not is_running_text and 3 * n_linked > 2 * len(text)))
+        self.parts.clear()

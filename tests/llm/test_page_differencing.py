@@ -13,6 +13,7 @@ from parcelwatt.llm.page_differencing import extract_main_text
 from tests.llm.corpus import prose
 from tests.support import assert_same_rows, frame, tuples
 
+LONG = "the whole long story"
 PAGES = "page_id bigint, url string, html string"
 
 
@@ -47,8 +48,14 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
         ("<p>a <span class=ad>buy</span>b<span hidden>c</span></p></i></div>", ["a b"]),
         ("<![oops <p>a</p>1 < 2", ["a", "1 < 2"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        ("<div>buy now</div><div><h1><a href=/>t</a></h1><p>the whole long story</div><p>me too", ["t", LONG]),
+        ("<div class=post-header><h1>t</h1>by</div><div><p>the whole long story</div>", ["t", "by", LONG]),
+        ("<form><div class=sidebar-left><nav>n</nav><h1>t</h1><p>the whole long story</div></form>", ["t", LONG]),
+        ("<div class=banner><h1>A long site name</h1></div><p>a</p>", ["a"]),
+        ("<article><div><h1>t</h1><p>the whole long story</div>b</article><article>c</article>", ["t", LONG, "b"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
-    ids=range(11),
+    ids=range(17),
 )
 def test_markup_rules(html, expected):
     assert [text for text, role in text_lines(html) if role != Role.FURNITURE] == expected
