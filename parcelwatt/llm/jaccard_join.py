@@ -7,6 +7,9 @@
    bucket of any size is spread over as many tiles as it needs.
 4. Each tile verifies its candidate pairs on their full sets. Pairs are never shuffled: a tile reports
    for each node how many links it found, and one node that it is connected to.
+5. A crowd of near copies that fills several blocks is measured against its consensus. Jaccard distance is
+   a metric, so nodes within half the allowed distance of it are a *clique*: all linked. Blocks of one
+   clique need no tiles with each other, which keeps a huge group of slight variants linear.
 
 Texts without words, null included, all have the empty set: they are copies of each other and of nothing
 else. Every row counts as a document, so repeated rows are linked to each other. See
@@ -24,10 +27,10 @@ from xxhash import xxh3_128_digest
 
 from parcelwatt.llm.arrays import expand, flattened, offsets_of, run_heads
 from parcelwatt.llm.minhash import Banding, ngram_sets, overlaps
-from parcelwatt.llm.tables import DOC, arrow_schema, keyed_rows, keyed_texts, map_batches, store
+from parcelwatt.llm.tables import DOC, arrow_schema, keyed_rows, keyed_texts, map_batches, store, store_measured
 from parcelwatt.llm.texts import as_bytes, chunks, text_slices
 from parcelwatt.operators.graph import connected_components
-from parcelwatt.operators.joins import join_lookup
+from parcelwatt.operators.joins import broadcast_if_small, join_lookup
 from parcelwatt.operators.ranking import running_totals, top_per_key
 
 NGRAM_WORDS = 5
@@ -38,19 +41,24 @@ BLOCK_NODES = 2048
 
 # A node fills one more place of its block for every so many n-grams.
 _NGRAMS_PER_PLACE = 512
+# So many texts vote on a consensus. Any consensus gives the same links; a good one saves more tiles.
+_VOTERS = 15
 
 # Rows of a tile on two sides, and the similarity of each linked pair of them; 0 for other pairs.
 Links = tuple[np.ndarray, np.ndarray, np.ndarray]
+Report = Callable[[pa.Table, Iterator[Links]], list]
 
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """A prepared self-join of ``docs``. ``members`` has a row per document, ``nodes`` one per distinct set."""
+    """A prepared self-join of ``docs``. ``members`` has a row per document, ``nodes`` one per distinct set,
+    and ``candidates`` and ``texts`` one per node that shares a bucket."""
 
     docs: DataFrame
     members: DataFrame
     nodes: DataFrame
     candidates: DataFrame
+    texts: DataFrame
     n_words: int
     threshold: float
 
@@ -72,8 +80,10 @@ class JaccardJoin:
             _lowest("doc"), F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("size", "buckets"))
         )
         nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
-        candidates = _with_partner_blocks(_lay_out(nodes, block_nodes))
-        return cls(docs, sketches.select("doc", "set_hash"), nodes, candidates, n_words, threshold)
+        sharing = store(_sharing_buckets(nodes))
+        texts = store(keyed_texts(docs).dropDuplicates(["doc"]).join(sharing, "doc").select("node", "mate", "text"))
+        candidates = _lay_out(_with_cliques(sharing, texts, n_words, threshold, block_nodes), block_nodes)
+        return cls(docs, sketches.select("doc", "set_hash"), nodes, candidates, texts, n_words, threshold)
 
     def classes(self) -> DataFrame:
         """For every row: ``doc``, its ``n_links`` to other rows, and the ``leader`` of its class.
@@ -81,7 +91,8 @@ class JaccardJoin:
         A class is a connected component of the links. Its leader is the ``doc`` with the lowest id;
         null ids come last, and the hash of the text breaks ties.
         """
-        found = store(self._verify(_summarize, "node bigint, root bigint, n_links bigint"))
+        verified = self._verify(self.candidates, _summarize, "node bigint, root bigint, n_links bigint")
+        found = store(verified).unionByName(store(_implied_links(self.candidates)))
         linked = (
             found.groupBy("node")
             .agg(F.sum("n_links").alias("n_links"))
@@ -101,7 +112,8 @@ class JaccardJoin:
 
         A set goes by the lowest id that has it. A group of near copies has quadratically many pairs.
         """
-        pairs = self._verify(_list_pairs, f"a {DOC}, b {DOC}, similarity double")
+        without_cliques = self.candidates.withColumn("clique", F.lit(None).cast("bigint"))
+        pairs = self._verify(without_cliques, _list_pairs, f"a {DOC}, b {DOC}, similarity double")
         return pairs.selectExpr("least(a, b).doc_id AS left_id", "greatest(a, b).doc_id AS right_id", "similarity")
 
     def leading_rows(self) -> DataFrame:
@@ -111,7 +123,7 @@ class JaccardJoin:
         distinct = top_per_key(keyed_rows(self.docs), ["doc"], [F.xxhash64(other_columns)])
         return distinct.join(leaders.distinct(), "doc", "left_semi").select("row.*")
 
-    def _verify(self, report: Callable[[pa.Table, Iterator[Links]], list], schema: str) -> DataFrame:
+    def _verify(self, candidates: DataFrame, report: Report, schema: str) -> DataFrame:
         n_words, threshold, fields = self.n_words, self.threshold, arrow_schema(schema)
 
         def verify(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
@@ -119,9 +131,8 @@ class JaccardJoin:
             return pa.table(report(tile, _links(tile, key[0] != key[1], n_words, threshold)), schema=fields)
 
         visits = (
-            keyed_texts(self.docs)
-            .dropDuplicates(["doc"])
-            .join(self.candidates, "doc")
+            _with_partner_blocks(candidates)
+            .join(self.texts.drop("mate"), "node")
             .withColumn("partner", F.explode("partners"))
             .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         )
@@ -141,34 +152,84 @@ def _sketch(batches: Iterator[pa.RecordBatch], n_words: int, banding: Banding) -
         yield chunk["doc"], [xxh3_128_digest(hashes.tobytes()) for hashes in sets], sizes, lists
 
 
-def _lay_out(nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """The nodes that share a bucket, with those ``buckets`` and their ``block``.
-
-    Ordering them by their lowest bucket mate only saves tiles; any order gives the same links.
-    """
+def _sharing_buckets(nodes: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, with those ``buckets`` and the lowest node in any of them, their ``mate``."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     mates = entries.groupBy("bucket").agg(F.min("node").alias("mate"), F.count("*").alias("n")).where("n > 1")
-    sharing = (
+    return (
         join_lookup(entries, mates, "bucket", "inner")
         .groupBy("node")
         .agg(F.min("mate").alias("mate"), F.collect_list("bucket").alias("buckets"))
-        .join(nodes.select("node", "doc", "copies", "size"), "node")
+        .join(nodes.selectExpr("node", "doc", "copies", f"size + {_NGRAMS_PER_PLACE} AS weight"), "node")
     )
-    filled = running_totals(store(sharing), [], ["mate", "node"], {"filled": F.col("size") + _NGRAMS_PER_PLACE})
-    block = f"(filled - size - {_NGRAMS_PER_PLACE}) DIV {block_nodes * _NGRAMS_PER_PLACE} AS block"
-    return store(filled.selectExpr("node", "doc", "copies", "buckets", block))
+
+
+def _with_cliques(sharing: DataFrame, texts: DataFrame, n_words: int, threshold: float, block_nodes: int) -> DataFrame:
+    """Add ``clique``: the mate, for a node that is close to the consensus of a crowd with that mate."""
+    weights = sharing.groupBy("mate").agg(F.sum("weight").alias("weight"))
+    crowds = weights.where(F.col("weight") > 2 * block_nodes * _NGRAMS_PER_PLACE).select("mate")
+    crowds, totals = store_measured(crowds, n=F.count("*"))
+    if not totals["n"]:
+        return sharing.withColumn("clique", F.lit(None).cast("bigint"))
+    crowded = texts.join(broadcast_if_small(crowds, totals["n"]), "mate")
+    voters = top_per_key(crowded, ["mate"], ["node"], _VOTERS)
+    ballots = voters.groupBy("mate").agg(F.collect_list("text").alias("texts"))
+    centres = store(map_batches(ballots, _consensus, "mate bigint, consensus binary", n_words))
+    beside = join_lookup(crowded, centres, "mate", "inner")
+    close = store(map_batches(beside, _close, "node bigint, clique bigint", n_words, threshold))
+    return sharing.join(close, "node", "left")
+
+
+def _consensus(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[tuple]:
+    for batch in batches:
+        for mate, texts in zip(batch["mate"], batch["texts"], strict=True):
+            ngrams, votes = np.unique(np.concatenate(ngram_sets(as_bytes(texts.values), n_words)), return_counts=True)
+            yield [mate], [ngrams[2 * votes > len(texts)].tobytes()]
+
+
+def _close(batches: Iterator[pa.RecordBatch], n_words: int, threshold: float) -> Iterator[tuple]:
+    for chunk in chunks(batches):
+        is_close = []
+        for own, packed in zip(ngram_sets(as_bytes(chunk["text"]), n_words), as_bytes(chunk["consensus"]), strict=True):
+            consensus = np.frombuffer(packed, np.uint64)
+            n_common = len(np.intersect1d(own, consensus, assume_unique=True))
+            is_close.append(n_common / (len(own) + len(consensus) - n_common) > (1 + threshold) / 2)
+        yield chunk.select(["node", "mate"]).filter(is_close).columns
+
+
+def _lay_out(sharing: DataFrame, block_nodes: int) -> DataFrame:
+    """Give each node its ``block``, and keep its ``clique`` only if the whole block belongs to that.
+
+    Ordering nodes by mate and clique only saves tiles; any order gives the same links.
+    """
+    filled = running_totals(sharing, [], ["mate", "clique", "node"], {"filled": F.col("weight")})
+    placed = filled.withColumn("block", F.expr(f"(filled - weight) DIV {block_nodes * _NGRAMS_PER_PLACE}"))
+    pure = "IF(count(clique) = count(*) AND min(clique) = max(clique), min(clique), NULL) AS clique"
+    cliques = placed.groupBy("block").agg(F.expr(pure))
+    return store(join_lookup(placed.select("node", "doc", "copies", "buckets", "block"), cliques, "block"))
 
 
 def _with_partner_blocks(placed: DataFrame) -> DataFrame:
-    """Add ``partners``: a node's own block, and all others in which one of its buckets occurs."""
-    entries = placed.select("node", "block", F.explode("buckets").alias("bucket"))
-    spread = entries.groupBy("bucket").agg(F.collect_set("block").alias("blocks")).where("size(blocks) > 1")
+    """Add ``partners``: a node's own block, and all outside its clique in which one of its buckets occurs."""
+    entries = placed.select("node", "block", "clique", F.explode("buckets").alias("bucket"))
+    spread = entries.groupBy("bucket", F.col("clique").alias("theirs")).agg(F.collect_set("block").alias("blocks"))
     reached = (
         join_lookup(entries, spread, "bucket", "inner")
+        .where("(clique = theirs) IS NOT TRUE AND blocks != array(block)")
         .groupBy("node")
-        .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
+        .agg(F.flatten(F.collect_set("blocks")).alias("partners"))
     )
-    return placed.join(reached, "node", "left").withColumn("partners", F.coalesce("partners", F.array("block")))
+    partners = F.array_union(F.array("block"), F.coalesce("partners", F.array()))
+    return placed.join(reached, "node", "left").withColumn("partners", partners)
+
+
+def _implied_links(placed: DataFrame) -> DataFrame:
+    """What the tiles between the blocks of a clique would report."""
+    members = placed.where("clique IS NOT NULL")
+    blocks = members.groupBy("block").agg(F.sum("copies").alias("in_block"))
+    cliques = members.groupBy("clique").agg(F.sum("copies").alias("in_clique"), F.min("node").alias("root"))
+    counted = join_lookup(join_lookup(members, blocks, "block"), cliques, "clique")
+    return counted.selectExpr("node", "root", "in_clique - in_block AS n_links")
 
 
 def _links(tile: pa.Table, two_blocks: bool, n_words: int, threshold: float) -> Iterator[Links]:

@@ -58,6 +58,19 @@ def test_matches_all_pairs_however_groups_are_tiled(spark, like_a_cluster, block
     assert_same_rows(tuples(classes, "doc.doc_id", "leader.doc_id", "n_links"), join_plainly(rows))
 
 
+def test_a_crowd_of_slight_variants_is_counted_without_tiles_between_its_blocks(spark):
+    rng, rows = random.Random(3), []
+    for doc_id in range(300):
+        words = prose(1, 150).split()
+        for _ in range(1 if doc_id % 20 else rng.randint(2, 4)):
+            words[rng.randrange(len(words))] = f"edit{doc_id}"
+        rows.append((doc_id, " ".join(words)))
+    rows += rows[::9]
+    join = JaccardJoin.prepare(documents(spark, rows), block_nodes=12)
+    assert join.candidates.where("clique IS NOT NULL").count() > 240
+    assert_same_rows(tuples(join.classes(), "doc.doc_id", "leader.doc_id", "n_links"), join_plainly(rows))
+
+
 def test_the_threshold_is_inclusive_and_one_row_of_each_class_stays(spark):
     whole = numbered_words(0, 54)
     rows = [(3, whole), (3, whole), (8, whole), (5, numbered_words(0, 44)), (1, numbered_words(11, 54))]
