@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from collections.abc import Collection
 from enum import IntEnum
 from html.parser import HTMLParser
 from itertools import accumulate, count
