@@ -16,8 +16,7 @@ from parcelwatt.operators.footprints import LINK_COLUMNS, SHARE
 from parcelwatt.operators.profiling import stack_named
 from parcelwatt.operators.ranking import number_rows
 from parcelwatt.plans.homes import single_family_summary
-from parcelwatt.session import concurrently
-from parcelwatt.sources.catalog import ROLL_TABLES, read_roll_table
+from parcelwatt.sources.catalog import read_inputs
 from parcelwatt.sources.delimited import parse_zone_counties
 from parcelwatt.sources.landing import read_lines
 from parcelwatt.sources.map_area import MapArea
@@ -33,13 +32,6 @@ FEATURE_KEYS = {
 _MATCH_INPUTS = ("footprints", "parcels", "roll_properties", "roll_improvements")
 
 
-def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    def read(name: str) -> DataFrame:
-        return (read_roll_table if name in ROLL_TABLES else read_table)(spark, data_dir, name)
-
-    return concurrently(spark, read, names)
-
-
 def county_zones(
     spark: SparkSession,
     data_dir: str,
@@ -122,7 +114,7 @@ def situs_zip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     A property's ZIP on the map is the area that holds the most of its land. One row per property
     that has land there.
     """
-    return zones.check_address_zips(*_read(spark, data_dir, "roll_properties", "parcels", "zip_zones"))
+    return zones.check_address_zips(*read_inputs(spark, data_dir, "roll_properties", "parcels", "zip_zones"))
 
 
 def footprint_parcel_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +123,7 @@ def footprint_parcel_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     These pairs are the input of all footprint matching. The share is 0 for mere contact, and null
     for a building drawn as a point or line.
     """
-    pairs = matching.overlaps(*_read(spark, data_dir, "footprints", "parcels"))
+    pairs = matching.overlaps(*read_inputs(spark, data_dir, "footprints", "parcels"))
     return pairs.select("element_type", "osmid", "prop_id", SHARE)
 
 
@@ -161,7 +153,7 @@ def match_footprints_with_fallback(spark: SparkSession, data_dir: str) -> DataFr
     Pairs with some overlap are taken from the best share down, as long as both sides are free. This
     recovers homes where a whole street is drawn off its lots.
     """
-    footprints, parcels, *roll = _read(spark, data_dir, *_MATCH_INPUTS)
+    footprints, parcels, *roll = read_inputs(spark, data_dir, *_MATCH_INPUTS)
     pairs = matching.overlaps(footprints, parcels)
     return matching.link_homes_with_fallback(pairs, matching.home_ids(*roll))
 
@@ -172,7 +164,7 @@ def match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per step. A surplus is the number of pairs beyond one per building or per parcel, and
     ends at 0.
     """
-    footprints, parcels, *roll = _read(spark, data_dir, *_MATCH_INPUTS)
+    footprints, parcels, *roll = read_inputs(spark, data_dir, *_MATCH_INPUTS)
     return matching.diagnostics(footprints, parcels, matching.home_ids(*roll))
 
 
@@ -195,7 +187,7 @@ def unrecorded_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``reason`` tells whether the building stands on no parcel, on one that the roll lacks, or on
     one that it lists as vacant.
     """
-    footprints, parcels, *roll = _read(spark, data_dir, *_MATCH_INPUTS)
+    footprints, parcels, *roll = read_inputs(spark, data_dir, *_MATCH_INPUTS)
     return matching.unrecorded(footprints, matching.overlaps(footprints, parcels), *roll)
 
 

@@ -7,11 +7,11 @@ from parcelwatt.defaults import ENCODING, ROLL_YEAR
 from parcelwatt.operators import meters, profiling, validation
 from parcelwatt.plans.homes import single_family_summary
 from parcelwatt.session import concurrently
-from parcelwatt.sources.catalog import ROLL_TABLES, open_catalog, read_roll_table
+from parcelwatt.sources.catalog import ROLL_TABLES, open_catalog, read_inputs, read_roll_table
 from parcelwatt.sources.exports import Export
 from parcelwatt.storage.checkpoints import materialize
 from parcelwatt.storage.folders import output_folder
-from parcelwatt.storage.parquet import read_table, read_tables, write_table
+from parcelwatt.storage.parquet import read_table, write_table
 
 # The columns that ought to identify a row of each table.
 EXPECTED_KEYS = {
@@ -97,7 +97,7 @@ def narrow_numeric_types(
     folder = output_folder(spark, output_dir)
 
     def narrow(name: str) -> tuple[str, DataFrame]:
-        table = read_table(spark, data_dir, name)
+        table = read_roll_table(spark, data_dir, name)
         profile = materialize(profiling.numeric_profile(table))
         write_table(profiling.narrow_types(table, profile), folder, name)
         return name, profile
@@ -124,7 +124,7 @@ def duplicate_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per table. It tells which joins would multiply rows, and how hot the hottest key is.
     """
-    tables = read_tables(spark, data_dir, EXPECTED_KEYS)
+    tables = dict(zip(EXPECTED_KEYS, read_inputs(spark, data_dir, *EXPECTED_KEYS), strict=True))
     return profiling.stack_named(
         {name: profiling.key_repeats(tables[name], key) for name, key in EXPECTED_KEYS.items()}
     )
@@ -135,7 +135,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per column. Row counts are exact; the estimate is normally within two percent.
     """
-    tables = read_tables(spark, data_dir, ROLL_TABLES)
+    tables = dict(zip(ROLL_TABLES, open_catalog(spark, data_dir).tables, strict=True))
     return profiling.stack_named(
         {name: profiling.cardinality_profile(table) for name, table in tables.items()}
     )

@@ -49,6 +49,15 @@ def read_roll_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_roll_tables(spark, folder, [name])[0]
 
 
+def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Any input tables at once; those of the roll as ``open_catalog`` gives them."""
+
+    def read(name: str) -> DataFrame:
+        return (read_roll_table if name in ROLL_TABLES else read_table)(spark, folder, name)
+
+    return concurrently(spark, read, names)
+
+
 def write_catalog(roll: Roll, folder: str) -> Roll:
     """Store a roll or a selection as a catalog, and return it as it was written."""
     tables = dict(zip(ROLL_TABLES, roll.tables, strict=True))
