@@ -21,16 +21,7 @@ from xxhash import xxh3_128_digest
 from parcelwatt.llm.arrays import SPANS, expand, flattened, run_heads, sliding_min, span_lists
 from parcelwatt.llm.hashing import hash_windows
 from parcelwatt.llm.suffix_array import repeated_starts
-from parcelwatt.llm.tables import (
-    arrow_schema,
-    attach,
-    keyed_texts,
-    map_batches,
-    store,
-    store_lookup,
-    store_measured,
-    text_bytes,
-)
+from parcelwatt.llm.tables import arrow_schema, attach, keyed_texts, map_batches, store, store_measured, text_bytes
 from parcelwatt.llm.texts import Texts, as_bytes, chunks
 from parcelwatt.operators.joins import broadcast_if_small, join_lookup, keep_keys
 
@@ -51,8 +42,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, array_bytes: int
     if min_bytes < 2:
         raise ValueError("Repeated strings must have at least two bytes")
     texts = keyed_texts(docs).selectExpr("doc AS owner", "1L AS copies", "text")
-    spans = _covered(texts, min_bytes, min_bytes * 3 // 4, array_bytes).withColumnRenamed("owner", "doc")
-    return store_lookup(spans, F.size("spans") * 32)
+    return store(_covered(texts, min_bytes, min_bytes * 3 // 4, array_bytes).withColumnRenamed("owner", "doc"))
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -61,7 +51,9 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     A span may end inside a character; ``make_valid_utf8`` turns the kept bytes into text again.
     """
     cut = F.arrow_udf(_kept_bytes, "binary")(text_bytes("row.text"), "spans")
-    return attach(docs, spans).select("row", F.coalesce("spans", F.array()).alias("spans"), cut.alias("kept"))
+    # Spans grow with the corpus and are never broadcast. Hashing those of a partition spares the texts a sort.
+    attached = attach(docs, spans.hint("shuffle_hash"))
+    return attached.select("row", F.coalesce("spans", F.array()).alias("spans"), cut.alias("kept"))
 
 
 def _covered(texts: DataFrame, length: int, reach: int, array_bytes: int) -> DataFrame:
@@ -86,7 +78,7 @@ def _covered(texts: DataFrame, length: int, reach: int, array_bytes: int) -> Dat
     if totals["n"] and reach > 1:
         distinct, crowded = store(distinct), broadcast_if_small(crowded, totals["n"])
         divided = _covered(distinct.join(crowded, "bucket", "left_semi"), length, max(reach // 8, 1), array_bytes)
-        found = _search(distinct.join(crowded, "bucket", "left_anti"), length, n_arrays).unionByName(divided)
+        found = _search(distinct.join(crowded, "bucket", "left_anti"), length, n_arrays).unionByName(store(divided))
     else:
         found = _search(distinct, length, n_arrays)
 

@@ -27,7 +27,8 @@ def text_bytes(column: str = "text") -> Column:
 def doc_key() -> Column:
     """A key of type ``DOC`` that is never null. Rows share it only if they agree in id and text."""
     parts = F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_bytes()).alias("text_hash")
-    return F.struct(*parts).alias("doc")
+    # The cast gives it the very type of a stored key; Spark would otherwise shuffle again to join the two.
+    return F.struct(*parts).cast(DOC).alias("doc")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from parcelwatt.llm.jaccard_join import JaccardJoin
 from parcelwatt.llm.minhash import Banding
 from tests.llm.corpus import awkward_rows, documents, prose
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, final_plan, tuples
 
 
 def shingles(text: str | None) -> set:
@@ -84,3 +84,8 @@ def test_the_threshold_is_inclusive_and_one_row_of_each_class_stays(spark):
 
 def test_no_documents(spark):
     assert JaccardJoin.prepare(documents(spark, [])).leading_rows().count() == 0
+
+
+def test_texts_are_shuffled_once_to_meet_their_verdicts(spark, like_a_cluster):
+    plan = final_plan(JaccardJoin.prepare(documents(spark, [(1, "a"), (2, "a")])).leading_rows())
+    assert "cast(doc#" not in plan and plan.count("Exchange hashpartitioning") == 2
