@@ -53,7 +53,9 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """For every row of ``docs``: the struct ``row``, ``n_lines``, ``n_dropped`` and ``kept_text``."""
     cut = F.arrow_udf(_kept_lines, "n_lines bigint, text binary")(text_bytes("row.text"), "keep")
-    return attach(docs, bitmaps).select(
+    # Compressed bitmaps look far smaller than they are, so Spark may not choose to broadcast them.
+    # Hashing each partition's bitmaps spares the texts a sort.
+    return attach(docs, bitmaps.hint("shuffle_hash")).select(
         "row",
         cut["n_lines"].alias("n_lines"),
         F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"),
