@@ -1,8 +1,9 @@
 """Remove lines that many documents share, such as notices and signatures, from all but one of them.
 
-Only 128-bit hashes of lines are shuffled. They are range-partitioned and sorted by hash, then by
+Lines are judged by 128-bit hashes alone. These are range-partitioned and sorted by hash, then by
 descending ``doc_id`` and position, so a line of a third of all documents spreads over many tasks, and
-the first occurrence in the stream is the one that stays. Tasks return a bitmap per document.
+the first occurrence in the stream is the one that stays. The verdict is a bitmap per document;
+texts move only to have it applied.
 
 A text is split at line feeds; a null or empty text is one empty line. A line's key is the line
 without ASCII white space at its ends and with A to Z in lower case. Rows that share a ``doc_id``

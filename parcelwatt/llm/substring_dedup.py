@@ -2,8 +2,8 @@
 
 One suffix array of a corpus fits on no machine, so the corpus is divided such that equal windows
 meet. A window's *bucket* is the lowest hash among its shorter substrings, and consecutive windows of
-one bucket form a *segment*. Buckets that occur once can hold no repeat, and only their hashes are
-ever shuffled. Of the others, each distinct segment goes into a suffix array once, weighted by its
+one bucket form a *segment*. Buckets that occur once can hold no repeat, which their hashes
+tell at once. Of the others, each distinct segment goes into a suffix array once, weighted by its
 number of copies. A bucket that is still too large is divided again, by longer substrings.
 
 Texts are UTF-8 bytes, and null is empty. Matches never cross documents, but may overlap and lie in
