@@ -33,8 +33,8 @@ BACKOFF_SHARE = 0.5
 MAX_MODEL_BROADCAST_BYTES = 256 << 20
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-_QUESTIONS = "block bigint, shard int, keys array<bigint>"
-_ANSWERS = "block bigint, shard int, levels array<tinyint>, exact array<bigint>"
+_QUESTIONS = "block bigint, first_row int, shard int, keys array<bigint>"
+_ANSWERS = "block bigint, first_row int, shard int, levels array<tinyint>, exact array<bigint>"
 _CHUNK_BYTES = 1 << 20
 _BLOCK_BYTES = 4 << 20
 
@@ -91,22 +91,14 @@ def _score_in_place(batches: Iterator[pa.RecordBatch], model: _Model, shared: Br
 
 
 def _score_by_shuffle(texts: DataFrame, counts: NgramCounts, model: _Model) -> DataFrame:
-    """Each block of texts sends one list of distinct keys to each shard, and is scored from the answers."""
-    blocks = store(map_batches(texts, _number_blocks, "doc_id bigint, text binary, block bigint"))
-    n_shards, question_fields, score_fields = counts.n_shards, arrow_schema(_QUESTIONS), arrow_schema(_SCORES)
-
-    def ask(block: pa.Table) -> pa.Table:
-        keys = np.sort(Ngrams.of(block["text"], model.order).keys, axis=None)
-        keys = keys[run_heads(keys)]
-        shards, lists = grouped_lists(scale(keys, n_shards), keys.view(np.int64))
-        return pa.table([pa.repeat(block["block"][0], len(shards)), shards, lists], schema=question_fields)
+    """Each block of texts sends lists of distinct keys to the shards, and is scored from the answers."""
+    blocks = store(map_batches(texts, _number_blocks, "doc_id bigint, text binary, block bigint, row int"))
+    n_shards, fields = counts.n_shards, arrow_schema(_SCORES)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        in_order = answers.sort_by("shard")
-        found = tuple(flattened(in_order[name])[1].to_numpy() for name in ("levels", "exact"))
-        return pa.table(model.score(block, lambda keys: found), schema=score_fields)
+        return pa.concat_tables(pa.table(part, schema=fields) for part in _score_answered(block, answers, model))
 
-    asked = union_all([counts.shards, blocks.groupBy("block").applyInArrow(ask, _QUESTIONS)])
+    asked = union_all([counts.shards, map_batches(blocks, _ask, _QUESTIONS, model.order, n_shards)])
     queued = asked.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("block"))
     answers = map_batches(queued, _answer, _ANSWERS, n_shards)
     return blocks.groupBy("block").cogroup(store(answers).groupBy("block")).applyInArrow(score, _SCORES)
@@ -114,21 +106,43 @@ def _score_by_shuffle(texts: DataFrame, counts: NgramCounts, model: _Model) -> D
 
 def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for block, chunk in enumerate(chunks(batches, _BLOCK_BYTES), TaskContext.get().partitionId() << 32):
-        yield *chunk.columns, np.full(chunk.num_rows, block)
+        yield *chunk.columns, np.full(chunk.num_rows, block), np.arange(chunk.num_rows)
+
+
+def _runs(rows: pa.RecordBatch | pa.Table, key: str) -> Iterator:
+    starts = np.flatnonzero(run_heads(rows[key].to_numpy()))
+    return (rows[start:end] for start, end in pairwise([*starts, rows.num_rows]))
+
+
+def _ask(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterator[tuple]:
+    """A scan may cut a block into parts. Each asks for itself, under the number of its first row."""
+    for batch in batches:
+        for part in _runs(batch, "block"):
+            keys = np.sort(Ngrams.of(part["text"], order).keys, axis=None)
+            keys = keys[run_heads(keys)]
+            shards, lists = grouped_lists(scale(keys, n_shards), keys.view(np.int64))
+            yield pa.repeat(part["block"][0], len(shards)), pa.repeat(part["row"][0], len(shards)), shards, lists
 
 
 def _answer(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[tuple]:
     """Stream the questions past their shard, whose stored row comes just before them."""
     loaded = None
     for batch in batches:
-        shards = batch["shard"].to_numpy()
-        for start, end in pairwise([*np.flatnonzero(run_heads(shards)), len(shards)]):
-            rows, shard = batch[start:end], int(shards[start])
-            n_stored = rows["block"].null_count
+        for rows in _runs(batch, "shard"):
+            shard, n_stored = rows["shard"][0].as_py(), rows["block"].null_count
             if loaded is None or loaded.first != shard:
                 stored = rows[:n_stored].select(["shard", "cells", "tokens", "counts"]).to_pylist()
                 loaded = LoadedShards.of((row.values() for row in stored), range(shard, shard + 1), n_shards)
             rows = rows[n_stored:]
             sizes, keys = flattened(rows["keys"])
             found = loaded.look_up(keys.to_numpy().view(np.uint64))
-            yield rows["block"], rows["shard"], *(pa.ListArray.from_arrays(offsets_of(sizes), f) for f in found)
+            lists = (pa.ListArray.from_arrays(offsets_of(sizes), values) for values in found)
+            yield rows["block"], rows["first_row"], rows["shard"], *lists
+
+
+def _score_answered(block: pa.Table, answers: pa.Table, model: _Model) -> Iterator[list]:
+    block, parts = block.sort_by("row"), list(_runs(answers.sort_by("first_row"), "first_row"))
+    starts = [part["first_row"][0].as_py() for part in parts]
+    for part, (start, end) in zip(parts, pairwise([*starts, block.num_rows]), strict=True):
+        found = tuple(flattened(part.sort_by("shard")[name])[1].to_numpy() for name in ("levels", "exact"))
+        yield model.score(block[start:end], lambda keys, found=found: found)

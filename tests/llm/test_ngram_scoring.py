@@ -4,9 +4,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from parcelwatt.llm import ngram_scoring
 from parcelwatt.llm.frequency_filter import build_filter, probe_levels, quantise, typical_counts
 from parcelwatt.llm.ngram_counts import NgramCounts
 from parcelwatt.llm.ngram_scoring import BACKOFF_SHARE, PRIOR_COUNT, score_texts
+from parcelwatt.llm.tables import store
 from tests.llm.corpus import awkward_rows, documents, prose
 from tests.support import assert_same_rows, tuples
 
@@ -78,8 +80,13 @@ def test_word_order_matters_to_the_model_but_not_to_the_base(spark, counts):
     assert fluent.score > scrambled.score + 10
 
 
-def test_a_model_too_large_to_broadcast_scores_the_same(spark, counts, like_a_cluster, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+def test_a_model_too_large_to_broadcast_scores_the_same(spark, counts, like_a_cluster, configure, monkeypatch):
+    def store_and_cut_batches_elsewhere(rows):
+        stored = store(rows)
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+        return stored
+
+    monkeypatch.setattr(ngram_scoring, "store", store_and_cut_batches_elsewhere)
     docs = documents(spark, SCORED)
     assert_same_rows(tuples(score_texts(docs, counts, max_broadcast_bytes=0)), tuples(score_texts(docs, counts)))
 
