@@ -26,12 +26,16 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-# On one machine tables are small, and Spark's defaults would leave most cores idle.
+# On one machine tables are small. Spark's defaults would leave most cores idle, and spend much of a job
+# on describing plans, loading classes anew for each session and keeping collector pauses short.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.buffer.pageSize": "4m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:InitialRAMPercentage=12 -XX:MetaspaceSize=512m",
 }
 
 
