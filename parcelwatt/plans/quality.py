@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwatt.defaults import ENCODING, ROLL_YEAR
-from parcelwatt.operators import meters, profiling, validation
+from parcelwatt.operators import meter_repair, meters, profiling, validation
 from parcelwatt.plans.homes import single_family_summary
 from parcelwatt.session import concurrently
 from parcelwatt.sources.catalog import ROLL_TABLES, open_catalog, read_inputs, read_roll_table
@@ -64,6 +64,21 @@ def meter_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return meters.quality_report(read_table(spark, data_dir, "meter_readings"))
 
 
+def repair_meter_series(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spike_factor: float = meter_repair.SPIKE_FACTOR,
+    max_gap_days: int = meter_repair.MAX_GAP_DAYS,
+) -> DataFrame:
+    """Give each meter group one value per period, with spikes, dead readings and short gaps estimated.
+
+    Every row keeps the delivered value and names its ``fault``, so each change can be audited. The load
+    jobs work on this series if they are given ``repair_meters=True``.
+    """
+    return meter_repair.repair_readings(read_table(spark, data_dir, "meter_readings"), spike_factor, max_gap_days)
+
+
 def catalog_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ZIPs, building types, detail types, foundations and roofs that the roll has.
 

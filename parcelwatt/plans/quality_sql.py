@@ -160,3 +160,31 @@ SELECT prop_id, prop_val_yr, imprv_id, imprv_det_id, imprv_attr_desc, count(*) A
 FROM roll_attributes WHERE imprv_attr_desc IS NOT NULL
 GROUP BY prop_id, prop_val_yr, imprv_id, imprv_det_id, imprv_attr_desc HAVING count(*) > 1
 """
+
+REPAIR_METER_SERIES = """
+WITH periods AS (
+    SELECT spid, t, hour(t) AS h, max(zip) AS zip, first(kwh ORDER BY received_at DESC, kwh DESC) AS kwh
+    FROM (SELECT *, time_bucket(INTERVAL 4 HOURS, ts + INTERVAL 2 HOURS) AS t FROM meter_readings)
+    WHERE ts IS NOT NULL AND kwh IS NOT NULL GROUP BY spid, t),
+positive AS (SELECT * FROM periods WHERE kwh > 0),
+located AS (SELECT * FROM periods WHERE zip IS NOT NULL),
+judged AS (
+    SELECT p.*, CASE WHEN p.kwh <= 0 THEN 'not_positive'
+                     WHEN p.kwh > 3 * greatest(a.kwh, b.kwh) THEN 'spike' END AS fault
+    FROM periods p
+    ASOF LEFT JOIN positive a ON p.spid = a.spid AND p.h = a.h AND p.t > a.t
+    ASOF LEFT JOIN positive b ON p.spid = b.spid AND p.h = b.h AND p.t < b.t),
+steps AS (
+    SELECT *, lead(kwh) OVER days AS next_kwh, date_diff('day', t, lead(t) OVER days) AS n_days
+    FROM judged WHERE fault IS NULL WINDOW days AS (PARTITION BY spid, h ORDER BY t)),
+estimates AS (
+    SELECT spid, h, t + to_days(d::INT) AS t, kwh + (next_kwh - kwh) * d / n_days AS estimate
+    FROM (SELECT *, unnest(range(1, n_days)) AS d FROM steps WHERE n_days <= 8)),
+series AS (SELECT * FROM judged FULL JOIN estimates USING (spid, h, t))
+SELECT s.spid, coalesce(a.zip, b.zip) AS zip, s.t AS ts,
+       coalesce(s.estimate, if(s.fault IS NULL, s.kwh, NULL)) AS kwh, s.kwh AS raw_kwh,
+       if(s.kwh IS NULL, 'missing', s.fault) AS fault
+FROM series s
+ASOF LEFT JOIN located a ON s.spid = a.spid AND s.h = a.h AND s.t >= a.t
+ASOF LEFT JOIN located b ON s.spid = b.spid AND s.h = b.h AND s.t < b.t
+"""

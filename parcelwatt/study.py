@@ -21,6 +21,7 @@ from parcelwatt.operators.archetypes import (
 from parcelwatt.operators.comparison import compare
 from parcelwatt.operators.filters import Labels, as_labels, filter_labels
 from parcelwatt.operators.match_rules import DEFAULT_RULES, MatchRules
+from parcelwatt.operators.meter_repair import repair_readings
 from parcelwatt.operators.meters import year_pivot
 from parcelwatt.operators.profiles import zone_load
 from parcelwatt.operators.roll import Roll
@@ -39,7 +40,8 @@ class Study:
     ``state``, ``city`` and ``building_type`` choose the archetype pool, ``rules`` a home's candidates
     and ``seed`` the draw. ``roll_year`` picks among the records of a catalog of deliveries.
     ``zips`` limits homes and meters to some ZIP codes. ``years`` are the metered years shown, and
-    ``baseline_years`` those that are averaged into a typical year.
+    ``baseline_years`` those that are averaged into a typical year. With ``repair_meters``, redelivered
+    readings count once and faulty ones are estimated; otherwise all add up as they were delivered.
     """
 
     spark: SparkSession
@@ -53,13 +55,14 @@ class Study:
     baseline_years: Sequence[int] = defaults.BASELINE_YEARS
     rules: MatchRules = DEFAULT_RULES
     roll_year: int = defaults.ROLL_YEAR
+    repair_meters: bool = False
 
     @property
     def fingerprint(self) -> int:
         """A number that tells results of this input folder and these choices from those of any others."""
         lists = as_labels(self.zips, "zips"), self.years, self.baseline_years
         choices = [self.state, self.city, self.building_type, self.seed, *map(sorted, lists)]
-        choices += [asdict(self.rules), self.roll_year, qualified(self.spark, str(self.data_dir))]
+        choices += [asdict(self.rules), self.roll_year, self.repair_meters, qualified(self.spark, str(self.data_dir))]
         return zlib.crc32(json.dumps(choices).encode())
 
     @cached_property
@@ -131,7 +134,7 @@ class Study:
     @cached_property
     def readings(self) -> DataFrame:
         table = read_table(self.spark, self.data_dir, "meter_readings")
-        return filter_labels(table, "zip", self.zips)
+        return filter_labels(repair_readings(table) if self.repair_meters else table, "zip", self.zips)
 
     @cached_property
     def metered(self) -> DataFrame:
