@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwatt.functions.clock import in_common_year, time_of_year
+from parcelwatt.functions.clock import time_of_year
 from parcelwatt.operators.profiles import MODEL_COLUMNS, without_last_reading
 
 BOTH_KNOWN = "model_kwh IS NOT NULL AND baseline_kwh IS NOT NULL"
@@ -15,12 +15,10 @@ def compare(metered: DataFrame, model: DataFrame) -> DataFrame:
     """Add the modelled load to each row of a year pivot; times that the meters lack are dropped."""
     moved = (
         without_last_reading(model)
-        .withColumn("time_of_year", time_of_year("ts"))
-        .groupBy("zip", in_common_year("time_of_year").alias("moved_ts"))
+        .groupBy("zip", time_of_year("ts").alias("time_of_year"))
         .agg(*[F.min_by(column, "ts").alias(column) for column in MODEL_COLUMNS])
-        .withColumnRenamed("moved_ts", "ts")
     )
-    return metered.join(moved, ["zip", "ts"], "left")
+    return metered.join(moved, ["zip", "time_of_year"], "left").drop("time_of_year")
 
 
 def zones_side_by_side(comparison: DataFrame, zips: Sequence[str]) -> DataFrame:

@@ -33,6 +33,7 @@ def year_pivot(
     """Each ZIP's load on the common calendar, with a column per year.
 
     ``baseline_kwh`` is the mean of those ``baseline_years`` that have a value at that time.
+    ``time_of_year`` is ``ts`` as a number; a join on it and ``zip`` reuses the pivot's partitions.
     """
     years = sorted({*years, *baseline_years})
     # Only a plain range of times reaches the scan; the years in it may have gaps.
@@ -44,6 +45,7 @@ def year_pivot(
     )
     return pivot.select(
         "zip",
+        "time_of_year",
         clock.in_common_year("time_of_year").alias("ts"),
         *map(year_column, years),
         row_mean([year_column(year) for year in baseline_years]).alias("baseline_kwh"),

@@ -94,7 +94,7 @@ def meter_year_pivot(spark: SparkSession, data_dir: str, **settings) -> DataFram
     One row per ZIP and minute of the year, dated in 1904 so that 29 February has a place. All meter
     groups of a ZIP, and repeated readings, add up.
     """
-    return Study(spark, data_dir, **settings).metered
+    return Study(spark, data_dir, **settings).metered.drop("time_of_year")
 
 
 def zone_peak_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -55,6 +55,11 @@ def test_the_comparison_scans_profiles_once_and_only_the_years_it_needs(spark, s
     assert "GreaterThanOrEqual(ts,2017-01-01" in plan and "LessThan(ts,2022-01-01" in plan
 
 
+def test_the_comparison_shuffles_metered_load_once(spark, small_data, like_a_cluster):
+    plan = final_plan(load.zone_load_comparison(spark, small_data))
+    assert plan[: plan.index("meter_readings")].count("Exchange hashpartitioning") == 1
+
+
 def test_a_study_of_one_zip_ranks_only_its_own_properties(spark, data_root, monkeypatch):
     data, ranked, rank = str(data_root / "sf0.01"), [], summaries.first_records
     monkeypatch.setattr(summaries, "first_records", lambda rows: ranked.append(rows.count()) or rank(rows))
