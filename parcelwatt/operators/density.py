@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatt.functions.geometry import BOUNDS, rectangle
+from parcelwatt.operators.profiles import PEAK_DECIMALS
 from parcelwatt.operators.spatial import with_measures
 from parcelwatt.operators.weighted_sums import weighted_sums
 from parcelwatt.storage.checkpoints import materialize_counted
 
 CELLS_PER_DEGREE = 512
-PEAK_DECIMALS = 6
 
 
 def property_cells(parcels: DataFrame, cells_per_degree: float = CELLS_PER_DEGREE) -> DataFrame:

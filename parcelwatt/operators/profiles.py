@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from parcelwatt.functions.vocabulary import OVERSIZED
 from parcelwatt.operators.filters import lookup_by_key
-from parcelwatt.operators.joins import broadcast_if_small
+from parcelwatt.operators.joins import as_lookup, broadcast_if_small, join_lookup, keep_keys
 from parcelwatt.operators.weighted_sums import weighted_sums
-from parcelwatt.storage.checkpoints import materialize_counted
+from parcelwatt.storage.checkpoints import materialize, materialize_counted
 
 MODEL_COLUMNS = ("model_kwh", "clean_kwh")
+# Loads are rounded before the peak is chosen, so the order of adding cannot decide a tie.
+PEAK_DECIMALS = 6
 # percentile_approx is off by at most 1 / accuracy in rank.
 QUANTILE_ACCURACY = 1000
 
@@ -59,6 +61,36 @@ def daily_model(model: DataFrame) -> DataFrame:
     )
 
 
+def peak_shares(assignment: DataFrame, profiles: DataFrame, by: str) -> DataFrame:
+    """What the homes with each value of ``by`` draw at ``peak_ts``, the time of their ZIP's highest load.
+
+    The load adds the readings that there are, and of equal peaks the earliest counts. ``n_covered``
+    of the ``n_homes`` have a reading then. A ZIP without any reading has no rows.
+    """
+    readings = profiles.where("kwh IS NOT NULL").select("bldg_id", "ts", "kwh")
+    drawn = materialize(
+        assignment.dropna(subset=["zip", "selected_bldg_id"])
+        .groupBy("zip", by, F.col("selected_bldg_id").alias("bldg_id"))
+        .agg(F.count("*").alias("homes"))
+    )
+    weights, n_weights = materialize_counted(drawn.groupBy("zip", "bldg_id").agg(F.sum("homes").alias("homes")))
+    peak = F.min(F.struct(-F.round("homes_kwh", PEAK_DECIMALS), "ts", "homes_kwh"))
+    loads = weighted_sums(weights, n_weights, readings)
+    peaks = materialize(loads.groupBy("zip").agg(peak["ts"].alias("ts"), peak["homes_kwh"].alias("zone_kwh")))
+    # ZIPs peak at few different times, and only the readings of these need to be shuffled again.
+    at_peaks = keep_keys(readings, as_lookup(peaks.select("ts").distinct()))
+    return (
+        join_lookup(join_lookup(drawn, peaks, "zip", "inner"), at_peaks, ["bldg_id", "ts"])
+        .groupBy("zip", by, F.col("ts").alias("peak_ts"))
+        .agg(
+            F.sum("homes").alias("n_homes"),
+            F.expr("sum(IF(kwh IS NULL, 0, homes)) AS n_covered"),
+            F.expr("sum(homes * kwh) AS kwh_at_peak"),
+            F.expr("try_divide(sum(homes * kwh), max(zone_kwh)) AS peak_share"),
+        )
+    )
+
+
 def annual_energy(profiles: DataFrame) -> DataFrame:
     """``energy`` of each archetype that has at least one reading."""
     return profiles.groupBy("bldg_id").agg(F.sum("kwh").alias("energy")).dropna()

@@ -125,6 +125,16 @@ def zone_model_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame
     return Study(spark, data_dir, **settings).model.drop("is_last")
 
 
+def peak_load_shares(spark: SparkSession, data_dir: str, *, by: str = "vintage", **settings) -> DataFrame:
+    """Show which homes drive each ZIP's modelled peak, to tell where retrofits would relieve the grid.
+
+    One row per ZIP and value of ``by``, which is any other column of the assigned homes, such as
+    ``area_bin`` or ``roof_material``. The ``peak_share`` values of a ZIP add up to 1.
+    """
+    study = Study(spark, data_dir, **settings)
+    return profiles.peak_shares(study.assignment, study.profiles_for(study.assignment), by)
+
+
 def zone_load_comparison(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Put each ZIP's modelled load beside its metered load of every year, period by period.
 

@@ -76,6 +76,18 @@ SELECT zip, ts, n_homes, count(kwh) AS n_covered,
 FROM drawing JOIN load_profiles ON bldg_id = selected_bldg_id GROUP BY zip, ts, n_homes, n_clean
 """
 
+PEAK_LOAD_SHARES = f"""
+WITH drawing AS MATERIALIZED (
+    SELECT zip, vintage, selected_bldg_id AS bldg_id
+    FROM ({ASSIGN_ARCHETYPES}) JOIN ({KEYED_HOMES}) USING (prop_id, zip) WHERE selected_bldg_id IS NOT NULL),
+peaks AS (
+    SELECT zip, ts, sum(kwh) AS total FROM drawing JOIN load_profiles USING (bldg_id) WHERE kwh IS NOT NULL
+    GROUP BY zip, ts QUALIFY row_number() OVER (PARTITION BY zip ORDER BY round(sum(kwh), 6) DESC, ts) = 1)
+SELECT zip, vintage, ts AS peak_ts, count(*) AS n_homes, count(kwh) AS n_covered, sum(kwh) AS kwh_at_peak,
+       sum(kwh) / nullif(total, 0) AS peak_share
+FROM drawing JOIN peaks USING (zip) LEFT JOIN load_profiles USING (bldg_id, ts) GROUP BY zip, vintage, ts, total
+"""
+
 MODEL_WITHOUT_LAST_READING = f"""
 SELECT * FROM ({ZONE_MODEL_LOAD}) QUALIFY ts < max(ts) OVER (PARTITION BY zip)
 """

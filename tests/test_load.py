@@ -93,6 +93,20 @@ def test_years_share_one_calendar_with_a_leap_day(spark):
     ]
 
 
+def test_groups_share_the_zones_peak_and_not_their_own(spark):
+    homes = [("A", "small", 1), ("A", "small", 1), ("A", "small", 9), ("A", "large", 2), ("A", None, 9)]
+    homes += [("A", "large", None), ("B", "small", 1), ("C", "small", 9), (None, "small", 1)]
+    series = [(1, T1, 3.0), (1, T2, 1.0), (1, T3, 1.0), (2, T1, None), (2, T2, 6.0), (2, T3, 6.0)]
+    shares = profiles.peak_shares(frame(spark, ASSIGNMENT, homes), frame(spark, "load_profiles", series), "area_bin")
+    expected = [
+        ("A", "small", T2, 3, 2, 2.0, 0.25),
+        ("A", "large", T2, 1, 1, 6.0, 0.75),
+        ("A", None, T2, 1, 0, None, None),
+        ("B", "small", T1, 1, 1, 3.0, 1.0),
+    ]
+    assert_same_rows(shares.collect(), expected)
+
+
 def test_empty_periods_total_zero_and_have_no_mean(spark):
     rows = [(at("1904-01-30 23:59"), 1.0), (at("1904-01-30 00:00"), 3.0), (at("1904-03-01"), 8.0)]
     series = frame(spark, "ts timestamp_ntz, kwh double", rows)
