@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelwatt.functions.geometry import BOUNDS, rectangle
 from parcelwatt.operators.profiles import PEAK_DECIMALS
 from parcelwatt.operators.spatial import with_measures
-from parcelwatt.operators.weighted_sums import weighted_sums
+from parcelwatt.operators.weighted_sums import weighted_peaks
 from parcelwatt.storage.checkpoints import materialize_counted
 
 CELLS_PER_DEGREE = 512
@@ -35,11 +35,8 @@ def cell_loads(homes: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     modelled = drawn.join(readings.select("bldg_id").distinct(), "bldg_id", "left_semi")
     weights, n_weights = materialize_counted(modelled.select("cell", "bldg_id", "homes"))
-    peak = F.min(F.struct((-F.round("homes_kwh", PEAK_DECIMALS)).alias("negated"), "ts"))
-    loads = (
-        weighted_sums(weights, n_weights, readings)
-        .groupBy("cell")
-        .agg(F.sum("homes_kwh").alias("annual_kwh"), (-peak["negated"]).alias("peak_kwh"), peak["ts"].alias("peak_ts"))
+    loads = weighted_peaks(weights, n_weights, readings, PEAK_DECIMALS).selectExpr(
+        "cell", "total_kwh AS annual_kwh", f"round(peak_kwh, {PEAK_DECIMALS}) AS peak_kwh", "peak_ts"
     )
     return (
         drawn.groupBy("cell", "cell_x", "cell_y")

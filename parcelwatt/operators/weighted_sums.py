@@ -4,12 +4,13 @@ Written as a join, this yields a row per weight and time, which is the readings
 number of ZIPs that use each profile. Instead the weights are divided, by ZIP and by archetype,
 into bands of bounded size, and the readings into slots of time, as many as their number calls for.
 A task holds one band, streams one slot's readings past it in
-time order, and emits only sums. The product is never stored or shuffled.
+time order, and emits only sums. The product is never stored or shuffled. Weights, readings and
+partial sums are shuffled and sorted in bundles.
 """
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,8 +19,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from parcelwatt.operators.joins import broadcast_if_small, union_all
+from parcelwatt.operators.bundles import bundle, bundle_schema, bundled, gathered, in_pieces, unbundle
+from parcelwatt.operators.joins import as_lookup, broadcast_if_small, union_all
 from parcelwatt.session import full_parallelism
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,6 +34,8 @@ READINGS_PER_TILE = 8_000_000
 _MAX_SPARE_SLOTS = 128
 _TERMS_AT_ONCE = 1 << 16
 
+Batches = Iterator[pa.RecordBatch]
+
 
 class Tiling(NamedTuple):
     """Into how many parts the keys, the archetypes and the times are divided."""
@@ -60,6 +65,41 @@ def weighted_sums(
     and whole-number weight columns. For each such column ``w``, the result has ``w_kwh``, the sum of
     weight times kWh, and ``w_covered``, the sum of the weights whose archetype has a non-null reading.
     """
+    return _tiled_sums(weights, n_weights, readings, band_size)
+
+
+def weighted_peaks(
+    weights: DataFrame, n_weights: int, readings: DataFrame, decimals: int, band_size: int = WEIGHTS_PER_BAND
+) -> DataFrame:
+    """``total_kwh``, ``peak_ts`` and ``peak_kwh`` of each key's ``weighted_sums``, for one weight column.
+
+    The peak is the earliest of the sums that are greatest when rounded to ``decimals``; ``peak_kwh``
+    itself is not rounded. Sums that cannot be the peak never leave the task that completes them.
+    """
+    key, name = weights.drop("bldg_id").columns
+    contenders = _tiled_sums(
+        weights,
+        n_weights,
+        readings,
+        band_size,
+        lambda sums: _contenders(sums, f"{name}_kwh", margin=2 * 10.0**-decimals),
+        "zip string, ts timestamp_ntz, kwh double, total double",
+    )
+    peak = F.min(F.struct(-F.round("kwh", decimals), "ts", "kwh"))
+    return contenders.groupBy(key).agg(
+        F.sum("total").alias("total_kwh"), peak["ts"].alias("peak_ts"), peak["kwh"].alias("peak_kwh")
+    )
+
+
+def _tiled_sums(
+    weights: DataFrame,
+    n_weights: int,
+    readings: DataFrame,
+    band_size: int,
+    finish: Callable[[Batches], Batches] = iter,
+    finished_schema: str | None = None,
+) -> DataFrame:
+    """The weighted sums, or what ``finish`` makes of those that one task completes."""
     key, *names = weights.drop("bldg_id").columns
     weights, n_bands = weights.withColumnRenamed(key, "zip"), max(1, math.ceil(n_weights / band_size))
     sides = weights.agg(*map(F.approx_count_distinct, ("zip", "bldg_id"))).first() if n_bands > 1 else (1, 1)
@@ -67,25 +107,43 @@ def weighted_sums(
     n_bands, n_slots = tiling.key_parts * tiling.archetype_parts, tiling.slots
 
     banded = _in_bands(weights, tiling)
-    needed = broadcast_if_small(banded.select("bldg_id", "band").distinct(), n_weights)
+    needed = banded.select("bldg_id", "band").distinct()
+    # Many weights may still name few archetypes, and then the readings need no shuffle to find their bands.
+    needed = as_lookup(needed) if n_bands > 1 else broadcast_if_small(needed, n_weights)
+    used = readings.where("ts IS NOT NULL").join(needed, "bldg_id").select("bldg_id", "ts", "kwh", "band")
     tiles = union_all(
         [
-            banded.selectExpr("*", f"explode(sequence(0, {n_slots - 1})) AS slot"),
-            readings.where("ts IS NOT NULL").join(needed, "bldg_id").selectExpr(
-                "bldg_id", "ts", "kwh", "band", f"pmod(hash(ts), {n_slots}) AS slot"
-            ),
+            bundled(banded, "band").selectExpr("*", f"explode(sequence(0, {n_slots - 1})) AS slot"),
+            bundled(used, "band", "ts").selectExpr("*", f"pmod(hash(ts), {n_slots}) AS slot"),
         ]
     )
+    tiles = _dealt_in_time_order(tiles, n_bands, n_slots)
     sum_columns = ", ".join(f"{name}_kwh double, {name}_covered bigint" for name in names)
-    sums = (
-        tiles.repartitionById(n_bands * n_slots, F.expr(f"int(band * {n_slots} + slot)"))
+    schema = StructType.fromDDL(f"zip string, ts timestamp_ntz, {sum_columns}")
+    if tiling.archetype_parts == 1:
+        sums = tiles.mapInArrow(lambda tile: finish(_sum_tile(tile, names)), finished_schema or schema)
+        return sums.withColumnRenamed("zip", key)
+
+    # A sum with its key takes about twice the room of a reading.
+    n_slots *= 2 * tiling.archetype_parts
+    partial = tiles.mapInArrow(lambda tile: bundle(_sum_tile(tile, names), ["ts"]), bundle_schema(schema, ["ts"]))
+    partial = partial.selectExpr(
+        "*", f"pmod(xxhash64(zip[0]), {tiling.key_parts}) AS band", f"pmod(hash(ts), {n_slots}) AS slot"
+    )
+    return (
+        _dealt_in_time_order(partial, tiling.key_parts, n_slots)
+        .mapInArrow(lambda tile: finish(_add_partial_sums(tile)), finished_schema or schema)
+        .withColumnRenamed("zip", key)
+    )
+
+
+def _dealt_in_time_order(rows: DataFrame, n_bands: int, n_slots: int) -> DataFrame:
+    """One partition for each ``band`` and ``slot``."""
+    return (
+        rows.repartitionById(n_bands * n_slots, F.expr(f"int(band * {n_slots} + slot)"))
         .drop("band", "slot")
         .sortWithinPartitions(F.asc_nulls_first("ts"))
-        .mapInArrow(lambda tile: _sum_tile(tile, names), f"zip string, ts timestamp_ntz, {sum_columns}")
     )
-    if tiling.archetype_parts > 1:
-        sums = sums.groupBy("zip", "ts").agg(*[F.sum(c).alias(c) for c in sums.columns[2:]])
-    return sums.withColumnRenamed("zip", key)
 
 
 def _in_bands(weights: DataFrame, tiling: Tiling) -> DataFrame:
@@ -95,17 +153,48 @@ def _in_bands(weights: DataFrame, tiling: Tiling) -> DataFrame:
     return weights.withColumn("band", F.expr(f"int({key_part} * {tiling.archetype_parts} + {archetype_part})"))
 
 
-def _sum_tile(tile: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+def _sum_tile(tile: Batches, names: list[str]) -> Batches:
     """The weights, which have no time, come first; then the readings are summed time by time."""
     band = None
-    for rows in _whole_times(tile):
-        n_weights = rows["ts"].null_count
-        band = band or _Band(rows.slice(0, n_weights), names)
-        if len(rows) > n_weights:
-            yield from band.sums(rows.slice(n_weights))
+    for rows in _whole_times(in_pieces(tile, "bldg_id")):
+        n_timeless = rows["ts"].null_count
+        band = band or _Band(unbundle(rows.slice(0, n_timeless), [], ["zip", "bldg_id", *names]), names)
+        if len(rows) > n_timeless:
+            yield from band.sums(unbundle(rows.slice(n_timeless), ["ts"], ["bldg_id", "kwh"]))
 
 
-def _whole_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _add_partial_sums(tile: Batches) -> Batches:
+    """Add up, time by time, what the parts of the archetypes gave for each key."""
+    for rows in _whole_times(in_pieces(tile, "zip")):
+        values = rows.column_names[2:]
+        groups = unbundle(rows, ["ts"], ["zip", *values]).group_by(["zip", "ts"], use_threads=False)
+        sums = groups.aggregate([(name, "sum") for name in values])
+        yield from sums.rename_columns({f"{name}_sum": name for name in values}).select(rows.column_names).to_batches()
+
+
+def _contenders(sums: Batches, column: str, margin: float) -> Batches:
+    """The sums within ``margin`` of their key's greatest, each value at its earliest time.
+
+    ``total`` adds up, over the rows of a key, to the total of all its sums.
+    """
+    kept = []
+    for batch in gathered(sums):
+        new = pa.record_batch({"zip": batch["zip"], "ts": batch["ts"], "kwh": batch[column], "total": batch[column]})
+        rows = pa.concat_batches([*kept, new])
+        key, kwh = rows["zip"].dictionary_encode().indices.to_numpy(), rows["kwh"].to_numpy()
+        totals = np.bincount(key, rows["total"].to_numpy())
+        greatest = np.full(len(totals), -np.inf)
+        np.maximum.at(greatest, key, kwh)
+        near = np.flatnonzero(~(kwh < greatest[key] - margin))
+        near = near[np.lexsort((rows["ts"].to_numpy()[near], kwh[near], key[near]))]
+        opens_key = np.diff(key[near], prepend=-1) != 0
+        opens_value = opens_key | (np.diff(kwh[near], prepend=0) != 0)
+        total = pa.array(np.where(opens_key, totals[key[near]], 0)[opens_value])
+        kept = [rows.drop_columns(["total"]).take(near[opens_value]).append_column("total", total)]
+    yield from kept
+
+
+def _whole_times(batches: Batches) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by ``ts`` so that no time is divided between two tables."""
     held, held_time = [], None
     for batch in batches:
@@ -132,7 +221,7 @@ class _Band:
         )
         self.weights = {name: rows[name].to_numpy().astype(np.float64) for name in names}
 
-    def sums(self, readings: pa.Table) -> Iterator[pa.RecordBatch]:
+    def sums(self, readings: pa.Table) -> Batches:
         """Sum a few times at once. Archetypes are added in a fixed order, so results repeat exactly."""
         archetype = np.searchsorted(self.bldg_ids, readings["bldg_id"])
         times, time_no = np.unique(readings["ts"], return_inverse=True)

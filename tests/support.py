@@ -88,6 +88,24 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_counts(rows: DataFrame, operator: str, metric: str) -> list[int]:
+    """The value of ``metric`` for each ``operator`` of the physical plan that ran."""
+    rows.collect()
+    counts, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        if name == operator:
+            counts.append(node.metrics().apply(metric).value())
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += [children.apply(n) for n in range(children.size())]
+    return counts
+
+
 def _close(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and b is not None:
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
