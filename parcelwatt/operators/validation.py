@@ -68,32 +68,31 @@ def _by_feed(sql: Mapping[str, str]) -> str:
 def roll_findings(roll: Roll) -> DataFrame:
     """One row per broken rule and record, with the number of rows that the record has."""
 
-    def records(table: DataFrame, key: str, *values: str) -> DataFrame:
-        return table.groupBy(key).agg(F.count("*").alias("n_rows"), *map(F.expr, values))
-
-    def marked(table: DataFrame, key: str, flag: str) -> DataFrame:
-        return table.select(key).distinct().withColumn(flag, F.lit(True))
+    def records(table: DataFrame, linked: DataFrame, key: str, *copied: str) -> DataFrame:
+        """Each id of either table with its rows in both: one aggregate, where a join would hold and sort two."""
+        both = union_all([table.selectExpr(key, *copied, "true AS own"), linked.selectExpr(key, "false AS own")])
+        # A missing id links nothing.
+        return both.groupBy(key, F.expr(f"own AND {key} IS NULL AS lacks_id")).agg(
+            F.expr("count_if(own) AS n_rows"),
+            F.expr("count_if(NOT own) AS n_linked"),
+            *[F.max(column).alias(column) for column in copied],
+        )
 
     def findings(checked: DataFrame, key: str, **rules: str) -> DataFrame:
         tagged = tag_matches(checked, rules, "rule_name")
         return tagged.selectExpr("rule_name", f"{key} AS record_id", "n_rows")
 
     floors = roll.details.where(F.col("imprv_det_type_cd").isin(*FLOOR_CODES))
-    buildings = records(roll.improvements, "imprv_id", "max(prop_id) AS prop_id")
-    owners = buildings.selectExpr("imprv_id", "prop_id AS owner_id")
+    owners = roll.improvements.groupBy("imprv_id").agg(F.max("prop_id").alias("owner_id"))
 
-    properties = records(roll.properties, "prop_id").join(
-        marked(roll.improvements, "prop_id", "has_building"), "prop_id", "left"
-    )
+    properties = records(roll.properties, roll.improvements, "prop_id").where("n_rows > 0")
     buildings = join_lookup(
-        buildings.join(marked(floors, "imprv_id", "has_floor"), "imprv_id", "left"),
-        marked(roll.properties, "prop_id", "has_property"),
+        records(roll.improvements, floors, "imprv_id", "prop_id").where("n_rows > 0"),
+        roll.properties.select("prop_id").distinct().withColumn("has_property", F.lit(True)),
         "prop_id",
     )
-    copied = [f"max({column}) AS {column}" for column in ("imprv_id", "prop_id", "yr_built")]
-    details = join_lookup(records(roll.details, "imprv_det_id", *copied), owners, "imprv_id")
-    attributes = records(roll.attributes, "imprv_det_id").join(
-        marked(roll.details, "imprv_det_id", "has_detail"), "imprv_det_id", "left"
+    details = records(roll.details, roll.attributes, "imprv_det_id", "imprv_id", "prop_id", "yr_built").withColumns(
+        {"is_detail": F.expr("n_rows > 0"), "n_rows": F.expr("IF(n_rows > 0, n_rows, n_linked)")}
     )
     return union_all(
         [
@@ -101,22 +100,22 @@ def roll_findings(roll: Roll) -> DataFrame:
                 properties,
                 "prop_id",
                 repeated_property="n_rows > 1",
-                property_without_building="has_building IS NULL",
+                property_without_building="n_linked = 0",
             ),
             findings(
                 buildings,
                 "imprv_id",
                 building_without_property="has_property IS NULL",
-                building_without_floor="has_floor IS NULL",
+                building_without_floor="n_linked = 0",
             ),
             findings(
-                details,
+                join_lookup(details, owners, "imprv_id"),
                 "imprv_det_id",
-                detail_without_building="owner_id IS NULL",
+                detail_without_building="is_detail AND owner_id IS NULL",
                 detail_on_other_property="owner_id != prop_id",
-                detail_without_year="coalesce(yr_built, 0) = 0",
+                detail_without_year="is_detail AND coalesce(yr_built, 0) = 0",
+                attribute_without_detail="NOT is_detail",
             ),
-            findings(attributes, "imprv_det_id", attribute_without_detail="has_detail IS NULL"),
         ]
     )
 
