@@ -14,6 +14,7 @@ from parcelwatt import defaults
 from parcelwatt.functions import clock
 from parcelwatt.operators.joins import union_all
 from parcelwatt.operators.ranking import top_per_key
+from parcelwatt.session import in_bounded_tasks
 
 READING_HOURS = 4
 OUTAGE_HOURS = 6
@@ -65,11 +66,21 @@ def _rounded_sum(column: str) -> Column:
 
 
 def zone_loads(readings: DataFrame) -> DataFrame:
-    """Each ZIP's ``kwh`` at each ``minute`` that has readings, given as a ``minute_number``."""
-    return (
+    """Each ZIP's ``kwh`` at each ``minute`` that has readings, given as a ``minute_number``.
+
+    There are nearly as many loads as readings, so summing ahead of the shuffle would only fill the
+    memory. A ZIP is dealt out by weeks, which spreads a large one and lets later aggregates combine.
+    """
+    usable = (
         readings.where("zip IS NOT NULL AND ts IS NOT NULL AND kwh IS NOT NULL")
-        .groupBy("zip", clock.minute_number("ts").alias("minute"))
+        .select("zip", clock.minute_number("ts").alias("minute"), "kwh")
+        .withColumn("week", F.expr("minute DIV (7 * 1440)"))
+    )
+    return (
+        in_bounded_tasks(usable, readings.count(), "zip", "week")
+        .groupBy("zip", "week", "minute")
         .agg(_rounded_sum("kwh").alias("kwh"))
+        .drop("week")
     )
 
 

@@ -1,16 +1,17 @@
 """What the physical plans, the scratch space and the command line must be like."""
 
 import re
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 
-from parcelwatt import cli
-from parcelwatt.operators import summaries
+from parcelwatt import cli, session
+from parcelwatt.operators import meters, summaries
 from parcelwatt.plans import homes, load, maps, matching
 from parcelwatt.storage import folders
 from parcelwatt.storage.parquet import read_table
-from tests.support import fetch, final_plan, tuples
+from tests.support import at, fetch, final_plan, frame, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -49,6 +50,15 @@ def test_peaks_scan_the_readings_once(spark, small_data):
     assert final_plan(load.zone_peak_load(spark, small_data)).count("FileScan") == 1
 
 
+def test_the_loads_of_one_large_zip_are_summed_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000)
+    series = [("A", at("1965-01-01") + timedelta(hours=4 * n), 1.0) for n in range(20_000)]
+    loads = meters.zone_loads(frame(spark, "zip string, ts timestamp_ntz, kwh double", series))
+    sizes = [n for _, n in loads.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 2000
+    assert "Aggregate" not in final_plan(loads).partition("Exchange")[2]
+
+
 def test_the_comparison_scans_profiles_once_and_only_the_years_it_needs(spark, small_data):
     plan = final_plan(load.zone_load_comparison(spark, small_data))
     assert len(re.findall(r"FileScan.*load_profiles", plan)) == 1
