@@ -6,7 +6,7 @@ A revision replaces all rows of its ZIPs in one commit, so the two kinds of rows
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwatt.operators.joins import keep_keys, union_all
+from parcelwatt.operators.joins import as_lookup, keep_keys, union_all
 
 HOME_COLUMNS = ("zip", "prop_id", "area_bin", "selected_bldg_id")
 
@@ -22,7 +22,8 @@ def as_revision(number: int, zips: DataFrame, homes: DataFrame, series: DataFram
 
 
 def last_revisions(rows: DataFrame) -> DataFrame:
-    return keep_keys(rows, rows.groupBy("zip").agg(F.max("revision").alias("revision")))
+    """The rows of each ZIP's last revision. ZIPs are few beside their series, which are only filtered."""
+    return keep_keys(rows, as_lookup(rows.groupBy("zip").agg(F.max("revision").alias("revision"))))
 
 
 def homes_in(estimate: DataFrame) -> DataFrame:

@@ -47,9 +47,15 @@ def update_roll_catalog(
     return old.join(new, "prop_id", "full").selectExpr("prop_id", outcome, "new.*")
 
 
+class _EstimateTable(MergeTable):
+    def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The fold is a mere filter, and cheaper than the joins that would set the changed ZIPs apart."""
+        return self.fold(stored.unionByName(changes))
+
+
 def estimate_table(spark: SparkSession, folder: str) -> MergeTable:
     """The stored assignment and load series; ``operators.estimates`` takes them apart."""
-    return MergeTable(spark, f"{folder}/estimate", ["zip"], estimates.last_revisions, "hash(left(zip, 3))")
+    return _EstimateTable(spark, f"{folder}/estimate", ["zip"], estimates.last_revisions, "hash(left(zip, 3))")
 
 
 def refresh_load_study(
