@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelwatt.functions.vocabulary import OVERSIZED
 from parcelwatt.operators.filters import lookup_by_key
 from parcelwatt.operators.joins import as_lookup, broadcast_if_small, join_lookup, keep_keys
-from parcelwatt.operators.weighted_sums import weighted_sums
+from parcelwatt.operators.weighted_sums import weighted_peaks, weighted_sums
 from parcelwatt.storage.checkpoints import materialize, materialize_counted
 
 MODEL_COLUMNS = ("model_kwh", "clean_kwh")
@@ -74,9 +74,8 @@ def peak_shares(assignment: DataFrame, profiles: DataFrame, by: str) -> DataFram
         .agg(F.count("*").alias("homes"))
     )
     weights, n_weights = materialize_counted(drawn.groupBy("zip", "bldg_id").agg(F.sum("homes").alias("homes")))
-    peak = F.min(F.struct(-F.round("homes_kwh", PEAK_DECIMALS), "ts", "homes_kwh"))
-    loads = weighted_sums(weights, n_weights, readings)
-    peaks = materialize(loads.groupBy("zip").agg(peak["ts"].alias("ts"), peak["homes_kwh"].alias("zone_kwh")))
+    peaks = weighted_peaks(weights, n_weights, readings, PEAK_DECIMALS)
+    peaks = materialize(peaks.selectExpr("zip", "peak_ts AS ts", "peak_kwh AS zone_kwh"))
     # ZIPs peak at few different times, and only the readings of these need to be shuffled again.
     at_peaks = keep_keys(readings, as_lookup(peaks.select("ts").distinct()))
     return (

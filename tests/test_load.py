@@ -10,7 +10,7 @@ from parcelwatt.operators import comparison, meters, profiles
 from parcelwatt.operators.resampling import period_means, period_totals
 from parcelwatt.operators.weighted_sums import READINGS_PER_TILE, Tiling, weighted_sums
 from parcelwatt.plans import load, load_sql
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, tuples
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, plan_counts, tuples
 
 ASSIGNMENT = "zip string, area_bin string, selected_bldg_id bigint"
 T1, T2, T3 = at("2018-03-11 02:00"), at("2018-11-04 01:00"), at("2019-01-01 00:00")
@@ -107,6 +107,16 @@ def test_groups_share_the_zones_peak_and_not_their_own(spark):
     assert_same_rows(shares.collect(), expected)
 
 
+def test_peak_shares_sort_no_row_per_zip_and_time(spark, monkeypatch):
+    steps, materialize = [], profiles.materialize
+    monkeypatch.setattr(profiles, "materialize", lambda rows: steps.append(rows.select("*")) or materialize(rows))
+    homes = frame(spark, ASSIGNMENT, [(f"z{n}", "small", 1) for n in range(50)])
+    series = frame(spark, "load_profiles", [(1, T1 + timedelta(hours=h), float(h % 7)) for h in range(1000)])
+    shares = profiles.peak_shares(homes, series.coalesce(1), "area_bin")
+    assert tuples(shares, "peak_ts", "kwh_at_peak") == [(T1 + timedelta(hours=6), 6.0)] * 50
+    assert max(plan_counts(steps[-1], "MapInArrow", "pythonNumRowsReceived")) < 50 * 1000 / 5
+
+
 def test_empty_periods_total_zero_and_have_no_mean(spark):
     rows = [(at("1904-01-30 23:59"), 1.0), (at("1904-01-30 00:00"), 3.0), (at("1904-03-01"), 8.0)]
     series = frame(spark, "ts timestamp_ntz, kwh double", rows)
